@@ -23,14 +23,15 @@ def review_graph_core(reviews: DataFrame, min_links: int = 5) -> DataFrame:
     where they are throughout; only the counts move.
     """
     is_in = F.col("core_links") >= min_links
+    recount = {"core_links": F.count_if(is_in)}
     with BipartiteGraph(review_links(reviews)) as graph:
-        users = graph.nodes("user_id").withColumn("core_links", F.col("n_links"))
+        users = graph.nodes["user_id"].withColumn("core_links", F.col("n_links"))
         n_before, n_left = None, -1
         while n_left != n_before:
-            products = graph.send(users, core_links=F.count_if(is_in))
-            users = checkpoint(graph.send(products, core_links=F.count_if(is_in)))
+            products = graph.send(users, recount)
+            users = checkpoint(graph.send(products, recount))
             n_before, n_left = n_left, users.where(is_in).count()
-        return checkpoint(stack_sides(users, products).where(is_in).drop("n_links"))
+        return stack_sides(users, checkpoint(products)).where(is_in).drop("n_links")
 
 
 def review_graph_components(reviews: DataFrame) -> DataFrame:
@@ -61,9 +62,7 @@ def product_walk_scores(reviews: DataFrame, steps: int = 20, restart: float = 0.
     """
     fans = score_reviews(reviews.where(is_finite())).where(F.col("score") > 0).select(*PAIR).distinct()
     with BipartiteGraph(fans) as graph:
-        n_nodes = max(stack_sides(graph.nodes("user_id"), graph.nodes("product_id")).count(), 1)
-        nodes = graph.nodes("user_id" if steps % 2 else "product_id").withColumn("walk_score", F.lit(1 / n_nodes))
-        inflow = F.sum(F.col("walk_score") / F.col("n_links"))
-        for _ in range(steps):
-            nodes = graph.send(nodes, walk_score=restart / n_nodes + (1 - restart) * inflow)
-        return checkpoint(nodes.withColumnRenamed("n_links", "n_fans"))
+        even_share = 1 / max(graph.n_nodes, 1)
+        start = graph.nodes["user_id" if steps % 2 else "product_id"].withColumn("walk_score", F.lit(even_share))
+        step = {"walk_score": restart * even_share + (1 - restart) * F.sum(F.col("walk_score") / F.col("n_links"))}
+        return graph.relay(start, [step] * steps).withColumnRenamed("n_links", "n_fans")

@@ -14,6 +14,7 @@ from fairstars.operators.ordering import top_per_group
 from fairstars.operators.skew import join_summary
 from fairstars.sources.scratch import checkpoint
 from fairstars.sources.stored import BatchTable
+from fairstars.sources.tables import empty_table
 
 SNAPSHOT_SCHEMA = f"as_of_year int, {RANKING_SCHEMA}"
 
@@ -61,7 +62,7 @@ class YearlyRankings:
         """Build whichever years are missing from the first review's to the last's, and return all of those years."""
         first, last = reviews.where(is_dated()).agg(F.year(utc_date(F.min("ts"))), F.year(utc_date(F.max("ts")))).first()
         if first is None:
-            return self.spark.createDataFrame([], SNAPSHOT_SCHEMA)
+            return empty_table(self.spark, SNAPSHOT_SCHEMA)
         years = range(first, last + 1)
         self.rebuild(reviews, [year for year in years if not self._table(year).batches()])
         return reduce(DataFrame.union, [self.snapshot(year) for year in years])

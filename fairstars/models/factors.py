@@ -1,0 +1,62 @@
+"""Vectors for users and products by alternating least squares, for string ids and with hot ids split up."""
+
+import math
+
+from pyspark.ml.recommendation import ALS
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from fairstars.operators.bipartite import OPPOSITE
+from fairstars.operators.ordering import number_rows
+from fairstars.operators.skew import join_summary
+from fairstars.settings import ROWS_PER_SALT
+from fairstars.sources.scratch import checkpoint, checkpoint_as_table
+from fairstars.sources.tables import empty_table
+
+CELLS_PER_BLOCK = 100_000
+
+
+def dot(left: Column | str, right: Column | str) -> Column:
+    return F.aggregate(F.zip_with(left, right, lambda x, y: x * y), F.lit(0.0), lambda total, term: total + term)
+
+
+class ReviewMatrix:
+    """One ``value`` per ``user_id`` and ``product_id``, numbered once so that it can be factorized many times.
+
+    Spark's ALS solves each id within one task. A hot id therefore enters as several ids, each with a random part of its
+    cells, and gets the mean of their vectors. ALS numbers ids with 32 bits, which allows two billion on each side.
+    """
+
+    def __init__(self, cells: DataFrame):
+        cells = checkpoint(cells)
+        self._parts = {side: _number_parts(cells, side) for side in OPPOSITE}
+        for side, parts in self._parts.items():
+            index = F.col("id") + F.pmod(F.xxhash64(OPPOSITE[side]), F.col("n_parts"))
+            cells = join_summary(cells, parts.where(F.col("part") == 0), [side], "n_cells").select(
+                *cells.columns, index.alias(f"{side}_index")
+            )
+        self._cells = checkpoint(cells.select("user_id_index", "product_id_index", "value").toDF("user", "item", "rating"))
+        partitions = int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        self._blocks = min(partitions, math.ceil(self._cells.count() / CELLS_PER_BLOCK))
+
+    def factorize(self, rank: int, seed: int = 0, **als_options) -> tuple[DataFrame, DataFrame]:
+        """The users and the products, each with a ``vector`` of ``rank`` numbers."""
+        if not self._blocks:
+            return tuple(empty_table(self._cells.sparkSession, f"{side} string, vector array<double>") for side in OPPOSITE)
+        model = ALS(rank=rank, seed=seed, **als_options).setNumBlocks(self._blocks).fit(self._cells)
+        vector = F.array(*[F.avg(F.col("features")[index]) for index in range(rank)]).alias("vector")
+        return tuple(
+            factors.join(self._parts[side], "id").groupBy(side).agg(vector)
+            for side, factors in (("user_id", model.userFactors), ("product_id", model.itemFactors))
+        )
+
+
+def _number_parts(cells: DataFrame, side: str) -> DataFrame:
+    """One row per part of each id, where the parts of an id have consecutive numbers."""
+    parts = (
+        cells.groupBy(side)
+        .agg(F.count("*").alias("n_cells"))
+        .withColumn("n_parts", F.ceil(F.col("n_cells") / ROWS_PER_SALT.of(cells)))
+        .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)))
+    )
+    return checkpoint_as_table(number_rows(parts, [side, "part"], "id"))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fairstars.operators.skew import join_salted, join_summary
-from fairstars.sources.scratch import checkpoint
+from fairstars.sources.scratch import checkpoint, checkpoint_as_table
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -17,18 +17,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Returns each ``node`` with its ``component``, named after its smallest node, and the ``component_size``.
     """
-    edges = checkpoint(edges.toDF("a", "b"))
+    edges = checkpoint_as_table(edges.toDF("a", "b"))
     merges = []
     while not merges or not edges.isEmpty():
         leaders = checkpoint(_choose_leaders(edges, seed=len(merges)))
         merges.append(leaders.select("node", "leader"))
-        edges = checkpoint(_contract(edges, leaders))
+        edges = checkpoint_as_table(_contract(edges, leaders))
 
     roots = merges.pop()
     for merge in reversed(merges):
         onward = join_salted(merge, roots.toDF("leader", "root"), ["leader"], "left")
         roots = onward.select("node", F.coalesce("root", "leader").alias("leader"))
-    roots = checkpoint(roots)
+    roots = checkpoint_as_table(roots)
     components = roots.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("component_size"))
     return join_summary(roots, components, ["leader"], "component_size").drop("leader")
 

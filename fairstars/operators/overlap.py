@@ -12,10 +12,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fairstars.operators.ordering import number_rows, top_per_group, totals_before
+from fairstars.operators.ordering import top_per_group, totals_before
 from fairstars.operators.skew import join_salted, join_summary
 from fairstars.settings import CROWDED_ITEM
-from fairstars.sources.scratch import checkpoint
+from fairstars.sources.scratch import checkpoint, checkpoint_as_table
 
 # The holders of one item are cut into at most this many strips, and every two strips form a tile.
 MAX_STRIPS = 256
@@ -97,7 +97,8 @@ def _set_crowded_items_aside(entries: DataFrame, min_shared: int, slot: Sequence
         .groupBy("member")
         .agg(F.count("*").alias("n_aside"), F.min(place).alias("first_aside"))
     )
-    members = number_rows(sizes.join(aside, "member", "left"), [F.asc_nulls_first("first_aside"), "member"], "code")
+    members = sizes.join(aside, "member", "left").orderBy(F.asc_nulls_first("first_aside"), "member")
+    members = checkpoint_as_table(members.withColumn("code", F.monotonically_increasing_id()))
     coded = join_summary(entries.where(F.col("crowd") > 1), members, ["member"], "size").select(
         "code",
         "item",

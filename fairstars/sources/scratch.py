@@ -6,6 +6,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fairstars.sources.files import file_system, hadoop_path
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -31,3 +33,16 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` now, store it in the shared folder and cut its lineage."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
+
+
+def checkpoint_as_table(frame: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but through Parquet files, from which Spark learns the true size.
+
+    A plain checkpoint inherits its plan's size estimate. In a loop that joins a table to its own summaries, those
+    estimates multiply until merely computing them stalls the planner. The files go when the application ends.
+    """
+    spark = frame.sparkSession
+    path = new_folder(spark, "step")
+    frame.write.parquet(path)
+    file_system(spark, path).deleteOnExit(hadoop_path(spark, path))
+    return spark.read.schema(frame.schema).parquet(path)

@@ -12,6 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fairstars.sources.files import file_system, hadoop_path
+from fairstars.sources.tables import empty_table
+
 
 class BatchTable:
     """A folder of ``batch=<number>`` sub-folders, which ``spark.read.parquet`` can also read as it is."""
@@ -22,12 +25,11 @@ class BatchTable:
         self.schema = StructType.fromDDL(schema)
         self.columns = self.schema.fieldNames()
         self.partition_by = list(partition_by)
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._files = file_system(spark, self.path)
 
     def batches(self, before: int | None = None) -> list[int]:
         """The numbers of the complete batches, ascending."""
-        root = self._hadoop_path(self.path)
+        root = hadoop_path(self.spark, self.path)
         if not self._files.exists(root):
             return []
         names = [status.getPath().getName() for status in self._files.listStatus(root)]
@@ -39,13 +41,13 @@ class BatchTable:
 
     def commit(self, batch: int, rows: DataFrame) -> None:
         """Store ``rows`` as the given batch, unless that batch is already there."""
-        target = self._hadoop_path(f"{self.path}/batch={batch}")
+        target = hadoop_path(self.spark, f"{self.path}/batch={batch}")
         if self._files.exists(target):
             return
         staging = f"{self.path}/_staging/{uuid.uuid4().hex}"
         typed = rows.select(*[F.col(field.name).cast(field.dataType) for field in self.schema])
         typed.write.partitionBy(self.partition_by).parquet(staging)
-        if not self._files.rename(self._hadoop_path(staging), target):
+        if not self._files.rename(hadoop_path(self.spark, staging), target):
             raise OSError(f"could not publish {staging} as batch {batch}")
 
     def append(self, rows: DataFrame) -> DataFrame:
@@ -69,7 +71,7 @@ class BatchTable:
         """The rows of the given batches, each with its ``batch`` number."""
         schema = StructType(list(self.schema)).add("batch", "long")
         if not batches:
-            return self.spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema]).limit(0)
+            return empty_table(self.spark, schema)
         folders = [f"{self.path}/batch={batch}" for batch in batches]
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders).select(*schema.names)
 
