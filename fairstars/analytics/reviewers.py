@@ -73,7 +73,7 @@ def attach_user_mean(reviews: DataFrame, pair_means: DataFrame) -> DataFrame:
 
     A pair with n means and m reviews gives n times m rows, or n rows with null ``rating`` and ``ts`` if m is 0.
     """
-    matched = join_salted(pair_means, reviews.select(*PAIR, "rating", "ts"), PAIR, "left")
+    matched = join_salted(pair_means, reviews.select(*PAIR, "rating", "ts"), PAIR, "left", fans_out=True)
     return matched.select(*PAIR, "rating", "ts", "avg_rating")
 
 

@@ -1,5 +1,6 @@
 """How far the ranking can be trusted: does it agree with other measures, and would other reviewers reproduce it?"""
 
+from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -10,8 +11,9 @@ from fairstars.analytics.rankings import best_first
 from fairstars.analytics.reviewers import PAIR
 from fairstars.functions.numbers import settled
 from fairstars.functions.validity import is_finite
-from fairstars.operators.ordering import number_rows, top_per_group, totals_before
+from fairstars.operators.ordering import top_per_group, top_rows, totals_before
 from fairstars.operators.skew import join_summary
+from fairstars.settings import shuffle_partitions
 from fairstars.sources.scratch import checkpoint
 
 
@@ -28,8 +30,7 @@ def ranking_agreement(reviews: DataFrame, top: int = 100) -> DataFrame:
         .agg(*[settled(aggregate).alias(name) for name, aggregate in measures.items()])
         .unpivot("product_id", list(measures), "measure", "value")
     )
-    ordered = totals_before(values, ["measure"], [F.desc("value"), "product_id"], {"n_ahead": F.lit(1)})
-    ordered = checkpoint(ordered)
+    ordered = checkpoint(totals_before(values, ["measure"], [F.desc("value"), "product_id"], {"n_ahead": F.lit(1)}))
     ties = ordered.groupBy("measure", "value").agg(F.avg("n_ahead").alias("rank"), F.count("*").alias("n_tied"))
     ranks = (
         join_summary(ordered, ties, ["measure", "value"], "n_tied")
@@ -58,23 +59,23 @@ def ranking_stability(reviews: DataFrame, t: int = 10, trials: int = 1_000, seed
     ``0.5 / sqrt(trials)``. A trial is decided as soon as the best scores yield ``t`` products, so trials read the scores
     in rank order, and those left undecided go deeper until none is left or every score has been read.
     """
+    if t < 1 or trials < 1:
+        raise ValueError(f"t and trials must be at least 1, got {t} and {trials}")
     best = score_reviews(reviews.where(is_finite())).groupBy(*PAIR).agg(F.max("score").alias("mnr"))
     # A user's own t best products outrank the rest of that user's, which therefore never reach the top through them.
     contenders = top_per_group(best, ["user_id"], best_first(), t).drop("position")
-    contenders = number_rows(contenders, [*best_first(), "user_id"], "depth")
-    n_contenders = contenders.count()
 
-    undecided, depth, winners = set(range(trials)), 20 * max(t, 1), None
+    undecided, depth, winners = set(range(trials)), 20 * t, []
     while undecided:
-        tops = checkpoint(_run_trials(contenders.where(F.col("depth") <= depth), undecided, t, seed))
-        if depth >= n_contenders:
+        leading = checkpoint(top_rows(contenders, [*best_first(), "user_id"], depth))
+        tops = checkpoint(_run_trials(leading, undecided, t, seed))
+        if leading.count() < depth:
             undecided = set()
         else:
             undecided -= {row.trial for row in tops.where(F.col("position") == t).select("trial").collect()}
-        decided = tops.where(~F.array_contains(_trial_numbers(undecided), F.col("trial")))
-        winners = decided if winners is None else winners.union(decided)
+        winners.append(tops.where(~F.array_contains(_trial_numbers(undecided), F.col("trial"))))
         depth *= 16
-    return winners.groupBy("product_id").agg((F.count("*") / trials).alias("top_share"))
+    return reduce(DataFrame.union, winners).groupBy("product_id").agg((F.count("*") / trials).alias("top_share"))
 
 
 def _trial_numbers(trials: set[int]) -> Column:
@@ -83,7 +84,7 @@ def _trial_numbers(trials: set[int]) -> Column:
 
 def _run_trials(contenders: DataFrame, trials: set[int], t: int, seed: int) -> DataFrame:
     heard = (
-        contenders.repartition("depth")
+        contenders.repartition(shuffle_partitions(contenders), "user_id")
         .withColumn("trial", F.explode(_trial_numbers(trials)))
         .where(F.xxhash64(F.lit(seed), "user_id", "trial") >= 0)
     )

@@ -95,7 +95,7 @@ def neighbour_rating_predictions(reviews: DataFrame, requests: DataFrame, min_co
     wanted = checkpoint(join_salted(checkpoint(wanted), fan_outs, ["product_id"], "left"))
 
     def walk(chosen: Column, start: str, first: DataFrame, second: DataFrame) -> DataFrame:
-        reached = join_salted(wanted.where(chosen).select(*PAIR), first, [start])
+        reached = join_salted(wanted.where(chosen).select(*PAIR), first, [start], fans_out=True)
         return reached.join(second, [OPPOSITE[start], "neighbour_id"])
 
     # A request needs the products that are both reviewed and similar: list the shorter of the two and probe the other.

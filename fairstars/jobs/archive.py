@@ -8,7 +8,7 @@ from fairstars.analytics.reviewers import PAIR
 from fairstars.functions.validity import has_ids, is_finite
 from fairstars.operators.ordering import top_per_group
 from fairstars.operators.skew import join_salted
-from fairstars.sources.scratch import checkpoint
+from fairstars.sources.scratch import checkpoint, checkpoint_as_table
 from fairstars.sources.stored import BatchTable, KeyedTable
 from fairstars.sources.tables import REVIEW_COLUMNS, REVIEW_SCHEMA, SCHEMAS
 from fairstars.sources.text import ACCEPTED, validate_lines
@@ -34,10 +34,12 @@ class ReviewArchive:
     def insert_uploads(self, uploads: DataFrame) -> DataFrame:
         """Insert the valid uploaded reviews that the archive has never held, each once, and return them."""
         accepted = validate_lines(uploads).where(F.col("status") == ACCEPTED)
-        offered = checkpoint(accepted.select(*REVIEW_COLUMNS).distinct())
-        # With the archive on the probing side it is only scanned whenever the upload is small enough to broadcast.
-        known = self.reviews.read().join(offered, REVIEW_COLUMNS, "left_semi").distinct()
-        new = checkpoint(offered.join(known, REVIEW_COLUMNS, "left_anti"))
+        offered = checkpoint_as_table(accepted.select(*REVIEW_COLUMNS).distinct())
+        # The archive is first narrowed by digest. While Spark finds the digests small enough to broadcast, that is a
+        # mere scan; beyond that it is a plain join, whose skewed partitions adaptive execution can split.
+        digest = F.xxhash64(*REVIEW_COLUMNS).alias("digest")
+        similar = self.reviews.read().select("*", digest).join(offered.select(digest), "digest", "left_semi")
+        new = checkpoint(offered.join(similar.drop("digest").distinct(), REVIEW_COLUMNS, "left_anti"))
         return new if new.isEmpty() else self.reviews.append(new)
 
     def apply_changes(self, changes: DataFrame) -> None:

@@ -12,8 +12,8 @@ from fairstars.analytics.reviewers import PAIR, rating_totals
 from fairstars.functions.calendar import DAY, utc_date
 from fairstars.functions.validity import is_finite
 from fairstars.operators.ordering import number_rows
-from fairstars.operators.skew import join_salted, join_summary
-from fairstars.sources.scratch import checkpoint
+from fairstars.operators.skew import join_summary
+from fairstars.sources.scratch import checkpoint, checkpoint_as_table
 from fairstars.sources.stored import BatchTable, KeyedTable
 from fairstars.sources.tables import REVIEW_SCHEMA
 
@@ -57,8 +57,8 @@ class UserTotals:
         sums = [F.sum(name).alias(name) for name in ("n_reviews", "n_new", "rating_sum")]
         self.table.upsert(batch, totals.unionByName(earlier).groupBy("user_id").agg(*sums))
 
-    def read(self, before: int | None = None) -> DataFrame:
-        return self.table.read(before).withColumn("avg_rating", F.col("rating_sum") / F.col("n_reviews"))
+    def read(self) -> DataFrame:
+        return self.table.read().withColumn("avg_rating", F.col("rating_sum") / F.col("n_reviews"))
 
 
 class ProductScores:
@@ -71,21 +71,44 @@ class ProductScores:
     def __init__(self, spark: SparkSession, folder: str):
         self.users = UserTotals(spark, f"{folder}/users")
         self.best_ratings = BatchTable(spark, f"{folder}/best_ratings", "user_id string, product_id string, rating double")
-        self.table = KeyedTable(spark, f"{folder}/scores", "product_id string, mnr double", ["product_id"])
+        self.table = KeyedTable(spark, f"{folder}/scores", "product_id string, mnr double, user_id string", ["product_id"])
 
     def add(self, batch: int, reviews: DataFrame) -> None:
-        """Add a batch of reviews, and rescore the products that its authors have ever reviewed."""
+        """Add a batch of reviews, and store the scores that it changes."""
+        applied = self.table.versions.batches()
+        if batch in applied:
+            return
         self.users.add(batch, reviews)
         self.best_ratings.commit(batch, reviews.where(is_finite()).groupBy(*PAIR).agg(F.max("rating").alias("rating")))
 
         ratings = self.best_ratings.read(before=batch + 1)
-        if self.table.versions.batches(before=batch):
-            authors = self.users.table.versions.read_batch(batch).select("user_id", "n_reviews")
-            affected = join_summary(ratings, authors, ["user_id"], "n_reviews").select("product_id").distinct()
-            ratings = join_salted(ratings, affected, ["product_id"], "left_semi")
-        means = self.users.read(before=batch + 1).select("user_id", "n_reviews", "avg_rating")
-        scored = join_summary(ratings, means, ["user_id"], "n_reviews")
-        self.table.upsert(batch, scored.groupBy("product_id").agg(F.max(F.col("rating") - F.col("avg_rating")).alias("mnr")))
+        authors = self.users.table.versions.read_batch(batch)
+        offers = _best_scores(ratings, authors)
+        self.table.upsert(batch, self._changes(batch, checkpoint(offers), ratings, authors) if applied else offers)
+
+    def _changes(self, batch: int, offers: DataFrame, ratings: DataFrame, authors: DataFrame) -> DataFrame:
+        """Compare each product's stored mnr with the best score that the batch's authors now give it.
+
+        An offer at least as high is the new mnr. A lower one changes nothing, unless the stored mnr came from one of
+        those very authors: only such products are scored again from all their ratings.
+        """
+        standing = self.table.read(before=batch, keys=offers.select("product_id"))
+        compared = offers.join(standing.toDF("product_id", "standing_mnr", "holder"), "product_id", "left")
+        is_lower = F.coalesce(F.col("mnr") < F.col("standing_mnr"), F.lit(False))
+        defended = compared.where(is_lower).select("product_id", F.col("holder").alias("user_id"))
+        fallen = checkpoint_as_table(join_summary(defended, authors, ["user_id"], "n_reviews").select("product_id"))
+        rescored = _best_scores(ratings.join(fallen, "product_id", "left_semi"), self.users.table.read(before=batch + 1))
+        return compared.where(~is_lower).select(*offers.columns).unionByName(rescored)
+
+    def read(self, before: int | None = None) -> DataFrame:
+        return self.table.read(before).select("product_id", "mnr")
+
+
+def _best_scores(ratings: DataFrame, user_totals: DataFrame) -> DataFrame:
+    """Each product's greatest score from the given users, and the ``user_id`` that holds it."""
+    score = (F.col("rating") - F.col("rating_sum") / F.col("n_reviews")).alias("mnr")
+    scored = join_summary(ratings, user_totals, ["user_id"], "n_reviews")
+    return scored.groupBy("product_id").agg(F.max(F.struct(score, "user_id")).alias("best")).select("product_id", "best.*")
 
 
 class ScoreRefresh:
@@ -115,8 +138,8 @@ class ScoreRefresh:
 
     def movements(self) -> DataFrame:
         """Each product's mnr and position for the archive alone (null if it was not there) and with all events."""
-        old = self.scores.table.read(before=ARCHIVE_BATCH + 1)
-        old = number_rows(old, best_first(), "old_position").withColumnRenamed("mnr", "old_mnr")
-        new = checkpoint(self.scores.table.read())
-        new = number_rows(new, best_first(), "new_position").withColumnRenamed("mnr", "new_mnr")
-        return new.join(old, "product_id", "left").select("product_id", "old_mnr", "new_mnr", "old_position", "new_position")
+        old = number_rows(self.scores.read(before=ARCHIVE_BATCH + 1), best_first())
+        new = number_rows(self.scores.read(), best_first())
+        old, new = old.toDF("product_id", "old_mnr", "old_position"), new.toDF("product_id", "new_mnr", "new_position")
+        moved = new.join(old, "product_id", "left")
+        return moved.select("product_id", "old_mnr", "new_mnr", "old_position", "new_position")

@@ -1,48 +1,85 @@
 """Connected components by randomised contraction.
 
-After Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020). In each step every node merges
-into the member of its neighbourhood with the smallest hash. A fresh hash per step shrinks any graph by a constant
-factor in expectation, so even one long chain takes a logarithmic number of steps, each on less data than the last.
+After Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020). In each step every node draws a
+hash and merges into the member of its neighbourhood with the smallest draw. That shrinks any graph by a constant factor
+in expectation, so even one long chain takes a logarithmic number of steps, each on less data than the last. Before each
+step, every task shortcuts the paths among the edges that it happens to hold, which saves most of the late steps.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fairstars.operators.skew import join_salted, join_summary
 from fairstars.sources.scratch import checkpoint, checkpoint_as_table
 
+# How many Arrow batches, of 10,000 edges by default, a task looks at together.
+BATCHES_AT_ONCE = 64
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label the ends of undirected ``edges``, given as two non-null columns of one type.
 
     Returns each ``node`` with its ``component``, named after its smallest node, and the ``component_size``.
     """
-    edges = checkpoint_as_table(edges.toDF("a", "b"))
+    edges = edges.toDF("a", "b")
     merges = []
     while not merges or not edges.isEmpty():
-        leaders = checkpoint(_choose_leaders(edges, seed=len(merges)))
+        step = len(merges)
+        stars = checkpoint(_shortcut_locally(edges, step))
+        leaders = checkpoint(_choose_leaders(stars, step))
         merges.append(leaders.select("node", "leader"))
-        edges = checkpoint_as_table(_contract(edges, leaders))
+        edges = checkpoint_as_table(_contract(stars, leaders))
 
     roots = merges.pop()
     for merge in reversed(merges):
         onward = join_salted(merge, roots.toDF("leader", "root"), ["leader"], "left")
-        roots = onward.select("node", F.coalesce("root", "leader").alias("leader"))
-    roots = checkpoint_as_table(roots)
+        roots = checkpoint(onward.select("node", F.coalesce("root", "leader").alias("leader")))
     components = roots.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("component_size"))
     return join_summary(roots, components, ["leader"], "component_size").drop("leader")
 
 
-def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    def draw(name):
-        return F.xxhash64(F.lit(seed), name)
+def _draw(node: str, step: int) -> Column:
+    return F.xxhash64(F.lit(step), node)
+
+
+def _shortcut_locally(edges: DataFrame, step: int) -> DataFrame:
+    """Replace each bounded run of edges by stars that connect the same nodes, centred on the smallest draws."""
+
+    def stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while run := list(islice(batches, BATCHES_AT_ONCE)):
+            table = pa.Table.from_batches(run)
+            ends = pa.concat_arrays(table["a"].chunks + table["b"].chunks).dictionary_encode()
+            codes = ends.indices.to_numpy()
+            draws = np.empty(len(ends.dictionary), np.int64)
+            draws[codes] = np.concatenate([table["draw_a"], table["draw_b"]])
+            by_draw = np.argsort(draws)
+            a, b = np.split(np.argsort(by_draw)[codes], 2)
+
+            centre = np.arange(len(by_draw))
+            while (a != b).any():
+                np.minimum.at(centre, np.maximum(a, b), np.minimum(a, b))
+                while (centre != centre[centre]).any():
+                    centre = centre[centre]
+                a, b = centre[a], centre[b]
+            nodes = ends.dictionary.take(by_draw)
+            yield pa.record_batch([nodes, nodes.take(centre)], names=["a", "b"])
+
+    drawn = edges.withColumns({"draw_a": _draw("a", step), "draw_b": _draw("b", step)})
+    return drawn.mapInArrow(stars, edges.schema.toNullable())
+
 
+def _choose_leaders(edges: DataFrame, step: int) -> DataFrame:
     neighbourhoods = (
         edges.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("node", "neighbour"))
         .groupBy("node")
-        .agg(F.min_by("neighbour", draw("neighbour")).alias("first"), F.count("*").alias("degree"))
+        .agg(F.min_by("neighbour", _draw("neighbour", step)).alias("first"), F.count("*").alias("degree"))
     )
-    leader = F.when(draw("first") < draw("node"), F.col("first")).otherwise(F.col("node"))
+    leader = F.when(_draw("first", step) < _draw("node", step), F.col("first")).otherwise(F.col("node"))
     return neighbourhoods.select("node", leader.alias("leader"), "degree")
 
 

@@ -1,6 +1,7 @@
 """Top-k, global row numbers and running totals that never sort a whole table, or a whole group, in one task."""
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -76,16 +77,14 @@ def totals_before(rows: DataFrame, group: Sequence[str], order: Order, amounts:
 
 
 def consecutive_slices(rows: DataFrame, by: Column, count: int) -> list[DataFrame]:
-    """Cut a table into ``count`` parts of about equal size along a non-null whole number, such as an arrival time.
+    """Cut a table into ``count`` equal ranges of a non-null whole number, such as an arrival time, in rising order.
 
-    Every row is in exactly one part, and no value of a part exceeds a value of a later one.
+    Every row is in exactly one part, and the same table is always cut in the same places.
     """
     if count < 1:
         raise ValueError(f"the number of slices must be at least 1, got {count}")
-    if count == 1:
+    least, greatest = rows.agg(F.min(by), F.max(by)).first()
+    if least is None:
         return [rows]
-    cuts = rows.agg(F.percentile_approx(by, [index / count for index in range(1, count)], 1_000)).first()[0]
-    if cuts is None:
-        return [rows]
-    middle = [rows.where((by > low) & (by <= high)) for low, high in zip(cuts, cuts[1:])]
-    return [rows.where(by <= cuts[0]), *middle, rows.where(by > cuts[-1])]
+    ends = [least + (greatest - least) * part // count for part in range(1, count + 1)]
+    return [rows.where(by <= ends[0]), *[rows.where((by > low) & (by <= high)) for low, high in pairwise(ends)]]

@@ -14,12 +14,15 @@ from pyspark.sql import functions as F
 
 from fairstars.operators.ordering import top_per_group, totals_before
 from fairstars.operators.skew import join_salted, join_summary
-from fairstars.settings import CROWDED_ITEM
+from fairstars.settings import CROWDED_ITEM, shuffle_partitions
 from fairstars.sources.scratch import checkpoint, checkpoint_as_table
 
 # The holders of one item are cut into at most this many strips, and every two strips form a tile.
 MAX_STRIPS = 256
 
+# The 64-bit words of a member's bitmap, in which each of its items sets one bit.
+BITMAP = [f"bits{word}" for word in range(8)]
+
 
 def pairs_sharing_items(
     entries: DataFrame,
@@ -45,17 +48,18 @@ def pairs_sharing_items(
     members, coded = _set_crowded_items_aside(checkpoint(entries), min_shared, slot)
 
     def side(rows: DataFrame, end: str) -> DataFrame:
-        own = [F.col("code").alias(end), F.col("value").alias(f"value_{end}"), F.col("n_aside").alias(f"aside_{end}")]
-        return rows.select(*cell, "crowd", *own)
+        own = [F.col(name).alias(f"{name}_{end}") for name in ("value", "n_aside", "n_collisions", *BITMAP)]
+        return rows.select(*cell, "crowd", F.col("code").alias(end), *own)
 
     def shared(matches: DataFrame) -> DataFrame:
         matches = matches if agree is None else matches.where(agree)
-        unseen = F.least("aside_a", "aside_b").alias("unseen")
+        unseen = F.least("n_aside_a", "n_aside_b").alias("unseen")
         items = matches.select("a", "b", "item", unseen, *[term.alias(name) for name, term in terms.items()])
         return items.distinct() if slot else items
 
     open_entries = coded.where(~F.col("is_aside"))
-    met = _join_in_tiles(side(open_entries, "a"), side(open_entries, "b"), cell).where(F.col("a") < F.col("b"))
+    met = _join_in_tiles(side(open_entries, "a"), side(open_entries, "b"), cell)
+    met = met.where((F.col("a") < F.col("b")) & (_most_shared_by_bitmaps() >= min_shared))
     candidates = checkpoint(
         shared(met)
         .groupBy("a", "b")
@@ -65,7 +69,7 @@ def pairs_sharing_items(
 
     # Members are coded so that whatever the second of a pair set aside, the first did too if it holds it at all.
     unchecked = candidates.where(F.col("unseen") > 0).select("a", "b")
-    unchecked = join_salted(unchecked, side(coded.where("is_aside"), "a"), ["a"])
+    unchecked = join_salted(unchecked, side(coded.where("is_aside"), "a"), ["a"], fans_out=bool(slot))
     crowded = side(coded.where(F.col("crowd") > CROWDED_ITEM.of(entries)), "b").drop("crowd")
     remainder = shared(join_salted(unchecked, crowded, ["b", *cell])).drop("item")
     pairs = candidates.unionByName(remainder).groupBy("a", "b").agg(*totals).where(F.col("n_common") >= min_shared)
@@ -89,7 +93,7 @@ def _set_crowded_items_aside(entries: DataFrame, min_shared: int, slot: Sequence
 
     holdings = entries.select("member", "item", "crowd")
     holdings = holdings.distinct() if slot else holdings
-    sizes = holdings.groupBy("member").agg(F.count("*").alias("size")).where(F.col("size") >= min_shared)
+    sizes = holdings.groupBy("member").agg(F.count("*").alias("size"), *_bitmap()).where(F.col("size") >= min_shared)
     crowded = holdings.where(F.col("crowd") > CROWDED_ITEM.of(entries))
     place = F.struct("crowd", "item")
     aside = (
@@ -105,12 +109,29 @@ def _set_crowded_items_aside(entries: DataFrame, min_shared: int, slot: Sequence
         *slot,
         "value",
         "crowd",
+        *BITMAP,
+        (F.col("size") - sum(F.bit_count(word) for word in BITMAP)).alias("n_collisions"),
         F.zeroifnull("n_aside").alias("n_aside"),
         F.coalesce(place >= F.col("first_aside"), F.lit(False)).alias("is_aside"),
     )
     return members, checkpoint(coded)
 
 
+def _bitmap() -> list[Column]:
+    bit = F.pmod(F.hash("item"), F.lit(64 * len(BITMAP)))
+    mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit % 64)
+    return [F.bit_or(F.when(F.shiftright(bit, 6) == word, mask).otherwise(0)).alias(name) for word, name in enumerate(BITMAP)]
+
+
+def _most_shared_by_bitmaps() -> Column:
+    """An upper bound on a pair's overlap, which keeps most chance meetings out of the shuffle.
+
+    A shared item sets a bit in both bitmaps, unless another item of both members has set it already.
+    """
+    common_bits = sum(F.bit_count(F.col(f"{word}_a").bitwiseAND(F.col(f"{word}_b"))) for word in BITMAP)
+    return common_bits + F.least("n_collisions_a", "n_collisions_b")
+
+
 def pairs_mostly_alike(
     entries: DataFrame, min_shared: int = 1, min_size: int = 1, min_containment: float = 0.0, min_jaccard: float = 0.0
 ) -> DataFrame:
@@ -170,7 +191,7 @@ def _join_in_tiles(left: DataFrame, right: DataFrame, cell: Sequence[str]) -> Da
     strips = F.least(F.ceil(F.col("crowd") / CROWDED_ITEM.of(left)), F.lit(MAX_STRIPS))
     tile = [*cell, "strip_a", "strip_b"]
     # The join's output is far larger than its input, so the partitions must not be merged by their input size.
-    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(left)
     left, right = [
         rows.withColumn(f"strip_{own}", F.pmod(F.xxhash64(own), strips))
         .withColumn(f"strip_{other}", F.explode(F.sequence(F.lit(0), strips - 1)))

@@ -14,24 +14,27 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fairstars.settings import ROWS_PER_SALT
+from fairstars.settings import ROWS_PER_SALT, shuffle_partitions
 
 log = logging.getLogger(__name__)
 
 MAX_HOT_KEYS = 100_000
+# With this many salts per partition a key is spread evenly already, and more would only copy the other side further.
+MAX_SALTS_PER_PARTITION = 8
 SALT = "_salt"
 
 
-def rebalance(rows: DataFrame, partitions: int) -> DataFrame:
-    """Deal rows evenly over exactly ``partitions`` partitions, whatever their content."""
+def rebalance(rows: DataFrame, partitions: int, cache: bool = False) -> DataFrame:
+    """Deal rows evenly over exactly ``partitions`` partitions, whatever their content, and cache them if asked."""
     if partitions < 1:
         raise ValueError(f"the number of partitions must be at least 1, got {partitions}")
     log.info("spreading rows over %d partitions", partitions)
-    return rows.repartition(partitions)
+    spread = rows.repartition(partitions)
+    return spread.cache() if cache else spread
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, on: Sequence[str], size: str, how: str = "inner") -> DataFrame:
-    """Inner or left join of ``rows`` to a ``summary`` with one row per key, whose column ``size`` counts the key's rows.
+    """Inner, left or semi join of ``rows`` to a ``summary`` with one row per key, whose ``size`` counts the key's rows.
 
     The hot keys are read off the summary, so finding them takes no further pass over ``rows``. ``size`` only guides
     the salting: an estimate gives the same result.
@@ -39,16 +42,24 @@ def join_summary(rows: DataFrame, summary: DataFrame, on: Sequence[str], size: s
     return salt_rows(rows, summary, on, size).join(salt_summary(summary, size), [*on, SALT], how).drop(SALT)
 
 
-def join_salted(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+def join_salted(
+    rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner", fans_out: bool = False
+) -> DataFrame:
     """Inner, left, semi or anti join in which any key of ``rows`` may be hot, null included.
 
-    This counts the keys of ``rows`` in a pass of its own; prefer ``join_summary`` when the counts are at hand.
+    This counts the keys of ``rows`` in a pass of its own; prefer ``join_summary`` when the counts are at hand. Set
+    ``fans_out`` if a key can have many rows in ``other`` too, so that keys are weighed by the rows they will produce.
     """
     digest = F.xxhash64(*on)
-    counts = rows.groupBy(digest.alias("_digest")).agg(F.count("*").alias("_size"))
-    hot = _hot_keys(counts, ["_digest"], "_size")
-    left, right = [side.withColumn("_digest", digest).join(hot, "_digest", "left") for side in (rows, other)]
-    return _pick_salt(left.drop("_digest")).join(_copy_to_salts(right.drop("_digest")), [*on, SALT], how).drop(SALT)
+    sizes, matches = [side.groupBy(digest.alias("_digest")).agg(F.count("*").alias("_size")) for side in (rows, other)]
+    if fans_out:
+        sizes = sizes.join(matches.toDF("_digest", "_matches"), "_digest", "left")
+        sizes = sizes.select("_digest", (F.col("_size") * F.coalesce("_matches", F.lit(1.0))).alias("_size"))
+    hot = _hot_keys(sizes, ["_digest"], "_size")
+    left, right = [side.withColumn("_digest", digest).join(hot, "_digest", "left").drop("_digest") for side in (rows, other)]
+    # A few rows of one input partition can fan out to a great many, so there the salt also varies with their content.
+    left = _pick_salt(left, vary_with=rows.columns if fans_out else ())
+    return left.join(_copy_to_salts(right), [*on, SALT], how).drop(SALT)
 
 
 def salt_rows(rows: DataFrame, summary: DataFrame, on: Sequence[str], size: str) -> DataFrame:
@@ -62,7 +73,8 @@ def salt_summary(summary: DataFrame, size: str) -> DataFrame:
 
 
 def _salt_count(summary: DataFrame, size: str) -> Column:
-    return F.ceil(F.col(size) / ROWS_PER_SALT.of(summary))
+    most = MAX_SALTS_PER_PARTITION * shuffle_partitions(summary)
+    return F.ceil(F.least(F.zeroifnull(size) / ROWS_PER_SALT.of(summary), F.lit(most)))
 
 
 def _hot_keys(summary: DataFrame, on: Sequence[str], size: str) -> DataFrame:
@@ -72,10 +84,11 @@ def _hot_keys(summary: DataFrame, on: Sequence[str], size: str) -> DataFrame:
     return F.broadcast(hottest.limit(MAX_HOT_KEYS).select(*on, _salt_count(summary, size).alias("_salts")))
 
 
-def _pick_salt(rows: DataFrame) -> DataFrame:
+def _pick_salt(rows: DataFrame, vary_with: Sequence[str] = ()) -> DataFrame:
     # Unlike a hash of the row, the partition number separates identical rows; unlike a random number, it is the same
     # when a lost task is run again.
-    return rows.withColumn(SALT, F.pmod(F.spark_partition_id(), F.greatest("_salts", F.lit(1)))).drop("_salts")
+    source = F.xxhash64(F.spark_partition_id(), *vary_with) if vary_with else F.spark_partition_id()
+    return rows.withColumn(SALT, F.pmod(source, F.greatest("_salts", F.lit(1)))).drop("_salts")
 
 
 def _copy_to_salts(rows: DataFrame) -> DataFrame:

@@ -22,3 +22,10 @@ ROWS_PER_SALT = Setting("spark.fairstars.rowsPerSalt", 50_000)
 
 # In overlap joins, an item held by more members than this is crowded, and is avoided when looking for pairs.
 CROWDED_ITEM = Setting("spark.fairstars.crowdedItem", 512)
+
+
+def shuffle_partitions(frame: DataFrame) -> int:
+    """How many partitions a shuffle starts with, before adaptive execution merges small ones."""
+    conf = frame.sparkSession.conf
+    initial = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or conf.get("spark.sql.shuffle.partitions"))

@@ -90,7 +90,11 @@ class KeyedTable:
 
     def upsert(self, batch: int, rows: DataFrame) -> None:
         """Insert or replace ``rows``, one per key. Batch numbers must rise; repeating one changes nothing."""
-        earlier = self.versions.batches(before=batch)
+        earlier = self.versions.batches()
+        if batch in earlier:
+            return
+        if earlier and batch < earlier[-1]:
+            raise ValueError(f"batch {batch} cannot follow batch {earlier[-1]} in {self.versions.path}")
         if earlier and earlier[-1] // self.rewrite_every != batch // self.rewrite_every:
             untouched = self.read(before=batch).join(rows, self.key, "left_anti")
             rows = untouched.unionByName(rows.select(*self.versions.columns))

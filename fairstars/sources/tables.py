@@ -1,9 +1,11 @@
 """The shop's input tables, each stored as ``<name>.parquet`` (a file or a folder) under one data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+Name = Column | str
+
 REVIEW_COLUMNS = ["product_id", "user_id", "rating", "ts"]
 REVIEW_SCHEMA = "product_id string, user_id string, rating double, ts bigint"
 
@@ -26,6 +28,12 @@ def read_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "reviews")
 
 
+def as_reviews(table: DataFrame, product: Name, user: Name, rating: Name, ts: Name | None = None) -> DataFrame:
+    """View any table of (item, rater, score) as reviews, given its columns or expressions. ``ts`` is epoch seconds."""
+    chosen = table.select(product, user, rating, F.lit(None) if ts is None else ts).toDF(*REVIEW_COLUMNS)
+    return chosen.select(*[F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(REVIEW_SCHEMA)])
+
+
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A table that the optimizer knows to be empty, so that joins and unions with it cost nothing."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -57,10 +57,14 @@ class EventTimeJob(StreamingJob):
         """Bring the table up to date with one micro-batch of ``updates``."""
 
     def start(self, stream: DataFrame) -> list[StreamingQuery]:
+        return [self._write("updates", self.updates(counted_events(stream)), self._compute_and_store, "update")]
+
+    def _compute_and_store(self, batch: int, updates: DataFrame) -> None:
         # Spark commits its state only as a micro-batch is computed, so that must happen once and in full even when a
         # repeated batch is already stored.
-        updates = self.updates(counted_events(stream))
-        return [self._write("updates", updates, lambda batch, rows: self.store(batch, checkpoint(rows)), "update")]
+        updates = checkpoint(updates)
+        if not updates.isEmpty():
+            self.store(batch, updates)
 
 
 class DailyProductRatings(EventTimeJob):
@@ -148,9 +152,6 @@ class ReviewerSessions(EventTimeJob):
         return events.select("user_id", "ts", "rating")
 
     def store(self, batch: int, updates: DataFrame) -> None:
-        earliest = updates.agg(F.min("ts")).first()[0]
-        if earliest is None:
-            return
         # Events in one stretch as long as the gap are in one session, which leaves any user 48 rows a day at most.
         stretches = updates.groupBy("user_id", F.floor(F.col("ts") / self.gap).alias("stretch")).agg(
             F.min("ts").alias("first_ts"),
@@ -158,7 +159,7 @@ class ReviewerSessions(EventTimeJob):
             F.count("*").alias("n_reviews"),
             F.sum("rating").alias("rating_sum"),
         )
-        in_reach = F.col("last_ts") >= earliest - self.gap
+        in_reach = F.col("last_ts") >= updates.agg(F.min("ts")).first()[0] - self.gap
         stored = self.sessions.read(before=batch, keys=stretches.select("user_id"), where=in_reach)
         stored = stored.where(F.col("n_reviews") > 0).withColumn("is_stored", F.lit(True))
         self.sessions.upsert(batch, self._merge(stretches.unionByName(stored, allowMissingColumns=True)))

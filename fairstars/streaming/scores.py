@@ -43,7 +43,7 @@ class LiveTopProducts(FeedArchiver):
 
     def on_new_events(self, batch: int, events: DataFrame) -> None:
         self.scores.add(batch, events)
-        self.rankings.commit(batch, top_products(self.scores.table.read(before=batch + 1), self.t))
+        self.rankings.commit(batch, top_products(self.scores.read(before=batch + 1), self.t))
 
     def read(self) -> DataFrame:
         return self.rankings.latest().orderBy("position")

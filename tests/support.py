@@ -53,15 +53,15 @@ def configured(spark: SparkSession, settings: dict[str, object]):
 
 
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
-    connection = duckdb.connect()
+    connection = duckdb.connect(config={"threads": 2})
     for name in SCHEMAS:
         connection.execute(f"CREATE TABLE {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
     return connection
 
 
 def _sort_key(row: tuple) -> tuple:
-    exact = [repr(value) for value in row if not isinstance(value, float)]
-    inexact = [math.inf if math.isnan(value) else value for value in row if isinstance(value, float)]
+    exact = ["" if isinstance(value, float) else repr(value) for value in row]
+    inexact = [(1, 0.0) if math.isnan(value) else (0, value) for value in row if isinstance(value, float)]
     return exact, inexact
 
 
