@@ -61,8 +61,8 @@ class UploadRanking:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self._rankings = BatchTable(spark, f"{folder}/ranking", RANKING_SCHEMA)
-        self._quarantines = BatchTable(spark, f"{folder}/quarantine", "file_name string, line string, reason string")
+        self.rankings = BatchTable(spark, f"{folder}/ranking", RANKING_SCHEMA)
+        self.quarantines = BatchTable(spark, f"{folder}/quarantine", "file_name string, line string, reason string")
 
     def run(self, t: int, path: str) -> RankingRun:
         lines = validate_lines(scan_review_lines(self.spark, path, with_file_name=True), "value")
@@ -71,20 +71,20 @@ class UploadRanking:
         lines = checkpoint(lines.select("status", "product_id", "user_id", "rating", source))
         top = top_products(product_scores(lines.where(~rejected)), t)
 
-        run = self._quarantines.next_batch()
-        self._quarantines.commit(run, lines.where(rejected).select("source.*", F.col("status").alias("reason")))
-        self._rankings.commit(run, top)
+        run = self.quarantines.next_batch()
+        self.quarantines.commit(run, lines.where(rejected).select("source.*", F.col("status").alias("reason")))
+        self.rankings.commit(run, top)
         n_accepted, n_rejected = lines.agg(F.count_if(~rejected), F.count_if(rejected)).first()
         log.info("accepted %d lines and rejected %d", n_accepted, n_rejected)
         return RankingRun(self.ranking(), self.quarantine(), n_accepted, n_rejected)
 
     def ranking(self) -> DataFrame:
         """The ranking of the last complete run."""
-        return self._rankings.latest().orderBy("position")
+        return self.rankings.latest().orderBy("position")
 
     def quarantine(self) -> DataFrame:
         """The lines that the last complete run rejected, verbatim, with their file and the reason."""
-        return self._quarantines.scan(self._rankings.batches()[-1:]).drop("batch")
+        return self.quarantines.scan(self.rankings.batches()[-1:]).drop("batch")
 
 
 def top_products_from_uploads(spark: SparkSession, t: int, path: str, output_folder: str) -> RankingRun:

@@ -15,14 +15,14 @@ START_OF_2021 = 1_609_459_200
 START_OF_2024 = 1_704_067_200
 
 # The last two sort one way as UTF-8 bytes and the other way as UTF-16.
-ODD_IDS = ["", " x", "x ", "X", "x", '"x"', "007", "a,b", "a\nb", "é", "é", "～", "\U0001f600"]
+ODD_IDS = ["", " x", "x ", "X", "x", '"x"', "007", "a,b", "a\nb", "\u00e9", "e\u0301", "\uff5e", "\U0001f600"]
 USERS = [f"u{number}" for number in range(35)] + ODD_IDS
 PRODUCTS = [f"p{number}" for number in range(17)] + ODD_IDS
 RATINGS = [1.0, 2.0, 3.0, 4.0, 4.0, 5.0, 5.0] * 4 + [4.5, 2.5, 0.0, -1.0, 80.0]
 ODD_TIMES = [None, 0, -1, START_OF_2021 * 1000, 631_151_999, 4_102_444_800, 2**63 - 1, -(2**63)]
 
 RATING_SPELLINGS = ["5", " 4.0 ", "3f", "2.0D", "+1.0e0", ".5e1", "4.", "NaN", "-Infinity", "inf", "1e999", "0x4p0", "", "0"]
-TIME_SPELLINGS = ["1", "+2", "-3", " 4", "5.0", "", "9223372036854775807", "9223372036854775808", "6,extra,,", "٧"]
+TIME_SPELLINGS = ["1", "+2", "-3", " 4", "5.0", "", "9223372036854775807", "9223372036854775808", "6,extra,,", "\u0667"]
 
 
 def moment(seconds: float) -> datetime:
@@ -109,7 +109,7 @@ def _feed(dice: random.Random) -> list[tuple]:
 def _changes(dice: random.Random, reviews: list[tuple]) -> list[tuple]:
     changes = []
     for number, (product, user, _, ts) in enumerate(dice.choices([*reviews[:90], ("new", "pair", 1.0, 5)], k=200)):
-        kind = dice.choice(["upsert"] * 5 + ["delete", "UPSERT", "Delete", "upsert ", "upſert", "flag", None])
+        kind = dice.choice(["upsert"] * 5 + ["delete", "UPSERT", "Delete", "upsert ", "up\u017fert", "flag", None])
         when = dice.choice([ts, ts, START_OF_2021, START_OF_2024, None])
         changes.append((number, kind, product, user, dice.choice([*RATINGS[:7], math.nan, None]), when))
     return changes + dice.choices(changes, k=20)

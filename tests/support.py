@@ -3,6 +3,8 @@
 import math
 import os
 from contextlib import contextmanager
+from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -10,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from fairstars.sources.stored import BatchTable
 from fairstars.sources.tables import REVIEW_SCHEMA, SCHEMAS
 
 SPARK_TYPES = {
@@ -79,10 +82,27 @@ def assert_rows(result: DataFrame, expected) -> None:
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
 
-def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:
+def assert_matches_sql(result: DataFrame, folder: str, sql: str, may_be_empty: bool = False) -> None:
     """The result has the columns, types and rows that DuckDB gives for ``sql`` over the same tables."""
     with connect(folder) as connection:
         expected = connection.sql(sql)
         types = [SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
         assert result.dtypes == list(zip(expected.columns, types)), f"{result.dtypes} != {expected.columns} {types}"
-        assert_rows(result, expected.fetchall())
+        rows = expected.fetchall()
+    assert rows or may_be_empty, "the tables give this query nothing to return"
+    assert_rows(result, rows)
+
+
+class Interrupted(Exception):
+    pass
+
+
+@contextmanager
+def interrupted_at(table: BatchTable):
+    """Make every write to ``table`` fail, as if the job had been stopped just before it."""
+    with mock.patch.object(table, "commit", side_effect=Interrupted):
+        yield
+
+
+def files_under(folder) -> set[Path]:
+    return {path for path in Path(folder).rglob("*") if path.is_file()}

@@ -17,7 +17,7 @@ def comparisons(request, spark, strained, awkward_dir, empty_dir):
 
     def compare(name: str, tables: str) -> None:
         session, folder = inputs[tables]
-        assert_matches_sql(QUERIES[name](session, folder), folder, reference_sql(name))
+        assert_matches_sql(QUERIES[name](session, folder), folder, reference_sql(name), may_be_empty=tables == "empty")
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(5)
