@@ -51,6 +51,25 @@ def reviewer_rings(lockstep_pairs: DataFrame, min_size: int = 3) -> DataFrame:
     return rings.where(F.col("ring_size") >= min_size).join(partners, "user_id")
 
 
+def ring_targets(reviews: DataFrame, rings: DataFrame, min_members: int = 3) -> DataFrame:
+    """The products that ``min_members`` members of one ring rated, and which way the ring pushed them.
+
+    ``push`` is the ring's mean rating minus that of the users who belong to no ring, or null if there are none.
+    """
+    marked = join_salted(reviews.where(is_finite()), rings.select("user_id", "ring_id"), ["user_id"], "left")
+    camps = checkpoint(marked.groupBy("ring_id", "product_id").agg(F.count_distinct("user_id"), F.avg("rating")))
+    in_ring = F.col("ring_id").isNotNull()
+    targets = camps.where(in_ring).toDF("ring_id", "product_id", "n_members", "ring_avg")
+    outsiders = camps.where(~in_ring).drop("ring_id").toDF("product_id", "n_outsiders", "outside_avg")
+    targets = targets.where(F.col("n_members") >= min_members)
+    return join_summary(targets, outsiders, ["product_id"], "n_outsiders", "left").select(
+        *targets.columns,
+        F.zeroifnull("n_outsiders").alias("n_outsiders"),
+        "outside_avg",
+        (F.col("ring_avg") - F.col("outside_avg")).alias("push"),
+    )
+
+
 def without_shills(reviews: DataFrame, labels: DataFrame) -> DataFrame:
     """All rows of ``reviews``, usable or not, except those by a user whom ``labels`` confirms as paid."""
     banned = labels.where("is_shill").select("user_id")

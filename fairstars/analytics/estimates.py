@@ -29,10 +29,8 @@ def approx_user_counts(reviews: DataFrame, log2_entries: int = 14) -> DataFrame:
     by_month = Window.orderBy(month_number(F.col("month_start")))
     spans = {"users_in_month": 0, "users_last_12": -11, "users_to_date": Window.unboundedPreceding}
     union = F.theta_union_agg("users", log2_entries)
-    return monthly.select(
-        "month_start",
-        *[F.theta_sketch_estimate(union.over(by_month.rangeBetween(lag, 0))).alias(name) for name, lag in spans.items()],
-    )
+    counts = {name: F.theta_sketch_estimate(union.over(by_month.rangeBetween(lag, 0))) for name, lag in spans.items()}
+    return monthly.withColumns(counts).drop("users")
 
 
 def approx_score_quantiles(reviews: DataFrame, percents: Sequence[int] = PERCENTS, accuracy: int = 2_000) -> DataFrame:
@@ -53,7 +51,8 @@ def approx_score_quantiles(reviews: DataFrame, percents: Sequence[int] = PERCENT
         )
         for measure, values in measures.items()
     ]
-    quantiles = reduce(DataFrame.union, sketches).select("measure", "n_values", F.inline(F.arrays_zip("pct", "estimate")))
+    row_per_percent = F.inline(F.arrays_zip("pct", "estimate"))
+    quantiles = reduce(DataFrame.union, sketches).select("measure", "n_values", row_per_percent)
     return quantiles.select("measure", "pct", "n_values", "estimate")
 
 

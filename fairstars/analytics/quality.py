@@ -1,9 +1,10 @@
-"""Checks to run on reviews and uploaded files before ranking them."""
+"""Checks to run on reviews, uploaded files and the feed before ranking them."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fairstars.analytics.reviewers import PAIR
+from fairstars.functions.delivery import arrival_day, objection
 from fairstars.functions.validity import STARS, has_ids, has_plausible_time, is_finite
 from fairstars.operators.skew import join_summary
 from fairstars.sources.scratch import checkpoint
@@ -39,7 +40,8 @@ def profile_reviews(reviews: DataFrame) -> DataFrame:
     id_counts = ids.agg(*[F.count_if(F.col("side") == side).alias(f"n_{side}s") for side in ("user", "product")])
     pairs = reviews.where(has_ids()).groupBy(*PAIR).agg(F.count("*").alias("n_reviews"))
     pair_counts = pairs.agg(F.count_if(F.col("n_reviews") > 1).alias("n_repeated_pairs"))
-    parts = row_counts.unionByName(id_counts, allowMissingColumns=True).unionByName(pair_counts, allowMissingColumns=True)
+    parts = row_counts.unionByName(id_counts, allowMissingColumns=True)
+    parts = parts.unionByName(pair_counts, allowMissingColumns=True)
     return parts.agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in parts.columns])
 
 
@@ -74,20 +76,49 @@ def latest_review_per_pair(reviews: DataFrame) -> DataFrame:
     )
 
 
+def unlisted_product_ids(reviews: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Reviewed product ids that the catalog lacks, with their ``n_reviews``.
+
+    Ids compare exactly, so a mistyped one takes reviews away from its product. ``suggested_id`` is the catalog id that
+    differs only in case and in surrounding spaces or quotes, if there is exactly one.
+    """
+
+    def with_plain_id(products: DataFrame) -> DataFrame:
+        return products.withColumn("plain_id", F.upper(F.btrim("product_id", F.lit(" \"'"))))
+
+    reviewed = reviews.where(is_finite()).groupBy("product_id").agg(F.count("*").alias("n_reviews"))
+    unlisted = with_plain_id(reviewed.join(catalog, "product_id", "left_anti"))
+    only_match = F.when(F.count("*") == 1, F.min("product_id"))
+    suggestions = with_plain_id(catalog).groupBy("plain_id").agg(only_match.alias("suggested_id"))
+    return unlisted.join(suggestions, "plain_id", "left").drop("plain_id")
+
+
+def feed_delivery_report(feed: DataFrame) -> DataFrame:
+    """Per UTC day of arrival: the feed's events, their redeliveries, and those that event-time jobs will not count."""
+    judged = feed.select("event_id", arrival_day().alias("arrival_day"), objection().alias("objection"))
+    events = judged.groupBy(*judged.columns).agg(F.count("*").alias("deliveries"))
+    return events.groupBy("arrival_day").agg(
+        F.count("*").alias("n_events"),
+        F.sum(F.col("deliveries") - 1).alias("n_redeliveries"),
+        *[F.count_if(F.col("objection") == kind).alias(f"n_{kind}") for kind in ("invalid", "future_dated", "late")],
+    )
+
+
 def audit_upload_files(uploads: DataFrame) -> DataFrame:
     """Per uploaded file: the lines that would fail the strict ranking job, and the file it is a ``copy_of``, if any.
 
     Copies hold the same lines equally often, in any order, and point to the smallest file name among them. They are
-    recognised by the sum of their lines' SHA-256 digests, which adds up across tasks and ignores order.
+    recognised by the sums of three 64-bit hashes of their lines, which add up across tasks and ignore order.
     """
-    lines = flag_malformed(uploads).withColumn("digest", F.sha2("line", 256))
-    words = [F.conv(F.substring("digest", start, 16), 16, 10).cast("decimal(38,0)") for start in range(1, 64, 16)]
+    hashes = [F.xxhash64(F.lit(seed), "line").cast("decimal(38,0)") for seed in range(3)]
     files = checkpoint(
-        lines.groupBy("file_name").agg(
+        flag_malformed(uploads)
+        .groupBy("file_name")
+        .agg(
             F.count("*").alias("n_lines"),
             F.count_if("is_malformed").alias("n_malformed"),
             F.min(F.when(F.col("is_malformed"), F.col("line_id"))).alias("first_bad_line_id"),
-            F.array(*[F.sum(word) for word in words]).alias("content"),
+            F.array(*map(F.sum, hashes)).alias("content"),
         )
     )
     originals = files.groupBy("content").agg(F.min("file_name").alias("original"), F.count("*").alias("n_files"))

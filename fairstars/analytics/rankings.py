@@ -85,7 +85,8 @@ def top_products_per_user(reviews: DataFrame, t: int = 3) -> DataFrame:
         .withColumn("best_score", F.col("best_rating") - F.col("user_mean"))
         .where(F.col("best_score") > 0)
     )
-    favourites = top_per_group(liked, ["user_id"], [F.desc("best_score"), F.desc_nulls_last("last_ts"), "product_id"], t)
+    favourite_first = [F.desc("best_score"), F.desc_nulls_last("last_ts"), "product_id"]
+    favourites = top_per_group(liked, ["user_id"], favourite_first, t)
     return favourites.select("user_id", "position", "product_id", "best_score", "last_ts")
 
 

@@ -20,6 +20,11 @@ def rating_totals(reviews: DataFrame, *keys: str) -> DataFrame:
     return reviews.groupBy(*keys).agg(F.sum("rating").alias("rating_sum"), F.count("*").alias("n_reviews"))
 
 
+def votes(reviews: DataFrame) -> DataFrame:
+    """One ``vote`` per user and product: the mean of that user's finite ratings of it."""
+    return reviews.where(is_finite()).groupBy(*PAIR).agg(F.avg("rating").alias("vote"))
+
+
 def user_rating_stats(reviews: DataFrame) -> DataFrame:
     """Sum, count and mean of each user's ratings. Repeats count, and one NaN makes the sum and the mean NaN."""
     totals = rating_totals(reviews.where(is_rated()), "user_id")
@@ -91,7 +96,8 @@ def reviewer_harshness(reviews: DataFrame) -> DataFrame:
     """
     counted = reviews.where(is_finite())
     products = rating_totals(counted, "product_id").toDF("product_id", "product_sum", "product_reviews")
-    others_mean = F.try_divide(F.col("product_sum") - F.col("rating_sum"), F.col("product_reviews") - F.col("n_reviews"))
+    others_sum = F.col("product_sum") - F.col("rating_sum")
+    others_mean = F.try_divide(others_sum, F.col("product_reviews") - F.col("n_reviews"))
     pairs = join_summary(rating_totals(counted, *PAIR), products, ["product_id"], "product_reviews")
     pairs = pairs.select(*PAIR, "n_reviews", others_mean.alias("others_mean"))
     gap = F.col("rating") - F.col("others_mean")

@@ -56,8 +56,8 @@ def ranking_stability(reviews: DataFrame, t: int = 10, trials: int = 1_000, seed
     """``top_share``: how often a product makes the top ``t`` when a random half of the reviewers is heard.
 
     Each trial keeps the users picked by a hash, so the result is repeatable; its standard error is at most
-    ``0.5 / sqrt(trials)``. A trial is decided as soon as the best scores yield ``t`` products, so trials read the scores
-    in rank order, and those left undecided go deeper until none is left or every score has been read.
+    ``0.5 / sqrt(trials)``. A trial is decided as soon as the best scores yield ``t`` products, so trials read the
+    scores in rank order, and those left undecided go deeper until none is left or every score has been read.
     """
     if t < 1 or trials < 1:
         raise ValueError(f"t and trials must be at least 1, got {t} and {trials}")

@@ -4,10 +4,10 @@ All results are exact. Shared accounts and best sellers count in full but are no
 ``fairstars.operators.overlap``.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fairstars.analytics.reviewers import PAIR, count_users, user_means
+from fairstars.analytics.reviewers import PAIR, count_users, user_means, votes
 from fairstars.functions.numbers import clamp_to_scale, settled, weighted_mean
 from fairstars.functions.validity import has_ids, is_finite
 from fairstars.operators.bipartite import OPPOSITE
@@ -17,11 +17,6 @@ from fairstars.operators.skew import join_salted, join_summary
 from fairstars.sources.scratch import checkpoint
 
 
-def votes(reviews: DataFrame) -> DataFrame:
-    """One ``vote`` per user and product: the mean of that user's finite ratings of it."""
-    return reviews.where(is_finite()).groupBy(*PAIR).agg(F.avg("rating").alias("vote"))
-
-
 def centred_votes(reviews: DataFrame) -> DataFrame:
     """One ``value`` per user and product: the vote minus the mean of all that user's ratings."""
     with_means = join_summary(votes(reviews), user_means(reviews.where(is_finite())), ["user_id"], "user_reviews")
@@ -89,18 +84,18 @@ def neighbour_rating_predictions(reviews: DataFrame, requests: DataFrame, min_co
     alike = checkpoint(similarities(values, "product_id", min_common).drop("n_common"))
     reviewed = values.withColumnRenamed("product_id", "neighbour_id")
 
-    wanted = requests.where(has_ids()).select(*PAIR).distinct()
-    wanted = join_salted(wanted, user_means(reviews.where(is_finite())), ["user_id"])
+    wanted = checkpoint(requests.where(has_ids()).select(*PAIR).distinct())
+    wanted = checkpoint(join_salted(wanted, user_means(reviews.where(is_finite())), ["user_id"]))
     fan_outs = alike.groupBy("product_id").agg(F.count("*").alias("n_alike"))
-    wanted = checkpoint(join_salted(checkpoint(wanted), fan_outs, ["product_id"], "left"))
-
-    def walk(chosen: Column, start: str, first: DataFrame, second: DataFrame) -> DataFrame:
-        reached = join_salted(wanted.where(chosen).select(*PAIR), first, [start], fans_out=True)
-        return reached.join(second, [OPPOSITE[start], "neighbour_id"])
+    answerable = checkpoint(join_salted(wanted, fan_outs, ["product_id"]))
 
     # A request needs the products that are both reviewed and similar: list the shorter of the two and probe the other.
+    # The probes are plain joins of unpartitioned inputs, which adaptive execution splits if they are skewed.
     few_reviews = F.col("user_reviews") <= F.col("n_alike")
-    evidence = walk(few_reviews, "user_id", reviewed, alike).unionByName(walk(~few_reviews, "product_id", alike, reviewed))
+    by_user = join_salted(answerable.where(few_reviews).select(*PAIR), reviewed, ["user_id"], fans_out=True)
+    by_product = join_salted(answerable.where(~few_reviews).select(*PAIR), alike, ["product_id"], fans_out=True)
+    evidence = by_user.join(alike, ["product_id", "neighbour_id"])
+    evidence = evidence.unionByName(by_product.join(reviewed, ["user_id", "neighbour_id"]))
     shifts = evidence.groupBy(*PAIR).agg(
         F.count("*").alias("n_neighbours"), weighted_mean(F.col("value"), F.col("similarity")).alias("shift")
     )

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from fairstars.analytics.normalization import score_reviews
 from fairstars.analytics.reviewers import rating_totals
-from fairstars.functions.calendar import YEAR, date_of_day, epoch_day
+from fairstars.functions.calendar import YEAR, date_of_day, epoch_day, utc_date
+from fairstars.functions.numbers import settled
 from fairstars.functions.validity import is_dated
+from fairstars.operators.ordering import top_per_group
 
 
 def product_rolling_scores(reviews: DataFrame, days: int = 90) -> DataFrame:
@@ -44,6 +46,36 @@ def product_rating_trends(reviews: DataFrame, min_reviews: int = 10) -> DataFram
     )
 
 
+def product_change_points(reviews: DataFrame, min_reviews: int = 10) -> DataFrame:
+    """The day from which each product's scores differ most clearly from those before, as after a change of supplier.
+
+    Every review day with ``min_reviews`` reviews on either side is tried. ``strength`` is the difference of the two
+    mean scores over its standard error, were scores to vary by one star; values above 4 seldom arise by chance.
+    """
+    daily = (
+        score_reviews(reviews.where(is_dated()))
+        .groupBy("product_id", utc_date(F.col("ts")).alias("change_day"))
+        .agg(F.count("*").alias("n"), F.sum("score").alias("score_sum"))
+    )
+    product = Window.partitionBy("product_id")
+    earlier = product.orderBy("change_day").rowsBetween(Window.unboundedPreceding, -1)
+    n_before, sum_before = F.sum("n").over(earlier), F.sum("score_sum").over(earlier)
+    n_after, sum_after = F.sum("n").over(product) - n_before, F.sum("score_sum").over(product) - sum_before
+    splits = daily.select(
+        "product_id",
+        "change_day",
+        n_before.alias("n_before"),
+        n_after.alias("n_after"),
+        (sum_before / n_before).alias("score_before"),
+        (sum_after / n_after).alias("score_after"),
+    )
+    error = F.sqrt(1 / F.col("n_before") + 1 / F.col("n_after"))
+    splits = splits.withColumn("strength", F.abs(F.col("score_after") - F.col("score_before")) / error)
+    supported = splits.where(F.least("n_before", "n_after") >= min_reviews)
+    clearest_first = [settled(F.col("strength")).desc(), "change_day"]
+    return top_per_group(supported, ["product_id"], clearest_first, 1).drop("position")
+
+
 def product_review_bursts(reviews: DataFrame, min_reviews: int = 8, surge: int = 5, prior_days: int = 28) -> DataFrame:
     """Days on which a product drew ``min_reviews`` reviews and ``surge`` times its daily rate of the days before.
 

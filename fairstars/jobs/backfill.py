@@ -19,13 +19,17 @@ from fairstars.sources.tables import empty_table
 SNAPSHOT_SCHEMA = f"as_of_year int, {RANKING_SCHEMA}"
 
 
+def _with_year(reviews: DataFrame) -> DataFrame:
+    return reviews.where(is_dated()).withColumn("year", F.year(utc_date(F.col("ts"))))
+
+
 def rankings_as_of(reviews: DataFrame, years: Sequence[int], t: int = 10) -> DataFrame:
     """The top ``t`` for each of ``years``, from the reviews written up to its end, for the user means too.
 
     All years share one join: each user's running means are packed into a row, at most one entry per calendar year, and
     a review is scored against the entries from its own year on.
     """
-    counted = reviews.where(is_dated()).withColumn("year", F.year(utc_date(F.col("ts")))).where(F.col("year") <= max(years))
+    counted = _with_year(reviews).where(F.col("year") <= max(years))
     so_far = Window.partitionBy("user_id").orderBy("year")
     holds_until = F.lead("year", default=max(years) + 1).over(so_far) - 1
     means = rating_totals(counted, "user_id", "year").select(
@@ -38,7 +42,10 @@ def rankings_as_of(reviews: DataFrame, years: Sequence[int], t: int = 10) -> Dat
         means.withColumn("as_of_year", F.explode("years"))
         .where(F.col("as_of_year").isin(list(years)))
         .groupBy("user_id")
-        .agg(F.collect_list(F.struct("as_of_year", "user_mean")).alias("history"), F.max("n_reviews").alias("n_reviews"))
+        .agg(
+            F.collect_list(F.struct("as_of_year", "user_mean")).alias("history"),
+            F.max("n_reviews").alias("n_reviews"),
+        )
     )
     scores = (
         join_summary(counted, histories, ["user_id"], "n_reviews")
@@ -60,7 +67,7 @@ class YearlyRankings:
 
     def backfill(self, reviews: DataFrame) -> DataFrame:
         """Build whichever years are missing from the first review's to the last's, and return all of those years."""
-        first, last = reviews.where(is_dated()).agg(F.year(utc_date(F.min("ts"))), F.year(utc_date(F.max("ts")))).first()
+        first, last = _with_year(reviews).agg(F.min("year"), F.max("year")).first()
         if first is None:
             return empty_table(self.spark, SNAPSHOT_SCHEMA)
         years = range(first, last + 1)

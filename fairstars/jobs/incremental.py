@@ -9,15 +9,17 @@ from pyspark.sql import functions as F
 
 from fairstars.analytics.rankings import best_first
 from fairstars.analytics.reviewers import PAIR, rating_totals
-from fairstars.functions.calendar import DAY, utc_date
+from fairstars.functions.delivery import arrival_day, is_late
 from fairstars.functions.validity import is_finite
 from fairstars.operators.ordering import number_rows
-from fairstars.operators.skew import join_summary
+from fairstars.operators.skew import join_salted, join_summary
 from fairstars.sources.scratch import checkpoint, checkpoint_as_table
 from fairstars.sources.stored import BatchTable, KeyedTable
 from fairstars.sources.tables import REVIEW_SCHEMA
 
 ARCHIVE_BATCH = 0
+BEST_RATING_SCHEMA = "user_id string, product_id string, rating double"
+SCORE_SCHEMA = "product_id string, mnr double, user_id string"
 
 
 class EventLog:
@@ -33,12 +35,12 @@ class EventLog:
 
     def add(self, batch: int, events: DataFrame) -> DataFrame:
         """Store the events not seen before this batch, and return them. ``is_late`` marks a delay of over a day."""
-        arrival = F.unix_seconds("arrived_at")
-        events = events.withColumns({"arrival_day": utc_date(arrival), "is_late": F.col("ts") < arrival - DAY})
+        events = events.withColumns({"arrival_day": arrival_day(), "is_late": is_late()})
         new = events.select(*self.table.columns).dropDuplicates(["event_id"])
         if self.table.batches(before=batch):
             days = events.agg(F.collect_set("arrival_day")).first()[0]
-            new = new.join(self.table.read(before=batch).where(F.col("arrival_day").isin(days)), "event_id", "left_anti")
+            seen = self.table.read(before=batch).where(F.col("arrival_day").isin(days))
+            new = new.join(seen, "event_id", "left_anti")
         self.table.commit(batch, new)
         return self.table.read_batch(batch)
 
@@ -47,7 +49,8 @@ class UserTotals:
     """Each user's ``n_reviews`` and ``rating_sum``, and ``n_new``: how many of the reviews came after the archive."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = KeyedTable(spark, path, "user_id string, n_reviews bigint, n_new bigint, rating_sum double", ["user_id"])
+        schema = "user_id string, n_reviews bigint, n_new bigint, rating_sum double"
+        self.table = KeyedTable(spark, path, schema, ["user_id"])
 
     def add(self, batch: int, reviews: DataFrame) -> None:
         """Add a batch of reviews, writing only the users that it changes."""
@@ -70,8 +73,8 @@ class ProductScores:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.users = UserTotals(spark, f"{folder}/users")
-        self.best_ratings = BatchTable(spark, f"{folder}/best_ratings", "user_id string, product_id string, rating double")
-        self.table = KeyedTable(spark, f"{folder}/scores", "product_id string, mnr double, user_id string", ["product_id"])
+        self.best_ratings = BatchTable(spark, f"{folder}/best_ratings", BEST_RATING_SCHEMA)
+        self.table = KeyedTable(spark, f"{folder}/scores", SCORE_SCHEMA, ["product_id"])
 
     def add(self, batch: int, reviews: DataFrame) -> None:
         """Add a batch of reviews, and store the scores that it changes."""
@@ -97,7 +100,8 @@ class ProductScores:
         is_lower = F.coalesce(F.col("mnr") < F.col("standing_mnr"), F.lit(False))
         defended = compared.where(is_lower).select("product_id", F.col("holder").alias("user_id"))
         fallen = checkpoint_as_table(join_summary(defended, authors, ["user_id"], "n_reviews").select("product_id"))
-        rescored = _best_scores(ratings.join(fallen, "product_id", "left_semi"), self.users.table.read(before=batch + 1))
+        all_ratings = join_salted(ratings, fallen, ["product_id"], "left_semi")
+        rescored = _best_scores(all_ratings, self.users.table.read(before=batch + 1))
         return compared.where(~is_lower).select(*offers.columns).unionByName(rescored)
 
     def read(self, before: int | None = None) -> DataFrame:
@@ -108,7 +112,8 @@ def _best_scores(ratings: DataFrame, user_totals: DataFrame) -> DataFrame:
     """Each product's greatest score from the given users, and the ``user_id`` that holds it."""
     score = (F.col("rating") - F.col("rating_sum") / F.col("n_reviews")).alias("mnr")
     scored = join_summary(ratings, user_totals, ["user_id"], "n_reviews")
-    return scored.groupBy("product_id").agg(F.max(F.struct(score, "user_id")).alias("best")).select("product_id", "best.*")
+    best = scored.groupBy("product_id").agg(F.max(F.struct(score, "user_id")).alias("best"))
+    return best.select("product_id", "best.*")
 
 
 class ScoreRefresh:

@@ -21,8 +21,8 @@ def top_products_from_text(spark: SparkSession, k: int | None, t: int, path: str
     """Rank the products in review files, print the result and return it.
 
     ``path`` is a file, folder or glob, plain or compressed. The lines are spread over ``k`` partitions before they are
-    parsed, which evens out large gzip files; ``None`` keeps the input's own splits and saves that shuffle. One malformed
-    line fails the run. Prints the numbers of partitions and users, then the top ``t`` as ``(product,score)`` lines.
+    parsed, which evens out large gzip files; ``None`` keeps the input's own splits and saves that shuffle. A single
+    malformed line fails the run. Prints the numbers of partitions and users, then ``t`` lines of ``(product,score)``.
     """
     if t < 0:
         raise ValueError(f"the number of results must not be negative, got {t}")

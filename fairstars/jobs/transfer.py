@@ -16,7 +16,7 @@ def load_review_files(spark: SparkSession, path: str, table_path: str) -> DataFr
 
 
 def export_reviews(reviews: DataFrame, folder: str, compression: str | None = None) -> DataFrame:
-    """Write reviews as text under ``folder/lines``, and those the format cannot carry to the table ``folder/set_aside``.
+    """Write reviews as text to ``folder/lines``, and those the format cannot carry to the table ``folder/set_aside``.
 
     Both must be new. Returns everything as read back from the two outputs, marked by ``exported``.
     """
@@ -31,7 +31,7 @@ def export_reviews(reviews: DataFrame, folder: str, compression: str | None = No
 
 
 class UploadIntake:
-    """Where uploaded lines end up: each in exactly one of the tables ``accepted`` (typed) and ``quarantine`` (verbatim)."""
+    """Where uploaded lines end up: each either typed in the table ``accepted`` or verbatim in ``quarantine``."""
 
     def __init__(self, spark: SparkSession, folder: str):
         origin = "line_id bigint, file_name string"

@@ -93,6 +93,7 @@ def detect_shill_accounts(reviews: DataFrame, labels: DataFrame, test_from: int,
 
     tested = scored.where(F.col("label_use") == "test")
     has_both_kinds = tested.agg(F.min("label") < F.max("label")).first()[0]
-    auc = BinaryClassificationEvaluator(rawPredictionCol="shill_score", numBins=0).evaluate(tested) if has_both_kinds else None
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="shill_score", numBins=0)
+    auc = evaluator.evaluate(tested) if has_both_kinds else None
     log.info("area under the ROC curve on the test users: %s", auc)
     return ShillDetection(scored.select("user_id", "label_use", "shill_score"), auc)

@@ -21,8 +21,8 @@ NEIGHBOUR_SCHEMA = "id string, neighbour_id string, similarity double"
 def nearest_neighbours(vectors: DataFrame, k: int, orders: int = 12, block_size: int = 256, seed: int = 0) -> DataFrame:
     """``k`` different close neighbours for every row of ``id`` and unit-length ``vector``, or all others if fewer.
 
-    Returns ``id``, ``neighbour_id``, their exact cosine ``similarity`` and the neighbour's ``position``. More ``orders``
-    and larger blocks find more of the truly nearest.
+    Returns ``id``, ``neighbour_id``, their exact cosine ``similarity`` and the neighbour's ``position``. More
+    ``orders`` and larger blocks find more of the truly nearest.
     """
     count, dimensions = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
     if count < 2:
@@ -48,7 +48,10 @@ def nearest_neighbours(vectors: DataFrame, k: int, orders: int = 12, block_size:
     size = max(block_size, k + 1)
     # The rows left over at the end of an order join its last full block.
     block = F.least(F.floor((F.col("position") - 1) % count / size), F.lit(max(count // size - 1, 0)))
-    blocks = number_rows(keyed, ["order", "key", "id"]).select("order", block.alias("block"), "id", "vector")
+    # Vectors too close for any hyperplane to part are lined up along an axis, a different one in each order.
+    along_axis = F.col("vector")[F.col("order") % dimensions]
+    ordered = number_rows(keyed, ["order", "key", along_axis, "id"])
+    blocks = ordered.select("order", block.alias("block"), "id", "vector")
     found = blocks.groupBy("order", "block").applyInPandas(search, NEIGHBOUR_SCHEMA)
     distinct = found.groupBy("id", "neighbour_id").agg(F.max("similarity").alias("similarity"))
     return top_per_group(distinct, ["id"], [F.desc("similarity"), "neighbour_id"], k)

@@ -120,7 +120,8 @@ def _set_crowded_items_aside(entries: DataFrame, min_shared: int, slot: Sequence
 def _bitmap() -> list[Column]:
     bit = F.pmod(F.hash("item"), F.lit(64 * len(BITMAP)))
     mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit % 64)
-    return [F.bit_or(F.when(F.shiftright(bit, 6) == word, mask).otherwise(0)).alias(name) for word, name in enumerate(BITMAP)]
+    word = F.shiftright(bit, 6)
+    return [F.bit_or(F.when(word == index, mask).otherwise(0)).alias(name) for index, name in enumerate(BITMAP)]
 
 
 def _most_shared_by_bitmaps() -> Column:
@@ -160,7 +161,7 @@ def pairs_mostly_alike(
         return rare.withColumnsRenamed({"member": end, "size": f"size_{end}", "n_busier": f"n_busier_{end}"})
 
     overlap = required(size_a, size_b)
-    candidates = (
+    candidates = checkpoint_as_table(
         _join_in_tiles(side("a", required(size, size)), side("b", at_least(min_jaccard * size)), ["item"])
         .where((size_a < size_b) | ((size_a == size_b) & (F.col("a") < F.col("b"))))
         .where((overlap <= size_a) & (F.least("n_busier_a", "n_busier_b") >= may_set_aside(overlap)))
@@ -170,7 +171,7 @@ def pairs_mostly_alike(
     )
     holdings = ranked.select("member", "item")
     return (
-        join_salted(holdings.toDF("a", "item"), candidates, ["a"])
+        join_salted(holdings.toDF("a", "item"), candidates, ["a"], fans_out=True)
         .join(holdings.toDF("b", "item"), ["b", "item"], "left_semi")
         .groupBy(F.col("a").alias("member_a"), F.col("b").alias("member_b"), "size_a", "size_b")
         .agg(F.count("*").alias("n_common"))

@@ -2,10 +2,11 @@
 
 Adaptive execution cannot split a skewed join when one side was just aggregated on the join key, which is the shape of
 nearly every join here. So hot keys are salted: their rows are dealt over several salts and the other side's rows are
-copied to each. All other keys have one salt and cost what a plain join costs.
+copied to each. All other keys have one salt and cost what a plain join costs, and Spark remains free to broadcast a
+side that passes its own size check.
 
-The only explicit broadcast is the list of hot keys, bounded by ``MAX_HOT_KEYS``. A key that misses the list holds less
-than ``1 / MAX_HOT_KEYS`` of the rows and is joined unsalted, with the same result.
+Only the list of hot keys is sent to every task, and ``MAX_HOT_KEYS`` bounds it. A key that misses a full list holds
+less than ``1 / MAX_HOT_KEYS`` of the rows and is joined unsalted, with the same result.
 """
 
 import logging
@@ -18,9 +19,11 @@ from fairstars.settings import ROWS_PER_SALT, shuffle_partitions
 
 log = logging.getLogger(__name__)
 
-MAX_HOT_KEYS = 100_000
+MAX_HOT_KEYS = 50_000
 # With this many salts per partition a key is spread evenly already, and more would only copy the other side further.
 MAX_SALTS_PER_PARTITION = 8
+# When keys are counted on a sample, a key that is just hot shows up about this often.
+SIGHTINGS_PER_SALT = 100
 SALT = "_salt"
 
 
@@ -34,62 +37,82 @@ def rebalance(rows: DataFrame, partitions: int, cache: bool = False) -> DataFram
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, on: Sequence[str], size: str, how: str = "inner") -> DataFrame:
-    """Inner, left or semi join of ``rows`` to a ``summary`` with one row per key, whose ``size`` counts the key's rows.
+    """Inner or left join of ``rows`` to a ``summary`` with one row per key, whose ``size`` counts the key's rows.
 
-    The hot keys are read off the summary, so finding them takes no further pass over ``rows``. ``size`` only guides
-    the salting: an estimate gives the same result.
+    The hot keys are read off the summary, so finding them takes no further pass over ``rows`` and the join stays lazy.
+    ``size`` only guides the salting: an estimate gives the same result.
     """
     return salt_rows(rows, summary, on, size).join(salt_summary(summary, size), [*on, SALT], how).drop(SALT)
 
 
+def salt_rows(rows: DataFrame, summary: DataFrame, on: Sequence[str], size: str) -> DataFrame:
+    """The many side of ``join_summary``: every row with one of its key's salts."""
+    # Ordering by all columns keeps them from being pruned, so that Spark computes the summary once for both its uses.
+    hottest = summary.where(F.col(size) > ROWS_PER_SALT.of(rows)).orderBy(F.desc(size), *summary.columns)
+    hot = hottest.limit(MAX_HOT_KEYS).select(*on, _salt_count(rows, F.col(size)).alias("_salts"))
+    marked = rows.join(F.broadcast(hot), list(on), "left")
+    return marked.withColumn(SALT, _one_salt(F.coalesce("_salts", F.lit(1)))).drop("_salts")
+
+
+def salt_summary(summary: DataFrame, size: str) -> DataFrame:
+    """The one side of ``join_summary``: every row once for each of its key's salts."""
+    return summary.withColumn(SALT, _every_salt(_salt_count(summary, F.col(size))))
+
+
 def join_salted(
     rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner", fans_out: bool = False
 ) -> DataFrame:
     """Inner, left, semi or anti join in which any key of ``rows`` may be hot, null included.
 
-    This counts the keys of ``rows`` in a pass of its own; prefer ``join_summary`` when the counts are at hand. Set
-    ``fans_out`` if a key can have many rows in ``other`` too, so that keys are weighed by the rows they will produce.
+    The hot keys are looked for at once, in a sample of ``rows``; prefer ``join_summary`` when the counts are at hand.
+    Set ``fans_out`` if a key can have many rows in ``other`` too. Keys are then weighed by the rows they will produce.
     """
-    digest = F.xxhash64(*on)
-    sizes, matches = [side.groupBy(digest.alias("_digest")).agg(F.count("*").alias("_size")) for side in (rows, other)]
-    if fans_out:
-        sizes = sizes.join(matches.toDF("_digest", "_matches"), "_digest", "left")
-        sizes = sizes.select("_digest", (F.col("_size") * F.coalesce("_matches", F.lit(1.0))).alias("_size"))
-    hot = _hot_keys(sizes, ["_digest"], "_size")
-    left, right = [side.withColumn("_digest", digest).join(hot, "_digest", "left").drop("_digest") for side in (rows, other)]
+    salts = _salts_of_hot_keys(_output_sizes(rows, other, on) if fans_out else _estimated_sizes(rows, on))
+    if salts is None:
+        return rows.join(other, list(on), how)
+    left, right = [side.withColumn("_digest", F.xxhash64(*on)) for side in (rows, other)]
     # A few rows of one input partition can fan out to a great many, so there the salt also varies with their content.
-    left = _pick_salt(left, vary_with=rows.columns if fans_out else ())
-    return left.join(_copy_to_salts(right), [*on, SALT], how).drop(SALT)
+    left = left.withColumn(SALT, _one_salt(salts, vary_with=rows.columns if fans_out else ())).drop("_digest")
+    right = right.withColumn(SALT, _every_salt(salts)).drop("_digest")
+    return left.join(right, [*on, SALT], how).drop(SALT)
 
 
-def salt_rows(rows: DataFrame, summary: DataFrame, on: Sequence[str], size: str) -> DataFrame:
-    """The many side of ``join_summary``: every row with one of its key's salts."""
-    return _pick_salt(rows.join(_hot_keys(summary, on, size), list(on), "left"))
+def _key_counts(rows: DataFrame, on: Sequence[str], name: str) -> DataFrame:
+    """Keys go by a digest, which is short and never null. Keys that share one are merely salted alike."""
+    return rows.groupBy(F.xxhash64(*on).alias("digest")).agg(F.count("*").cast("double").alias(name))
 
 
-def salt_summary(summary: DataFrame, size: str) -> DataFrame:
-    """The one side of ``join_summary``: every row once for each of its key's salts."""
-    return _copy_to_salts(summary.withColumn("_salts", _salt_count(summary, size)))
+def _estimated_sizes(rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    fraction = min(1.0, SIGHTINGS_PER_SALT / ROWS_PER_SALT.of(rows))
+    seen = _key_counts(rows.select(*on).sample(fraction, seed=0), on, "sightings")
+    return seen.withColumn("size", F.col("sightings") / fraction)
+
+
+def _output_sizes(rows: DataFrame, other: DataFrame, on: Sequence[str]) -> DataFrame:
+    counts = _key_counts(rows, on, "n_rows").join(_key_counts(other, on, "n_matches"), "digest", "left")
+    return counts.withColumn("size", F.col("n_rows") * F.coalesce("n_matches", F.lit(1)))
 
 
-def _salt_count(summary: DataFrame, size: str) -> Column:
-    most = MAX_SALTS_PER_PARTITION * shuffle_partitions(summary)
-    return F.ceil(F.least(F.zeroifnull(size) / ROWS_PER_SALT.of(summary), F.lit(most)))
+def _salts_of_hot_keys(sizes: DataFrame) -> Column | None:
+    """An expression for the number of salts of a ``_digest``, a power of two, or None if no key is hot."""
+    hot = sizes.where(F.col("size") > ROWS_PER_SALT.of(sizes)).orderBy(F.desc("size")).limit(MAX_HOT_KEYS)
+    exponent = F.ceil(F.log2(_salt_count(sizes, F.col("size"))))
+    tiers = hot.groupBy(exponent).agg(F.listagg(F.col("digest").cast("string"), ",")).collect()
+    cases = [F.when(F.expr(f"_digest IN ({digests})"), 2**power) for power, digests in tiers]
+    return F.coalesce(*cases, F.lit(1)) if cases else None
 
 
-def _hot_keys(summary: DataFrame, on: Sequence[str], size: str) -> DataFrame:
-    # Ordering by all columns makes the list repeatable and keeps them from being pruned, so that Spark computes the
-    # summary once for this list and for the join.
-    hottest = summary.where(F.col(size) > ROWS_PER_SALT.of(summary)).orderBy(F.desc(size), *summary.columns)
-    return F.broadcast(hottest.limit(MAX_HOT_KEYS).select(*on, _salt_count(summary, size).alias("_salts")))
+def _salt_count(frame: DataFrame, size: Column) -> Column:
+    wanted = F.greatest(size / ROWS_PER_SALT.of(frame), F.lit(1))
+    return F.ceil(F.least(wanted, F.lit(MAX_SALTS_PER_PARTITION * shuffle_partitions(frame))))
 
 
-def _pick_salt(rows: DataFrame, vary_with: Sequence[str] = ()) -> DataFrame:
+def _one_salt(salts: Column, vary_with: Sequence[str] = ()) -> Column:
     # Unlike a hash of the row, the partition number separates identical rows; unlike a random number, it is the same
     # when a lost task is run again.
     source = F.xxhash64(F.spark_partition_id(), *vary_with) if vary_with else F.spark_partition_id()
-    return rows.withColumn(SALT, F.pmod(source, F.greatest("_salts", F.lit(1)))).drop("_salts")
+    return F.pmod(source, salts)
 
 
-def _copy_to_salts(rows: DataFrame) -> DataFrame:
-    return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), F.greatest("_salts", F.lit(1)) - 1))).drop("_salts")
+def _every_salt(salts: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), salts - 1))

@@ -26,6 +26,16 @@ def audit_upload_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.audit_upload_files(read_table(spark, data_dir, "review_uploads"))
 
 
+def unlisted_product_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviewed product ids that are not in the catalog, with the listed id that each probably means."""
+    return quality.unlisted_product_ids(read_reviews(spark, data_dir), read_table(spark, data_dir, "product_catalog"))
+
+
+def feed_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily counts of the feed's events, redeliveries, and invalid, future-dated and late events."""
+    return quality.feed_delivery_report(read_table(spark, data_dir, "review_feed"))
+
+
 def approx_user_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketched counts of distinct reviewers: monthly, over twelve months and cumulative."""
     return estimates.approx_user_counts(read_reviews(spark, data_dir))

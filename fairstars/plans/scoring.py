@@ -104,6 +104,11 @@ def product_rating_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     return timelines.product_rating_trends(read_reviews(spark, data_dir))
 
 
+def product_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The day on which each well-reviewed product's scores shifted most clearly."""
+    return timelines.product_change_points(read_reviews(spark, data_dir))
+
+
 def product_review_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days on which a product drew many times its usual number of reviews."""
     return timelines.product_review_bursts(read_reviews(spark, data_dir))

@@ -38,6 +38,12 @@ lockstep_pairs AS (
     WHERE rating IN (1, 5) AND a.user_id < b.user_id AND abs(a.ts - b.ts) <= 172800
     GROUP BY ALL HAVING n_products >= 4
 ),
+rings AS (
+    WITH RECURSIVE
+    links AS (SELECT user_a AS a, user_b AS b FROM lockstep_pairs UNION SELECT user_b, user_a FROM lockstep_pairs),
+    reach(a, b) AS (SELECT a, a FROM links UNION SELECT reach.a, links.b FROM reach JOIN links ON links.a = reach.b)
+    SELECT a AS user_id, min(b) AS ring_id, count(*) AS ring_size FROM reach GROUP BY a HAVING ring_size >= 3
+),
 upload_fields AS (
     SELECT *, string_split(line, ',') AS fields,
         CASE WHEN regexp_full_match(fields[3], '\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?[fFdD]?\s*')

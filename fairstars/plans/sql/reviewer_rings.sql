@@ -1,6 +1,3 @@
-WITH RECURSIVE
-links AS (SELECT user_a AS a, user_b AS b FROM lockstep_pairs UNION SELECT user_b, user_a FROM lockstep_pairs),
-reach(a, b) AS (SELECT a, a FROM links UNION SELECT reach.a, links.b FROM reach JOIN links ON links.a = reach.b)
-SELECT a AS user_id, min(b) AS ring_id, count(*) AS ring_size,
-    (SELECT count(*) FROM links WHERE links.a = reach.a) AS n_links
-FROM reach GROUP BY a HAVING ring_size >= 3
+SELECT user_id, ring_id, ring_size, count(*) AS n_links
+FROM rings JOIN (SELECT unnest([user_a, user_b]) AS user_id FROM lockstep_pairs) USING (user_id)
+GROUP BY ALL

@@ -7,6 +7,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Iterative jobs checkpoint every few steps; let Spark drop the checkpoints that nothing refers to any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Let adaptive execution skip sorting the reviews whenever it finds a join's other side small enough per partition.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Beyond 2,000 partitions Spark averages block sizes, which would hide skewed joins from adaptive execution.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Recording the Python call site of every expression slows the building of long plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

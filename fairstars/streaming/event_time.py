@@ -9,32 +9,21 @@ and is dropped as such.
 from abc import abstractmethod
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fairstars.functions.calendar import DAY, HOUR, utc_date
-from fairstars.functions.validity import is_finite
+from fairstars.functions.calendar import HOUR, utc_date
+from fairstars.functions.delivery import MAX_DELAY, objection
 from fairstars.sources.scratch import checkpoint
 from fairstars.sources.stored import BatchTable, KeyedTable
 from fairstars.sources.tables import SCHEMAS
 from fairstars.streaming.job import StreamingJob
 
-MAX_DELAY = DAY
 # How far out of arrival order the source may deliver events.
 MAX_DISORDER = HOUR
 
 
-def objection() -> Column:
-    """Why an event does not count: ``invalid``, ``future_dated`` or ``late``. Null if it counts."""
-    arrival = F.unix_seconds("arrived_at")
-    return (
-        F.when(~is_finite() | F.col("ts").isNull(), "invalid")
-        .when(F.col("ts") > arrival, "future_dated")
-        .when(F.col("ts") < arrival - MAX_DELAY, "late")
-    )
-
-
 def counted_events(feed: DataFrame) -> DataFrame:
     """The stream of events that count, each once, with the watermarked timestamp ``written_at``."""
     return (

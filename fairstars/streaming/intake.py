@@ -37,7 +37,10 @@ class FeedArchiver(StreamingJob):
         return EventLog(self.spark, f"{self.folder}/events")
 
     def start(self, stream: DataFrame) -> list[StreamingQuery]:
-        return [self._write("feed", stream, lambda batch, rows: self.on_new_events(batch, self.events.add(batch, rows)))]
+        return [self._write("feed", stream, self._store)]
+
+    def _store(self, batch: int, events: DataFrame) -> None:
+        self.on_new_events(batch, self.events.add(batch, events))
 
     def on_new_events(self, batch: int, events: DataFrame) -> None:
         """Called with each batch's first deliveries, for jobs that do more than store them."""

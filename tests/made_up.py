@@ -21,7 +21,7 @@ PRODUCTS = [f"p{number}" for number in range(17)] + ODD_IDS
 RATINGS = [1.0, 2.0, 3.0, 4.0, 4.0, 5.0, 5.0] * 4 + [4.5, 2.5, 0.0, -1.0, 80.0]
 ODD_TIMES = [None, 0, -1, START_OF_2021 * 1000, 631_151_999, 4_102_444_800, 2**63 - 1, -(2**63)]
 
-RATING_SPELLINGS = ["5", " 4.0 ", "3f", "2.0D", "+1.0e0", ".5e1", "4.", "NaN", "-Infinity", "inf", "1e999", "0x4p0", "", "0"]
+RATING_SPELLINGS = "5| 4.0 |3f|2.0D|+1.0e0|.5e1|4.|NaN|-Infinity|inf|1e999|0x4p0||0".split("|")
 TIME_SPELLINGS = ["1", "+2", "-3", " 4", "5.0", "", "9223372036854775807", "9223372036854775808", "6,extra,,", "\u0667"]
 
 

@@ -96,5 +96,6 @@ def test_stability_is_close_to_the_share_over_all_subsets_of_users(spark):
 
 
 def test_stability_reads_past_a_product_that_owns_all_the_best_scores(spark):
-    reviews = [(product, f"u{user}", rating, 1) for user in range(300) for product, rating in (("hit", 5.0), ("flop", 1.0))]
+    ratings = {"hit": 5.0, "flop": 1.0}
+    reviews = [(product, f"u{user}", rating, 1) for user in range(300) for product, rating in ratings.items()]
     assert_rows(ranking_stability(frame(spark, reviews), t=2, trials=50), [("hit", 1.0), ("flop", 1.0)])

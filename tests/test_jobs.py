@@ -27,7 +27,8 @@ def test_a_ranking_run_replaces_the_one_before_only_when_it_completes(spark, tmp
 
     run = top_products_from_uploads(spark, 1, str(tmp_path / "first.csv"), output)
     assert (rows_of(run.ranking), run.n_accepted, run.n_rejected) == ([(1, "A", 1.0)], 2, 2)
-    assert_rows(run.quarantine.drop("file_name"), [("product,user,rating,ts", "bad_rating"), (" B,u1 ", "too_few_fields")])
+    rejected = [("product,user,rating,ts", "bad_rating"), (" B,u1 ", "too_few_fields")]
+    assert_rows(run.quarantine.drop("file_name"), rejected)
     assert all(row.file_name.endswith("first.csv") for row in run.quarantine.collect())
 
     job = UploadRanking(spark, output)
@@ -92,7 +93,8 @@ def test_purging_keeps_every_other_row_even_unusable_ones(spark, awkward_dir, tm
     reviews, labels = read_reviews(spark, awkward_dir), read_table(spark, awkward_dir, "reviewer_labels")
     purge_shills(reviews, labels, str(tmp_path / "purged"))
     banned = {row.user_id for row in labels.collect() if row.is_shill}
-    assert_rows(spark.read.parquet(str(tmp_path / "purged")), [row for row in reviews.collect() if row.user_id not in banned])
+    kept = [row for row in reviews.collect() if row.user_id not in banned]
+    assert_rows(spark.read.parquet(str(tmp_path / "purged")), kept)
 
 
 def test_refreshed_scores_do_not_depend_on_batches_stops_or_replays(spark, awkward_dir, tmp_path):
@@ -112,7 +114,8 @@ def test_refreshed_scores_do_not_depend_on_batches_stops_or_replays(spark, awkwa
 
 def test_a_review_of_another_product_can_hand_the_mnr_to_the_runner_up(spark, tmp_path):
     refresh = ScoreRefresh(spark, str(tmp_path))
-    refresh.initialize(frame(spark, [("A", "u1", 5.0, 1), ("B", "u1", 1.0, 1), ("A", "u2", 5.0, 1), ("B", "u2", 2.0, 1)]))
+    archive = [("A", "u1", 5.0, 1), ("B", "u1", 1.0, 1), ("A", "u2", 5.0, 1), ("B", "u2", 2.0, 1)]
+    refresh.initialize(frame(spark, archive))
     events = [(number, "C", "u1", 5.0, 1, moment(START_OF_2024)) for number in range(2)]
     refresh.merge(frame(spark, events, SCHEMAS["review_feed"]))
     assert_rows(refresh.movements(), [("A", 2.0, 1.5, 1, 1), ("B", -1.5, -1.5, 2, 3), ("C", None, 1.0, None, 2)])

@@ -29,7 +29,8 @@ def skewed(strained):
     """6,000 rows of which a third are identical copies with key 0, in a session with 16 shuffle partitions."""
     with configured(strained, {"spark.sql.shuffle.partitions": 16}):
         number = F.col("id")
-        yield strained.range(6_000, numPartitions=16).select(F.when(number % 3 == 0, 0).otherwise(number % 499).alias("key"))
+        key = F.when(number % 3 == 0, 0).otherwise(number % 499)
+        yield strained.range(6_000, numPartitions=16).select(key.alias("key"))
 
 
 def test_a_summary_join_spreads_a_hot_key(skewed):
@@ -127,7 +128,9 @@ def test_pairs_sharing_items_equal_brute_force(strained, min_shared):
     assert_rows(unoriented(pairs, "dot"), expected)
 
 
-@pytest.mark.parametrize(("shared", "containment", "jaccard"), [(1, 0.0, 0.5), (1, 0.0, 0.2), (4, 0.5, 0.0), (2, 0.9, 0.1)])
+@pytest.mark.parametrize(
+    ("shared", "containment", "jaccard"), [(1, 0.0, 0.5), (1, 0.0, 0.2), (4, 0.5, 0.0), (2, 0.9, 0.1)]
+)
 def test_pairs_mostly_alike_equal_brute_force(strained, shared, containment, jaccard):
     sets = random_sets(shared)
     expected = []

@@ -38,6 +38,7 @@ REPEATED_PAIR = [("A", "u1", 5.0, 1), ("A", "u1", 3.0, 2), ("B", "u1", 1.0, 3)]
 TIES = [("B", "u1", 5.0, 1), ("Y", "u1", 3.0, 2), ("A", "u2", 4.0, 3), ("X", "u2", 2.0, 4)]
 THIRDS = [("A", "u1", 5.0, 1), ("B", "u1", 4.0, 2), ("C", "u1", 4.0, 3)]
 WITH_NAN = [("A", "u1", math.nan, 1), ("B", "u1", 5.0, 2), ("B", "u2", 1.0, 3), ("C", "u2", 5.0, 4)]
+WHOLE_RATINGS = st.integers(-1, 6).map(float)
 
 
 @pytest.fixture
@@ -150,7 +151,7 @@ def test_any_table_of_items_raters_and_scores_can_be_ranked(spark):
 
 @settings(max_examples=10, deadline=None, derandomize=True)
 @given(
-    st.lists(st.tuples(st.text("ab ", max_size=2), st.text("uv", max_size=2), st.integers(-1, 6).map(float), st.none())),
+    st.lists(st.tuples(st.text("ab ", max_size=2), st.text("uv", max_size=2), WHOLE_RATINGS, st.none())),
     st.integers(1, 4),
 )
 def test_ranking_equals_a_direct_computation_in_any_layout(strained, reviews, partitions):

@@ -18,7 +18,7 @@ def test_a_batch_is_taken_once_and_whole_or_not_at_all(spark, tmp_path):
 
     table.commit(3, frame(spark, [("a", 1)], SCHEMA))
     table.commit(3, frame(spark, [("b", 2)], SCHEMA))
-    fails_halfway = spark.range(2, numPartitions=2).select(F.assert_true(F.col("id") == 0).alias("key"), F.lit(9).alias("value"))
+    fails_halfway = spark.range(2, numPartitions=2).select(F.assert_true(F.col("id") == 0), "id").toDF("key", "value")
     with pytest.raises(Exception, match="is not true"):
         table.append(fails_halfway)
     table.append(frame(spark, [("c", 3)], SCHEMA))

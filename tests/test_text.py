@@ -100,6 +100,7 @@ def test_one_malformed_line_refuses_the_whole_load(spark, tmp_path):
 def test_export_changes_nothing(spark, tmp_path, compression):
     marked = "\N{ZERO WIDTH NO-BREAK SPACE}A"
     fitting = [(marked, "u", 1.0, 1)] * 3 + [*WELL_FORMED.values(), (" A ", "'", 0.1 + 0.2, 0), ("A", "u", 1e-300, 0)]
-    unfit = [("A,B", "u", 1.0, 1), ("A", "u\r", 1.0, 1), ("A\n", "u", 1.0, 1), (None, "u", 1.0, 1), ("A", "u", 1.0, None)]
+    unfit = [("A,B", "u", 1.0, 1), ("A", "u\r", 1.0, 1), ("A\n", "u", 1.0, 1)]
+    unfit += [(None, "u", 1.0, 1), ("A", "u", 1.0, None)]
     exported = export_reviews(frame(spark, fitting + unfit), str(tmp_path), compression)
     assert_rows(exported, [(*row, True) for row in fitting] + [(*row, False) for row in unfit])
