@@ -52,7 +52,7 @@ def _compare_ranks(a: str, b: str, top: int) -> Column:
     )
 
 
-def ranking_stability(reviews: DataFrame, t: int = 10, trials: int = 1_000, seed: int = 0) -> DataFrame:
+def ranking_stability(reviews: DataFrame, t: int = 10, trials: int = 1_024, seed: int = 0) -> DataFrame:
     """``top_share``: how often a product makes the top ``t`` when a random half of the reviewers is heard.
 
     Each trial keeps the users picked by a hash, so the result is repeatable; its standard error is at most
