@@ -62,7 +62,7 @@ def product_walk_scores(reviews: DataFrame, steps: int = 20, restart: float = 0.
     """
     fans = score_reviews(reviews.where(is_finite())).where(F.col("score") > 0).select(*PAIR).distinct()
     with BipartiteGraph(fans) as graph:
-        even_share = 1 / max(graph.n_nodes, 1)
+        even_share = 1 / max(sum(nodes.count() for nodes in graph.nodes.values()), 1)
         start = graph.nodes["user_id" if steps % 2 else "product_id"].withColumn("walk_score", F.lit(even_share))
         step = {"walk_score": restart * even_share + (1 - restart) * F.sum(F.col("walk_score") / F.col("n_links"))}
         return graph.relay(start, [step] * steps).withColumnRenamed("n_links", "n_fans")

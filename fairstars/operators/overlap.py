@@ -191,8 +191,8 @@ def _join_in_tiles(left: DataFrame, right: DataFrame, cell: Sequence[str]) -> Da
     """Match members ``a`` and ``b`` within each cell. A crowded cell is cut into tiles, and a match falls in one."""
     strips = F.least(F.ceil(F.col("crowd") / CROWDED_ITEM.of(left)), F.lit(MAX_STRIPS))
     tile = [*cell, "strip_a", "strip_b"]
-    # The join's output is far larger than its input, so the partitions must not be merged by their input size.
-    partitions = shuffle_partitions(left)
+    # The join's output is far larger than its input, so it gets extra partitions that are not merged by input size.
+    partitions = 4 * shuffle_partitions(left)
     left, right = [
         rows.withColumn(f"strip_{own}", F.pmod(F.xxhash64(own), strips))
         .withColumn(f"strip_{other}", F.explode(F.sequence(F.lit(0), strips - 1)))
