@@ -23,7 +23,7 @@ def best_first() -> list[Column]:
 
 def sort_products(scores: DataFrame) -> DataFrame:
     """All products in rank order, numbered from 1 without gaps."""
-    return number_rows(scores, best_first()).select(*RANKING_COLUMNS).orderBy("position")
+    return number_rows(scores, best_first()).select(*RANKING_COLUMNS)
 
 
 def top_products(scores: DataFrame, t: int = 10) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from fairstars.analytics.normalization import score_reviews
 from fairstars.analytics.rankings import best_first
 from fairstars.analytics.reviewers import PAIR
-from fairstars.functions.numbers import settled
+from fairstars.functions.numbers import integer_array, settled
 from fairstars.functions.validity import is_finite
 from fairstars.operators.ordering import top_per_group, top_rows, totals_before
 from fairstars.operators.skew import join_summary
@@ -73,19 +73,15 @@ def ranking_stability(reviews: DataFrame, t: int = 10, trials: int = 1_024, seed
             undecided = set()
         else:
             undecided -= {row.trial for row in tops.where(F.col("position") == t).select("trial").collect()}
-        winners.append(tops.where(~F.array_contains(_trial_numbers(undecided), F.col("trial"))))
+        winners.append(tops.where(~F.array_contains(integer_array(undecided), F.col("trial"))))
         depth *= 16
     return reduce(DataFrame.union, winners).groupBy("product_id").agg((F.count("*") / trials).alias("top_share"))
 
 
-def _trial_numbers(trials: set[int]) -> Column:
-    return F.from_json(F.lit(str(sorted(trials))), "array<int>")
-
-
 def _run_trials(contenders: DataFrame, trials: set[int], t: int, seed: int) -> DataFrame:
     heard = (
         contenders.repartition(shuffle_partitions(contenders), "user_id")
-        .withColumn("trial", F.explode(_trial_numbers(trials)))
+        .withColumn("trial", F.explode(integer_array(trials)))
         .where(F.xxhash64(F.lit(seed), "user_id", "trial") >= 0)
     )
     scores = heard.groupBy("trial", "product_id").agg(F.max("mnr").alias("mnr"))

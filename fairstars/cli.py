@@ -11,11 +11,11 @@ from fairstars.session import build_session
 
 
 def _rank(args: argparse.Namespace) -> None:
-    top_products_from_text(build_session(), args.k, args.t, args.path)
+    top_products_from_text(build_session(), args.path, args.t, args.k)
 
 
 def _rank_uploads(args: argparse.Namespace) -> None:
-    run = top_products_from_uploads(build_session(), args.t, args.path, args.output)
+    run = top_products_from_uploads(build_session(), args.path, args.t, args.output)
     for row in ranking_report(run.ranking).toLocalIterator():
         print(row.line)
 

@@ -1,5 +1,8 @@
 """Arithmetic on ratings and scores."""
 
+import json
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -30,6 +33,11 @@ def weighted_mean(value: Column, weight: Column) -> Column:
     return F.sum(value * weight) / F.sum(weight)
 
 
+def integer_array(numbers: Iterable[int]) -> Column:
+    """A constant array, handed to the JVM in one call where ``lit`` would make one per element."""
+    return F.from_json(F.lit(json.dumps(list(numbers))), "array<bigint>")
+
+
 def shortest_decimal(value: Column, data_type: str = "double") -> Column:
     """The shortest text that identifies a ``double`` or ``float``, such as ``2.0``, ``5.0E-4`` or ``NaN``.
 

@@ -17,12 +17,15 @@ from fairstars.sources.text import ACCEPTED, parse_reviews, scan_review_lines, v
 log = logging.getLogger(__name__)
 
 
-def top_products_from_text(spark: SparkSession, k: int | None, t: int, path: str, float32: bool = True) -> DataFrame:
+def top_products_from_text(
+    spark: SparkSession, path: str, t: int, k: int | None = None, float32: bool = True
+) -> DataFrame:
     """Rank the products in review files, print the result and return it.
 
     ``path`` is a file, folder or glob, plain or compressed. The lines are spread over ``k`` partitions before they are
     parsed, which evens out large gzip files; ``None`` keeps the input's own splits and saves that shuffle. A single
     malformed line fails the run. Prints the numbers of partitions and users, then ``t`` lines of ``(product,score)``.
+    Scores are 32-bit floats unless ``float32`` is off.
     """
     if t < 0:
         raise ValueError(f"the number of results must not be negative, got {t}")
@@ -31,7 +34,7 @@ def top_products_from_text(spark: SparkSession, k: int | None, t: int, path: str
     print(f"Partitions: {k or reviews.rdd.getNumPartitions()}")
     print(f"Users: {count_users(reviews).first().n_users}")
 
-    top = checkpoint(top_products(product_scores(reviews, float32), t)).orderBy("position")
+    top = checkpoint(top_products(product_scores(reviews, float32), t))
     for row in ranking_report(top).toLocalIterator():
         print(row.line)
     return top
@@ -64,7 +67,7 @@ class UploadRanking:
         self.rankings = BatchTable(spark, f"{folder}/ranking", RANKING_SCHEMA)
         self.quarantines = BatchTable(spark, f"{folder}/quarantine", "file_name string, line string, reason string")
 
-    def run(self, t: int, path: str) -> RankingRun:
+    def run(self, path: str, t: int) -> RankingRun:
         lines = validate_lines(scan_review_lines(self.spark, path, with_file_name=True), "value")
         rejected = F.col("status") != ACCEPTED
         source = F.when(rejected, F.struct("file_name", F.col("value").alias("line"))).alias("source")
@@ -87,6 +90,6 @@ class UploadRanking:
         return self.quarantines.scan(self.rankings.batches()[-1:]).drop("batch")
 
 
-def top_products_from_uploads(spark: SparkSession, t: int, path: str, output_folder: str) -> RankingRun:
+def top_products_from_uploads(spark: SparkSession, path: str, t: int, output_folder: str) -> RankingRun:
     """Rank the valid lines of the files at ``path`` and store the top ``t`` and the rejected lines."""
-    return UploadRanking(spark, output_folder).run(t, path)
+    return UploadRanking(spark, output_folder).run(path, t)

@@ -6,6 +6,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fairstars.functions.numbers import integer_array
 from fairstars.sources.scratch import checkpoint
 
 Order = Sequence[Column | str]
@@ -15,13 +16,15 @@ MAX_MERGED_TOP = 100_000
 
 
 def top_rows(rows: DataFrame, order: Order, limit: int) -> DataFrame:
-    """The first ``limit`` rows of a total order, with their ``position`` from 1."""
+    """The first ``limit`` rows of a total order, in that order and with their ``position`` from 1."""
     if limit < 0:
         raise ValueError(f"the number of results must not be negative, got {limit}")
     if limit > MAX_MERGED_TOP:
         first = number_rows(rows, order).where(F.col("position") <= limit)
-        return first.withColumn("position", F.col("position").cast("int"))
-    return rows.orderBy(*order).limit(limit).withColumn("position", F.row_number().over(Window.orderBy(*order)))
+    else:
+        # A limit leaves one partition, whose rows get the ids 0, 1, 2 and so on.
+        first = rows.orderBy(*order).limit(limit).withColumn("position", F.monotonically_increasing_id() + 1)
+    return first.withColumn("position", F.col("position").cast("int"))
 
 
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Order, limit: int) -> DataFrame:
@@ -35,21 +38,19 @@ def top_per_group(rows: DataFrame, group: Sequence[str], order: Order, limit: in
 
 
 def number_rows(rows: DataFrame, order: Order, name: str = "position") -> DataFrame:
-    """Number all rows from 1 by a total order.
+    """All rows in a total order, numbered from 1.
 
     Each block of a distributed sort numbers its own rows, and is then shifted by the sizes of the blocks before it.
-    The table of shifts has one row per partition. The sort is stored because its boundaries come from a sample.
+    Only those sizes are collected, one per partition. The sort is stored because its boundaries come from a sample.
     """
     marks = {"_block": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
     blocks = checkpoint(rows.orderBy(*order).withColumns(marks))
-    rows_so_far = F.sum("_size").over(Window.orderBy("_block"))
-    shifts = (
-        blocks.groupBy("_block")
-        .agg(F.count("*").alias("_size"), F.max("_serial").alias("_last"))
-        .select("_block", (rows_so_far - F.col("_last")).alias("_shift"))
-    )
-    numbered = blocks.join(F.broadcast(shifts), "_block")
-    return numbered.select(*rows.columns, (F.col("_serial") + F.col("_shift")).alias(name))
+    shifts, rows_so_far = {}, 0
+    for block, size, last_serial in sorted(blocks.groupBy("_block").agg(F.count("*"), F.max("_serial")).collect()):
+        rows_so_far += size
+        shifts[block] = rows_so_far - last_serial
+    shift = integer_array(shifts.get(block, 0) for block in range(max(shifts, default=0) + 1))[F.col("_block")]
+    return blocks.select(*rows.columns, (F.col("_serial") + shift).alias(name))
 
 
 def totals_before(rows: DataFrame, group: Sequence[str], order: Order, amounts: dict[str, Column]) -> DataFrame:

@@ -47,31 +47,21 @@ def pairs_sharing_items(
     totals = [F.sum(name).alias(name) for name in terms]
     members, coded = _set_crowded_items_aside(checkpoint(entries), min_shared, slot)
 
-    def side(rows: DataFrame, end: str) -> DataFrame:
-        own = [F.col(name).alias(f"{name}_{end}") for name in ("value", "n_aside", "n_collisions", *BITMAP)]
-        return rows.select(*cell, "crowd", F.col("code").alias(end), *own)
-
-    def shared(matches: DataFrame) -> DataFrame:
+    def shared_items(matches: DataFrame) -> DataFrame:
+        """One row per pair and item, with its terms and the most items that can have been set aside by the pair."""
         matches = matches if agree is None else matches.where(agree)
         unseen = F.least("n_aside_a", "n_aside_b").alias("unseen")
         items = matches.select("a", "b", "item", unseen, *[term.alias(name) for name, term in terms.items()])
         return items.distinct() if slot else items
 
-    open_entries = coded.where(~F.col("is_aside"))
-    met = _join_in_tiles(side(open_entries, "a"), side(open_entries, "b"), cell)
-    met = met.where((F.col("a") < F.col("b")) & (_most_shared_by_bitmaps() >= min_shared))
     candidates = checkpoint(
-        shared(met)
+        shared_items(_meet_on_open_items(coded, cell, min_shared))
         .groupBy("a", "b")
         .agg(F.max("unseen").alias("unseen"), *totals)
         .where(F.col("n_common") + F.col("unseen") >= min_shared)
     )
-
-    # Members are coded so that whatever the second of a pair set aside, the first did too if it holds it at all.
     unchecked = candidates.where(F.col("unseen") > 0).select("a", "b")
-    unchecked = join_salted(unchecked, side(coded.where("is_aside"), "a"), ["a"], fans_out=bool(slot))
-    crowded = side(coded.where(F.col("crowd") > CROWDED_ITEM.of(entries)), "b").drop("crowd")
-    remainder = shared(join_salted(unchecked, crowded, ["b", *cell])).drop("item")
+    remainder = shared_items(_look_up_items_set_aside(unchecked, coded, cell)).drop("item")
     pairs = candidates.unionByName(remainder).groupBy("a", "b").agg(*totals).where(F.col("n_common") >= min_shared)
 
     for end in ("a", "b"):
@@ -80,6 +70,26 @@ def pairs_sharing_items(
     return pairs.select("member_a", "member_b", "size_a", "size_b", *terms)
 
 
+def _as_end(coded: DataFrame, cell: Sequence[str], end: str) -> DataFrame:
+    """Coded entries renamed for one end of a pair, ``a`` or ``b``."""
+    own = [F.col(name).alias(f"{name}_{end}") for name in ("value", "n_aside", "n_collisions", *BITMAP)]
+    return coded.select(*cell, "crowd", F.col("code").alias(end), *own)
+
+
+def _meet_on_open_items(coded: DataFrame, cell: Sequence[str], min_shared: int) -> DataFrame:
+    """Matches on items that neither member set aside, for pairs whose bitmaps allow a large enough overlap."""
+    open_entries = coded.where(~F.col("is_aside"))
+    met = _join_in_tiles(_as_end(open_entries, cell, "a"), _as_end(open_entries, cell, "b"), cell)
+    return met.where((F.col("a") < F.col("b")) & (_most_shared_by_bitmaps() >= min_shared))
+
+
+def _look_up_items_set_aside(pairs: DataFrame, coded: DataFrame, cell: Sequence[str]) -> DataFrame:
+    """The pairs' remaining matches. By the order of codes, whatever ``b`` set aside, ``a`` did too if it holds it."""
+    probes = join_salted(pairs, _as_end(coded.where("is_aside"), cell, "a"), ["a"], fans_out=len(cell) > 1)
+    crowded = _as_end(coded.where(F.col("crowd") > CROWDED_ITEM.of(coded)), cell, "b").drop("crowd")
+    return join_salted(probes, crowded, ["b", *cell])
+
+
 def _set_crowded_items_aside(entries: DataFrame, min_shared: int, slot: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """The members with enough items, each with a numeric ``code``, and their entries marked with ``is_aside``.
 
@@ -160,6 +170,7 @@ def pairs_mostly_alike(
         rare = ranked.where(F.col("n_busier") >= may_set_aside(least_overlap))
         return rare.withColumnsRenamed({"member": end, "size": f"size_{end}", "n_busier": f"n_busier_{end}"})
 
+    # The smaller member is ``a``. Each end enters with the items it would need for its least demanding partner.
     overlap = required(size_a, size_b)
     candidates = checkpoint_as_table(
         _join_in_tiles(side("a", required(size, size)), side("b", at_least(min_jaccard * size)), ["item"])
@@ -169,6 +180,7 @@ def pairs_mostly_alike(
         .agg(F.count("*").alias("n_proven"))
         .where(F.col("n_proven") + may_set_aside(overlap) >= overlap)
     )
+    # Each candidate's exact overlap comes from looking up the smaller member's items in the larger one's.
     holdings = ranked.select("member", "item")
     return (
         join_salted(holdings.toDF("a", "item"), candidates, ["a"], fans_out=True)

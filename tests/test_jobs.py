@@ -25,7 +25,7 @@ def test_a_ranking_run_replaces_the_one_before_only_when_it_completes(spark, tmp
     (tmp_path / "second.csv").write_text("C,u1,4,1\n")
     output = str(tmp_path / "output")
 
-    run = top_products_from_uploads(spark, 1, str(tmp_path / "first.csv"), output)
+    run = top_products_from_uploads(spark, str(tmp_path / "first.csv"), 1, output)
     assert (rows_of(run.ranking), run.n_accepted, run.n_rejected) == ([(1, "A", 1.0)], 2, 2)
     rejected = [("product,user,rating,ts", "bad_rating"), (" B,u1 ", "too_few_fields")]
     assert_rows(run.quarantine.drop("file_name"), rejected)
@@ -33,9 +33,9 @@ def test_a_ranking_run_replaces_the_one_before_only_when_it_completes(spark, tmp
 
     job = UploadRanking(spark, output)
     with interrupted_at(job.rankings), pytest.raises(Interrupted):
-        job.run(1, str(tmp_path / "second.csv"))
+        job.run(str(tmp_path / "second.csv"), 1)
     assert rows_of(job.ranking()) == [(1, "A", 1.0)] and job.quarantine().count() == 2
-    job.run(1, str(tmp_path / "second.csv"))
+    job.run(str(tmp_path / "second.csv"), 1)
     assert rows_of(job.ranking()) == [(1, "C", 0.0)] and job.quarantine().isEmpty()
 
 

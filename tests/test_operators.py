@@ -78,7 +78,7 @@ def test_rebalancing_evens_out_partitions_and_keeps_the_rows(spark, awkward_dir)
 def test_rows_are_numbered_across_blocks(strained):
     values = random.Random(0).sample(range(10_000), 500)
     numbered = number_rows(frame(strained, [(value,) for value in values], "value int"), [F.desc("value")])
-    assert_rows(numbered, [(value, place) for place, value in enumerate(sorted(values, reverse=True), start=1)])
+    assert rows_of(numbered) == [(value, place) for place, value in enumerate(sorted(values, reverse=True), start=1)]
 
 
 def test_running_totals_cut_a_hot_group_into_blocks(skewed):

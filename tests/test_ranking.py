@@ -73,7 +73,7 @@ def test_report_prints_the_shortest_decimal(spark):
 
 @pytest.mark.parametrize(("k", "t"), [(1, 100), (3, 2), (16, 5), (2, 0), (None, 2**31 - 1)])
 def test_text_job_prints_partitions_users_and_ranking(spark, basic_file, capsys, k, t):
-    top = top_products_from_text(spark, k, t, basic_file)
+    top = top_products_from_text(spark, basic_file, t, k)
     assert capsys.readouterr().out.splitlines() == [f"Partitions: {k or 1}", "Users: 4", *BASIC_REPORT[:t]]
     assert top.dtypes == [("position", "int"), ("product_id", "string"), ("mnr", "float")]
     assert [row.product_id for row in top.collect()] == list("AEBCD")[:t]
@@ -82,18 +82,18 @@ def test_text_job_prints_partitions_users_and_ranking(spark, basic_file, capsys,
 @pytest.mark.parametrize(("k", "t"), [(0, 1), (1, -1)])
 def test_text_job_rejects_impossible_parameters(spark, basic_file, k, t):
     with pytest.raises(ValueError):
-        top_products_from_text(spark, k, t, basic_file)
+        top_products_from_text(spark, basic_file, t, k)
 
 
 def test_text_job_fails_on_a_bad_time_that_it_never_uses(spark, tmp_path):
     (tmp_path / "reviews.csv").write_text("A,u1,5.0,1\nB,u1,3.0,1.5\n")
     with pytest.raises(Exception, match="B,u1,3.0,1.5"):
-        top_products_from_text(spark, 2, 0, str(tmp_path))
+        top_products_from_text(spark, str(tmp_path), t=0, k=2)
 
 
 def test_text_job_on_an_empty_file(spark, tmp_path, capsys):
     (tmp_path / "reviews.csv").touch()
-    assert top_products_from_text(spark, 2, 3, str(tmp_path)).isEmpty()
+    assert top_products_from_text(spark, str(tmp_path), t=3, k=2).isEmpty()
     assert "Users: 0" in capsys.readouterr().out
 
 
