@@ -1,10 +1,11 @@
 """Who the reviewers are: their means, their profiles, their harshness and their loyalty."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fairstars.functions.calendar import month_number, utc_month
 from fairstars.functions.validity import is_dated, is_finite, is_rated
+from fairstars.operators.ordering import totals_before
 from fairstars.operators.skew import join_salted, join_summary
 
 PAIR = ["user_id", "product_id"]
@@ -53,16 +54,30 @@ def user_product_lists(reviews: DataFrame) -> DataFrame:
 
     Repeats are counted before a user's products are brought together, so only distinct products travel. Still, a
     profile is a single row by definition and must fit in a task. No other analysis depends on these lists;
-    ``user_product_means`` holds the same facts in a form without that limit.
+    ``user_product_pages`` and ``user_product_means`` hold the same facts in forms without that limit.
     """
     pairs = rating_totals(reviews.where(is_rated()), *PAIR)
-    runs = F.sort_array(F.collect_list(F.struct("product_id", F.col("n_reviews").cast("int").alias("times"))))
     return pairs.groupBy("user_id").agg(
-        F.flatten(F.transform(runs, lambda run: F.array_repeat(run["product_id"], run["times"]))).alias("products"),
-        (F.sum("rating_sum") / F.sum("n_reviews")).alias("avg_rating"),
+        _sorted_products(times=F.col("n_reviews")), (F.sum("rating_sum") / F.sum("n_reviews")).alias("avg_rating")
     )
 
 
+def user_product_pages(reviews: DataFrame, page_size: int = 100) -> DataFrame:
+    """Each user's sorted list of ``products``, repeats included, cut into pages of bounded size, from page 0."""
+    pairs = reviews.where(is_rated()).groupBy(*PAIR).agg(F.count("*").alias("n_reviews"))
+    runs = totals_before(pairs, ["user_id"], ["product_id"], {"start": F.col("n_reviews")})
+    start, end, page = F.col("start"), F.col("start") + F.col("n_reviews"), F.col("page")
+    pages = F.sequence(F.floor(start / page_size), F.floor((end - 1) / page_size))
+    times_on_page = F.least(end, (page + 1) * page_size) - F.greatest(start, page * page_size)
+    return runs.withColumn("page", F.explode(pages)).groupBy("user_id", "page").agg(_sorted_products(times_on_page))
+
+
+def _sorted_products(times: Column) -> Column:
+    """Aggregate: the product ids in ascending order, each repeated ``times``."""
+    runs = F.sort_array(F.collect_list(F.struct("product_id", times.cast("int").alias("times"))))
+    return F.flatten(F.transform(runs, lambda run: F.array_repeat(run["product_id"], run["times"]))).alias("products")
+
+
 def explode_user_products(profiles: DataFrame) -> DataFrame:
     """One row per element of each profile's product list, carrying the user's mean."""
     return profiles.select("user_id", F.explode("products").alias("product_id"), "avg_rating")

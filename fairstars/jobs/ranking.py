@@ -31,7 +31,7 @@ def top_products_from_text(
         raise ValueError(f"the number of results must not be negative, got {t}")
     lines = scan_review_lines(spark, path)
     reviews = checkpoint(parse_reviews(lines if k is None else rebalance(lines, k)).drop("ts"))
-    print(f"Partitions: {k or reviews.rdd.getNumPartitions()}")
+    print(f"Partitions: {reviews.rdd.getNumPartitions()}")
     print(f"Users: {count_users(reviews).first().n_users}")
 
     top = checkpoint(top_products(product_scores(reviews, float32), t))

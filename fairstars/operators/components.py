@@ -33,7 +33,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         stars = checkpoint(_shortcut_locally(edges, step))
         leaders = checkpoint(_choose_leaders(stars, step))
         merges.append(leaders.select("node", "leader"))
-        edges = checkpoint_as_table(_contract(stars, leaders))
+        edges = checkpoint_as_table(_edges_between_leaders(stars, leaders))
 
     roots = merges.pop()
     for merge in reversed(merges):
@@ -83,7 +83,7 @@ def _choose_leaders(edges: DataFrame, step: int) -> DataFrame:
     return neighbourhoods.select("node", leader.alias("leader"), "degree")
 
 
-def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+def _edges_between_leaders(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     for end in ("a", "b"):
         edges = join_summary(edges, leaders.toDF(end, f"new_{end}", "degree"), [end], "degree").drop(end, "degree")
     between_leaders = edges.where(F.col("new_a") != F.col("new_b"))

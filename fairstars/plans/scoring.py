@@ -28,6 +28,11 @@ def user_product_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     return reviewers.user_product_lists(read_reviews(spark, data_dir))
 
 
+def user_product_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's sorted list of reviewed products, in pages of a hundred."""
+    return reviewers.user_product_pages(read_reviews(spark, data_dir))
+
+
 def explode_user_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """User profiles in flat form: a row per listed product, with the user's mean."""
     return reviewers.user_product_means(read_reviews(spark, data_dir))
