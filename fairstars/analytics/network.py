@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from fairstars.analytics.normalization import score_reviews
 from fairstars.analytics.reviewers import PAIR
 from fairstars.functions.validity import is_finite
-from fairstars.operators.bipartite import BipartiteGraph, stack_sides
+from fairstars.operators.bipartite import OPPOSITE, BipartiteGraph, stack_sides
 from fairstars.operators.components import connected_components
 from fairstars.operators.skew import join_summary
-from fairstars.sources.scratch import checkpoint
+from fairstars.sources.scratch import checkpoint, checkpoint_as_table
 
 
 def review_links(reviews: DataFrame) -> DataFrame:
@@ -19,19 +19,25 @@ def review_links(reviews: DataFrame) -> DataFrame:
 def review_graph_core(reviews: DataFrame, min_links: int = 5) -> DataFrame:
     """The largest set of users and products in which every member has ``min_links`` links to other members.
 
-    Each side in turn counts its links to the nodes that are still in, until no further user drops out. The links stay
-    where they are throughout; only the counts move.
+    The sides take turns to drop their members with too few links, until neither has any. Only the dropped members
+    notify their neighbours, so however many turns it takes, a link carries at most one message in each direction.
     """
-    is_in = F.col("core_links") >= min_links
-    recount = {"core_links": F.count_if(is_in)}
+    is_weak = F.col("core_links") < min_links
     with BipartiteGraph(review_links(reviews)) as graph:
-        users = graph.nodes["user_id"].withColumn("core_links", F.col("n_links"))
-        n_before, n_left = None, -1
-        while n_left != n_before:
-            products = graph.send(users, recount)
-            users = checkpoint(graph.send(products, recount))
-            n_before, n_left = n_left, users.where(is_in).count()
-        return stack_sides(users, checkpoint(products)).where(is_in).drop("n_links")
+        members = {side: nodes.withColumn("core_links", F.col("n_links")) for side, nodes in graph.nodes.items()}
+        is_settled = False
+        while not is_settled:
+            is_settled = True
+            for side, other in OPPOSITE.items():
+                dropped = members[side].where(is_weak)
+                if dropped.isEmpty():
+                    continue
+                is_settled = False
+                losses = graph.send(dropped, {"n_lost": F.count("*")}).drop("n_links")
+                remaining = F.col("core_links") - F.zeroifnull("n_lost")
+                weakened = members[other].join(losses, other, "left").withColumn("core_links", remaining)
+                members = {side: members[side].where(~is_weak), other: checkpoint_as_table(weakened.drop("n_lost"))}
+    return stack_sides(members["user_id"], members["product_id"]).drop("n_links")
 
 
 def review_graph_components(reviews: DataFrame) -> DataFrame:

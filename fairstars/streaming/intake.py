@@ -22,8 +22,12 @@ class UploadStream(StreamingJob):
         return [self._write("uploads", validate_lines(stream), self._store)]
 
     def _store(self, batch: int, validated: DataFrame) -> None:
-        for table, lines in self.intake.route(validated):
-            table.commit(batch, lines)
+        validated.persist()
+        try:
+            for table, lines in self.intake.route(validated):
+                table.commit(batch, lines)
+        finally:
+            validated.unpersist()
 
     def read(self) -> DataFrame:
         return self.intake.totals_per_file()
