@@ -1,4 +1,4 @@
-"""The command line: rank review files, or run one of the ready-made queries."""
+"""The command line: rank review files, run a ready-made query, or keep a streaming job going."""
 
 import argparse
 import logging
@@ -8,6 +8,22 @@ from fairstars.analytics.rankings import ranking_report
 from fairstars.jobs.ranking import top_products_from_text, top_products_from_uploads
 from fairstars.plans import all_queries
 from fairstars.session import build_session
+from fairstars.sources.tables import REVIEW_SCHEMA, SCHEMAS
+from fairstars.streaming.event_time import DailyProductRatings, LowRatingAlerts, ReviewerSessions
+from fairstars.streaming.intake import FeedArchiver, UploadStream
+from fairstars.streaming.scores import LiveNormalization, LiveTopProducts, LiveUserMeans
+
+STREAMING_JOBS = {
+    "uploads": UploadStream,
+    "feed": FeedArchiver,
+    "user-means": LiveUserMeans,
+    "top-products": LiveTopProducts,
+    "normalize": LiveNormalization,
+    "daily-ratings": DailyProductRatings,
+    "alerts": LowRatingAlerts,
+    "sessions": ReviewerSessions,
+}
+START_FROM_ARCHIVE = ("user-means", "normalize")
 
 
 def _rank(args: argparse.Namespace) -> None:
@@ -28,6 +44,18 @@ def _query(args: argparse.Namespace) -> None:
         result.show(truncate=40)
 
 
+def _stream(args: argparse.Namespace) -> None:
+    if bool(args.archive) != (args.job in START_FROM_ARCHIVE):
+        raise SystemExit(f"--archive is needed by {' and '.join(START_FROM_ARCHIVE)}, and taken by no other job")
+    spark = build_session()
+    job = STREAMING_JOBS[args.job](spark, args.folder, args.every)
+    if args.archive:
+        job.initialize(spark.read.schema(REVIEW_SCHEMA).parquet(args.archive))
+    schema = SCHEMAS["review_uploads" if isinstance(job, UploadStream) else "review_feed"]
+    job.run(spark.readStream.schema(schema).parquet(args.source))
+    job.read().show(truncate=40)
+
+
 def _list(_: argparse.Namespace) -> None:
     for name, query in sorted(all_queries().items()):
         print(f"{name}: {query.__doc__}")
@@ -56,6 +84,14 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--output", help="new folder for the result as Parquet; without it the first rows are shown")
     query.set_defaults(command=_query)
 
+    stream = commands.add_parser("stream", help="start or resume a streaming job")
+    stream.add_argument("job", choices=STREAMING_JOBS)
+    stream.add_argument("source", help="folder in which Parquet files of feed events, or of uploaded lines, appear")
+    stream.add_argument("folder", help="folder for the job's tables and checkpoint")
+    stream.add_argument("--every", help="interval such as '10 minutes'; without it the job catches up and ends")
+    stream.add_argument("--archive", help="Parquet table of the archived reviews that the job starts from")
+    stream.set_defaults(command=_stream)
+
     commands.add_parser("list", help="describe the ready-made queries").set_defaults(command=_list)
     return parser
 

@@ -4,6 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from fairstars import cli
 from fairstars.plans import reference_sql
 from fairstars.sources.tables import SCHEMAS, read_reviews
 from fairstars.streaming.event_time import DailyProductRatings, LowRatingAlerts, ReviewerSessions
@@ -83,6 +84,16 @@ def test_a_running_job_publishes_a_ranking_after_each_batch(spark, tmp_path):
         query.stop()
 
 
+def test_the_command_line_catches_a_job_up(spark, awkward_dir, tmp_path):
+    source, folder = Source(spark, tmp_path), str(tmp_path / "job")
+    source.deliver(awkward_tables()["review_feed"])
+    command = ["stream", "user-means", str(source.folder), folder]
+    with pytest.raises(SystemExit, match="--archive"):
+        cli.main(command)
+    cli.main([*command, "--archive", f"{awkward_dir}/reviews.parquet"])
+    assert_matches_sql(LiveUserMeans(spark, folder).read(), awkward_dir, reference_sql("stream_user_means"))
+
+
 def test_the_feed_is_stored_by_arrival_day(spark, tmp_path):
     job = FeedArchiver(spark, str(tmp_path / "job"))
     job.run(Source(spark, tmp_path).deliver([event(1, NOON), event(2, NOON, arrival=NOON + 2 * DAY)]))
