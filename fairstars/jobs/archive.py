@@ -18,7 +18,7 @@ class ReviewArchive:
     """A review table under ``folder`` that takes inserts and changes without being rewritten.
 
     Reviews are only ever appended. Beside them, a second table holds the winning change for each user and product, and
-    ``read`` lays it over the reviews. A merge therefore costs what its batch costs, whatever the archive's size, and a
+    ``read`` lays it over the reviews. A merge therefore never touches the reviews, however many there are, and a
     withdrawal is remembered, so an older edit that arrives after it cannot bring the review back.
     """
 

@@ -22,8 +22,9 @@ def top_rows(rows: DataFrame, order: Order, limit: int) -> DataFrame:
     if limit > MAX_MERGED_TOP:
         first = number_rows(rows, order).where(F.col("position") <= limit)
     else:
-        # A limit leaves one partition, whose rows get the ids 0, 1, 2 and so on.
-        first = rows.orderBy(*order).limit(limit).withColumn("position", F.monotonically_increasing_id() + 1)
+        # The rows of a single partition get the ids 0, 1, 2 and so on.
+        first = rows.orderBy(*order).limit(limit).coalesce(1)
+        first = first.withColumn("position", F.monotonically_increasing_id() + 1)
     return first.withColumn("position", F.col("position").cast("int"))
 
 

@@ -1,4 +1,4 @@
-"""What all streaming jobs share: starting a query exactly once per batch, and replaying stored history through it."""
+"""What all streaming jobs share: storing each micro-batch exactly once, and replaying stored history."""
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fairstars.operators.components import connected_components
 from fairstars.operators.nearest import nearest_neighbours
-from fairstars.operators.ordering import consecutive_slices, number_rows, totals_before
+from fairstars.operators.ordering import consecutive_slices, number_rows, top_rows, totals_before
 from fairstars.operators.overlap import pairs_mostly_alike, pairs_sharing_items
 from fairstars.operators.skew import join_salted, join_summary, rebalance
 from fairstars.plans.upkeep import rebalance_reviews
@@ -81,6 +81,11 @@ def test_rows_are_numbered_across_blocks(strained):
     assert rows_of(numbered) == [(value, place) for place, value in enumerate(sorted(values, reverse=True), start=1)]
 
 
+def test_a_top_list_longer_than_its_table_is_numbered_without_gaps(strained):
+    table = frame(strained, [(value,) for value in range(9)], "value int")
+    assert rows_of(top_rows(table, [F.desc("value")], 10)) == [(9 - position, position) for position in range(1, 10)]
+
+
 def test_running_totals_cut_a_hot_group_into_blocks(skewed):
     rows = skewed.withColumn("step", F.monotonically_increasing_id())
     expected, so_far = [], Counter()

@@ -4,7 +4,10 @@ import re
 
 import pytest
 
+from fairstars.analytics.network import review_links
+from fairstars.operators.bipartite import BipartiteGraph
 from fairstars.plans import ranking
+from fairstars.sources.tables import read_reviews
 from fairstars.sources.text import parse_reviews, scan_review_lines
 from tests.support import configured, data_dir
 
@@ -39,3 +42,10 @@ def test_rankings_per_group_are_cut_before_their_shuffle(strained, plan_of, quer
 def test_a_line_is_split_only_once(strained, plan_of, tmp_path):
     (tmp_path / "reviews.csv").write_text("A,u1,5,1\n")
     assert plan_of(parse_reviews(scan_review_lines(strained, str(tmp_path))).where("rating > 3")).count("split(") == 1
+
+
+def test_a_pass_over_the_review_graph_neither_shuffles_nor_sorts_the_links(strained, plan_of, awkward_dir):
+    with BipartiteGraph(review_links(read_reviews(strained, awkward_dir))) as graph:
+        plan = plan_of(graph.send(graph.nodes["user_id"], {}))
+    above_links = plan[plan.index("SortMergeJoin") : plan.index("InMemoryTableScan")]
+    assert "_salt" in above_links and not re.search(r"Exchange|Sort \[", above_links)
