@@ -11,6 +11,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Beyond 2,000 partitions Spark averages block sizes, which would hide skewed joins from adaptive execution.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Loops and micro-batches repeat their stages, so keep more of the compiled code than the default 100 classes.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression slows the building of long plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
