@@ -1,4 +1,4 @@
-"""A Spark session with the settings that suit this library. Any other session works too."""
+"""A Spark session with the settings that suit this library. Any other classic session works too."""
 
 from pyspark.sql import SparkSession
 

@@ -1,4 +1,4 @@
-"""Tuning knobs, read from the session's configuration. They decide how work is divided, never what it returns."""
+"""Tuning knobs, read from the session's configuration. They decide how work is divided and change no exact result."""
 
 from typing import NamedTuple
 
