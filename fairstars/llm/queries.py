@@ -9,7 +9,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fairstars.llm import mixing, pieces, sharding, token_store
+from fairstars.llm import jaccard, mixing, pieces, quality, sharding, surrogates, token_store, warc
+from fairstars.llm.capture_index import find_captures
+from fairstars.llm.permutation_index import build_index
 from fairstars.llm.support.expressions import whole_text
 from fairstars.sources.scratch import new_folder
 
@@ -18,6 +20,10 @@ PIECE_MODEL = "piece_bpe_32k.model"
 END_ID = 2
 SHARDS = 8
 SOURCE_WEIGHTS = (5, 2, 1)
+NEIGHBOURS = 20
+QUERY_EVERY = 20
+# Spark hides the values of settings whose names hold "secret" in its logs.
+SURROGATE_KEY_SETTING = "spark.fairstars.surrogateSecret"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -37,14 +43,17 @@ def grammar_token_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
-def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Encode all documents as SentencePiece ids and decode them again, with a digest of either."""
-    return piece_digests(read_table(spark, data_dir, "documents"))
+def web_archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive and index all pages, then look up every URL in the index and read its records back."""
+    pages, folder = read_table(spark, data_dir, "pages"), new_folder(spark, "warc")
+    warc.write_archives(pages, folder)
+    return warc.read_records(find_captures(pages, folder), folder).drop("payload")
 
 
-def piece_digests(docs: DataFrame) -> DataFrame:
-    model_file = tokenizer_file(PIECE_MODEL)
-    return pieces.decode_pieces(pieces.encode_pieces(docs, model_file), model_file).select(
+def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode all documents as SentencePiece ids and decode them again, with a digest of either."""
+    encoded = piece_ids(read_table(spark, data_dir, "documents"))
+    return pieces.decode_pieces(encoded, tokenizer_file(PIECE_MODEL)).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
@@ -67,10 +76,40 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return assigned.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", grown_shard)
 
 
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document its class of near copies and the number of documents that it is at least 0.8 alike to."""
+    return jaccard.jaccard_join(read_table(spark, data_dir, "documents")).classes()
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth vector, find the twenty others with the largest inner product."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return build_index(vectors).search(vectors.where(F.col("vec_id") % QUERY_EVERY == 0), NEIGHBOURS)
+
+
+def personal_data_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give all documents with surrogates in the place of personal data and credentials, and where those stand."""
+    return with_surrogates(read_table(spark, data_dir, "documents")).report()
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell how many words a mix of the sources, weighted 5, 2 and 1 in turn, takes from each document."""
     return weighted_mix(read_table(spark, data_dir, "documents")).report()
 
 
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the signs of junk in every document, and judge it with a classifier trained on the labelled ones."""
+    docs = read_table(spark, data_dir, "documents")
+    return quality.assess_quality(docs, quality.train_quality_model(docs, read_table(spark, data_dir, "labels")))
+
+
+def piece_ids(docs: DataFrame) -> DataFrame:
+    return pieces.encode_pieces(docs, tokenizer_file(PIECE_MODEL))
+
+
+def with_surrogates(docs: DataFrame) -> surrogates.Rewritten:
+    return surrogates.replace_entities(docs, docs.sparkSession.conf.get(SURROGATE_KEY_SETTING, None))
+
+
 def weighted_mix(docs: DataFrame) -> mixing.Mix:
     return mixing.plan_mix(docs, mixing.cycled_weights(docs, SOURCE_WEIGHTS))

@@ -3,9 +3,12 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterator
+from itertools import chain, groupby, pairwise
+from operator import itemgetter
 from pathlib import Path
 from weakref import WeakSet
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -24,9 +27,15 @@ _supplied_contexts = WeakSet()
 
 
 def map_batches(frame: DataFrame, step: Callable[[Batches], Batches], schema: str) -> DataFrame:
-    """``mapInArrow`` for a step that uses this library."""
+    """``mapInArrow`` for a step that uses this library. The step sees neither empty batches nor empty partitions."""
+
+    def unless_empty(batches: Batches) -> Batches:
+        filled = (batch for batch in batches if batch.num_rows)
+        first = next(filled, None)
+        return iter(()) if first is None else step(chain([first], filled))
+
     prepare_workers(frame.sparkSession)
-    return frame.mapInArrow(step, schema)
+    return frame.mapInArrow(unless_empty, schema)
 
 
 def map_rows(frame: DataFrame, step: Callable[[Iterator[dict]], Iterator[tuple]], schema: str) -> DataFrame:
@@ -51,17 +60,34 @@ def map_rows(frame: DataFrame, step: Callable[[Iterator[dict]], Iterator[tuple]]
 
 
 def merge_batches(batches: Batches, size: int = 16 << 20) -> Batches:
-    """The same rows in batches of about ``size`` bytes, for steps that gain from seeing a word many times at once."""
-    held = []
+    """The same rows in batches of about ``size`` bytes."""
+    held, held_bytes = [], 0
     for batch in batches:
         held.append(batch)
-        if sum(one.nbytes for one in held) >= size:
-            merged, held = pa.concat_batches(held), []
+        held_bytes += batch.nbytes + 64
+        if held_bytes >= size:
+            merged, held, held_bytes = pa.concat_batches(held), [], 0
             yield merged
     if held:
         yield pa.concat_batches(held)
 
 
+def consecutive_runs(batches: Batches, key: list[str]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
+    """Cut batches wherever the non-null whole numbers in ``key`` change, and give each piece with its key."""
+    for batch in batches:
+        keys = np.stack([batch[name].to_numpy(zero_copy_only=False) for name in key], axis=1)
+        changes = np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1
+        for start, stop in pairwise([0, *changes, batch.num_rows]):
+            yield tuple(keys[start].tolist()), batch[start:stop]
+
+
+def consecutive_groups(batches: Batches, key: list[str]) -> Batches:
+    """One batch per key, for rows that are sorted by it and whose groups are known to be bounded."""
+    for _, runs in groupby(consecutive_runs(batches, key), itemgetter(0)):
+        pieces = [piece for _, piece in runs]
+        yield pieces[0] if len(pieces) == 1 else pa.concat_batches(pieces)
+
+
 def prepare_workers(spark: SparkSession) -> None:
     """Send this library to the executors, and bound the bytes in a batch unless the session has its own bound.
 

@@ -29,3 +29,8 @@ def uniform(*seeds: Column) -> Column:
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, evaluating ``value`` once. Spark would repeat it at every mention inside an array function."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def choose(kind: Column, cases: dict[tuple[str, ...], Column], otherwise: Column) -> Column:
+    """The expression that ``cases`` lists for the row's ``kind``. The others are not evaluated."""
+    return F.coalesce(*[F.when(kind.isin(*kinds), value) for kinds, value in cases.items()], otherwise)

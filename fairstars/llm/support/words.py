@@ -11,6 +11,7 @@ import pyarrow.compute as pc
 
 # An odd multiplier with well-mixed bits: 2^64 divided by the golden ratio.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
+SLICE_WORDS = 400_000
 
 
 class Words(NamedTuple):
@@ -22,7 +23,10 @@ class Words(NamedTuple):
 
     @classmethod
     def of_lists(cls, lists: pa.ListArray) -> "Words":
-        encoded = lists.flatten().dictionary_encode()
+        # Common words are first merged in slices whose hash tables fit the processor's cache.
+        flat = lists.flatten()
+        slices = [flat.slice(start, SLICE_WORDS).dictionary_encode() for start in range(0, len(flat) + 1, SLICE_WORDS)]
+        encoded = pa.chunked_array(slices).unify_dictionaries().combine_chunks()
         return cls(encoded.dictionary, encoded.indices.to_numpy(), bounds_of(lists.value_lengths().to_numpy()))
 
     @classmethod
