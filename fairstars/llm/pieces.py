@@ -24,6 +24,9 @@ from fairstars.llm.support.batches import Batches, map_batches, merge_batches
 from fairstars.llm.support.expressions import doc_id, whole_text
 from fairstars.llm.support.words import WordMemo, Words
 
+ENCODED_SCHEMA = "doc_id long, ids array<int>"
+DECODED_SCHEMA = f"{ENCODED_SCHEMA}, text string"
+
 SPACE = "▁"
 NO_MERGE = -math.inf
 REMEMBERED_PAIRS = 1_000_000
@@ -129,9 +132,11 @@ class PrefixTableEncoder:
             symbols[place : place + 2] = [symbols[place] + symbols[place + 1]]
 
 
-def encode_pieces(docs: DataFrame, model_file: str, add_end: bool = True) -> DataFrame:
+def encode_pieces(docs: DataFrame, model_file: str, add_end: bool = True, decode: bool = False) -> DataFrame:
     """The ``doc_id`` and piece ``ids`` of every row, given a model file that all executors can read.
 
+    With ``decode``, the same Python worker adds the ``text`` that ``decode_pieces`` would give for those ids.
+
     Texts of any length are encoded whole, and a null or empty one has only the end id. Control strings such as ``</s>``
     are ordinary text. Rows are independent, so null ids and repeats pass through and no rows give no rows.
     """
@@ -139,22 +144,22 @@ def encode_pieces(docs: DataFrame, model_file: str, add_end: bool = True) -> Dat
     def encode(batches: Batches) -> Batches:
         for batch in merge_batches(batches):
             ids = _encoder(model_file).encode(batch["text"], (_model(model_file).eos_id(),) if add_end else ())
-            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})
+            encoded = pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})
+            yield _with_text(encoded, model_file) if decode else encoded
 
-    return map_batches(docs.select(doc_id(), whole_text()), encode, "doc_id long, ids array<int>")
+    return map_batches(docs.select(doc_id(), whole_text()), encode, DECODED_SCHEMA if decode else ENCODED_SCHEMA)
 
 
 def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
     """Every row's ``doc_id`` and ``ids`` with the ``text`` that the model decodes from them. Null stands for no ids."""
+    rows = encoded.select(doc_id(), F.coalesce(F.col("ids"), F.array()).cast("array<int>").alias("ids"))
+    return map_batches(rows, lambda batches: (_with_text(batch, model_file) for batch in batches), DECODED_SCHEMA)
 
-    def decode(batches: Batches) -> Batches:
-        model = _model(model_file)
-        for batch in batches:
-            texts = [model.decode(ids.values.drop_null().to_numpy().tolist()) or "" for ids in batch["ids"]]
-            yield batch.append_column("text", pa.array(texts, pa.string()))
 
-    ids = F.coalesce(F.col("ids"), F.array()).cast("array<int>")
-    return map_batches(encoded.select(doc_id(), ids.alias("ids")), decode, "doc_id long, ids array<int>, text string")
+def _with_text(encoded: pa.RecordBatch, model_file: str) -> pa.RecordBatch:
+    model = _model(model_file)
+    texts = [model.decode(ids.values.drop_null().to_numpy().tolist()) or "" for ids in encoded["ids"]]
+    return encoded.append_column("text", pa.array(texts, pa.string()))
 
 
 @cache

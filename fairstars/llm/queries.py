@@ -52,8 +52,7 @@ def web_archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode all documents as SentencePiece ids and decode them again, with a digest of either."""
-    encoded = piece_ids(read_table(spark, data_dir, "documents"))
-    return pieces.decode_pieces(encoded, tokenizer_file(PIECE_MODEL)).select(
+    return piece_ids(read_table(spark, data_dir, "documents"), decode=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
@@ -103,8 +102,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.assess_quality(docs, quality.train_quality_model(docs, read_table(spark, data_dir, "labels")))
 
 
-def piece_ids(docs: DataFrame) -> DataFrame:
-    return pieces.encode_pieces(docs, tokenizer_file(PIECE_MODEL))
+def piece_ids(docs: DataFrame, decode: bool = False) -> DataFrame:
+    return pieces.encode_pieces(docs, tokenizer_file(PIECE_MODEL), decode=decode)
 
 
 def with_surrogates(docs: DataFrame) -> surrogates.Rewritten:

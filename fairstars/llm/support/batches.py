@@ -32,7 +32,10 @@ def map_batches(frame: DataFrame, step: Callable[[Batches], Batches], schema: st
     def unless_empty(batches: Batches) -> Batches:
         filled = (batch for batch in batches if batch.num_rows)
         first = next(filled, None)
-        return iter(()) if first is None else step(chain([first], filled))
+        if first is not None:
+            yield from step(chain([first], filled))
+            # The worker outlives the task, and may sit idle beside others that need the memory.
+            pa.default_memory_pool().release_unused()
 
     prepare_workers(frame.sparkSession)
     return frame.mapInArrow(unless_empty, schema)
@@ -59,7 +62,7 @@ def map_rows(frame: DataFrame, step: Callable[[Iterator[dict]], Iterator[tuple]]
     return map_batches(frame, batched, schema)
 
 
-def merge_batches(batches: Batches, size: int = 16 << 20) -> Batches:
+def merge_batches(batches: Batches, size: int = 8 << 20) -> Batches:
     """The same rows in batches of about ``size`` bytes."""
     held, held_bytes = [], 0
     for batch in batches:
