@@ -1,7 +1,7 @@
 """Operators that turn a large text corpus into training data for language models.
 
-A *document* is a row with a whole-number ``doc_id`` and a ``text``. Every operator reads only the columns that it names,
-so further columns may have any name. Intermediate results go to the folder in ``spark.checkpoint.dir``.
+A *document* is a row with a whole-number ``doc_id`` and a ``text``. Every operator reads only the columns that it
+names, so further columns may have any name. Intermediate results go to the folder in ``spark.checkpoint.dir``.
 
 Nothing else in fairstars depends on this package.
 """

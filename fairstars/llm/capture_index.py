@@ -23,11 +23,14 @@ from fairstars.llm.support.expressions import bind
 
 PART_SCHEMA = "blocks string, directory string, first_key string, last_key string"
 # After the scheme and the user, both optional: host, port, path and query.
-URL_PARTS = r"^(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#]*@)?(?:www\d*\.)?([^/?#]*?)(?::(?:80|443)|(:\d+))?(?![^/?#])([^?#]*)\??([^#]*)"
+URL_PARTS = (
+    r"^(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#]*@)?"
+    r"(?:www\d*\.)?([^/?#]*?)(?::(?:80|443)|(:\d+))?(?![^/?#])([^?#]*)\??([^#]*)"
+)
 
 
 def url_key(url: Column) -> Column:
-    """A key under which a site's pages sort together: ``https://www.Example.com/A?y&x#top`` gives ``com,example)/a?x&y``.
+    """A key that sorts a site's pages together: ``https://www.Example.com/A?y&x#top`` gives ``com,example)/a?x&y``.
 
     Case, scheme, user, a leading ``www``, the usual ports, the fragment and the order of arguments are ignored. Any
     string has a key, and null has that of the empty string.

@@ -21,7 +21,7 @@ LAST_TURN = 2**63 - 1
 
 @dataclass(frozen=True)
 class ChatTemplate:
-    """The strings that mark turns, others that the model treats as control strings, and the roles that it learns from."""
+    """The strings that mark turns, further control strings of the model, and the roles that it learns from."""
 
     turn_start: str = "<s>"
     role_end: str = "[SAYS]"
@@ -34,7 +34,7 @@ class ChatTemplate:
         controls = self.controls
         heads, tails = {control[:1] for control in controls}, "".join(control[1:] for control in controls)
         if min(map(len, controls)) < 2 or "\\" in "".join(controls) or heads & set(tails):
-            raise ValueError("control strings need a first character that occurs nowhere else in them, and no backslash")
+            raise ValueError("control strings must not hold a backslash, or any first character a second time")
         if sum(one.startswith(other) for one in controls for other in controls) > len(controls):
             raise ValueError("no control string may begin with another")
 
@@ -134,7 +134,7 @@ def _merge_runs(messages: Column) -> Column:
 
 
 def _mark_up(runs: Column, template: ChatTemplate) -> Column:
-    """For each message its escaped ``text``, the markers that ``lead`` and ``trail`` it, and whether it is ``trained``."""
+    """Each message's escaped ``text``, the markers that ``lead`` and ``trail`` it, and whether it is ``trained``."""
 
     def pieces_of(run: Column) -> Column:
         header = F.concat(F.lit(template.turn_start), template.escape(run["role"]), F.lit(template.role_end))

@@ -71,12 +71,15 @@ class Classifier(NamedTuple):
             return cls(np.zeros(1 << BUCKET_BITS, np.float32), float(np.log((n_positive + 1) / (n_negative + 1))))
         folds = np.argsort(np.argsort(positive, kind="stable")) % FOLDS
         models = [_descend([one for one, own in zip(examples, folds) if own != fold]) for fold in range(FOLDS)]
-        held_out = [models[own].weights[one.buckets] @ one.values + models[own].bias for one, own in zip(examples, folds)]
+        held_out = [models[fold].margin(example) for example, fold in zip(examples, folds)]
         targets = np.where(positive, (n_positive + 1) / (n_positive + 2), 1 / (n_negative + 2))
         slope, intercept = _fit_sigmoid(np.array(held_out), targets)
         weights, bias = (np.mean(parts, axis=0) for parts in zip(*models))
         return cls((slope * weights).astype(np.float32), float(slope * bias + intercept))
 
+    def margin(self, example: Example) -> float:
+        return self.weights[example.buckets] @ example.values + self.bias
+
     def probabilities(self, features: Features) -> np.ndarray:
         return _sigmoid(sums(self.weights[features.buckets] * features.values, features.bounds) + self.bias)
 

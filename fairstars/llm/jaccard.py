@@ -10,8 +10,8 @@ After Satuluri and Parthasarathy, "Bayesian locality sensitive hashing for fast
 4. Only sets that still have a partner get their text. The remaining pairs are verified exactly, and a tile reports just
    each member's number of links and enough links to span the rest. Pairs never leave a task.
 
-A pair counts in the first band that it shares. Near copies meet in most bands, so buckets with the same first member are
-worked together, and their texts travel a few times instead of once per band.
+A pair counts in the first band that it shares. Near copies meet in most bands, so buckets with the same first member
+are worked together, and their texts travel a few times instead of once per band.
 """
 
 import hashlib
@@ -182,7 +182,8 @@ def _verify(members: DataFrame, fewest: list[int], threshold: float, width: int)
         one, other = pairs[:, minhash.similarities(sets, pairs) >= threshold]
         set_ids, copies = tile["set_id"].to_numpy(), tile["n_copies"].to_numpy()
         n_links = np.bincount(one, copies[other], len(copies)) + np.bincount(other, copies[one], len(copies))
-        links = {"set_id": set_ids, "root": _smallest_reachable(set_ids, one, other), "n_links": n_links.astype(np.int64)}
+        roots = _smallest_reachable(set_ids, one, other)
+        links = {"set_id": set_ids, "root": roots, "n_links": n_links.astype(np.int64)}
         return pa.record_batch({name: values[n_links > 0] for name, values in links.items()})
 
     def verify(batches: Batches) -> Batches:

@@ -1,7 +1,7 @@
 """Word shingles, their MinHash signatures, and the two tests that a candidate pair must pass.
 
-A signature has ``BANDS`` integers, each packing ``VALUES_PER_BAND`` MinHash values of ``VALUE_BITS`` bits. Two sets with
-the Jaccard similarity s agree in a value with probability s, and are candidates if they agree in a whole band. At
+A signature has ``BANDS`` integers, each packing ``VALUES_PER_BAND`` MinHash values of ``VALUE_BITS`` bits. Two sets
+with the Jaccard similarity s agree in a value with probability s, and are candidates if they agree in a whole band. At
 s = 0.8 three pairs in a million are not, and at s = 0.85 seven in a billion.
 """
 

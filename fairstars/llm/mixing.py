@@ -33,7 +33,7 @@ class Mix:
     seed: int
 
     def report(self) -> DataFrame:
-        """Per input row: ``doc_id``, ``size``, ``source_size``, the source's ``target``, words ``taken``, ``copies``."""
+        """Per row: ``doc_id``, ``size``, ``source_size``, the source's ``target``, words ``taken`` and ``copies``."""
         decided = join_summary(self.sizes, self.decisions, ["stratum", "ticket"], "n_rows")
         taken = F.col("copies") * F.col("size")
         return decided.select("doc_id", "size", "source_size", "target", taken.alias("taken"), "copies")
@@ -119,7 +119,7 @@ def _with_targets(sources: DataFrame, budget: float, max_copies: int) -> DataFra
 
 
 def _round_through_tree(entrants: DataFrame, most_rows: int) -> DataFrame:
-    """The ``stratum`` and ``ticket`` of the units that are rounded up. Each node hands its one undecided unit upwards."""
+    """The ``stratum`` and ``ticket`` of the units that are rounded up. Each node passes on one undecided unit."""
     winners = []
     while not winners or FAN_IN ** len(winners) < most_rows:
         nodes = entrants.groupBy("stratum", "node").agg(F.sort_array(F.collect_list("unit")).alias("units"))

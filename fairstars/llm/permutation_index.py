@@ -27,7 +27,7 @@ CALIBRATION_PIVOTS = 128
 
 
 class Pivots(NamedTuple):
-    """Unit ``directions``, the ``depth`` to which their order is kept, and the usual cosine at each footrule distance."""
+    """Unit ``directions``, the ``depth`` to which their order is kept, and the usual cosine at each distance."""
 
     directions: np.ndarray
     depth: int
@@ -68,9 +68,9 @@ class InvertedFiles:
         self.rows, self.leads = np.split(rows, cuts), np.split((self.depth - positions).astype(np.int16), cuts)
 
     def footrule(self, order: np.ndarray) -> np.ndarray:
-        """The sum of the differences in position between ``order`` and each row's, a missing pivot standing at ``depth``.
+        """The summed differences in position between ``order`` and each row's. A missing pivot stands at ``depth``.
 
-        Orders without a common pivot are ``depth * (depth + 1)`` apart, and each common one saves twice its lesser lead.
+        Orders with no common pivot are ``depth * (depth + 1)`` apart, and each common one saves twice its lesser lead.
         """
         pivots = order.tolist()
         own_leads = np.repeat(np.arange(self.depth, 0, -1, dtype=np.int16), self.sizes[order])

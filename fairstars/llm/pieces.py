@@ -35,7 +35,7 @@ PROBE = "  Unbelievably ﬁne,  the Ａnternationalization of\tmisunderstanding
 
 
 class Stage(NamedTuple):
-    """A moment in the merging of one piece: the symbols at its two edges, and the score of the merge that comes next."""
+    """A moment in the merging of one piece: the symbols at its two edges, and the score of the next merge."""
 
     first: str
     last: str

@@ -16,7 +16,7 @@ from fairstars.llm.support.words import Words, owners, sums, windows
 SYMBOLS = "#*$%&|<>"
 REPEAT_WINDOW = 3
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-VERDICT_SCHEMA = ", ".join(f"{name} long" for name in COUNTS) + ", base_failed boolean, kept boolean, probability double"
+VERDICT_SCHEMA = "".join(f"{name} long, " for name in COUNTS) + "base_failed boolean, kept boolean, probability double"
 
 
 class Thresholds(NamedTuple):

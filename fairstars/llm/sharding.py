@@ -67,7 +67,8 @@ def _place_groups(groups: DataFrame, shards: int) -> DataFrame:
 
     queue = number_rows(groups, [F.desc("group_size"), "digest"])
     histogram = queue.groupBy("group_size").agg(F.count("*").alias("n_groups"))
-    quotas = store(map_rows(histogram.repartition(1).sortWithinPartitions(F.desc("group_size")), schedule, QUOTA_SCHEMA))
+    largest_first = histogram.repartition(1).sortWithinPartitions(F.desc("group_size"))
+    quotas = store(map_rows(largest_first, schedule, QUOTA_SCHEMA))
     filled_quotas = F.size(F.filter("last_positions", lambda last: last < F.col("position")))
     matched = join_summary(queue, quotas, ["group_size"], "n_groups")
     return store(matched.select("digest", "n_members", F.col("takers")[filled_quotas].alias("shard")))

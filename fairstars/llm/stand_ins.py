@@ -135,8 +135,8 @@ def _name(value: Column, seed: Column, prefer_listed: bool, slack: int) -> Colum
 
     def rename(part: Column, place: Column) -> Column:
         own_seed = F.concat(seed, place.cast("string"))
-        others = [F.when(part.rlike(rf"\p{{Is{one}}}"), in_script(one, part, own_seed)) for one in ("Cyrillic", "Greek")]
-        return F.coalesce(*others, in_script("Latin", part, own_seed))
+        known = [F.when(part.rlike(rf"\p{{Is{script}}}"), in_script(script, part, own_seed)) for script in NAME_PARTS]
+        return F.coalesce(*known, _scramble(F.concat(part, F.lit("x" * slack)), own_seed))
 
     return F.array_join(F.transform(F.split(value, "-"), rename), "-")
 

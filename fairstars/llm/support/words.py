@@ -127,6 +127,6 @@ class WordMemo:
         parts = [self._ids]
         for start in range(known, len(encoded.dictionary), self.WORDS_AT_ONCE):
             new_words = encoded.dictionary.slice(start, self.WORDS_AT_ONCE).to_numpy(zero_copy_only=False)
-            parts.append(pa.array([array("i", ids).tobytes() for ids in map(self._encode_word, new_words)], pa.binary()))
+            parts.append(pa.array([array("i", ids).tobytes() for ids in map(self._encode_word, new_words)]))
         self._words, self._ids = encoded.dictionary, pa.concat_arrays(parts)
         return self._ids.take(encoded.indices[known:])

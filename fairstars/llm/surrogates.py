@@ -1,8 +1,8 @@
 """Replace personal data and credentials by keyed surrogates that look like the real thing, with Spark expressions only.
 
-All mentions of an entity, in any document, case or layout, get the same surrogate. No two entities get the same one, and
-none gets a value that really occurs in the corpus: entities claim a drawn surrogate, and those that collide draw again.
-Claims are settled on distinct entities, and only documents with a mention are ever shuffled.
+All mentions of an entity, in any document, case or layout, get the same surrogate. No two entities get the same one,
+and none gets a value that really occurs in the corpus: entities claim a drawn surrogate, and those that collide draw
+again. Claims are settled on distinct entities, and only documents with a mention are ever shuffled.
 """
 
 from dataclasses import dataclass
@@ -51,11 +51,9 @@ def replace_entities(docs: DataFrame, key: str | None = None) -> Rewritten:
     """
     rows = docs.select(F.struct("*").alias("row"), F.col("text").cast("string").alias("text"))
     touched = entities.has_entity(whole_text())
-    cut = store(
-        rows.where(touched)
-        .select(F.col("row").withField("text", F.lit("")).alias("row"), entities.cut_at_entities(whole_text()).alias("cut"))
-        .withColumn("row_id", F.monotonically_increasing_id())
-    )
+    emptied = F.col("row").withField("text", F.lit("")).alias("row")
+    cut = rows.where(touched).select(emptied, entities.cut_at_entities(whole_text()).alias("cut"))
+    cut = store(cut.withColumn("row_id", F.monotonically_increasing_id()))
     mentions = store(
         cut.select("row_id", F.posexplode(F.arrays_zip("cut.mentions", "cut.gaps")).alias("place", "piece"))
         .select("row_id", "place", F.col("piece.mentions").alias("mention"), F.length("piece.gaps").alias("gap"))
@@ -72,7 +70,7 @@ def replace_entities(docs: DataFrame, key: str | None = None) -> Rewritten:
 
 
 def _assign(found: DataFrame, key: str | None) -> DataFrame:
-    """Give each distinct entity a ``surrogate``. Of several that claim the same unused one, the first in order gets it."""
+    """Give each distinct entity a ``surrogate``. Of several that claim the same unused one, the first gets it."""
     secret = _digest_of(found) if key is None else key
     waiting, taken, granted = found, found.select(F.col("value").alias("surrogate")), []
     for attempt in range(MAX_DRAWS):

@@ -1,4 +1,4 @@
-"""Encoding whole texts with a file of the ``tokenizers`` library, and a shortcut for tokenizers that go word by word."""
+"""Encoding whole texts with a ``tokenizers`` file, and a shortcut for tokenizers that go word by word."""
 
 import json
 import string

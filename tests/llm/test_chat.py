@@ -29,7 +29,7 @@ def test_adjacent_messages_of_one_role_share_a_turn_and_only_answers_are_masked(
 )
 def test_hostile_texts_and_roles_cannot_forge_a_turn(spark, template):
     dice = random.Random(0)
-    bits = [*template.controls, *[control[1:] for control in template.controls], "<", "[", "\\", "\\\\", "$1", "\n", "é"]
+    bits = [*template.controls, *[control[1:] for control in template.controls], *"<[\\\né", "\\\\", "$1"]
     rows, expected = [], []
     for conv_id in range(300):
         roles = dice.choices(["user", "assistant", "tool", "", *bits[:3]], k=dice.randint(1, 6))

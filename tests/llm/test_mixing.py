@@ -39,7 +39,8 @@ def assert_mixed(report, rows, by_source):
     for source, target in shared_targets(sizes, by_source).items():
         own, rate = members[source], target / (sizes[source] or 1)
         assert all(row.source_size == sizes[source] and row.target == pytest.approx(target) for row in own)
-        assert all(math.floor(rate) <= row.copies <= math.ceil(rate) and row.taken == row.copies * row.size for row in own)
+        assert all(math.floor(rate) <= row.copies <= math.ceil(rate) for row in own)
+        assert all(row.taken == row.copies * row.size for row in own)
         assert abs(sum(row.taken for row in own) - target) <= max(row.size for row in own)
 
 

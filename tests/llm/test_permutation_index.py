@@ -33,13 +33,14 @@ def test_inverted_files_give_the_footrule_distance():
     dice = np.random.default_rng(0)
     orders = np.array([dice.permutation(12)[:5] for _ in range(40)], np.int16)
     places = [[list(order).index(pivot) if pivot in order else 5 for pivot in range(12)] for order in orders]
-    assert InvertedFiles(orders, 12).footrule(orders[0]).tolist() == np.abs(np.subtract(places, places[0])).sum(1).tolist()
+    distances = np.abs(np.subtract(places, places[0])).sum(axis=1)
+    assert InvertedFiles(orders, 12).footrule(orders[0]).tolist() == distances.tolist()
 
 
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(strained):
     usable = [(0, [1.0, 2.0]), (1, [1.0, 1.0]), (2, [1.0, 1.0]), (3, [5.0]), (3, [5.0]), (4, [-1e200, 0.0, 1.0])]
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf], [-math.inf, 1.0]]
-    vectors = embeddings(strained, [*usable, (None, [9.0, 9.0]), *[(20 * n + 20, one) for n, one in enumerate(unusable)]])
+    vectors = embeddings(strained, [*usable, (None, [9.0, 9.0]), *zip(range(20, 200, 20), unusable)])
     found = build_index(vectors, segment_rows=2).search(vectors.where("vec_id % 20 = 0"), 20)
     assert_rows(found, [(0, 1, 3, 5.0), (0, 2, 3, 5.0), (0, 3, 1, 3.0), (0, 4, 2, 3.0), (0, 5, 4, -1e200)])
 

@@ -75,6 +75,6 @@ def test_no_rows_give_no_rows_and_no_shards_are_refused(spark):
 
 def test_the_sample_corpus_is_balanced(spark):
     texts, rows = dict(sample_rows("documents", "doc_id", "text")), queries.balanced_shards(spark, SAMPLE).collect()
-    assert {row.doc_id: row.text_crc32 for row in rows} == {key: zlib.crc32(text.encode()) for key, text in texts.items()}
+    assert {row.doc_id: row.text_crc32 for row in rows} == {key: zlib.crc32(texts[key].encode()) for key in texts}
     assert {(row.law, row.grown_shard) for row in rows} == {("bytes", None)}
     assert_scheduled([(texts[row.doc_id], row.size, row.shard, row.slot) for row in rows], 8)

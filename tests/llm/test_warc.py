@@ -56,7 +56,8 @@ def test_odd_pages_come_back_with_each_payload_stored_once(strained, tmp_path):
 
 
 def test_archives_are_plain_warc_whose_revisits_name_their_original(spark, tmp_path):
-    rows = [(1, "http://a.example/", "long enough"), (2, "http://b.example/", "long enough"), (3, "c", "x"), (4, "d", "x")]
+    rows = [(1, "http://a.example/", "long enough"), (2, "http://b.example/", "long enough")]
+    rows += [(3, "c", "x"), (4, "d", "x")]
     date = datetime(2024, 1, 2, tzinfo=timezone.utc)
     write_archives(frame(spark, rows, PAGES).coalesce(1), str(tmp_path), min_revisit_bytes=2, captured_at=date)
     content = b"".join(gzip.decompress(file.read_bytes()) for file in sorted(tmp_path.glob("archives/*.warc.gz")))
