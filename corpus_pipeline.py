@@ -1,7 +1,7 @@
 """From raw documents to the token ids of a training mix, in five stages.
 
-Each stage takes ``(spark, docs, data_dir)`` and works on everything that the one before kept. All but the last return the
-columns of ``documents``.
+Each stage takes ``(spark, docs, data_dir)`` and works on everything that the one before kept. All but the last return
+the columns of ``documents``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,7 +47,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet under ``spark.checkpoint.dir`` and reread."""
+    """Apply the stages to ``documents``. Each result is written as Parquet to the shared folder and read again."""
     docs = queries.read_table(spark, data_dir, "documents")
     for _, stage in STAGES:
         docs = store(stage(spark, docs, data_dir))
