@@ -6,7 +6,8 @@ pivots, in order, and posted in the inverted file of each. A query walks the fil
 meets by the footrule distance between the two orders, and reranks the best by their exact inner product.
 
 The rows are dealt by hash into segments of bounded size, each with its own inverted files, so a popular pivot or vector
-burdens no task more than another. The queries stream past every segment in blocks.
+burdens no task more than another. Each segment measures against brute force how many candidates it must rerank to reach
+the wanted recall. The queries then stream past it in blocks.
 """
 
 import math
@@ -24,6 +25,8 @@ from fairstars.llm.support.words import bounds_of
 from fairstars.operators.ordering import top_per_group
 
 CALIBRATION_PIVOTS = 128
+# How many of its own rows a segment tries as queries to measure its recall.
+PROBES = 128
 
 
 class Pivots(NamedTuple):
@@ -87,18 +90,18 @@ class PermutationIndex:
     pivots: Pivots
     n_segments: int
 
-    def search(self, queries: DataFrame, k: int, rerank_share: float = 0.03, min_rerank: int = 256) -> DataFrame:
+    def search(self, queries: DataFrame, k: int, target_recall: float = 0.97) -> DataFrame:
         """The ``k`` best rows found for each query: ``query_id``, ``rank`` from 1, ``vec_id`` and the exact ``score``.
 
-        Of each segment, the ``rerank_share`` with the least footrule distance is reranked, but at least ``min_rerank``
-        rows; a share of 1 makes the search exact. Where lengths differ, a row's length times the usual cosine at its
-        distance decides instead. Equal scores go to the smaller id.
+        A segment reranks as many rows, by least footrule distance, as its ``PROBES`` probes need to find
+        ``target_recall`` of their true neighbours; a target of 1 makes the search exact. Where lengths differ, a row's
+        length times the usual cosine at its distance decides instead. Equal scores go to the smaller id.
 
         Queries have the columns of the indexed rows and distinct ids. Rows with the query's id are never returned, and
         a query with fewer than ``k`` candidates gets them all.
         """
-        if k < 1:
-            raise ValueError(f"at least 1 neighbour must be asked for, got {k}")
+        if k < 1 or not 0 < target_recall <= 1:
+            raise ValueError(f"need at least 1 neighbour and a recall in (0, 1], got {k} and {target_recall}")
         pivots = self.pivots
 
         def search_segments(batches: Batches) -> Batches:
@@ -106,8 +109,8 @@ class PermutationIndex:
             for (number, is_query), runs in groupby(consecutive_runs(batches, ["segment", "is_query"]), lambda x: x[0]):
                 if not is_query:
                     segment, held = _Segment(pa.concat_batches([rows for _, rows in runs]), pivots), number
+                    n_reranked = segment.shortlist_for(k, target_recall)
                 elif number == held:
-                    n_reranked = max(math.ceil(rerank_share * len(segment.ids)), min_rerank, k)
                     yield from (segment.search(block, k, n_reranked) for _, block in runs)
 
         every_segment = F.explode(F.sequence(F.lit(0), F.lit(self.n_segments - 1)))
@@ -118,10 +121,10 @@ class PermutationIndex:
         best = top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k)
         return best.select("query_id", F.col("position").alias("rank"), "vec_id", "score")
 
-    def recall(self, queries: DataFrame, k: int, **settings) -> float:
-        """The share of the true ``k`` best that ``search`` finds with the given settings; 1 if there are none."""
-        found = self.search(queries, k, **settings).select("query_id", "vec_id", F.lit(1).alias("hit")).distinct()
-        truth = self.search(queries, k, rerank_share=1).join(found, ["query_id", "vec_id"], "left")
+    def recall(self, queries: DataFrame, k: int, found: DataFrame) -> float:
+        """The share of the queries' true ``k`` best that a search has ``found``; 1 if there are none."""
+        hits = found.select("query_id", "vec_id", F.lit(1).alias("hit")).distinct()
+        truth = self.search(queries, k, target_recall=1).join(hits, ["query_id", "vec_id"], "left")
         return truth.agg(F.coalesce(F.avg(F.zeroifnull("hit")), F.lit(1.0))).first()[0]
 
 
@@ -152,20 +155,27 @@ class _Segment:
         self.ids = entries["vec_id"].to_numpy()
         self.vectors = _matrix(entries["embedding"], pivots.directions.shape[1])
         self.lengths = np.linalg.norm(self.vectors / np.abs(self.vectors).max(), axis=1)
-        self.files = InvertedFiles(self._orders(entries), len(pivots.directions))
-
-    def _orders(self, rows: pa.RecordBatch) -> np.ndarray:
-        return rows["order"].flatten().to_numpy().reshape(-1, self.pivots.depth)
+        self.orders = self._orders(entries)
+        self.files = InvertedFiles(self.orders, len(pivots.directions))
+
+    def shortlist_for(self, k: int, recall: float) -> int:
+        """How far down the ranking by promise the probes must go to meet that share of their true ``k`` best."""
+        if recall == 1:
+            return len(self.ids)
+        places = []
+        for probe in np.random.RandomState(0).permutation(len(self.ids))[:PROBES]:
+            promise = self._promise(self.ids[probe], self.orders[probe])
+            scores = np.where(promise > -np.inf, self.vectors @ _directions(self.vectors[[probe]])[0], -np.inf)
+            best = np.argsort(-scores)[:k]
+            places.append(np.searchsorted(np.sort(-promise), -promise[best]) + 1)
+        return max(math.ceil(np.quantile(np.concatenate(places), recall)), k)
 
     def search(self, queries: pa.RecordBatch, k: int, n_reranked: int) -> pa.RecordBatch:
         query_ids, vectors = queries["vec_id"].to_numpy(), _matrix(queries["embedding"], self.vectors.shape[1])
-        found, scores = [], []
+        last, found, scores = max(len(self.ids) - n_reranked, 0), [], []
         for query_id, vector, order in zip(query_ids, vectors, self._orders(queries)):
-            promise = self.pivots.cosines[self.files.footrule(order)] * self.lengths
-            promise[np.searchsorted(self.ids, query_id) : np.searchsorted(self.ids, query_id, "right")] = -np.inf
-            last = max(len(promise) - n_reranked, 0)
-            shortlist = np.flatnonzero(promise >= np.partition(promise, last)[last])
-            shortlist = shortlist[self.ids[shortlist] != query_id]
+            promise = self._promise(query_id, order)
+            shortlist = np.flatnonzero((promise >= np.partition(promise, last)[last]) & (promise > -np.inf))
             # Not a matrix product, whose rounding depends on a row's place and would part equal vectors.
             exact = (self.vectors[shortlist] * vector).sum(axis=1)
             best = np.argsort(-exact, kind="stable")[:k]
@@ -174,6 +184,15 @@ class _Segment:
         askers = np.repeat(query_ids, [len(ids) for ids in found])
         return pa.record_batch({"query_id": askers, "vec_id": np.concatenate(found), "score": np.concatenate(scores)})
 
+    def _orders(self, rows: pa.RecordBatch) -> np.ndarray:
+        return rows["order"].flatten().to_numpy().reshape(-1, self.pivots.depth)
+
+    def _promise(self, query_id: int, order: np.ndarray) -> np.ndarray:
+        """Each row's estimated inner product with a query, up to a factor. The query's own rows promise nothing."""
+        promise = self.pivots.cosines[self.files.footrule(order)] * self.lengths
+        promise[np.searchsorted(self.ids, query_id) : np.searchsorted(self.ids, query_id, "right")] = -np.inf
+        return promise
+
 
 def _usable(vectors: DataFrame) -> DataFrame:
     finite = F.forall("embedding", lambda number: F.abs(number) < math.inf)

@@ -65,12 +65,14 @@ def test_recall_holds_on_awkward_shapes(spark, shape):
     assert recall(build_index(vectors, segment_rows=4000).search(vectors.where("vec_id % 20 = 0"), 20), matrix) >= 0.9
 
 
-def test_the_index_measures_its_own_recall(spark):
-    matrix = np.random.default_rng(2).normal(size=(1000, 32))
+@pytest.mark.parametrize("target", [0.5, 0.95])
+def test_a_coarse_index_still_meets_its_target_and_can_measure_that(spark, target):
+    matrix = np.random.default_rng(2).normal(size=(2000, 32))
     vectors = embeddings(spark, enumerate(matrix.tolist()))
-    index, asked = build_index(vectors, n_pivots=64, depth=8), vectors.where("vec_id % 20 = 0")
-    measured = index.recall(asked, 20, min_rerank=40)
-    assert 0.2 < measured < 0.9 and measured == pytest.approx(recall(index.search(asked, 20, min_rerank=40), matrix))
+    index, asked = build_index(vectors, n_pivots=64, depth=24), vectors.where("vec_id % 20 = 0")
+    found = index.search(asked, 20, target)
+    measured = index.recall(asked, 20, found)
+    assert measured == pytest.approx(recall(found, matrix)) and measured == pytest.approx(target, abs=0.04)
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
