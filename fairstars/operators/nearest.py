@@ -1,32 +1,86 @@
-"""Approximate nearest neighbours by cosine, with work that grows in proportion to the number of vectors.
+"""Approximate nearest neighbours by cosine, searched until a measured recall is reached.
 
 After Charikar, "Similarity estimation techniques from rounding algorithms" (STOC 2002). Vectors are sorted by the
 sides they take of random hyperplanes, which puts close ones near each other, and the order is cut into equal blocks
 that are searched exactly. Several independent orders make up for neighbours that a cut separates. Blocks are cut by
 position, so unlike hash buckets they stay small however many vectors coincide.
+
+A fixed amount of searching finds ever fewer of the true neighbours as a table grows. So those of a few vectors are
+worked out exactly, and further orders with larger blocks are added until enough of them have been found.
 """
 
+from collections.abc import Iterator
+from itertools import count as count_from
+from typing import NamedTuple
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fairstars.operators.ordering import number_rows, top_per_group
+from fairstars.sources.scratch import checkpoint_as_table
 from fairstars.sources.tables import empty_table
 
 HYPERPLANES = 48
+ORDERS_PER_PASS = 12
+MAX_BLOCK_SIZE = 2048
+PROBES = 500
 NEIGHBOUR_SCHEMA = "id string, neighbour_id string, similarity double"
 
 
-def nearest_neighbours(vectors: DataFrame, k: int, orders: int = 12, block_size: int = 256, seed: int = 0) -> DataFrame:
+class Neighbours(NamedTuple):
+    """Rows of ``id``, ``neighbour_id``, their exact cosine ``similarity`` and ``position``, and the measured recall."""
+
+    rows: DataFrame
+    recall: float
+
+
+def nearest_neighbours(
+    vectors: DataFrame, k: int, min_recall: float = 0.95, block_size: int = 256, seed: int = 0
+) -> Neighbours:
     """``k`` different close neighbours for every row of ``id`` and unit-length ``vector``, or all others if fewer.
 
-    Returns ``id``, ``neighbour_id``, their exact cosine ``similarity`` and the neighbour's ``position``. More
-    ``orders`` and larger blocks find more of the truly nearest.
+    At least ``min_recall`` of them are among the truly nearest, as measured on ``PROBES`` vectors drawn by hash.
     """
+    if not 0 <= min_recall < 1:
+        raise ValueError(f"the recall must be at least 0 and below 1, got {min_recall}")
     count, dimensions = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
+    found = empty_table(vectors.sparkSession, f"{NEIGHBOUR_SCHEMA}, position int")
     if count < 2:
-        return empty_table(vectors.sparkSession, f"{NEIGHBOUR_SCHEMA}, position int")
+        return Neighbours(found, 1.0)
+    bars = checkpoint_as_table(_least_true_similarities(vectors, k))
+    for attempt in count_from():
+        size = max(min(block_size << attempt, MAX_BLOCK_SIZE), k + 1)
+        more = _search_orders(vectors, k, size, count, dimensions, [seed, attempt])
+        distinct = found.drop("position").union(more).groupBy("id", "neighbour_id")
+        distinct = distinct.agg(F.max("similarity").alias("similarity"))
+        found = checkpoint_as_table(top_per_group(distinct, ["id"], [F.desc("similarity"), "neighbour_id"], k))
+        is_true = F.col("similarity") >= F.col("bar") - 1e-12
+        recall = found.join(F.broadcast(bars), "id").agg(F.avg(is_true.cast("int"))).first()[0]
+        if recall >= min_recall:
+            return Neighbours(found, recall)
+
+
+def _least_true_similarities(vectors: DataFrame, k: int) -> DataFrame:
+    """For each probe, the ``bar`` that a true neighbour reaches, from comparing it with every vector."""
+    probe_ids, probes = map(np.array, zip(*vectors.select("id", "vector").orderBy(F.xxhash64("id")).take(PROBES)))
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        best = np.full((len(probes), k), -np.inf)
+        for batch in batches:
+            cosines = np.clip(probes @ np.stack(batch["vector"]).T, -1, 1)
+            own = pd.Index(batch["id"]).get_indexer(probe_ids)
+            cosines[own >= 0, own[own >= 0]] = -np.inf
+            best = np.partition(np.hstack([best, cosines]), -k, axis=1)[:, -k:]
+        yield pd.DataFrame({"id": probe_ids.repeat(k), "similarity": best.ravel()})
+
+    closest = vectors.mapInPandas(compare, "id string, similarity double").where(F.col("similarity") >= -1)
+    return top_per_group(closest, ["id"], [F.desc("similarity")], k).groupBy("id").agg(F.min("similarity").alias("bar"))
+
+
+def _search_orders(vectors: DataFrame, k: int, size: int, count: int, dimensions: int, seed: list[int]) -> DataFrame:
+    orders = ORDERS_PER_PASS
     planes = np.random.default_rng(seed).normal(size=(dimensions, orders * HYPERPLANES))
     bit_values = 1 << np.arange(HYPERPLANES)
 
@@ -45,13 +99,10 @@ def nearest_neighbours(vectors: DataFrame, k: int, orders: int = 12, block_size:
         return pd.DataFrame({"id": ids[rows], "neighbour_id": ids[columns], "similarity": cosines[rows, columns]})
 
     keyed = vectors.select("id", "vector", F.posexplode(sort_keys("vector")).alias("order", "key"))
-    size = max(block_size, k + 1)
     # The rows left over at the end of an order join its last full block.
     block = F.least(F.floor((F.col("position") - 1) % count / size), F.lit(max(count // size - 1, 0)))
     # Vectors too close for any hyperplane to part are lined up along an axis, a different one in each order.
     along_axis = F.col("vector")[F.col("order") % dimensions]
     ordered = number_rows(keyed, ["order", "key", along_axis, "id"])
     blocks = ordered.select("order", block.alias("block"), "id", "vector")
-    found = blocks.groupBy("order", "block").applyInPandas(search, NEIGHBOUR_SCHEMA)
-    distinct = found.groupBy("id", "neighbour_id").agg(F.max("similarity").alias("similarity"))
-    return top_per_group(distinct, ["id"], [F.desc("similarity"), "neighbour_id"], k)
+    return blocks.groupBy("order", "block").applyInPandas(search, NEIGHBOUR_SCHEMA)

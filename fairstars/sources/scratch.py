@@ -41,8 +41,31 @@ def checkpoint_as_table(frame: DataFrame) -> DataFrame:
     A plain checkpoint inherits its plan's size estimate. In a loop that joins a table to its own summaries, those
     estimates multiply until merely computing them stalls the planner. The files go when the application ends.
     """
-    spark = frame.sparkSession
-    path = new_folder(spark, "step")
-    frame.write.parquet(path)
-    file_system(spark, path).deleteOnExit(hadoop_path(spark, path))
-    return spark.read.schema(frame.schema).parquet(path)
+    return Steps()(frame)
+
+
+class Steps:
+    """Stores frames like ``checkpoint_as_table``. In a ``with`` block, it frees the tables that it made at the end.
+
+    That suits loops and micro-batches, which would otherwise pile up files for as long as the application runs.
+    """
+
+    def __init__(self):
+        self._made = []
+
+    def __call__(self, frame: DataFrame) -> DataFrame:
+        spark = frame.sparkSession
+        path = new_folder(spark, "step")
+        frame.write.parquet(path)
+        files, folder = file_system(spark, path), hadoop_path(spark, path)
+        files.deleteOnExit(folder)
+        self._made.append((files, folder))
+        return spark.read.schema(frame.schema).parquet(path)
+
+    def __enter__(self) -> "Steps":
+        return self
+
+    def __exit__(self, *exception) -> None:
+        for files, folder in self._made:
+            files.delete(folder, True)
+            files.cancelDeleteOnExit(folder)
