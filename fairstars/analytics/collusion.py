@@ -1,6 +1,6 @@
 """Accounts that act together, and what the scores look like without the paid ones."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fairstars.analytics.reviewers import user_means
@@ -31,8 +31,11 @@ def lockstep_reviewer_pairs(reviews: DataFrame, min_products: int = 4, within: i
         F.explode(F.array("period", F.col("period") + 1)).alias("period"),
         "value",
     )
-    gap = F.greatest("value_a.first", "value_b.first") - F.least("value_a.last", "value_b.last")
-    return pairs_sharing_items(entries, min_products, slot=["rating", "period"], agree=gap <= within).select(
+
+    def are_close(one: Column, other: Column) -> Column:
+        return F.greatest(one["first"], other["first"]) - F.least(one["last"], other["last"]) <= within
+
+    return pairs_sharing_items(entries, min_products, slot=["rating", "period"], agree=are_close).select(
         F.least("member_a", "member_b").alias("user_a"),
         F.greatest("member_a", "member_b").alias("user_b"),
         F.col("n_common").alias("n_products"),

@@ -1,5 +1,7 @@
 """The network in which a review links its user to its product. A user and a product with equal ids are different."""
 
+from itertools import cycle
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,8 +10,10 @@ from fairstars.analytics.reviewers import PAIR
 from fairstars.functions.validity import is_finite
 from fairstars.operators.bipartite import OPPOSITE, BipartiteGraph, stack_sides
 from fairstars.operators.components import connected_components
-from fairstars.operators.skew import join_summary
-from fairstars.sources.scratch import checkpoint, checkpoint_as_table
+from fairstars.operators.skew import join_salted, join_summary
+from fairstars.sources.scratch import Steps, checkpoint, checkpoint_as_table
+
+PEELING_TURNS = 12
 
 
 def review_links(reviews: DataFrame) -> DataFrame:
@@ -19,25 +23,51 @@ def review_links(reviews: DataFrame) -> DataFrame:
 def review_graph_core(reviews: DataFrame, min_links: int = 5) -> DataFrame:
     """The largest set of users and products in which every member has ``min_links`` links to other members.
 
-    The sides take turns to drop their members with too few links, until neither has any. Only the dropped members
-    notify their neighbours, so however many turns it takes, a link carries at most one message in each direction.
+    The sides take turns to drop their members with too few links, and only those notify their neighbours. If that has
+    not settled after a few turns, the rest is a chain reaction, which is followed to its end at once. The turns then go
+    on over the links that are left.
     """
+    links = review_links(reviews)
+    while True:
+        with BipartiteGraph(links) as graph, Steps() as store:
+            members = _take_turns(graph, min_links, store)
+            core = stack_sides(members["user_id"], members["product_id"]).drop("n_links")
+            if core.where(F.col("core_links") < min_links).isEmpty():
+                return checkpoint_as_table(core)
+            links = checkpoint_as_table(_links_after_chain_reactions(graph.links, members, min_links, store))
+
+
+def _take_turns(graph: BipartiteGraph, min_links: int, store: Steps) -> dict[str, DataFrame]:
+    """The members of each side that are left after some turns, with their ``core_links`` to each other."""
     is_weak = F.col("core_links") < min_links
-    with BipartiteGraph(review_links(reviews)) as graph:
-        members = {side: nodes.withColumn("core_links", F.col("n_links")) for side, nodes in graph.nodes.items()}
-        is_settled = False
-        while not is_settled:
-            is_settled = True
-            for side, other in OPPOSITE.items():
-                dropped = members[side].where(is_weak)
-                if dropped.isEmpty():
-                    continue
-                is_settled = False
-                losses = graph.send(dropped, {"n_lost": F.count("*")}).drop("n_links")
-                remaining = F.col("core_links") - F.zeroifnull("n_lost")
-                weakened = members[other].join(losses, other, "left").withColumn("core_links", remaining)
-                members = {side: members[side].where(~is_weak), other: checkpoint_as_table(weakened.drop("n_lost"))}
-    return stack_sides(members["user_id"], members["product_id"]).drop("n_links")
+    members = {side: nodes.withColumn("core_links", F.col("n_links")) for side, nodes in graph.nodes.items()}
+    for turn, (side, other) in zip(range(PEELING_TURNS), cycle(OPPOSITE.items())):
+        dropped = members[side].where(is_weak)
+        if turn and dropped.isEmpty():
+            break
+        losses = graph.send(dropped, {"n_lost": F.count("*")}).drop("n_links")
+        remaining = F.col("core_links") - F.zeroifnull("n_lost")
+        weakened = members[other].join(losses, other, "left").withColumn("core_links", remaining)
+        members = {side: members[side].where(~is_weak), other: store(weakened.drop("n_lost"))}
+    return members
+
+
+def _links_after_chain_reactions(
+    links: DataFrame, members: dict[str, DataFrame], min_links: int, store: Steps
+) -> DataFrame:
+    """A member with no link to spare falls with any neighbour, so a connected group of them falls with any weak one."""
+    for side, nodes in members.items():
+        spare = (F.col("core_links") - min_links).alias(f"{side}_spare")
+        links = join_summary(links, nodes.select(side, "n_links", spare), [side], "n_links").drop("n_links")
+    links = store(links.withColumns({f"{side}_node": F.concat(F.lit(side[0]), side) for side in PAIR}))
+    ends = F.stack(F.lit(2), *[f"{side}_{name}" for side in PAIR for name in ("node", "spare")]).alias("node", "spare")
+    # Every weak member is joined to the empty name, which is smaller than any node and so names their component.
+    weak = links.select(ends).where(F.col("spare") < 0).select("node", F.lit(""))
+    tight = links.where(F.greatest("user_id_spare", "product_id_spare") <= 0).select("user_id_node", "product_id_node")
+    fallen = store(connected_components(tight.union(weak)).where(F.col("component") == "").select("node"))
+    for side in PAIR:
+        links = join_salted(links, fallen.toDF(f"{side}_node"), [f"{side}_node"], "left_anti")
+    return links.select(*PAIR)
 
 
 def review_graph_components(reviews: DataFrame) -> DataFrame:

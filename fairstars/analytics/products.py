@@ -8,7 +8,7 @@ from fairstars.functions.calendar import YEAR
 from fairstars.functions.numbers import star_counts, weighted_mean
 from fairstars.functions.validity import is_dated, is_finite
 from fairstars.operators.ordering import top_per_group, totals_before
-from fairstars.operators.skew import join_salted, join_summary
+from fairstars.operators.skew import join_summary
 from fairstars.sources.scratch import checkpoint
 
 
@@ -88,14 +88,12 @@ def time_decayed_product_scores(reviews: DataFrame, as_of: int, half_life: int =
 def category_brand_rollup(reviews: DataFrame, catalog: DataFrame) -> DataFrame:
     """Volume, reach and scores at three levels: ``brand`` within category, ``category`` and ``total``.
 
-    Unlisted products have a null category and brand, and null is a group like any other. Only the count of distinct
-    users needs single reviews; every other figure is rolled up from one row per product.
+    Unlisted products have a null category and brand, and null is a group like any other. All figures come from one
+    stored row per user and product.
     """
-    counted = reviews.where(is_finite())
-    labels = catalog.select("product_id", "category", "brand")
-    products = (
-        score_reviews(counted)
-        .groupBy("product_id")
+    pairs = checkpoint(
+        score_reviews(reviews.where(is_finite()))
+        .groupBy("user_id", "product_id")
         .agg(
             F.count("*").alias("n_reviews"),
             F.sum("rating").alias("rating_sum"),
@@ -103,15 +101,18 @@ def category_brand_rollup(reviews: DataFrame, catalog: DataFrame) -> DataFrame:
             F.max("score").alias("mnr"),
         )
     )
+    totals = [F.sum(name).alias(name) for name in ("n_reviews", "rating_sum", "n_above")]
+    products = pairs.groupBy("product_id").agg(*totals, F.max("mnr").alias("mnr"), F.count("*").alias("n_users"))
+    products = checkpoint(products.join(catalog.select("product_id", "category", "brand"), "product_id", "left"))
     volume = _roll_up(
-        products.join(labels, "product_id", "left"),
+        products,
         F.sum("n_reviews").alias("n_reviews"),
         F.count("*").alias("n_products"),
         (F.sum("rating_sum") / F.sum("n_reviews")).alias("avg_rating"),
         (F.sum("n_above") / F.sum("n_reviews")).alias("above_mean_share"),
         F.max("mnr").alias("max_score"),
     )
-    audiences = join_salted(counted.select("product_id", "user_id"), labels, ["product_id"], "left")
+    audiences = join_summary(pairs.select("product_id", "user_id"), products, ["product_id"], "n_users")
     reach = _roll_up(audiences, F.count_distinct("user_id").alias("n_users"))
     return volume.join(reach, "group").select(
         "group.*", "n_reviews", "n_users", "n_products", "avg_rating", "above_mean_share", "max_score"

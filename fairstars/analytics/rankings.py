@@ -9,8 +9,8 @@ from fairstars.analytics.reviewers import PAIR
 from fairstars.functions.calendar import utc_month
 from fairstars.functions.numbers import settled, shortest_decimal
 from fairstars.functions.validity import is_dated, is_finite
-from fairstars.operators.ordering import number_rows, top_per_group, top_rows
-from fairstars.operators.skew import join_summary
+from fairstars.operators.ordering import number_rows, top_per_group, top_rows, totals_before
+from fairstars.operators.skew import join_salted, join_summary
 from fairstars.sources.scratch import checkpoint
 
 RANKING_COLUMNS = ["position", "product_id", "mnr"]
@@ -101,3 +101,22 @@ def shrunk_product_ranking(reviews: DataFrame, neutral_votes: int = 10) -> DataF
         F.count("*").alias("n_users"), (F.sum("vote") / (F.count("*") + neutral_votes)).alias("shrunk_score")
     )
     return number_rows(products, [settled(F.col("shrunk_score")).desc(), "product_id"])
+
+
+def rank_within_communities(reviews: DataFrame, members: DataFrame) -> DataFrame:
+    """All products ranked within each ``community`` of ``members``, by the best score from its own members.
+
+    A user's reviews count in full in each of their communities, and are scored against the mean of all their ratings.
+    ``n_reviews`` and ``n_users`` count the members' reviews of the product and their authors.
+    """
+    pairs = score_reviews(reviews.where(is_finite())).groupBy(*PAIR)
+    pairs = checkpoint(pairs.agg(F.count("*").alias("n_reviews"), F.max("score").alias("mnr")))
+    memberships = checkpoint(members.select("user_id", "community").dropna().distinct())
+    scores = (
+        join_salted(pairs, memberships, ["user_id"], fans_out=True)
+        .groupBy("community", "product_id")
+        .agg(F.sum("n_reviews").alias("n_reviews"), F.count("*").alias("n_users"), F.max("mnr").alias("mnr"))
+    )
+    ranked = totals_before(scores, ["community"], best_first(), {"n_ahead": F.lit(1)})
+    position = (F.col("n_ahead") + 1).alias("position")
+    return ranked.select("community", position, "product_id", "n_reviews", "n_users", "mnr")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fairstars.functions.calendar import month_number, utc_month
 from fairstars.functions.validity import is_dated, is_finite, is_rated
 from fairstars.operators.ordering import totals_before
-from fairstars.operators.skew import join_salted, join_summary
+from fairstars.operators.skew import join_fanning_out, join_summary
 
 PAIR = ["user_id", "product_id"]
 
@@ -88,15 +88,22 @@ def user_product_means(reviews: DataFrame) -> DataFrame:
     return with_user_mean(reviews).select(*PAIR, F.col("user_mean").alias("avg_rating"))
 
 
-def attach_user_mean(reviews: DataFrame, pair_means: DataFrame) -> DataFrame:
+def attach_user_mean(reviews: DataFrame, pair_means: DataFrame, sizes: DataFrame | None = None) -> DataFrame:
     """Match reviews to per-pair means by user and product, keeping every mean.
 
-    A pair with n means and m reviews gives n times m rows, or n rows with null ``rating`` and ``ts`` if m is 0.
+    A pair with n means and m reviews gives n times m rows, or n rows with null ``rating`` and ``ts`` if m is 0. Large
+    pairs are spread over tasks by ``sizes``; pass ``match_sizes`` of a stored table to spare a pass over the means.
     """
-    matched = join_salted(pair_means, reviews.select(*PAIR, "rating", "ts"), PAIR, "left", fans_out=True)
+    sizes = match_sizes(pair_means) if sizes is None else sizes
+    matched = join_fanning_out(pair_means, reviews.select(*PAIR, "rating", "ts"), PAIR, sizes, "left")
     return matched.select(*PAIR, "rating", "ts", "avg_rating")
 
 
+def match_sizes(rows: DataFrame) -> DataFrame:
+    """For each user and product, the ``size`` that matching its rows with any of themselves can reach."""
+    return rows.groupBy(*PAIR).agg(F.pow(F.count("*"), 2).alias("size"))
+
+
 def favourable_reviews(reviews: DataFrame, at_least: float = 4.0) -> DataFrame:
     """Reviews rated ``at_least`` or higher. NaN counts as highest, as it does in every ranking."""
     # NaN is tested apart because Parquet statistics leave it out, so a pushed-down comparison could skip it.

@@ -1,7 +1,7 @@
 """Products that share reviewers, reviewers who share products, and predictions from those neighbours.
 
-All results are exact. Shared accounts and best sellers count in full but are not used to enumerate pairs; see
-``fairstars.operators.overlap``.
+All results are exact. A shared account or a few best sellers count in full without being used to enumerate pairs.
+Members who hold many such crowded items are compared with each other; see ``fairstars.operators.overlap``.
 """
 
 from pyspark.sql import DataFrame
@@ -30,8 +30,8 @@ def co_reviewed_products(reviews: DataFrame, min_common: int = 5) -> DataFrame:
     ``prefer_b`` count the common reviewers who rated that product above the other.
     """
     entries = votes(reviews).select("product_id", "user_id", "vote").toDF("member", "item", "value")
-    a, b = F.col("value_a"), F.col("value_b")
-    pairs = pairs_sharing_items(entries, min_common, {"for_a": (a > b).cast("bigint"), "for_b": (b > a).cast("bigint")})
+    preferences = {"for_a": lambda a, b: (a > b).cast("bigint"), "for_b": lambda a, b: (b > a).cast("bigint")}
+    pairs = pairs_sharing_items(entries, min_common, preferences)
     in_order = F.col("member_a") < F.col("member_b")
     n_users = count_users(reviews.where(is_finite())).scalar().cast("double")
     return pairs.select(
@@ -50,8 +50,8 @@ def similarities(values: DataFrame, side: str, min_common: int) -> DataFrame:
     Each pair appears in both directions, as ``side`` and ``neighbour_id``. A vector of zeros has no cosine.
     """
     entries = values.select(side, OPPOSITE[side], "value").toDF("member", "item", "value")
-    a, b = F.col("value_a"), F.col("value_b")
-    pairs = pairs_sharing_items(entries, min_common, {"dot": a * b, "square_a": a * a, "square_b": b * b})
+    products = {"dot": lambda a, b: a * b, "square_a": lambda a, _: a * a, "square_b": lambda _, b: b * b}
+    pairs = pairs_sharing_items(entries, min_common, products)
     cosine = settled(F.try_divide(F.col("dot"), F.sqrt("square_a") * F.sqrt("square_b")))
     both_ways = F.stack(F.lit(2), "member_a", "member_b", "member_b", "member_a").alias(side, "neighbour_id")
     alike = pairs.withColumn("similarity", cosine).where(F.col("similarity") > 0)
@@ -90,12 +90,11 @@ def neighbour_rating_predictions(reviews: DataFrame, requests: DataFrame, min_co
     answerable = checkpoint(join_salted(wanted, fan_outs, ["product_id"]))
 
     # A request needs the products that are both reviewed and similar: list the shorter of the two and probe the other.
-    # The probes are plain joins of unpartitioned inputs, which adaptive execution splits if they are skewed.
     few_reviews = F.col("user_reviews") <= F.col("n_alike")
     by_user = join_salted(answerable.where(few_reviews).select(*PAIR), reviewed, ["user_id"], fans_out=True)
     by_product = join_salted(answerable.where(~few_reviews).select(*PAIR), alike, ["product_id"], fans_out=True)
-    evidence = by_user.join(alike, ["product_id", "neighbour_id"])
-    evidence = evidence.unionByName(by_product.join(reviewed, ["user_id", "neighbour_id"]))
+    evidence = join_salted(by_user, alike, ["product_id", "neighbour_id"])
+    evidence = evidence.unionByName(join_salted(by_product, reviewed, ["user_id", "neighbour_id"]))
     shifts = evidence.groupBy(*PAIR).agg(
         F.count("*").alias("n_neighbours"), weighted_mean(F.col("value"), F.col("similarity")).alias("shift")
     )

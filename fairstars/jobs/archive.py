@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fairstars.analytics.collusion import shill_impact, without_shills
 from fairstars.analytics.reviewers import PAIR
-from fairstars.functions.validity import has_ids, is_finite
+from fairstars.functions.changes import change_objection, rating_after_change
 from fairstars.operators.ordering import top_per_group
 from fairstars.operators.skew import join_salted
 from fairstars.sources.scratch import checkpoint, checkpoint_as_table
@@ -48,25 +48,17 @@ class ReviewArchive:
         Per user and product, the change with the greatest ``ts`` and then the greatest ``change_id`` wins, so the
         order, batching and repetition of changes do not matter.
         """
-        is_upsert, is_delete = [F.col("change_type").rlike(rf"(?i)\A{kind}\z") for kind in ("upsert", "delete")]
-        reason = (
-            F.when(~has_ids(), "missing_id")
-            .when(F.col("ts").isNull(), "missing_ts")
-            .when(is_upsert & ~is_finite(), "bad_rating")
-            .when(is_upsert | is_delete, None)
-            .otherwise("unknown_type")
-        )
-        judged = changes.withColumn("reason", reason)
+        judged = changes.withColumn("reason", change_objection())
         invalid = judged.where(F.col("reason").isNotNull()).distinct()
         invalid = checkpoint(invalid.join(self.quarantine.read(), "change_id", "left_anti"))
         if not invalid.isEmpty():
             self.quarantine.append(invalid)
 
         # A withdrawal is stored as a change without a rating.
-        valid = judged.where(F.col("reason").isNull()).withColumn("rating", F.when(is_upsert, F.col("rating")))
+        valid = judged.where(F.col("reason").isNull()).withColumn("rating", rating_after_change())
         latest = top_per_group(valid, PAIR, [F.desc("ts"), F.desc("change_id")], 1)
         version = F.struct("ts", "change_id")
-        standing = self.winners.read().select(*PAIR, version.alias("standing"))
+        standing = self.winners.read(keys=valid.select(*PAIR)).select(*PAIR, version.alias("standing"))
         wins = F.col("standing").isNull() | (version > F.col("standing"))
         winners = checkpoint(latest.join(standing, PAIR, "left").where(wins))
         if not winners.isEmpty():

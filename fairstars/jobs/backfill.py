@@ -1,7 +1,6 @@
 """The ranking as it would have stood at the end of each past year, stored as one snapshot per year."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,9 +11,7 @@ from fairstars.functions.calendar import utc_date
 from fairstars.functions.validity import is_dated
 from fairstars.operators.ordering import top_per_group
 from fairstars.operators.skew import join_summary
-from fairstars.sources.scratch import checkpoint
-from fairstars.sources.stored import BatchTable
-from fairstars.sources.tables import empty_table
+from fairstars.sources.published import PublishedFolder
 
 SNAPSHOT_SCHEMA = f"as_of_year int, {RANKING_SCHEMA}"
 
@@ -58,31 +55,27 @@ def rankings_as_of(reviews: DataFrame, years: Sequence[int], t: int = 10) -> Dat
 
 
 class YearlyRankings:
-    """Year-end rankings under ``folder/<year>``. Rebuilding a year replaces that year's snapshot and no other."""
+    """Year-end rankings as a table with the partitions ``as_of_year=<year>``. A rebuild replaces its own years only."""
 
     def __init__(self, spark: SparkSession, folder: str, t: int = 10):
-        self.spark = spark
-        self.folder = folder
+        self.snapshots = PublishedFolder(spark, folder)
         self.t = t
 
     def backfill(self, reviews: DataFrame) -> DataFrame:
         """Build whichever years are missing from the first review's to the last's, and return all of those years."""
         first, last = _with_year(reviews).agg(F.min("year"), F.max("year")).first()
         if first is None:
-            return empty_table(self.spark, SNAPSHOT_SCHEMA)
-        years = range(first, last + 1)
-        self.rebuild(reviews, [year for year in years if not self._table(year).batches()])
-        return reduce(DataFrame.union, [self.snapshot(year) for year in years])
+            return self.read().limit(0)
+        stored = self.snapshots.parts()
+        self.rebuild(reviews, [year for year in range(first, last + 1) if f"as_of_year={year}" not in stored])
+        return self.read().where(F.col("as_of_year").between(first, last))
 
     def rebuild(self, reviews: DataFrame, years: Sequence[int]) -> None:
-        if not years:
-            return
-        rankings = checkpoint(rankings_as_of(reviews, years, self.t))
-        for year in years:
-            self._table(year).append(rankings.where(F.col("as_of_year") == year).coalesce(1))
+        if years:
+            self.snapshots.replace_partitions(rankings_as_of(reviews, years, self.t), "as_of_year", years)
 
-    def snapshot(self, year: int) -> DataFrame:
-        return self._table(year).latest()
+    def read(self) -> DataFrame:
+        return self.snapshots.read(SNAPSHOT_SCHEMA)
 
-    def _table(self, year: int) -> BatchTable:
-        return BatchTable(self.spark, f"{self.folder}/{year}", SNAPSHOT_SCHEMA)
+    def snapshot(self, year: int) -> DataFrame:
+        return self.read().where(F.col("as_of_year") == year)

@@ -4,6 +4,8 @@ Every table here is written under the number of the batch that changed it, from
 batch again after a failure therefore skips the tables that it reached and completes the others.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,8 +14,8 @@ from fairstars.analytics.reviewers import PAIR, rating_totals
 from fairstars.functions.delivery import arrival_day, is_late
 from fairstars.functions.validity import is_finite
 from fairstars.operators.ordering import number_rows
-from fairstars.operators.skew import join_salted, join_summary
-from fairstars.sources.scratch import checkpoint, checkpoint_as_table
+from fairstars.operators.skew import join_summary
+from fairstars.sources.scratch import Steps
 from fairstars.sources.stored import BatchTable, KeyedTable
 from fairstars.sources.tables import REVIEW_SCHEMA
 
@@ -25,22 +27,24 @@ SCORE_SCHEMA = "product_id string, mnr double, user_id string"
 class EventLog:
     """Every event of an at-least-once feed exactly once, divided by the UTC day of its first arrival.
 
-    A redelivery equals the original in every column, ``arrived_at`` included. However late it comes, the original lies
-    in the partition of that same day, so repeats are found by reading only the days a batch touches, with no state.
+    A redelivery equals the original in every column, ``arrived_at`` included. However late it comes, the original has
+    that same day, so repeats are found by reading only the ids of the days that a batch touches. ``more_fields`` are
+    further columns to keep, with their types.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        schema = f"event_id bigint, {REVIEW_SCHEMA}, arrival_day date, is_late boolean"
+    def __init__(self, spark: SparkSession, path: str, more_fields: Sequence[str] = ()):
+        schema = ", ".join([f"event_id bigint, {REVIEW_SCHEMA}, arrival_day date, is_late boolean", *more_fields])
         self.table = BatchTable(spark, path, schema, partition_by=["arrival_day"])
+        self._ids = KeyedTable(spark, f"{path}/_ids", "arrival_day date, event_id bigint", ["arrival_day", "event_id"])
 
     def add(self, batch: int, events: DataFrame) -> DataFrame:
         """Store the events not seen before this batch, and return them. ``is_late`` marks a delay of over a day."""
         events = events.withColumns({"arrival_day": arrival_day(), "is_late": is_late()})
         new = events.select(*self.table.columns).dropDuplicates(["event_id"])
-        if self.table.batches(before=batch):
-            days = events.agg(F.collect_set("arrival_day")).first()[0]
-            seen = self.table.read(before=batch).where(F.col("arrival_day").isin(days))
-            new = new.join(seen, "event_id", "left_anti")
+        if earlier := self.table.batches(before=batch):
+            for missing in sorted({*earlier} - {*self._ids.versions.batches()}):
+                self._ids.upsert(missing, self.table.read_batch(missing))
+            new = new.join(self._ids.near(events, before=batch), "event_id", "left_anti")
         self.table.commit(batch, new)
         return self.table.read_batch(batch)
 
@@ -60,20 +64,24 @@ class UserTotals:
         sums = [F.sum(name).alias(name) for name in ("n_reviews", "n_new", "rating_sum")]
         self.table.upsert(batch, totals.unionByName(earlier).groupBy("user_id").agg(*sums))
 
-    def read(self) -> DataFrame:
-        return self.table.read().withColumn("avg_rating", F.col("rating_sum") / F.col("n_reviews"))
+    def read(self, users: DataFrame | None = None) -> DataFrame:
+        return self.table.read(keys=users).withColumn("avg_rating", F.col("rating_sum") / F.col("n_reviews"))
 
 
 class ProductScores:
     """Each product's mnr, with the least state from which it can be updated exactly.
 
     A new review moves its author's mean, and with it the scores of all that author's earlier reviews. Of those, only
-    the best rating per product can be a product's mnr, so that and the user totals are all that is kept.
+    the best rating per product can be a product's mnr, so that and the user totals are all that is kept. The best
+    ratings are stored twice, to be looked up by user and by product.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.users = UserTotals(spark, f"{folder}/users")
-        self.best_ratings = BatchTable(spark, f"{folder}/best_ratings", BEST_RATING_SCHEMA)
+        self.by_user, self.by_product = [
+            KeyedTable(spark, f"{folder}/best_by_{key[0]}", BEST_RATING_SCHEMA, key, {"rating": F.max})
+            for key in (PAIR, PAIR[::-1])
+        ]
         self.table = KeyedTable(spark, f"{folder}/scores", SCORE_SCHEMA, ["product_id"])
 
     def add(self, batch: int, reviews: DataFrame) -> None:
@@ -82,14 +90,16 @@ class ProductScores:
         if batch in applied:
             return
         self.users.add(batch, reviews)
-        self.best_ratings.commit(batch, reviews.where(is_finite()).groupBy(*PAIR).agg(F.max("rating").alias("rating")))
+        self.by_user.upsert(batch, reviews.where(is_finite()).groupBy(*PAIR).agg(F.max("rating").alias("rating")))
+        self.by_product.upsert(batch, self.by_user.changes(batch))
 
-        ratings = self.best_ratings.read(before=batch + 1)
-        authors = self.users.table.versions.read_batch(batch)
+        authors = self.users.table.changes(batch)
+        ratings = self.by_user.read(before=batch + 1, keys=authors.select("user_id") if applied else None)
         offers = _best_scores(ratings, authors)
-        self.table.upsert(batch, self._changes(batch, checkpoint(offers), ratings, authors) if applied else offers)
+        with Steps() as store:
+            self.table.upsert(batch, self._changes(batch, store(offers), authors, store) if applied else offers)
 
-    def _changes(self, batch: int, offers: DataFrame, ratings: DataFrame, authors: DataFrame) -> DataFrame:
+    def _changes(self, batch: int, offers: DataFrame, authors: DataFrame, store: Steps) -> DataFrame:
         """Compare each product's stored mnr with the best score that the batch's authors now give it.
 
         An offer at least as high is the new mnr. A lower one changes nothing, unless the stored mnr came from one of
@@ -99,10 +109,13 @@ class ProductScores:
         compared = offers.join(standing.toDF("product_id", "standing_mnr", "holder"), "product_id", "left")
         is_lower = F.coalesce(F.col("mnr") < F.col("standing_mnr"), F.lit(False))
         defended = compared.where(is_lower).select("product_id", F.col("holder").alias("user_id"))
-        fallen = checkpoint_as_table(join_summary(defended, authors, ["user_id"], "n_reviews").select("product_id"))
-        all_ratings = join_salted(ratings, fallen, ["product_id"], "left_semi")
-        rescored = _best_scores(all_ratings, self.users.table.read(before=batch + 1))
-        return compared.where(~is_lower).select(*offers.columns).unionByName(rescored)
+        fallen = store(join_summary(defended, authors, ["user_id"], "n_reviews").select("product_id"))
+        accepted = compared.where(~is_lower).select(*offers.columns)
+        if fallen.isEmpty():
+            return accepted
+        ratings = store(self.by_product.read(before=batch + 1, keys=fallen))
+        raters = self.users.table.read(before=batch + 1, keys=ratings.select("user_id"))
+        return accepted.unionByName(_best_scores(ratings, raters))
 
     def read(self, before: int | None = None) -> DataFrame:
         return self.table.read(before).select("product_id", "mnr")

@@ -10,8 +10,8 @@ from fairstars.analytics.products import product_scores
 from fairstars.analytics.rankings import RANKING_SCHEMA, ranking_report, top_products
 from fairstars.analytics.reviewers import count_users
 from fairstars.operators.skew import rebalance
+from fairstars.sources.published import Release
 from fairstars.sources.scratch import checkpoint
-from fairstars.sources.stored import BatchTable
 from fairstars.sources.text import ACCEPTED, parse_reviews, scan_review_lines, validate_lines
 
 log = logging.getLogger(__name__)
@@ -58,14 +58,14 @@ class RankingRun:
 class UploadRanking:
     """The ranking job for unchecked files: bad lines are set aside instead of failing the run.
 
-    Each run stores one batch in the ``quarantine`` and ``ranking`` tables under ``folder`` and so replaces the run
-    before. The ranking is stored last, so a run that stops halfway leaves the previous one in force.
+    A run publishes the tables ``current/ranking`` and ``current/quarantine`` under ``folder`` in place of the previous
+    run's, which stay there until the new ones are complete.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.rankings = BatchTable(spark, f"{folder}/ranking", RANKING_SCHEMA)
-        self.quarantines = BatchTable(spark, f"{folder}/quarantine", "file_name string, line string, reason string")
+        quarantine = "file_name string, line string, reason string"
+        self.release = Release(spark, folder, ranking=RANKING_SCHEMA, quarantine=quarantine)
 
     def run(self, path: str, t: int) -> RankingRun:
         lines = validate_lines(scan_review_lines(self.spark, path, with_file_name=True), "value")
@@ -74,20 +74,19 @@ class UploadRanking:
         lines = checkpoint(lines.select("status", "product_id", "user_id", "rating", source))
         top = top_products(product_scores(lines.where(~rejected)), t)
 
-        run = self.quarantines.next_batch()
-        self.quarantines.commit(run, lines.where(rejected).select("source.*", F.col("status").alias("reason")))
-        self.rankings.commit(run, top)
+        quarantine = lines.where(rejected).select("source.*", F.col("status").alias("reason"))
+        self.release.publish(ranking=top, quarantine=quarantine)
         n_accepted, n_rejected = lines.agg(F.count_if(~rejected), F.count_if(rejected)).first()
         log.info("accepted %d lines and rejected %d", n_accepted, n_rejected)
         return RankingRun(self.ranking(), self.quarantine(), n_accepted, n_rejected)
 
     def ranking(self) -> DataFrame:
         """The ranking of the last complete run."""
-        return self.rankings.latest().orderBy("position")
+        return self.release.table("ranking").orderBy("position")
 
     def quarantine(self) -> DataFrame:
         """The lines that the last complete run rejected, verbatim, with their file and the reason."""
-        return self.quarantines.scan(self.rankings.batches()[-1:]).drop("batch")
+        return self.release.table("quarantine")
 
 
 def top_products_from_uploads(spark: SparkSession, path: str, t: int, output_folder: str) -> RankingRun:

@@ -10,9 +10,14 @@ from fairstars.sources.tables import REVIEW_COLUMNS, REVIEW_SCHEMA
 from fairstars.sources.text import ACCEPTED, parse_reviews, scan_review_lines, validate_lines, write_review_lines
 
 
-def load_review_files(spark: SparkSession, path: str, table_path: str) -> DataFrame:
-    """Add review text files to a typed table and return the stored rows. One malformed line refuses the whole load."""
-    return BatchTable(spark, table_path, REVIEW_SCHEMA).append(parse_reviews(scan_review_lines(spark, path)))
+def load_review_files(spark: SparkSession, path: str, table_path: str, load_id: int) -> DataFrame:
+    """Add review text files to a typed table and return the stored rows. One malformed line refuses the whole load.
+
+    The table takes each ``load_id`` once, so a load can be retried safely.
+    """
+    table = BatchTable(spark, table_path, REVIEW_SCHEMA)
+    table.commit(load_id, parse_reviews(scan_review_lines(spark, path)))
+    return table.read_batch(load_id)
 
 
 def export_reviews(reviews: DataFrame, folder: str, compression: str | None = None) -> DataFrame:

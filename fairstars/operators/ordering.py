@@ -78,6 +78,16 @@ def totals_before(rows: DataFrame, group: Sequence[str], order: Order, amounts:
     return blocks.join(F.broadcast(carried), [*group, "_block"], "left").select(*rows.columns, *totals)
 
 
+def with_previous(rows: DataFrame, group: Sequence[str], order: Order, column: str, name: str) -> DataFrame:
+    """Add, as ``name``, the ``column`` of the row before in the group; null for the first. ``order`` must be total.
+
+    Rows find their predecessors by their number in the whole table, so no group is ever brought together.
+    """
+    numbered = number_rows(rows, [*group, *order], "_number")
+    earlier = numbered.select(*group, (F.col("_number") + 1).alias("_number"), F.col(column).alias(name))
+    return numbered.join(earlier, [*group, "_number"], "left").select(*rows.columns, name)
+
+
 def consecutive_slices(rows: DataFrame, by: Column, count: int) -> list[DataFrame]:
     """Cut a table into ``count`` equal ranges of a non-null whole number, such as an arrival time, in rising order.
 

@@ -5,9 +5,14 @@ joins rest on prefix filtering (Chaudhuri, Ganti and Kaushik, ICDE 2006): member
 that is not among the k - 1 most crowded items of either. So each member sets its most crowded items aside, candidates
 meet only on the remaining ones, and the items set aside are looked up for those candidates alone. No member, item or
 pair is dropped. Where a crowded item cannot be set aside, its holders meet in tiles spread over many tasks.
+
+Members with too many crowded items to set them all aside are *dense*. They have to be compared with each other, which
+is quadratic at worst, but their pairs are neither stored nor shuffled: dense members bring all their entries to a tile,
+and the tile of a pair's first shared item finishes that pair. A caller that keeps the best few per member does so in
+the same task.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,36 +28,51 @@ MAX_STRIPS = 256
 # The 64-bit words of a member's bitmap, in which each of its items sets one bit.
 BITMAP = [f"bits{word}" for word in range(8)]
 
+# A member with more entries than this travels entry by entry, never as one row. That changes no result.
+MAX_PACKED_ENTRIES = 256
+
+Term = Callable[[Column, Column], Column]
+
 
 def pairs_sharing_items(
     entries: DataFrame,
     min_shared: int,
-    sums: dict[str, Column] | None = None,
+    sums: dict[str, Term] | None = None,
     slot: Sequence[str] = (),
-    agree: Column | None = None,
+    agree: Term | None = None,
 ) -> DataFrame:
     """Every pair of members that share at least ``min_shared`` items, once, in no particular orientation.
 
     ``entries`` has one row per ``member`` and ``item``, with a ``value``. The result has ``member_a``, ``member_b``,
-    their numbers of items ``size_a`` and ``size_b``, and ``n_common``. Each of ``sums`` is an expression in ``value_a``
-    and ``value_b``, added up over the shared items.
+    their numbers of items ``size_a`` and ``size_b``, and ``n_common``. Each of ``sums`` is a function of the two
+    members' values, added up over the shared items.
 
     Alternatively an item can be divided by the ``slot`` columns, with one entry per member, item and slot. It is then
     shared if the two members have entries in one slot whose values ``agree``, and counts once however many do.
     """
     if slot and sums:
         raise ValueError("sums need a single value per member and item, so they cannot be combined with slots")
-    cell = ["item", *slot]
-    terms = {"n_common": F.lit(1), **(sums or {})}
-    totals = [F.sum(name).alias(name) for name in terms]
+    cell, sums, agree = ["item", *slot], sums or {}, agree or (lambda one, other: F.lit(True))
     members, coded = _set_crowded_items_aside(checkpoint(entries), min_shared, slot)
+    pairs = _pairs_by_entry(members, coded, cell, min_shared, sums, agree)
+    dense = members.where("is_dense")
+    return pairs if dense.isEmpty() else pairs.union(_dense_pairs(dense, coded, cell, min_shared, sums, agree))
+
+
+def _pairs_by_entry(
+    members: DataFrame, coded: DataFrame, cell: list[str], min_shared: int, sums: dict[str, Term], agree: Term
+) -> DataFrame:
+    """The pairs in which at most one member is dense."""
+    values = F.col("value_a"), F.col("value_b")
+    terms = {"n_common": F.lit(1), **{name: term(*values) for name, term in sums.items()}}
+    totals = [F.sum(name).alias(name) for name in terms]
 
     def shared_items(matches: DataFrame) -> DataFrame:
         """One row per pair and item, with its terms and the most items that can have been set aside by the pair."""
-        matches = matches if agree is None else matches.where(agree)
         unseen = F.least("n_aside_a", "n_aside_b").alias("unseen")
-        items = matches.select("a", "b", "item", unseen, *[term.alias(name) for name, term in terms.items()])
-        return items.distinct() if slot else items
+        named_terms = [term.alias(name) for name, term in terms.items()]
+        items = matches.where(agree(*values)).select("a", "b", "item", unseen, *named_terms)
+        return items.distinct() if len(cell) > 1 else items
 
     candidates = checkpoint(
         shared_items(_meet_on_open_items(coded, cell, min_shared))
@@ -66,21 +86,55 @@ def pairs_sharing_items(
 
     for end in ("a", "b"):
         names = members.select("code", "member", "size").toDF(end, f"member_{end}", f"size_{end}")
-        pairs = join_summary(pairs, names, [end], f"size_{end}")
+        pairs = join_summary(pairs, candidates.groupBy(end).count().join(names, end), [end], "count").drop("count")
     return pairs.select("member_a", "member_b", "size_a", "size_b", *terms)
 
 
-def _as_end(coded: DataFrame, cell: Sequence[str], end: str) -> DataFrame:
+def _dense_pairs(
+    dense: DataFrame, coded: DataFrame, cell: list[str], min_shared: int, sums: dict[str, Term], agree: Term
+) -> DataFrame:
+    """The pairs of two dense members. Within a pair, cells are matched by a 64-bit digest."""
+    entries, digest = coded.where("is_dense"), F.xxhash64(*cell)
+    listed = F.sort_array(F.collect_list(F.struct("crowd", *cell, digest.alias("digest"), "value")))
+    lists = {"cells": listed["digest"], "items": listed["item"], "values": listed["value"]}
+    packed = entries.groupBy("code").agg(*[column.alias(name) for name, column in lists.items()])
+    visits = entries.where(~F.col("is_aside")).join(packed.join(dense.select("code", "member", "size"), "code"), "code")
+    ends = [_as_end(visits, cell, end, ["member", "size", *lists]) for end in "ab"]
+
+    def look_up(name: str, end: str, shared: Column) -> Column:
+        return F.element_at(f"{name}_{end}", F.array_position(f"cells_{end}", shared).cast("int"))
+
+    def values(shared: Column) -> list[Column]:
+        return [look_up("values", end, shared) for end in "ab"]
+
+    def total(term: Term) -> Column:
+        first, rest = F.col("shared")[0], F.slice("shared", 2, MAX_PACKED_ENTRIES)
+        return F.aggregate(rest, term(*values(first)), lambda so_far, shared: so_far + term(*values(shared)))
+
+    shared_cells = F.filter(F.array_intersect("cells_a", "cells_b"), lambda shared: agree(*values(shared)))
+    owned = F.filter(F.array(shared_cells), lambda shared: F.get(shared, 0) == digest)
+    met = _join_in_tiles(*ends, cell).where((F.col("a") < F.col("b")) & (_most_shared_by_bitmaps() >= min_shared))
+    items = F.array_distinct(F.transform("shared", lambda shared: look_up("items", "a", shared)))
+    n_common = F.size(items if len(cell) > 1 else "shared")
+    pairs = met.withColumn("shared", F.explode(owned)).where(n_common >= min_shared)
+    return pairs.select("member_a", "member_b", "size_a", "size_b", n_common, *map(total, sums.values()))
+
+
+def _as_end(coded: DataFrame, cell: Sequence[str], end: str, more: Sequence[str] = ()) -> DataFrame:
     """Coded entries renamed for one end of a pair, ``a`` or ``b``."""
-    own = [F.col(name).alias(f"{name}_{end}") for name in ("value", "n_aside", "n_collisions", *BITMAP)]
-    return coded.select(*cell, "crowd", F.col("code").alias(end), *own)
+    names = ["value", "n_aside", "n_collisions", "is_dense", *BITMAP, *more]
+    return coded.select(*cell, "crowd", F.col("code").alias(end), *[F.col(one).alias(f"{one}_{end}") for one in names])
 
 
 def _meet_on_open_items(coded: DataFrame, cell: Sequence[str], min_shared: int) -> DataFrame:
     """Matches on items that neither member set aside, for pairs whose bitmaps allow a large enough overlap."""
     open_entries = coded.where(~F.col("is_aside"))
-    met = _join_in_tiles(_as_end(open_entries, cell, "a"), _as_end(open_entries, cell, "b"), cell)
-    return met.where((F.col("a") < F.col("b")) & (_most_shared_by_bitmaps() >= min_shared))
+    sparse = open_entries.where(~F.col("is_dense"))
+    in_order = F.col("a") < F.col("b")
+    met = _join_in_tiles(_as_end(sparse, cell, "a"), _as_end(open_entries, cell, "b"), cell)
+    met = met.where((in_order | F.col("is_dense_b")) & (_most_shared_by_bitmaps() >= min_shared))
+    swapped = {"a": "b", "b": "a", "value_a": "value_b", "value_b": "value_a"}
+    return met.withColumns({own: F.when(in_order, F.col(own)).otherwise(F.col(swapped[own])) for own in swapped})
 
 
 def _look_up_items_set_aside(pairs: DataFrame, coded: DataFrame, cell: Sequence[str]) -> DataFrame:
@@ -102,9 +156,12 @@ def _set_crowded_items_aside(entries: DataFrame, min_shared: int, slot: Sequence
     entries = checkpoint(join_summary(entries, items, ["item"], "n_entries").drop("n_entries"))
 
     holdings = entries.select("member", "item", "crowd")
-    holdings = holdings.distinct() if slot else holdings
-    sizes = holdings.groupBy("member").agg(F.count("*").alias("size"), *_bitmap()).where(F.col("size") >= min_shared)
-    crowded = holdings.where(F.col("crowd") > CROWDED_ITEM.of(entries))
+    holdings = holdings.groupBy(*holdings.columns).count() if slot else holdings.withColumn("count", F.lit(1))
+    is_crowded = F.col("crowd") > CROWDED_ITEM.of(entries)
+    is_dense = ((F.count_if(is_crowded) >= min_shared) & (F.sum("count") <= MAX_PACKED_ENTRIES)).alias("is_dense")
+    sizes = holdings.groupBy("member").agg(F.count("*").alias("size"), is_dense, *_bitmap())
+    sizes = sizes.where(F.col("size") >= min_shared)
+    crowded = holdings.where(is_crowded)
     place = F.struct("crowd", "item")
     aside = (
         top_per_group(crowded, ["member"], [F.desc("crowd"), F.desc("item")], min_shared - 1)
@@ -119,6 +176,7 @@ def _set_crowded_items_aside(entries: DataFrame, min_shared: int, slot: Sequence
         *slot,
         "value",
         "crowd",
+        "is_dense",
         *BITMAP,
         (F.col("size") - sum(F.bit_count(word) for word in BITMAP)).alias("n_collisions"),
         F.zeroifnull("n_aside").alias("n_aside"),
@@ -182,9 +240,9 @@ def pairs_mostly_alike(
     )
     # Each candidate's exact overlap comes from looking up the smaller member's items in the larger one's.
     holdings = ranked.select("member", "item")
+    probes = join_salted(holdings.toDF("a", "item"), candidates, ["a"], fans_out=True)
     return (
-        join_salted(holdings.toDF("a", "item"), candidates, ["a"], fans_out=True)
-        .join(holdings.toDF("b", "item"), ["b", "item"], "left_semi")
+        join_salted(probes, holdings.toDF("b", "item"), ["b", "item"], "left_semi")
         .groupBy(F.col("a").alias("member_a"), F.col("b").alias("member_b"), "size_a", "size_b")
         .agg(F.count("*").alias("n_common"))
         .where(F.col("n_common") >= overlap)

@@ -31,11 +31,17 @@ def rebalance(rows: DataFrame, partitions: int, cache: bool = False) -> DataFram
     """Deal rows evenly over exactly ``partitions`` partitions, whatever their content, and cache them if asked."""
     if partitions < 1:
         raise ValueError(f"the number of partitions must be at least 1, got {partitions}")
-    log.info("spreading rows over %d partitions", partitions)
     spread = rows.repartition(partitions)
     return spread.cache() if cache else spread
 
 
+def report_partitions(rows: DataFrame) -> int:
+    """Log and return the number of partitions that ``rows`` really has. Spark runs its shuffles to tell."""
+    partitions = rows.rdd.getNumPartitions()
+    log.info("the rows are in %d partitions", partitions)
+    return partitions
+
+
 def join_summary(rows: DataFrame, summary: DataFrame, on: Sequence[str], size: str, how: str = "inner") -> DataFrame:
     """Inner or left join of ``rows`` to a ``summary`` with one row per key, whose ``size`` counts the key's rows.
 
@@ -47,11 +53,23 @@ def join_summary(rows: DataFrame, summary: DataFrame, on: Sequence[str], size: s
 
 def salt_rows(rows: DataFrame, summary: DataFrame, on: Sequence[str], size: str) -> DataFrame:
     """The many side of ``join_summary``: every row with one of its key's salts."""
+    marked = _with_salt_counts(rows, summary, on, size)
+    return marked.withColumn(SALT, _one_salt(F.col("_salts"))).drop("_salts")
+
+
+def join_fanning_out(rows: DataFrame, other: DataFrame, on: Sequence[str], sizes: DataFrame, how: str) -> DataFrame:
+    """A lazy inner or left join with many rows per key on both sides. ``sizes`` has each key's output ``size``."""
+    left, right = [_with_salt_counts(side, sizes, on, "size") for side in (rows, other)]
+    left = left.withColumn(SALT, _one_salt(F.col("_salts"), vary_with=rows.columns)).drop("_salts")
+    right = right.withColumn(SALT, _every_salt(F.col("_salts"))).drop("_salts")
+    return left.join(right, [*on, SALT], how).drop(SALT)
+
+
+def _with_salt_counts(rows: DataFrame, summary: DataFrame, on: Sequence[str], size: str) -> DataFrame:
     # Ordering by all columns keeps them from being pruned, so that Spark computes the summary once for both its uses.
     hottest = summary.where(F.col(size) > ROWS_PER_SALT.of(rows)).orderBy(F.desc(size), *summary.columns)
     hot = hottest.limit(MAX_HOT_KEYS).select(*on, _salt_count(rows, F.col(size)).alias("_salts"))
-    marked = rows.join(F.broadcast(hot), list(on), "left")
-    return marked.withColumn(SALT, _one_salt(F.coalesce("_salts", F.lit(1)))).drop("_salts")
+    return rows.join(F.broadcast(hot), list(on), "left").withColumn("_salts", F.coalesce("_salts", F.lit(1)))
 
 
 def salt_summary(summary: DataFrame, size: str) -> DataFrame:

@@ -46,6 +46,12 @@ def top_products_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     return rankings.top_products_per_user(read_reviews(spark, data_dir))
 
 
+def rank_within_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All products ranked within each forum and club, by the scores of its own members."""
+    members = read_table(spark, data_dir, "community_members")
+    return rankings.rank_within_communities(read_reviews(spark, data_dir), members)
+
+
 def shrunk_product_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """All products ranked by mean score, one vote per user, discounted where votes are few."""
     return rankings.shrunk_product_ranking(read_reviews(spark, data_dir))

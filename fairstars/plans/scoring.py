@@ -41,7 +41,8 @@ def explode_user_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def attach_user_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user-and-product mean, matched to that pair's reviews of four stars or more where it has any."""
     reviews = read_reviews(spark, data_dir)
-    return reviewers.attach_user_mean(reviewers.favourable_reviews(reviews), reviewers.user_product_means(reviews))
+    favourable, means = reviewers.favourable_reviews(reviews), reviewers.user_product_means(reviews)
+    return reviewers.attach_user_mean(favourable, means, reviewers.match_sizes(reviews))
 
 
 def reviewer_harshness(spark: SparkSession, data_dir: str) -> DataFrame:

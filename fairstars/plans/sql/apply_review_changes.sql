@@ -1,7 +1,5 @@
 WITH winners AS (
-    SELECT *, lower(change_type) AS kind FROM review_changes
-    WHERE product_id IS NOT NULL AND user_id IS NOT NULL AND ts IS NOT NULL
-        AND (kind = 'delete' OR (kind = 'upsert' AND isfinite(rating)))
+    SELECT * FROM valid_changes
     QUALIFY row_number() OVER (PARTITION BY user_id, product_id ORDER BY ts DESC, change_id DESC) = 1
 )
 SELECT r.*, NULL::BIGINT AS change_id FROM reviews r

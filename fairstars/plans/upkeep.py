@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairstars.jobs.archive import ReviewArchive, purge_shills
+from fairstars.jobs.history import RatingHistory
 from fairstars.jobs.incremental import ScoreRefresh
+from fairstars.jobs.release import CurrentRanking
 from fairstars.jobs.transfer import UploadIntake, export_reviews
 from fairstars.operators.ordering import consecutive_slices
-from fairstars.operators.skew import rebalance
-from fairstars.sources.scratch import new_folder
+from fairstars.operators.skew import rebalance, report_partitions
+from fairstars.sources.scratch import checkpoint, new_folder
 from fairstars.sources.tables import read_reviews, read_table
 
 PARTITIONS = 16
@@ -17,7 +19,9 @@ BATCHES = 2
 
 def rebalance_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """All reviews dealt evenly over 16 partitions, each with its partition's number."""
-    return rebalance(read_reviews(spark, data_dir), PARTITIONS).withColumn("partition_id", F.spark_partition_id())
+    balanced = checkpoint(rebalance(read_reviews(spark, data_dir), PARTITIONS))
+    report_partitions(balanced)
+    return balanced.withColumn("partition_id", F.spark_partition_id())
 
 
 def export_review_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,6 +49,22 @@ def apply_review_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive.read()
 
 
+def review_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's rating of each product as periods of validity, after merging the changes batch by batch."""
+    history = RatingHistory(spark, new_folder(spark, "rating-history"))
+    history.initialize(read_reviews(spark, data_dir))
+    for changes in consecutive_slices(read_table(spark, data_dir, "review_changes"), F.col("change_id"), BATCHES):
+        history.merge(changes)
+    return history.read()
+
+
+def publish_current_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the reviews that stand after new events, edits, withdrawals and bans, and return their ranking."""
+    names = ["reviews", "review_feed", "review_changes", "reviewer_labels"]
+    tables = [read_table(spark, data_dir, name) for name in names]
+    return CurrentRanking(spark, new_folder(spark, "release")).run(*tables)
+
+
 def refresh_product_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the feed into the archive's stored scores, and compare each product's mnr and position before and after."""
     refresh = ScoreRefresh(spark, new_folder(spark, "scores"))

@@ -10,3 +10,21 @@ def hadoop_path(spark: SparkSession, path: str) -> JavaObject:
 
 def file_system(spark: SparkSession, path: str) -> JavaObject:
     return hadoop_path(spark, path).getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """The names in a folder, or none if it is missing. However many there are, they leave the JVM as one string."""
+    files, folder = file_system(spark, path), hadoop_path(spark, path)
+    if not files.exists(folder):
+        return []
+    children = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(files.listStatus(folder))
+    listing = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(children).mkString("\0")
+    return [child.rpartition("/")[2] for child in listing.split("\0") if child]
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a name that is not in use yet."""
+    files, destination = file_system(spark, target), hadoop_path(spark, target)
+    files.mkdirs(destination.getParent())
+    if files.exists(destination) or not files.rename(hadoop_path(spark, source), destination):
+        raise OSError(f"could not rename {source} to {target}")

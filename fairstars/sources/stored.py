@@ -6,33 +6,36 @@ rename and one writer at a time.
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fairstars.sources.files import file_system, hadoop_path
+from fairstars.operators.skew import join_salted
+from fairstars.sources.files import child_names, file_system, hadoop_path, rename
 from fairstars.sources.tables import empty_table
 
+BUCKETS = 4096
+# Small Parquet pages, since a lookup reads whole ones.
+PAGE_OPTIONS = {"parquet.page.row.count.limit": 2048}
+
 
 class BatchTable:
     """A folder of ``batch=<number>`` sub-folders, which ``spark.read.parquet`` can also read as it is."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = (), **options: int):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = StructType.fromDDL(schema)
         self.columns = self.schema.fieldNames()
         self.partition_by = list(partition_by)
+        self.options = options
         self._files = file_system(spark, self.path)
 
     def batches(self, before: int | None = None) -> list[int]:
         """The numbers of the complete batches, ascending."""
-        root = hadoop_path(self.spark, self.path)
-        if not self._files.exists(root):
-            return []
-        names = [status.getPath().getName() for status in self._files.listStatus(root)]
+        names = child_names(self.spark, self.path)
         numbers = [int(name.removeprefix("batch=")) for name in names if name.startswith("batch=")]
         return sorted(number for number in numbers if before is None or number < before)
 
@@ -41,14 +44,13 @@ class BatchTable:
 
     def commit(self, batch: int, rows: DataFrame) -> None:
         """Store ``rows`` as the given batch, unless that batch is already there."""
-        target = hadoop_path(self.spark, f"{self.path}/batch={batch}")
-        if self._files.exists(target):
+        target = f"{self.path}/batch={batch}"
+        if self._files.exists(hadoop_path(self.spark, target)):
             return
         staging = f"{self.path}/_staging/{uuid.uuid4().hex}"
         typed = rows.select(*[F.col(field.name).cast(field.dataType) for field in self.schema])
-        typed.write.partitionBy(self.partition_by).parquet(staging)
-        if not self._files.rename(hadoop_path(self.spark, staging), target):
-            raise OSError(f"could not publish {staging} as batch {batch}")
+        typed.write.options(**self.options).partitionBy(self.partition_by).parquet(staging)
+        rename(self.spark, staging, target)
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Store ``rows`` as the next batch and return the stored copy."""
@@ -77,43 +79,87 @@ class BatchTable:
 
 
 class KeyedTable:
-    """A table with one current row per key, where a batch stores only the rows that it changes.
+    """A table with one current row per key, where a batch costs about what it touches.
+
+    A batch stores only its own rows. They replace the earlier ones of their keys or, if ``merge`` names an aggregate
+    for every other column, are combined with them. Every ``fan_in``-th batch also takes in those since the last such
+    one, every ``fan_in`` squared-th does the same a level up, and so on. A read thus opens a logarithmic number of
+    folders.
 
-    The first batch in each run of ``rewrite_every`` numbers stores the whole table. A read starts from the last of
-    those, so it merges at most ``rewrite_every`` versions of a key, and older batches can be archived.
+    Files are sorted by a hash bucket of the first key column, so a lookup skips the pages of all other buckets.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], rewrite_every: int = 32):
-        self.versions = BatchTable(spark, path, schema)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str],
+        merge: dict[str, Callable[[str], Column]] | None = None,
+        fan_in: int = 8,
+    ):
+        self.versions = BatchTable(spark, path, f"{schema}, bucket int, changed_in bigint", **PAGE_OPTIONS)
+        self.columns = self.versions.columns[:-2]
         self.key = list(key)
-        self.rewrite_every = rewrite_every
+        self.merge = merge
+        self.fan_in = fan_in
 
     def upsert(self, batch: int, rows: DataFrame) -> None:
-        """Insert or replace ``rows``, one per key. Batch numbers must rise; repeating one changes nothing."""
+        """Store ``rows``, one per key. Batch numbers must rise; repeating one changes nothing."""
         earlier = self.versions.batches()
         if batch in earlier:
             return
         if earlier and batch < earlier[-1]:
             raise ValueError(f"batch {batch} cannot follow batch {earlier[-1]} in {self.versions.path}")
-        if earlier and earlier[-1] // self.rewrite_every != batch // self.rewrite_every:
-            untouched = self.read(before=batch).join(rows, self.key, "left_anti")
-            rows = untouched.unionByName(rows.select(*self.versions.columns))
-        self.versions.commit(batch, rows)
+        rows = rows.select(*self.columns, F.lit(batch).alias("changed_in"))
+        if absorbed := sorted({*self._needed(earlier)} - {*self._needed([*earlier, batch])}):
+            rows = self._merged(self.versions.scan(absorbed).select(*rows.columns).union(rows))
+        self.versions.commit(batch, rows.withColumn("bucket", self._bucket()).sortWithinPartitions("bucket"))
+
+    def changes(self, batch: int) -> DataFrame:
+        """The rows that a batch stored for the keys that it was given."""
+        return self.versions.read_batch(batch).where(F.col("changed_in") == batch).select(*self.columns)
 
     def read(self, before: int | None = None, keys: DataFrame | None = None, where: Column | None = None) -> DataFrame:
         """The current rows, or those that were current before the given batch.
 
-        ``keys`` (values of some key columns) and ``where`` narrow the read before the versions are merged. Once
-        ``where`` holds for a version of a key, it must hold for all later ones.
+        ``keys`` (values of the first key column and perhaps others) and ``where`` narrow the read before the versions
+        are merged. Once ``where`` holds for a version of a key, it must hold for all later ones.
         """
-        batches = self.versions.batches(before)
-        batches = [batch for batch in batches if batch // self.rewrite_every == batches[-1] // self.rewrite_every]
-        rows = self.versions.scan(batches)
+        batches = self._needed(self.versions.batches(before))
+        rows = self.versions.scan(batches) if keys is None or not batches else self.near(keys, before)
         if where is not None:
             rows = rows.where(where)
-        if keys is not None:
-            rows = rows.join(keys, keys.columns, "left_semi")
-        if len(batches) > 1:
-            age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("batch")))
-            rows = rows.withColumn("_age", age).where(F.col("_age") == 1)
-        return rows.select(*self.versions.columns)
+        if keys is not None and batches:
+            # A whole key has one row per version, so only a part of the key can be hot.
+            if set(keys.columns) == set(self.key):
+                rows = rows.join(keys.distinct(), keys.columns, "left_semi")
+            else:
+                rows = join_salted(rows, keys.distinct(), keys.columns, "left_semi")
+        return (self._merged(rows) if len(batches) > 1 else rows).select(*self.columns)
+
+    def near(self, keys: DataFrame, before: int | None = None) -> DataFrame:
+        """Unmerged versions, among them all that agree with a row of ``keys`` in the first key column."""
+        rows = self.versions.scan(self._needed(self.versions.batches(before)))
+        buckets = keys.agg(F.collect_set(self._bucket())).first()[0]
+        return rows if len(buckets) > BUCKETS / 2 else rows.where(f"bucket IN ({', '.join(map(str, [-1, *buckets]))})")
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.hash(self.key[0]), F.lit(BUCKETS))
+
+    def _needed(self, batches: list[int]) -> list[int]:
+        """Those of the first so many batches that no later one among them has taken in."""
+        needed, place, span = batches[:1], len(batches) - 1, 1
+        while place > 0:
+            while place % (span * self.fan_in) == 0:
+                span *= self.fan_in
+            needed.append(batches[place])
+            place -= span
+        return needed
+
+    def _merged(self, versions: DataFrame) -> DataFrame:
+        if self.merge:
+            merged = [aggregate(name).alias(name) for name, aggregate in {**self.merge, "changed_in": F.max}.items()]
+            return versions.groupBy(*self.key).agg(*merged)
+        age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("changed_in")))
+        return versions.withColumn("_age", age).where(F.col("_age") == 1)

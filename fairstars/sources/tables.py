@@ -17,6 +17,7 @@ SCHEMAS = {
     "review_changes": f"change_id bigint, change_type string, {REVIEW_SCHEMA}",
     "product_catalog": "product_id string, category string, brand string, title string",
     "reviewer_labels": "user_id string, is_shill boolean, checked_at timestamp",
+    "community_members": "membership_id bigint, user_id string, community string",
 }
 
 

@@ -1,59 +1,29 @@
-"""Figures by the time reviews were written, for a feed that is read in order of arrival.
+"""Figures by the time reviews were written.
 
-An event counts if it is valid and arrived within a day of being written. That rule looks at the event alone, so batch
-boundaries cannot change a result. The watermark trails by a little more than that day: it never drops an event that
-counts, and it bounds the state kept for spotting redeliveries. A copy that comes later still is behind the watermark
-and is dropped as such.
+An event counts if it is valid and arrived within a day of being written. That rule looks at the event alone, and
+redeliveries are found in the stored log, not behind a watermark. So neither batch boundaries nor the order in which the
+source hands over its files can change a result.
 """
 
-from abc import abstractmethod
 from functools import cached_property
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from fairstars.functions.calendar import HOUR, utc_date
-from fairstars.functions.delivery import MAX_DELAY, objection
-from fairstars.sources.scratch import checkpoint
-from fairstars.sources.stored import BatchTable, KeyedTable
-from fairstars.sources.tables import SCHEMAS
-from fairstars.streaming.job import StreamingJob
+from fairstars.functions.delivery import objection
+from fairstars.jobs.incremental import EventLog
+from fairstars.sources.published import PublishedFolder
+from fairstars.sources.scratch import Steps
+from fairstars.sources.stored import KeyedTable
+from fairstars.streaming.intake import FeedArchiver
 
-# How far out of arrival order the source may deliver events.
-MAX_DISORDER = HOUR
 
+class EventTimeJob(FeedArchiver):
+    """A job whose ``on_new_events`` gets the events that count, each once."""
 
-def counted_events(feed: DataFrame) -> DataFrame:
-    """The stream of events that count, each once, with the watermarked timestamp ``written_at``."""
-    return (
-        feed.where(objection().isNull())
-        .withColumn("written_at", F.timestamp_seconds("ts"))
-        .withWatermark("written_at", f"{MAX_DELAY + MAX_DISORDER} seconds")
-        .dropDuplicates(["event_id", "written_at"])
-    )
-
-
-class EventTimeJob(StreamingJob):
-    """A job that keeps a keyed table up to date from the events that count."""
-
-    @abstractmethod
-    def updates(self, events: DataFrame) -> DataFrame:
-        """The streaming query, run in update mode so that windows still open are stored too."""
-
-    @abstractmethod
-    def store(self, batch: int, updates: DataFrame) -> None:
-        """Bring the table up to date with one micro-batch of ``updates``."""
-
-    def start(self, stream: DataFrame) -> list[StreamingQuery]:
-        return [self._write("updates", self.updates(counted_events(stream)), self._compute_and_store, "update")]
-
-    def _compute_and_store(self, batch: int, updates: DataFrame) -> None:
-        # Spark commits its state only as a micro-batch is computed, so that must happen once and in full even when a
-        # repeated batch is already stored.
-        updates = checkpoint(updates)
-        if not updates.isEmpty():
-            self.store(batch, updates)
+    def _store(self, batch: int, events: DataFrame) -> None:
+        super()._store(batch, events.where(objection().isNull()))
 
 
 class DailyProductRatings(EventTimeJob):
@@ -61,65 +31,77 @@ class DailyProductRatings(EventTimeJob):
 
     @cached_property
     def days(self) -> KeyedTable:
-        figures = "n_reviews bigint, avg_rating double, min_rating double, max_rating double"
+        figures = "n_reviews bigint, rating_sum double, min_rating double, max_rating double"
         schema = f"product_id string, review_day date, {figures}"
-        return KeyedTable(self.spark, f"{self.folder}/days", schema, ["product_id", "review_day"])
+        merge = {"n_reviews": F.sum, "rating_sum": F.sum, "min_rating": F.min, "max_rating": F.max}
+        return KeyedTable(self.spark, f"{self.folder}/days", schema, ["product_id", "review_day"], merge)
 
     @cached_property
-    def _rejects(self) -> BatchTable:
-        return BatchTable(self.spark, f"{self.folder}/set_aside", f"{SCHEMAS['review_feed']}, reason string")
+    def _rejects(self) -> EventLog:
+        return EventLog(self.spark, f"{self.folder}/set_aside", ["arrived_at timestamp", "reason string"])
 
-    def start(self, stream: DataFrame) -> list[StreamingQuery]:
-        rejected = stream.withColumn("reason", objection()).where(F.col("reason").isNotNull())
-        return [*super().start(stream), self._write("set_aside", rejected, self._rejects.commit)]
+    def _store(self, batch: int, events: DataFrame) -> None:
+        self._rejects.add(batch, events.withColumn("reason", objection()).where(F.col("reason").isNotNull()))
+        super()._store(batch, events)
 
-    def updates(self, events: DataFrame) -> DataFrame:
-        return events.groupBy("product_id", F.window("written_at", "1 day")).agg(
+    def on_new_events(self, batch: int, events: DataFrame) -> None:
+        figures = events.groupBy("product_id", utc_date(F.col("ts")).alias("review_day")).agg(
             F.count("*").alias("n_reviews"),
-            F.avg("rating").alias("avg_rating"),
+            F.sum("rating").alias("rating_sum"),
             F.min("rating").alias("min_rating"),
             F.max("rating").alias("max_rating"),
         )
-
-    def store(self, batch: int, updates: DataFrame) -> None:
-        self.days.upsert(batch, updates.withColumn("review_day", utc_date(F.unix_seconds("window.start"))))
+        self.days.upsert(batch, figures)
 
     def read(self) -> DataFrame:
-        return self.days.read()
+        mean = (F.col("rating_sum") / F.col("n_reviews")).alias("avg_rating")
+        return self.days.read().select("product_id", "review_day", "n_reviews", mean, "min_rating", "max_rating")
 
     def set_aside(self) -> DataFrame:
         """The late, future-dated and invalid events, each once, with the ``reason``."""
-        return self._rejects.read().dropDuplicates(["event_id"])
+        return self._rejects.table.read()
 
 
 class LowRatingAlerts(EventTimeJob):
     """One alert per product and six-hour window, starting on the hour, that has five low ratings and mostly low ones.
 
-    A window is stored from its fifth low rating on and updated in place, so the alert stands as soon as it is due.
-    If delayed good ratings then outweigh the low ones, it is withdrawn.
+    The folder ``alerts`` holds exactly the alerts that stand, each once, by the ``window_day`` on which they start. An
+    alert is published as soon as it is due, and withdrawn if delayed good ratings then outweigh the low ones.
     """
 
-    window_length = "6 hours"
+    window_hours = 6
     low_rating = 2
     min_low = 5
+    schema = "product_id string, window_start bigint, n_reviews bigint, n_low bigint, window_day date"
 
     @cached_property
     def windows(self) -> KeyedTable:
-        schema = "product_id string, window_start bigint, n_reviews bigint, n_low bigint"
-        return KeyedTable(self.spark, f"{self.folder}/alerts", schema, ["product_id", "window_start"])
+        key, merge = ["window_day", "product_id", "window_start"], {"n_reviews": F.sum, "n_low": F.sum}
+        return KeyedTable(self.spark, f"{self.folder}/_windows", self.schema, key, merge)
 
-    def updates(self, events: DataFrame) -> DataFrame:
-        return (
-            events.groupBy("product_id", F.window("written_at", self.window_length, "1 hour"))
+    @cached_property
+    def alerts(self) -> PublishedFolder:
+        return PublishedFolder(self.spark, f"{self.folder}/alerts")
+
+    def on_new_events(self, batch: int, events: DataFrame) -> None:
+        hour = F.floor(F.col("ts") / HOUR) * HOUR
+        starts = F.sequence(hour - (self.window_hours - 1) * HOUR, hour, F.lit(HOUR))
+        counts = (
+            events.withColumn("window_start", F.explode(starts))
+            .groupBy("product_id", "window_start", utc_date(F.col("window_start")).alias("window_day"))
             .agg(F.count("*").alias("n_reviews"), F.count_if(F.col("rating") <= self.low_rating).alias("n_low"))
-            .where(F.col("n_low") >= self.min_low)
         )
+        self.windows.upsert(batch, counts)
 
-    def store(self, batch: int, updates: DataFrame) -> None:
-        self.windows.upsert(batch, updates.withColumn("window_start", F.unix_seconds("window.start")))
+        touched = self.windows.read(before=batch + 1, keys=self.windows.changes(batch).select("window_day"))
+        with Steps() as store:
+            suspects = store(touched.where(F.col("n_low") >= self.min_low))
+            if days := suspects.agg(F.collect_set("window_day")).first()[0]:
+                standing = suspects.where(F.col("n_low") * 2 > F.col("n_reviews"))
+                self.alerts.replace_partitions(standing, "window_day", days)
 
     def read(self) -> DataFrame:
-        return self.windows.read().where(F.col("n_low") * 2 > F.col("n_reviews"))
+        return self.alerts.read(self.schema).drop("window_day")
 
 
 class ReviewerSessions(EventTimeJob):
@@ -137,18 +119,18 @@ class ReviewerSessions(EventTimeJob):
         schema = "user_id string, first_ts bigint, last_ts bigint, n_reviews bigint, rating_sum double"
         return KeyedTable(self.spark, f"{self.folder}/sessions", schema, ["user_id", "first_ts"])
 
-    def updates(self, events: DataFrame) -> DataFrame:
-        return events.select("user_id", "ts", "rating")
-
-    def store(self, batch: int, updates: DataFrame) -> None:
+    def on_new_events(self, batch: int, events: DataFrame) -> None:
+        earliest = events.agg(F.min("ts")).first()[0]
+        if earliest is None:
+            return
         # Events in one stretch as long as the gap are in one session, which leaves any user 48 rows a day at most.
-        stretches = updates.groupBy("user_id", F.floor(F.col("ts") / self.gap).alias("stretch")).agg(
+        stretches = events.groupBy("user_id", F.floor(F.col("ts") / self.gap).alias("stretch")).agg(
             F.min("ts").alias("first_ts"),
             F.max("ts").alias("last_ts"),
             F.count("*").alias("n_reviews"),
             F.sum("rating").alias("rating_sum"),
         )
-        in_reach = F.col("last_ts") >= updates.agg(F.min("ts")).first()[0] - self.gap
+        in_reach = F.col("last_ts") >= earliest - self.gap
         stored = self.sessions.read(before=batch, keys=stretches.select("user_id"), where=in_reach)
         stored = stored.where(F.col("n_reviews") > 0).withColumn("is_stored", F.lit(True))
         self.sessions.upsert(batch, self._merge(stretches.unionByName(stored, allowMissingColumns=True)))

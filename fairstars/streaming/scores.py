@@ -10,7 +10,7 @@ from fairstars.analytics.rankings import RANKING_SCHEMA, top_products
 from fairstars.functions.validity import is_finite
 from fairstars.jobs.incremental import ARCHIVE_BATCH, ProductScores, UserTotals
 from fairstars.operators.skew import join_salted
-from fairstars.sources.stored import BatchTable
+from fairstars.sources.stored import BatchTable, KeyedTable
 from fairstars.streaming.intake import FeedArchiver
 
 
@@ -59,7 +59,8 @@ class LiveNormalization(FeedArchiver):
     def __init__(self, spark: SparkSession, folder: str, every: str | None = None):
         super().__init__(spark, folder, every)
         self.users = UserTotals(spark, f"{folder}/archive_users")
-        self.records = BatchTable(spark, f"{folder}/archive_scores", "product_id string, archive_mnr double")
+        record = "product_id string, archive_mnr double"
+        self.records = KeyedTable(spark, f"{folder}/archive_scores", record, ["product_id"])
         ids = "event_id bigint, product_id string, user_id string"
         verdict = "known_user boolean, norm_rating double, archive_mnr double, is_record boolean"
         self.scored = BatchTable(spark, f"{folder}/scored", f"{ids}, {verdict}")
@@ -67,16 +68,17 @@ class LiveNormalization(FeedArchiver):
     def initialize(self, reviews: DataFrame) -> None:
         """Store the archive's means and scores, before the first start. Does nothing on a restart."""
         self.users.add(ARCHIVE_BATCH, reviews)
-        self.records.commit(ARCHIVE_BATCH, product_scores(reviews.where(is_finite())).toDF(*self.records.columns))
+        self.records.upsert(ARCHIVE_BATCH, product_scores(reviews.where(is_finite())).toDF(*self.records.columns))
 
     @cached_property
     def _archive_mean(self) -> float | None:
         return self.users.read().agg(F.sum("rating_sum") / F.sum("n_reviews")).first()[0]
 
     def on_new_events(self, batch: int, events: DataFrame) -> None:
-        means = self.users.read().select("user_id", "avg_rating")
+        means = self.users.read(events.select("user_id")).select("user_id", "avg_rating")
+        records = self.records.read(keys=events.select("product_id"))
         events = join_salted(events.where(is_finite()), means, ["user_id"], "left")
-        events = join_salted(events, self.records.read(), ["product_id"], "left")
+        events = join_salted(events, records, ["product_id"], "left")
         norm_rating = F.col("rating") - F.coalesce("avg_rating", F.lit(self._archive_mean))
         verdict = {
             "known_user": F.col("avg_rating").isNotNull(),

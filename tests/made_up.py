@@ -51,6 +51,10 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
             (user, dice.choice([True, False, False, None]), moment(START_OF_2024 + dice.randrange(28 * DAY)))
             for user in [*USERS[1::2], "never seen"]
         ],
+        "community_members": [
+            (number, dice.choice([*USERS, "u0", "never seen", None]), dice.choice(["all", "All", "all ", "", None]))
+            for number in range(150)
+        ],
     }
 
 

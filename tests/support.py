@@ -2,6 +2,8 @@
 
 import math
 import os
+import uuid
+from collections import Counter
 from contextlib import contextmanager
 from pathlib import Path
 from unittest import mock
@@ -12,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from fairstars.sources.published import PublishedFolder
 from fairstars.sources.stored import BatchTable
 from fairstars.sources.tables import REVIEW_SCHEMA, SCHEMAS
 
@@ -98,7 +101,7 @@ class Interrupted(Exception):
 
 
 @contextmanager
-def interrupted_at(table: BatchTable):
+def interrupted_at(table: BatchTable | PublishedFolder):
     """Make every write to ``table`` fail, as if the job had been stopped just before it."""
     with mock.patch.object(table, "commit", side_effect=Interrupted):
         yield
@@ -106,3 +109,20 @@ def interrupted_at(table: BatchTable):
 
 def files_under(folder) -> set[Path]:
     return {path for path in Path(folder).rglob("*") if path.is_file()}
+
+
+@contextmanager
+def measured(spark: SparkSession):
+    """Gives a counter that, after the block, holds its ``jobs`` and the rows that they ``read`` and ``shuffled``."""
+    context, group, totals = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield totals
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs = [context.statusTracker().getJobInfo(job) for job in context.statusTracker().getJobIdsForGroup(group)]
+    totals["jobs"] = len(jobs)
+    for stage in {stage for job in jobs for stage in job.stageIds}:
+        figures = context._jsc.sc().statusStore().lastStageAttempt(stage)
+        totals.update(read=figures.inputRecords(), shuffled=figures.shuffleWriteRecords())

@@ -5,13 +5,26 @@ from pyspark.sql import functions as F
 
 from fairstars.jobs.archive import ReviewArchive, purge_shills
 from fairstars.jobs.backfill import YearlyRankings
+from fairstars.jobs.history import RatingHistory
 from fairstars.jobs.incremental import ScoreRefresh
 from fairstars.jobs.ranking import UploadRanking, top_products_from_uploads
+from fairstars.jobs.release import CurrentRanking
 from fairstars.jobs.transfer import UploadIntake
 from fairstars.plans import reference_sql
-from fairstars.sources.tables import SCHEMAS, read_reviews, read_table
+from fairstars.sources.scratch import shared_folder
+from fairstars.sources.tables import SCHEMAS, as_reviews, read_reviews, read_table
 from tests.made_up import START_OF_2024, moment
-from tests.support import Interrupted, assert_matches_sql, assert_rows, files_under, frame, interrupted_at, rows_of
+from tests.support import (
+    Interrupted,
+    assert_matches_sql,
+    assert_rows,
+    configured,
+    files_under,
+    frame,
+    interrupted_at,
+    measured,
+    rows_of,
+)
 
 
 def scattered(rows, column: str, parts: int):
@@ -32,11 +45,14 @@ def test_a_ranking_run_replaces_the_one_before_only_when_it_completes(spark, tmp
     assert all(row.file_name.endswith("first.csv") for row in run.quarantine.collect())
 
     job = UploadRanking(spark, output)
-    with interrupted_at(job.rankings), pytest.raises(Interrupted):
+    with interrupted_at(job.release), pytest.raises(Interrupted):
         job.run(str(tmp_path / "second.csv"), 1)
     assert rows_of(job.ranking()) == [(1, "A", 1.0)] and job.quarantine().count() == 2
+    assert rows_of(spark.read.parquet(f"{output}/current/ranking")) == [(1, "A", 1.0)]
     job.run(str(tmp_path / "second.csv"), 1)
     assert rows_of(job.ranking()) == [(1, "C", 0.0)] and job.quarantine().isEmpty()
+    assert rows_of(spark.read.parquet(f"{output}/current/ranking")) == [(1, "C", 0.0)]
+    assert spark.read.parquet(f"{output}/current/quarantine").isEmpty()
 
 
 def test_ingestion_resumes_between_its_two_tables_and_then_stays_put(spark, awkward_dir, tmp_path):
@@ -103,7 +119,7 @@ def test_refreshed_scores_do_not_depend_on_batches_stops_or_replays(spark, awkwa
     with pytest.raises(RuntimeError, match="initialize"):
         refresh.merge(first)
     refresh.initialize(read_reviews(spark, awkward_dir))
-    with interrupted_at(refresh.scores.best_ratings), pytest.raises(Interrupted):
+    with interrupted_at(refresh.scores.by_product.versions), pytest.raises(Interrupted):
         refresh.merge(first)
 
     restarted = ScoreRefresh(spark, str(tmp_path))
@@ -124,9 +140,75 @@ def test_a_review_of_another_product_can_hand_the_mnr_to_the_runner_up(spark, tm
 def test_a_backfill_completes_missing_years_and_rebuilds_only_what_is_asked(spark, awkward_dir, tmp_path):
     reviews, rankings = read_reviews(spark, awkward_dir), YearlyRankings(spark, str(tmp_path))
     rankings.rebuild(reviews, [2022])
-    kept = files_under(tmp_path / "2022")
+    kept = files_under(tmp_path / "as_of_year=2022")
     assert_matches_sql(rankings.backfill(reviews), awkward_dir, reference_sql("backfill_yearly_rankings"))
 
     rankings.rebuild(reviews.where("user_id = 'hermit'"), [2023])
     assert rows_of(rankings.snapshot(2023)) == [(2023, 1, "island", 0.0)]
-    assert files_under(tmp_path / "2022") == kept
+    assert rows_of(spark.read.parquet(str(tmp_path)).where("as_of_year = 2023")) == [(1, "island", 0.0, 2023)]
+    assert kept and files_under(tmp_path / "as_of_year=2022") == kept
+
+
+def test_a_batch_of_one_user_reads_a_small_part_of_the_state_and_leaves_no_steps(spark, tmp_path):
+    archive = spark.range(400_000).selectExpr("id * 7919 % 100003", "id % 100000", "1 + id % 7 % 5", "id")
+    refresh = ScoreRefresh(spark, str(tmp_path))
+    with configured(spark, {"spark.sql.shuffle.partitions": 1}):
+        refresh.initialize(as_reviews(archive.toDF(*"purt"), *"purt"))
+    steps = files_under(shared_folder(spark))
+    with measured(spark) as work:
+        refresh.merge(frame(spark, [(1, "new", "4", 5.0, 1, moment(START_OF_2024))], SCHEMAS["review_feed"]))
+    assert refresh.scores.table.changes(1).count() > 1
+    assert work["read"] < 0.15 * 1_000_000 and not files_under(shared_folder(spark)) - steps
+
+
+def test_a_late_change_corrects_stored_periods(spark, tmp_path):
+    history = RatingHistory(spark, str(tmp_path))
+    history.initialize(frame(spark, [("A", "u", *said) for said in [(4.0, 10), (2.0, 10), (4.0, 30), (5.0, 50)]]))
+    assert_rows(history.read(), [("u", "A", 10, 50, 4.0), ("u", "A", 50, None, 5.0)])
+
+    changes = [(1, "delete", "A", "u", None, 20), (3, "upsert", "A", "u", 4.0, 50), (2, "upsert", "A", "u", 1.0, 50)]
+    history.merge(frame(spark, changes, SCHEMAS["review_changes"]))
+    assert_rows(history.read(), [("u", "A", 10, 20, 4.0), ("u", "A", 30, None, 4.0)])
+    assert [history.as_of(ts).count() for ts in (19, 20, 30)] == [1, 0, 1]
+
+
+def test_the_history_does_not_depend_on_batches_stops_or_replays(spark, awkward_dir, tmp_path):
+    changes, history = read_table(spark, awkward_dir, "review_changes"), RatingHistory(spark, str(tmp_path))
+    history.initialize(read_reviews(spark, awkward_dir))
+    first, second = scattered(changes, "change_id", 2)
+    with interrupted_at(history.periods.versions), pytest.raises(Interrupted):
+        history.merge(first)
+    history.merge(second)
+    files = files_under(tmp_path)
+    history.merge(changes)
+    assert files_under(tmp_path) == files
+    assert_matches_sql(history.read(), awkward_dir, reference_sql("review_version_history"))
+
+
+def test_a_release_accounts_for_every_row_and_is_replaced_only_by_a_complete_one(spark, tmp_path):
+    archive = [("A", "u", 5.0, 1)] * 2 + [("B", "u", 3.0, None), ("B", "paid", 5.0, 1), (None, "u", 1.0, 1)]
+    events = [(1, "C", "u", 4.0, 9)] * 2 + [(2, "C", "u", None, 9)]
+    changes = [(1, "UPSERT", "B", "u", 2.0, 5)] * 2 + [(2, "upsert", "C", "u", 1.0, 5), (3, "flag", "A", "u", None, 5)]
+    inputs = [
+        frame(spark, archive),
+        frame(spark, [(*event, moment(START_OF_2024)) for event in events], SCHEMAS["review_feed"]),
+        frame(spark, changes, SCHEMAS["review_changes"]),
+        frame(spark, [("paid", True, moment(START_OF_2024))], SCHEMAS["reviewer_labels"]),
+    ]
+    job, nothing = CurrentRanking(spark, str(tmp_path)), [table.limit(0) for table in inputs]
+
+    def stored(name):
+        return spark.read.parquet(str(tmp_path / "current" / name))
+
+    assert_rows(job.run(*inputs), [(1, "A", 2, 1.0), (2, "C", 1, 0.0), (3, "B", 1, -2.0)])
+    with interrupted_at(job.release), pytest.raises(Interrupted):
+        job.run(*nothing)
+    assert_rows(stored("reviews"), [*archive[:2], ("B", "u", 2.0, 5), ("C", "u", 4.0, 9)])
+    accounts = [("reviews", 5, 0, 1, 2, 2), ("review_feed", 3, 1, 1, 0, 1), ("review_changes", 4, 1, 1, 1, 1)]
+    assert_rows(stored("accounts"), accounts)
+    rejected = [("reviews", None, "missing_id"), ("review_feed", 2, "bad_rating")]
+    rejected += [("review_changes", 3, "unknown_type")]
+    assert_rows(stored("quarantine").select("source", "id", "reason"), rejected)
+
+    job.run(*nothing)
+    assert all(stored(name).isEmpty() for name in ("reviews", "ranking", "quarantine"))

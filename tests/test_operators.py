@@ -5,17 +5,20 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from fairstars.analytics.similarity import similar_reviewers
 from fairstars.operators.components import connected_components
 from fairstars.operators.nearest import nearest_neighbours
 from fairstars.operators.ordering import consecutive_slices, number_rows, top_rows, totals_before
 from fairstars.operators.overlap import pairs_mostly_alike, pairs_sharing_items
 from fairstars.operators.skew import join_salted, join_summary, rebalance
 from fairstars.plans.upkeep import rebalance_reviews
-from fairstars.sources.tables import read_reviews
-from tests.support import assert_rows, configured, frame, rows_of
+from fairstars.sources.scratch import checkpoint_as_table
+from fairstars.sources.tables import as_reviews, read_reviews
+from tests.support import assert_rows, configured, frame, measured, rows_of
 
 
 def largest_share(result) -> float:
@@ -64,8 +67,10 @@ def test_a_key_with_few_rows_but_many_matches_is_spread(skewed):
     assert largest_share(joined) < 0.3
 
 
-def test_rebalancing_evens_out_partitions_and_keeps_the_rows(spark, awkward_dir):
-    reviews, balanced = read_reviews(spark, awkward_dir), rebalance_reviews(spark, awkward_dir)
+def test_rebalancing_evens_out_partitions_and_keeps_the_rows(spark, awkward_dir, caplog):
+    with caplog.at_level("INFO", "fairstars"):
+        reviews, balanced = read_reviews(spark, awkward_dir), rebalance_reviews(spark, awkward_dir)
+    assert "the rows are in 16 partitions" in caplog.messages
     sizes = Counter(row.partition_id for row in balanced.collect())
     assert sorted(sizes) == list(range(16)) and max(sizes.values()) - min(sizes.values()) <= 1
     assert_rows(balanced.drop("partition_id"), rows_of(reviews))
@@ -121,15 +126,16 @@ def unoriented(pairs, *columns):
     return pairs.select(F.least("member_a", "member_b"), F.greatest("member_a", "member_b"), "n_common", *columns)
 
 
-@pytest.mark.parametrize("min_shared", [1, 3, 6])
-def test_pairs_sharing_items_equal_brute_force(strained, min_shared):
+@pytest.mark.parametrize(("min_shared", "packed"), [(1, 256), (3, 12), (6, 256), (6, 0)])
+def test_pairs_sharing_items_equal_brute_force(strained, monkeypatch, min_shared, packed):
+    monkeypatch.setattr("fairstars.operators.overlap.MAX_PACKED_ENTRIES", packed)
     sets = random_sets(min_shared)
     expected = [
         (a, b, len(common), sum(sets[a][item] * sets[b][item] for item in common))
         for a, b in combinations(sets, 2)
         if len(common := sets[a].keys() & sets[b].keys()) >= min_shared
     ]
-    pairs = pairs_sharing_items(entries_of(strained, sets), min_shared, {"dot": F.col("value_a") * F.col("value_b")})
+    pairs = pairs_sharing_items(entries_of(strained, sets), min_shared, {"dot": lambda a, b: a * b})
     assert_rows(unoriented(pairs, "dot"), expected)
 
 
@@ -157,6 +163,17 @@ def test_items_that_everyone_holds_are_counted_without_being_paired(spark):
         assert rows_of(pairs.groupBy("n_common").count()) == [(7, 50_000)]
 
 
+def test_with_eight_crowded_products_the_shuffled_rows_grow_about_linearly(spark):
+    """All users are alike, so twice as many have four times the pairs."""
+    shuffled = []
+    for users in (300, 600):
+        numbers = spark.range(8 * users).selectExpr("id % 8 AS p", "id DIV 8 AS u", "id % 8 + pmod(hash(id), 3) AS r")
+        with configured(spark, {"spark.fairstars.crowdedItem": users - 1}), measured(spark) as work:
+            assert len(similar_reviewers(as_reviews(numbers, *"pur")).collect()) == 5 * users
+        shuffled.append(work["shuffled"])
+    assert shuffled[1] < 2.2 * shuffled[0] and shuffled[1] < 600 * 599 / 2 / 2
+
+
 def test_components_equal_a_flood_fill(strained):
     dice = random.Random(0)
     chain = dice.sample(range(1_000), 600)
@@ -177,7 +194,7 @@ def test_components_equal_a_flood_fill(strained):
 def neighbours_of(spark, points, k, **options):
     vectors = frame(spark, [(str(n), list(point)) for n, point in enumerate(points)], "id string, vector array<double>")
     found = defaultdict(list)
-    for row in nearest_neighbours(vectors, k, **options).orderBy("position").collect():
+    for row in nearest_neighbours(vectors, k, **options).rows.orderBy("position").collect():
         assert row.similarity == pytest.approx(points[int(row.id)] @ points[int(row.neighbour_id)])
         found[int(row.id)].append(int(row.neighbour_id))
     assert all(len(set(found[n]) - {n}) == min(k, len(points) - 1) for n in range(len(points)))
@@ -193,6 +210,17 @@ def test_nearest_neighbours_are_mostly_the_true_ones(spark):
     assert np.mean([len(set(found[n]) & set(truth[n])) for n in found]) >= 9.5
 
 
+def test_the_reported_recall_holds_for_a_hundred_thousand_vectors(spark):
+    dice = np.random.default_rng(0)
+    points = dice.normal(size=(50, 12)).repeat(2_000, axis=0) + dice.normal(size=(100_000, 12)) / 2
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    vectors = spark.createDataFrame(pa.table({"id": np.arange(100_000).astype(str), "vector": list(points)}))
+    found, recall = nearest_neighbours(checkpoint_as_table(vectors), 10)
+    sampled = found.where("cast(id AS int) % 250 = 0").groupBy("id").agg(F.collect_list("neighbour_id")).collect()
+    hits = [np.isin(np.int64(own), np.argpartition(-points @ points[int(n)], 11)[:11]) for n, own in sampled]
+    assert recall >= 0.95 and np.mean(hits) == pytest.approx(recall, abs=0.02)
+
+
 @pytest.mark.parametrize("count", [0, 1, 2, 47])
 def test_identical_vectors_still_get_full_lists(spark, count):
     neighbours_of(spark, np.tile([0.6, 0.8], (count, 1)), 5, block_size=4)

@@ -6,10 +6,10 @@ import pytest
 
 from fairstars.analytics.network import review_links
 from fairstars.operators.bipartite import BipartiteGraph
-from fairstars.plans import ranking
+from fairstars.plans import ranking, scoring
 from fairstars.sources.tables import read_reviews
 from fairstars.sources.text import parse_reviews, scan_review_lines
-from tests.support import configured, data_dir
+from tests.support import configured, data_dir, measured
 
 
 @pytest.fixture
@@ -39,6 +39,12 @@ def test_rankings_per_group_are_cut_before_their_shuffle(strained, plan_of, quer
     assert re.search(r"WindowGroupLimit .*Partial", plan_of(query(strained, data_dir("sf0.001"))))
 
 
+def test_building_the_match_of_reviews_and_means_starts_no_job(strained):
+    with measured(strained) as work:
+        scoring.attach_user_mean(strained, data_dir("sf0.001"))
+    assert work["jobs"] == 0
+
+
 def test_a_line_is_split_only_once(strained, plan_of, tmp_path):
     (tmp_path / "reviews.csv").write_text("A,u1,5,1\n")
     assert plan_of(parse_reviews(scan_review_lines(strained, str(tmp_path))).where("rating > 3")).count("split(") == 1

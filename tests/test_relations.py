@@ -1,8 +1,11 @@
 """Networks, rings and duplicate listings on shapes whose answer is plain to see."""
 
+from unittest import mock
+
 from fairstars.analytics.collusion import lockstep_reviewer_pairs, reviewer_rings
 from fairstars.analytics.listings import merged_listing_scores
 from fairstars.analytics.network import review_graph_components, review_graph_core
+from fairstars.operators.bipartite import BipartiteGraph
 from tests.made_up import DAY, START_OF_2021
 from tests.support import assert_rows, frame
 
@@ -18,6 +21,15 @@ def test_a_tail_is_peeled_link_by_link_down_to_the_cycle(strained):
     assert_rows(core, [("product", "A", 2), ("product", "B", 2), ("user", "1", 2), ("user", "2", 2)])
 
 
+def test_a_tail_of_two_hundred_links_goes_in_a_few_turns(spark):
+    tail = [(f"p{step + reach}", f"u{step}", 3.0, None) for step in range(100) for reach in (0, 1)]
+    reviews = links(spark, "A1 A2 B1 B2").union(frame(spark, [("p0", "1", 3.0, None), *tail]))
+    with mock.patch.object(BipartiteGraph, "send", autospec=True, side_effect=BipartiteGraph.send) as turns:
+        core = review_graph_core(reviews, min_links=2)
+    assert_rows(core, [("product", "A", 2), ("product", "B", 2), ("user", "1", 2), ("user", "2", 2)])
+    assert turns.call_count < 15
+
+
 def test_a_user_and_a_product_with_one_id_are_not_connected(spark):
     first = [("product", "A"), ("product", "C"), ("user", "B")]
     second = [("product", "B"), ("user", "A")]

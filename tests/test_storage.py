@@ -1,13 +1,16 @@
-"""Batch tables, keyed tables and the shared scratch folder."""
+"""Batch tables, keyed tables, published folders and the shared scratch folder."""
 
 from types import SimpleNamespace
+from unittest.mock import DEFAULT, Mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from fairstars.sources.scratch import SHARED_FOLDER_SETTING, new_folder, shared_folder
+from fairstars.sources import published
+from fairstars.sources.published import PublishedFolder
+from fairstars.sources.scratch import SHARED_FOLDER_SETTING, Steps, new_folder, shared_folder
 from fairstars.sources.stored import BatchTable, KeyedTable
-from tests.support import assert_rows, configured, frame
+from tests.support import Interrupted, assert_rows, configured, files_under, frame
 
 SCHEMA = "key string, value int"
 
@@ -29,21 +32,50 @@ def test_a_batch_is_taken_once_and_whole_or_not_at_all(spark, tmp_path):
     assert_rows(spark.read.parquet(str(tmp_path)), [("a", 1, 3), ("c", 3, 4)])
 
 
-def test_a_keyed_table_keeps_the_newest_rows_across_rewrites(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], rewrite_every=3)
+def test_a_keyed_table_keeps_the_newest_rows_across_compactions(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], fan_in=2)
     current = {}
-    for batch, keys in {1: "abc", 2: "a", 4: "bd", 5: "", 9: "a"}.items():
+    for batch, keys in {1: "abc", 2: "a", 4: "bd", 5: "", 9: "a", 10: "e"}.items():
         table.upsert(batch, frame(spark, [(key, batch) for key in keys], SCHEMA))
         assert_rows(table.read(before=batch), current.items())
         current.update(dict.fromkeys(keys, batch))
         assert_rows(table.read(), current.items())
+        assert_rows(table.changes(batch), [(key, batch) for key in keys])
 
-    assert [table.versions.read_batch(batch).count() for batch in table.versions.batches()] == [3, 1, 4, 0, 4]
+    assert [table.versions.read_batch(batch).count() for batch in table.versions.batches()] == [3, 1, 3, 0, 3, 1]
     assert_rows(table.read(before=3, keys=frame(spark, [("a",), ("z",)], "key string")), [("a", 2)])
     with pytest.raises(ValueError, match="cannot follow"):
         table.upsert(0, frame(spark, [], SCHEMA))
 
 
+def test_after_fifty_batches_a_read_opens_few_folders_and_counts_each_batch_once(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], merge={"value": F.sum})
+    for batch in range(50):
+        table.upsert(batch, spark.sql(f"SELECT 'a' AS key, {batch} AS value"))
+    assert_rows(table.read(), [("a", sum(range(50)))])
+    assert len({file.rpartition("/")[0] for file in table.read().inputFiles()}) == 8
+
+
+def test_steps_are_freed_when_their_block_ends(spark):
+    before = files_under(shared_folder(spark))
+    with Steps() as store:
+        assert store(spark.range(3)).count() == 3 and files_under(shared_folder(spark)) - before
+    assert not files_under(shared_folder(spark)) - before
+
+
+@pytest.mark.parametrize("renames", range(6))
+def test_a_publication_cut_short_at_any_rename_is_all_or_nothing(spark, tmp_path, monkeypatch, renames):
+    folder, old, new = PublishedFolder(spark, str(tmp_path)), [("a", 1), ("b", 2), ("c", 3)], [("x", 1)]
+    folder.replace_partitions(frame(spark, old, SCHEMA), "value", [1, 2, 3])
+    failing = Mock(wraps=published.rename, side_effect=[*[DEFAULT] * renames, Interrupted])
+    with monkeypatch.context() as patch, pytest.raises(Interrupted):
+        patch.setattr(published, "rename", failing)
+        folder.replace_partitions(frame(spark, new, SCHEMA), "value", [1, 2])
+    expected = [*new, ("c", 3)] if renames else old
+    assert_rows(folder.read(SCHEMA), expected)
+    assert_rows(spark.read.parquet(str(tmp_path)), expected)
+
+
 def test_outputs_go_to_the_folder_that_the_session_names(spark, tmp_path):
     shared_folder(spark)
     with configured(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):

@@ -7,7 +7,7 @@ from pyspark.errors import StreamingQueryException
 from fairstars import cli
 from fairstars.plans import reference_sql
 from fairstars.sources.tables import SCHEMAS, read_reviews
-from fairstars.streaming.event_time import DailyProductRatings, LowRatingAlerts, ReviewerSessions
+from fairstars.streaming.event_time import DailyProductRatings, EventTimeJob, LowRatingAlerts, ReviewerSessions
 from fairstars.streaming.intake import FeedArchiver, UploadStream
 from fairstars.streaming.scores import LiveNormalization, LiveTopProducts, LiveUserMeans
 from tests.made_up import DAY, START_OF_2024, awkward_tables, moment
@@ -23,7 +23,7 @@ JOBS = {
     "stream_top_products": (LiveTopProducts, lambda job: job.rankings),
     "stream_normalize_ratings": (LiveNormalization, lambda job: job.scored),
     "stream_daily_product_ratings": (DailyProductRatings, lambda job: job.days.versions),
-    "stream_low_rating_alerts": (LowRatingAlerts, lambda job: job.windows.versions),
+    "stream_low_rating_alerts": (LowRatingAlerts, lambda job: job.alerts),
     "stream_reviewer_sessions": (ReviewerSessions, lambda job: job.sessions.versions),
 }
 
@@ -71,6 +71,15 @@ def test_restarts_failures_and_redeliveries_change_nothing(spark, awkward_dir, t
     assert_matches_sql(job.read(), awkward_dir, reference_sql(name))
 
 
+@pytest.mark.parametrize("name", [name for name, (job, _) in JOBS.items() if issubclass(job, EventTimeJob)])
+def test_files_that_come_days_out_of_order_lose_no_event(spark, awkward_dir, tmp_path, name):
+    rows = sorted(awkward_tables()["review_feed"], key=lambda row: row[-1])
+    source, job = Source(spark, tmp_path), JOBS[name][0](spark, str(tmp_path / "job"))
+    job.run(source.deliver(rows[150:]))
+    job.run(source.deliver(rows[:200]))
+    assert_matches_sql(job.read(), awkward_dir, reference_sql(name))
+
+
 def test_a_running_job_publishes_a_ranking_after_each_batch(spark, tmp_path):
     source, job = Source(spark, tmp_path), LiveTopProducts(spark, str(tmp_path / "job"), every="100 milliseconds", t=1)
     [query] = job.start(source.deliver([event(1, NOON, 4.0, "A"), event(2, NOON, 1.0, "B")]))
@@ -118,6 +127,7 @@ def test_an_alert_stands_at_once_and_falls_if_the_wave_is_outvoted(spark, tmp_pa
 
     job.run(source.deliver([event(number, NOON - 1, 5.0, arrival=NOON + 60) for number in range(5, 10)]))
     assert_rows(job.read(), [("A", NOON, 5, 5)])
+    assert_rows(spark.read.parquet(str(tmp_path / "job" / "alerts")).drop("window_day"), [("A", NOON, 5, 5)])
 
 
 def test_events_that_do_not_count_are_set_aside_with_a_reason(spark, tmp_path):

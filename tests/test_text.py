@@ -85,14 +85,15 @@ def test_files_folders_and_globs_are_scanned_with_any_line_end(spark, tmp_path):
     assert_rows(scan_review_lines(spark, str(tmp_path)), plain + packed)
 
 
-def test_one_malformed_line_refuses_the_whole_load(spark, tmp_path):
+def test_a_retried_load_adds_nothing_and_one_malformed_line_refuses_a_whole_load(spark, tmp_path):
     (tmp_path / "good.csv").write_text("A,u1,5,1\n")
     (tmp_path / "bad.csv").write_text("B,u1,5,1\nB,u2,5,yesterday\n")
     table = str(tmp_path / "table")
-    assert_rows(load_review_files(spark, str(tmp_path / "good.csv"), table), [("A", "u1", 5.0, 1)])
+    for _attempt in range(2):
+        assert_rows(load_review_files(spark, str(tmp_path / "good.csv"), table, load_id=0), [("A", "u1", 5.0, 1)])
 
     with pytest.raises(Exception, match="B,u2,5,yesterday"):
-        load_review_files(spark, str(tmp_path / "*.csv"), table)
+        load_review_files(spark, str(tmp_path / "*.csv"), table, load_id=1)
     assert spark.read.parquet(table).count() == 1
 
 
