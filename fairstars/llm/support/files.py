@@ -39,8 +39,8 @@ def unused_folder(spark: SparkSession, path: str) -> str:
 
 
 def task_file(folder: str, extension: str) -> str:
-    """A file name that belongs to the running task, and to any further attempt at it."""
-    return f"{folder}/{TaskContext.get().partitionId():06d}.{extension}"
+    """A file name that belongs to the running task, and to any further attempt at it. Names sort like tasks."""
+    return f"{folder}/{TaskContext.get().partitionId():010d}.{extension}"
 
 
 def _resolve(uri: str) -> tuple[fs.FileSystem, str]:
