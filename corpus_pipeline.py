@@ -4,11 +4,14 @@ Each stage takes ``(spark, docs, data_dir)`` and works on everything that the on
 the columns of ``documents``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairstars.llm import jaccard, quality, queries
 from fairstars.llm.support.steps import store
+from fairstars.session import build_session
 
 
 def drop_junk(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -52,3 +55,11 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = store(stage(spark, docs, data_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into the token ids of a training mix.")
+    parser.add_argument("data_dir", help="folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the encoded documents")
+    arguments = parser.parse_args()
+    run(build_session("corpus-pipeline"), arguments.data_dir).write.parquet(arguments.output)
