@@ -32,16 +32,11 @@ def rebalance(rows: DataFrame, partitions: int, cache: bool = False) -> DataFram
     if partitions < 1:
         raise ValueError(f"the number of partitions must be at least 1, got {partitions}")
     spread = rows.repartition(partitions)
+    planned = spread._jdf.queryExecution().sparkPlan().outputPartitioning().numPartitions()
+    log.info("the rows are in %d partitions", planned)
     return spread.cache() if cache else spread
 
 
-def report_partitions(rows: DataFrame) -> int:
-    """Log and return the number of partitions that ``rows`` really has. Spark runs its shuffles to tell."""
-    partitions = rows.rdd.getNumPartitions()
-    log.info("the rows are in %d partitions", partitions)
-    return partitions
-
-
 def join_summary(rows: DataFrame, summary: DataFrame, on: Sequence[str], size: str, how: str = "inner") -> DataFrame:
     """Inner or left join of ``rows`` to a ``summary`` with one row per key, whose ``size`` counts the key's rows.
 

@@ -1,4 +1,4 @@
-"""Tuning knobs, read from the session's configuration. They decide how work is divided and change no exact result."""
+"""Tuning knobs, read from the session's configuration. They divide the work and change no result or model."""
 
 from typing import NamedTuple
 
