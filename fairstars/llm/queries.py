@@ -52,12 +52,7 @@ def web_archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode all documents as SentencePiece ids and decode them again, with a digest of either."""
-    return piece_ids(read_table(spark, data_dir, "documents"), decode=True).select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2("text", 256).alias("decoded_sha256"),
-    )
+    return audited_pieces(read_table(spark, data_dir, "documents")).drop("ids")
 
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,13 +97,22 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.assess_quality(docs, quality.train_quality_model(docs, read_table(spark, data_dir, "labels")))
 
 
-def piece_ids(docs: DataFrame, decode: bool = False) -> DataFrame:
-    return pieces.encode_pieces(docs, tokenizer_file(PIECE_MODEL), decode=decode)
+def audited_pieces(docs: DataFrame) -> DataFrame:
+    """Each document's piece ``ids``, with their number and digests of them and of the text that they decode to."""
+    return pieces.encode_pieces(docs, tokenizer_file(PIECE_MODEL), decode=True).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+        "ids",
+    )
 
 
 def with_surrogates(docs: DataFrame) -> surrogates.Rewritten:
+    """Replace personal data under the key that the session names, if it names one."""
     return surrogates.replace_entities(docs, docs.sparkSession.conf.get(SURROGATE_KEY_SETTING, None))
 
 
 def weighted_mix(docs: DataFrame) -> mixing.Mix:
+    """A mix as large as the corpus, in which the sources take ``SOURCE_WEIGHTS`` in turn."""
     return mixing.plan_mix(docs, mixing.cycled_weights(docs, SOURCE_WEIGHTS))

@@ -3,6 +3,7 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterator
+from contextlib import closing
 from itertools import chain, groupby, pairwise
 from operator import itemgetter
 from pathlib import Path
@@ -15,7 +16,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 import fairstars
-from fairstars.llm.support import files
+from fairstars.llm.support.files import full_uri
+from fairstars.sources.files import file_system, hadoop_path
 from fairstars.sources.scratch import new_folder
 
 Batches = Iterator[pa.RecordBatch]
@@ -99,8 +101,8 @@ def prepare_workers(spark: SparkSession) -> None:
     if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(BATCH_BYTES_SETTING, str(BATCH_BYTES))
     if spark.sparkContext not in _supplied_contexts:
-        archive = files.full_uri(spark, f"{new_folder(spark, 'library')}.zip")
-        with files.create(archive) as stream:
+        archive = full_uri(spark, f"{new_folder(spark, 'library')}.zip")
+        with closing(file_system(spark, archive).create(hadoop_path(spark, archive), False)) as stream:
             stream.write(_zipped_library())
         spark.sparkContext.addPyFile(archive)
         _supplied_contexts.add(spark.sparkContext)
