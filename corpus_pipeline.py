@@ -36,8 +36,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Turn every document into its SentencePiece ``ids``, closed by the end id, and their number ``n_tokens``."""
-    return queries.piece_ids(docs).withColumn("n_tokens", F.size("ids").cast("long"))
+    """Turn every document into its SentencePiece ``ids``, closed by the end id, and decode them again as a check."""
+    return queries.audited_pieces(docs)
 
 
 STAGES = [
