@@ -66,6 +66,7 @@ class YearlyRankings:
         first, last = _with_year(reviews).agg(F.min("year"), F.max("year")).first()
         if first is None:
             return self.read().limit(0)
+        self.snapshots.recover()
         stored = self.snapshots.parts()
         self.rebuild(reviews, [year for year in range(first, last + 1) if f"as_of_year={year}" not in stored])
         return self.read().where(F.col("as_of_year").between(first, last))

@@ -14,8 +14,8 @@ class PublishedFolder:
     """A folder whose visible sub-folders, its *parts*, are each replaced as a whole.
 
     New parts are written under the hidden ``_work/drafts``, where a failure leaves them unseen. Renaming the draft to
-    ``_work/ready`` commits it; further renames then put its parts in place, and are completed by the next use if they
-    are cut short. Nothing is deleted: a replaced part is kept in ``_work/history/<part>/<number>``. This needs a file
+    ``_work/ready`` commits it. Further renames then put its parts in place, and ``recover`` completes them if they were
+    cut short. Nothing is deleted: a replaced part is kept in ``_work/history/<part>/<number>``. This needs a file
     system with an atomic rename and one writer at a time.
     """
 
@@ -23,46 +23,51 @@ class PublishedFolder:
         self.spark = spark
         self.path = path.rstrip("/")
         self._work = f"{self.path}/_work"
+        self._ready = f"{self._work}/ready"
 
-    def parts(self) -> list[str]:
-        self._put_in_place()
-        return [name for name in child_names(self.spark, self.path) if not name.startswith(("_", "."))]
+    def parts(self) -> dict[str, str]:
+        """The name of every committed part, with the folder that it is in."""
+        return {part: folder for folder in (self.path, self._ready) for part in self._visible(folder)}
 
     def replace(self, parts: Iterable[str], write: Callable[[str], None]) -> None:
         """Replace ``parts`` by those that ``write`` makes in the folder it is given. Any that it omits become empty."""
-        self._put_in_place()
+        self.recover()
         draft = f"{self._work}/drafts/{uuid.uuid4().hex}"
         write(draft)
         for part in ["", *parts]:
             file_system(self.spark, draft).mkdirs(hadoop_path(self.spark, f"{draft}/{part}"))
         self.commit(draft)
-        self._put_in_place()
+        self.recover()
 
     def replace_partitions(self, rows: DataFrame, column: str, values: Iterable[object]) -> None:
         """Make ``rows`` the whole content of the partitions ``column=<value>``, for numbers or dates."""
         self.replace([f"{column}={value}" for value in values], rows.write.partitionBy(column).parquet)
 
     def commit(self, draft: str) -> None:
-        rename(self.spark, draft, f"{self._work}/ready")
+        rename(self.spark, draft, self._ready)
 
-    def read(self, schema: str, part: str = "") -> DataFrame:
-        """The published rows, or those in one sub-folder. Before the first publication there are none."""
-        if not self.parts():
-            return empty_table(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(f"{self.path}/{part}").select(*StructType.fromDDL(schema).names)
-
-    def _put_in_place(self) -> None:
+    def recover(self) -> None:
+        """Put the committed parts in place. Only the writer may call this."""
         if "ready" not in child_names(self.spark, self._work):
             return
-        ready, standing = f"{self._work}/ready", child_names(self.spark, self.path)
-        for part in child_names(self.spark, ready):
-            if part.startswith(("_", ".")):
-                continue
+        standing = self._visible(self.path)
+        for part in self._visible(self._ready):
             if part in standing:
                 history = f"{self._work}/history/{part}"
                 rename(self.spark, f"{self.path}/{part}", f"{history}/{len(child_names(self.spark, history))}")
-            rename(self.spark, f"{ready}/{part}", f"{self.path}/{part}")
-        rename(self.spark, ready, f"{self._work}/drafts/{uuid.uuid4().hex}")
+            rename(self.spark, f"{self._ready}/{part}", f"{self.path}/{part}")
+        rename(self.spark, self._ready, f"{self._work}/drafts/{uuid.uuid4().hex}")
+
+    def read(self, schema: str, table: str = "") -> DataFrame:
+        """The rows of all parts, or of one ``table`` within them. Before the first publication there are none."""
+        rows, parts = empty_table(self.spark, schema), self.parts()
+        for folder in set(parts.values()):
+            paths = [f"{folder}/{part}/{table}" for part in parts if parts[part] == folder]
+            rows = rows.unionByName(self.spark.read.schema(schema).option("basePath", folder).parquet(*paths))
+        return rows
+
+    def _visible(self, folder: str) -> list[str]:
+        return [name for name in child_names(self.spark, folder) if not name.startswith(("_", "."))]
 
 
 class Release(PublishedFolder):
@@ -80,4 +85,4 @@ class Release(PublishedFolder):
         self.replace(["current"], write)
 
     def table(self, name: str) -> DataFrame:
-        return self.read(self.schemas[name], f"current/{name}")
+        return self.read(self.schemas[name], name)
