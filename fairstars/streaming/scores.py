@@ -43,7 +43,18 @@ class LiveTopProducts(FeedArchiver):
 
     def on_new_events(self, batch: int, events: DataFrame) -> None:
         self.scores.add(batch, events)
-        self.rankings.commit(batch, top_products(self.scores.read(before=batch + 1), self.t))
+        self.rankings.commit(batch, top_products(self._contenders(batch), self.t))
+
+    def _contenders(self, batch: int) -> DataFrame:
+        """The last ranking and the changed products, if enough of them stand ahead of the rest; else all products."""
+        previous = self.rankings.scan(self.rankings.batches(before=batch)[-1:])
+        if last := previous.where(F.col("position") == self.t).first():
+            changed = self.scores.table.changes(batch).select("product_id", "mnr")
+            known = changed.union(previous.select("product_id", "mnr").join(changed, "product_id", "left_anti"))
+            wins_tie = (F.col("mnr") == last.mnr) & (F.col("product_id") <= last.product_id)
+            if known.where((F.col("mnr") > last.mnr) | wins_tie).count() >= self.t:
+                return known
+        return self.scores.read(before=batch + 1)
 
     def read(self) -> DataFrame:
         return self.rankings.latest().orderBy("position")

@@ -1,5 +1,7 @@
 """Streaming jobs under restarts, failures in mid-batch and redeliveries days later. All events are made up."""
 
+from unittest import mock
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -89,6 +91,10 @@ def test_a_running_job_publishes_a_ranking_after_each_batch(spark, tmp_path):
         source.deliver([event(3, NOON, 4.0, "C")])
         query.processAllAvailable()
         assert rows_of(job.read()) == [(1, "A", 1.0)]
+        source.deliver([event(4, NOON, 5.0, "D", "u2"), event(5, NOON, 1.0, "E", "u2")])
+        with mock.patch.object(job.scores, "read", side_effect=AssertionError("a new leader needs no full ranking")):
+            query.processAllAvailable()
+        assert rows_of(job.read()) == [(1, "D", 2.0)]
     finally:
         query.stop()
 
