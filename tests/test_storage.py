@@ -73,6 +73,7 @@ def test_a_publication_cut_short_at_any_rename_is_all_or_nothing(spark, tmp_path
         folder.replace_partitions(frame(spark, new, SCHEMA), "value", [1, 2])
     expected = [*new, ("c", 3)] if renames else old
     assert_rows(folder.read(SCHEMA), expected)
+    folder.recover()
     assert_rows(spark.read.parquet(str(tmp_path)), expected)
 
 
