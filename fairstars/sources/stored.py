@@ -17,6 +17,8 @@ from fairstars.sources.files import child_names, file_system, hadoop_path, renam
 from fairstars.sources.tables import empty_table
 
 BUCKETS = 4096
+# A lookup in more buckets than this would skip too few pages to pay, and scans instead.
+MAX_LOOKED_UP_BUCKETS = 512
 # Small Parquet pages, since a lookup reads whole ones.
 PAGE_OPTIONS = {"parquet.page.row.count.limit": 2048}
 
@@ -142,7 +144,11 @@ class KeyedTable:
         """Unmerged versions, among them all that agree with a row of ``keys`` in the first key column."""
         rows = self.versions.scan(self._needed(self.versions.batches(before)))
         buckets = keys.agg(F.collect_set(self._bucket())).first()[0]
-        return rows if len(buckets) > BUCKETS / 2 else rows.where(f"bucket IN ({', '.join(map(str, [-1, *buckets]))})")
+        if len(buckets) > MAX_LOOKED_UP_BUCKETS:
+            return rows
+        # Parquet would judge a list of over ten values by its extremes alone.
+        lists = [", ".join(map(str, buckets[start : start + 10])) for start in range(0, len(buckets), 10)]
+        return rows.where(" OR ".join(["false", *[f"bucket IN ({values})" for values in lists]]))
 
     def _bucket(self) -> Column:
         return F.pmod(F.hash(self.key[0]), F.lit(BUCKETS))

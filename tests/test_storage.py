@@ -10,7 +10,7 @@ from fairstars.sources import published
 from fairstars.sources.published import PublishedFolder
 from fairstars.sources.scratch import SHARED_FOLDER_SETTING, Steps, new_folder, shared_folder
 from fairstars.sources.stored import BatchTable, KeyedTable
-from tests.support import Interrupted, assert_rows, configured, files_under, frame
+from tests.support import Interrupted, assert_rows, configured, files_under, frame, measured
 
 SCHEMA = "key string, value int"
 
@@ -56,6 +56,16 @@ def test_after_fifty_batches_a_read_opens_few_folders_and_counts_each_batch_once
     assert len({file.rpartition("/")[0] for file in table.read().inputFiles()}) == 8
 
 
+@pytest.mark.parametrize(("n_keys", "most_read"), [(0, 0), (20, 50_000), (500, 500_000), (5_000, 500_000)])
+def test_a_lookup_finds_its_keys_and_reads_about_a_page_for_each(spark, tmp_path, n_keys, most_read):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
+    table.upsert(0, spark.range(500_000, numPartitions=1).selectExpr("string(id) AS key", "id AS value"))
+    expected = [(str(number), number) for number in range(n_keys)]
+    with measured(spark) as work:
+        assert_rows(table.read(keys=frame(spark, expected, SCHEMA).select("key")), expected)
+    assert work["read"] <= most_read
+
+
 def test_steps_are_freed_when_their_block_ends(spark):
     before = files_under(shared_folder(spark))
     with Steps() as store:
