@@ -1,7 +1,7 @@
 """Find personal data and credentials in text with Spark's regular expressions.
 
-Most kinds are known by their format. A person is known by a title, or by a listed given name before another capitalized
-word; from then on each of those words is a name wherever it stands in the same document.
+Most kinds are known by their format. A person is known by a title, an introduction, or a listed given name before
+another capitalized word; from then on each of those words is a name wherever it stands in the same document.
 """
 
 from pyspark.sql import Column
@@ -22,18 +22,50 @@ GIVEN_NAMES = {
     ("Greek", "female"): "Αικατερίνη Αναστασία Βασιλική Δήμητρα Ελένη Μαρία",
     ("Greek", "male"): "Γεώργιος Δημήτριος Ιωάννης Κωνσταντίνος Νικόλαος Παναγιώτης",
 }
-# Forms of address that stand before a name.
-TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Mme Señor Señora Sr Sra Господин Госпожа Κύριος Κυρία"
+# Forms of address that stand before a name: those that show a gender, and those that do not.
+GENDERED_TITLES = {
+    "female": "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Госпожа|Κυρία",
+    "male": "Mr|Herr|Monsieur|Señor|Sr|Господин|Κύριος",
+}
+ACADEMIC_TITLES = "Dr|Prof"
+# What people say before their own name.
+INTRODUCTIONS = "[Mm]y name is|[Ii]ch heiße|[Jj]e m'appelle|[Mm]e llamo|[Мм]еня зовут"
+# Words for kinds of streets. The German ones are joined to the street's name.
+STREET_WORDS = {
+    "English": "Street|Avenue|Road|Boulevard|Lane|Drive",
+    "French": "rue|avenue|boulevard",
+    "German": "straße|strasse|gasse|allee|platz|weg",
+    "Spanish": "Calle|Avenida|Plaza",
+}
+# How the keys of well-known services and signed web tokens begin, and what follows.
+KEY_FORMATS = {
+    "AKIA|ASIA": "[0-9A-Z]{16}",
+    "AIza": "[0-9A-Za-z_-]{35}",
+    "gh[pousr]_": "[0-9A-Za-z]{36,255}",
+    "xox[abp]-": "[0-9A-Za-z-]{20,255}",
+    "[sr]k_live_": "[0-9A-Za-z]{16,255}",
+    "eyJ": r"[0-9A-Za-z_-]{8,4096}+(?:\.[0-9A-Za-z_-]{8,4096}+){2}",
+}
 
 START = r"(?<![\p{L}\p{N}])"
 END = r"(?![\p{L}\p{N}])"
 OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 HEXTET = "[0-9A-Fa-f]{1,4}"
+_NAME = r"\p{Lu}(?:'\p{Lu})?\p{Ll}{1,30}(?:-?\p{Lu}\p{Ll}{1,30})?"
+# A house number that ends an address is not the start of some longer number.
+_LAST_NUMBER = r"\d{1,4}(?![.-]\d| \d{3,4}[ .-]\d)"
+_STREETS = [
+    rf"\d{{1,5}} (?:{_NAME} ){{1,3}}(?:{STREET_WORDS['English']})",
+    rf"\d{{1,4}},? (?:{STREET_WORDS['French']}) (?:d[eu]s? (?:la )?)?{_NAME}(?: {_NAME})?",
+    rf"(?=\p{{Lu}}\p{{Ll}}{{4,40}}+ \d)\p{{L}}+(?:{STREET_WORDS['German']}) {_LAST_NUMBER}",
+    rf"(?:{STREET_WORDS['Spanish']}) (?:del? (?:la )?)?{_NAME}(?: {_NAME})?,? {_LAST_NUMBER}",
+]
 
 # Every repeated group is bounded, since Java's matcher recurses on each turn. Where two formats fit, the first holds.
 LETTER_FORMATS = {
     "email": r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}\.){1,8}\p{L}{2,24}",
-    "access_key": r"(?:AKIA|ASIA)[0-9A-Z]{16}|gh[pousr]_[0-9A-Za-z]{36,255}|xox[abp]-[0-9A-Za-z-]{20,255}",
+    "access_key": "|".join(f"(?:{prefix}){rest}" for prefix, rest in KEY_FORMATS.items()),
+    "street": rf"(?=[\p{{Lu}}\d])(?:{'|'.join(_STREETS)})",
     "iban": r"[A-Z]{2}\d{2}(?:[0-9A-Z]{11,30}| [0-9A-Z]{4}(?: \d[0-9A-Z]{3}){2,6}(?: \d{1,3})?)",
     "ipv6": rf"[0-9A-Fa-f]{{4}}(?=:)(?:(?::{HEXTET}){{7}}|(?::{HEXTET}){{0,5}}:(?::{HEXTET}){{1,6}})",
 }
@@ -50,17 +82,18 @@ SECRET = (
     r"""(?<=[=:"']|[=:] )(?<=(?i:password|passwd|secret|token|api[_-]?key)["']? ?[=:] ?["']?)"""
     r"[0-9A-Za-z][0-9A-Za-z_+/.!@#$%^&*-]{6,4094}[0-9A-Za-z]"
 )
+# The body of a private key in the PEM format.
+PRIVATE_KEY = r"(?<=\n)(?<=PRIVATE KEY-----\r?\n)[0-9A-Za-z+/\r\n]{31,}[0-9A-Za-z]"
 
-_TITLE = rf"(?:{'|'.join(TITLES.split())})\.? "
+_TITLE = rf"(?:{'|'.join(GENDERED_TITLES.values())}|{ACADEMIC_TITLES})\.? "
 _GIVEN_NAME = "|".join(" ".join(GIVEN_NAMES.values()).split())
-_NAME = r"\p{Lu}(?:'\p{Lu})?\p{Ll}{1,30}(?:-?\p{Lu}\p{Ll}{1,30})?"
 # Group 2 is the names. A given name that is merely repeated is not a person.
 _PERSON = (
-    rf"(?=\p{{Lu}}\p{{Ll}}{{1,15}}+\.? \p{{Lu}})"
-    rf"(?:(?:{_TITLE}){{1,3}}|(?=({_GIVEN_NAME}) (?!\1{END}){_NAME}{END}))({_NAME}(?: {_NAME})?)"
+    rf"(?:(?:{INTRODUCTIONS}) (?!{_TITLE})|(?=\p{{Lu}}\p{{Ll}}{{1,15}}+\.? \p{{Lu}})"
+    rf"(?:(?:{_TITLE}){{1,3}}|(?=({_GIVEN_NAME}) (?!\1{END}){_NAME}{END})))({_NAME}(?: {_NAME})?)"
 )
 _NUMBER = rf"(?=[+(\d])(?<!\d\.)(?:{'|'.join(NUMBER_FORMATS.values())})"
-_FORMATTED = "|".join([SECRET, *LETTER_FORMATS.values(), _NUMBER])
+_FORMATTED = "|".join([SECRET, PRIVATE_KEY, *LETTER_FORMATS.values(), _NUMBER])
 
 
 def has_entity(text: Column) -> Column:
@@ -80,6 +113,28 @@ def cut_at_entities(text: Column) -> Column:
     )
 
 
+def mentions_in(cut: Column) -> Column:
+    """Each ``mention`` of a cut text, the length of the ``gap`` before it, and a titled given name's ``gender``."""
+    mentions, gaps = cut["mentions"], cut["gaps"]
+
+    def describe(mention: Column, place: Column) -> Column:
+        opens_full_name = (gaps[place + 1] == " ") & F.get(mentions, place + 1).rlike(f"^{_NAME}$")
+        shown = [
+            F.when(gaps[place].rlike(rf"{START}(?:{titles})\.? (?:(?:{ACADEMIC_TITLES})\.? ){{0,2}}\z"), gender)
+            for gender, titles in GENDERED_TITLES.items()
+        ]
+        gender = F.when(opens_full_name, F.coalesce(*shown))
+        return F.struct(mention.alias("mention"), F.length(gaps[place]).alias("gap"), gender.alias("gender"))
+
+    return F.transform(mentions, describe)
+
+
+def usual_gender(gender: Column) -> Column:
+    """Aggregate the genders of a name's mentions to the more frequent one, or to null if neither is."""
+    women, men = F.count_if(gender == "female"), F.count_if(gender == "male")
+    return F.when(women > men, "female").when(men > women, "male")
+
+
 def kind_of(mention: Column) -> Column:
     """The name of a format, or ``name`` or ``secret``."""
     patterns = FORMATS | {"name": rf"{_NAME}|[\p{{Lu}}'-]+"}

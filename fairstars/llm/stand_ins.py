@@ -5,7 +5,7 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fairstars.llm.entities import GIVEN_NAMES
+from fairstars.llm.entities import GIVEN_NAMES, KEY_FORMATS, STREET_WORDS
 from fairstars.llm.support.expressions import bind, choose
 
 
@@ -32,24 +32,27 @@ NAME_PARTS = {
 GENDERED_ENDINGS = "ова ева ина ская ов ев ин ский ος ης ας ου"
 
 
-def draw(kind: Column, value: Column, seed: Column, prefer_listed: bool, slack: int) -> Column:
+def draw(kind: Column, value: Column, gender: Column, seed: Column, prefer_listed: bool, slack: int) -> Column:
     """A stand-in for a canonical ``value``, in canonical form.
 
-    A listed given name gets another listed one if ``prefer_listed``. ``slack`` makes the result that much longer than
-    the value, or frees the widths of an address, for when the exact format has no unused values left.
+    A listed given name gets another listed one if ``prefer_listed``. Any other name is a given name if it has a
+    ``gender``, and else a family name. ``slack`` makes the result that much longer than the value, or frees the widths
+    of an IP address, for when the exact format has no unused values left.
     """
     model = F.concat(value, F.lit("0" * slack))
     country_digits = F.when(value.rlike("^[17]"), 1).otherwise(2)
     top_domain = F.regexp_extract(value, r"\.[^.]*$", 0)
     mailbox = F.concat(F.lit("x" * slack), F.left(value, F.length(value) - F.length(top_domain)))
+    key_prefix = F.regexp_extract(value, f"^(?:{'|'.join(KEY_FORMATS)})", 0)
     drawn = {
-        ("name",): _name(value, seed, prefer_listed, slack),
+        ("name",): _name(value, gender, seed, prefer_listed, slack),
+        ("street",): _street(value, seed, slack),
         ("email",): F.concat(_scramble(mailbox, seed), top_domain),
         ("ipv4",): _address(value, seed, keep_widths=not slack),
         ("phone",): _scramble(model, seed, keep=country_digits),
         ("card",): bind(_scramble(F.left(model, F.length(model) - 1), seed, keep=1), _with_luhn_digit),
         ("iban",): bind(_scramble(model, seed, keep=4), _with_iban_check),
-        ("access_key",): _scramble(model, seed, keep=4),
+        ("access_key",): bind(F.length(key_prefix), lambda keep: _scramble(model, seed, keep)),
     }
     return choose(kind, drawn, otherwise=_scramble(model, seed))
 
@@ -117,11 +120,30 @@ def _with_iban_check(iban: Column) -> Column:
     return F.concat(country, F.lpad((98 - rest).cast("string"), 2, "0"), account)
 
 
-def _name(value: Column, seed: Column, prefer_listed: bool, slack: int) -> Column:
+def _stem(script: str, seed: Column, slack: int) -> Column:
+    consonants, vowels, _ = NAME_PARTS[script]
+    sounds = [consonants, vowels] * (2 + slack) + [consonants]
+    return F.concat(*[_letter(letters, seed, F.lit(place)) for place, letters in enumerate(sounds)])
+
+
+def _street(value: Column, seed: Column, slack: int) -> Column:
+    """Another name and an equally long house number. The kind of street, particles and punctuation stay."""
+
+    def rename(word: Column, place: Column) -> Column:
+        own_seed = F.concat(seed, place.cast("string"))
+        least = F.pow(F.lit(10), F.length(word) - 1).cast("int")
+        number = (least + _number(9 * least, own_seed)).cast("string")
+        joined_kind = F.regexp_extract(word, f"(?:{STREET_WORDS['German']})$", 0)
+        name = F.concat(F.initcap(_stem("Latin", own_seed, slack)), joined_kind)
+        is_name = word.rlike(rf"^(?!(?:{'|'.join(STREET_WORDS.values())})$)\p{{Lu}}")
+        return F.when(word.rlike(r"^\d"), number).when(is_name, name).otherwise(word)
+
+    return F.array_join(F.transform(F.split(value, "(?=[ ,])|(?<= )"), rename), "")
+
+
+def _name(value: Column, titled_as: Column, seed: Column, prefer_listed: bool, slack: int) -> Column:
     def in_script(script: str, part: Column, own_seed: Column) -> Column:
-        consonants, vowels, endings = NAME_PARTS[script]
-        sounds = [consonants, vowels] * (2 + slack) + [consonants]
-        stem = F.concat(*[_letter(letters, own_seed, F.lit(place)) for place, letters in enumerate(sounds)])
+        stem, (*_, endings) = _stem(script, own_seed, slack), NAME_PARTS[script]
         given = [
             F.when(
                 F.array_contains(F.split(F.lit(names.lower()), " "), part),
@@ -131,7 +153,8 @@ def _name(value: Column, seed: Column, prefer_listed: bool, slack: int) -> Colum
             if own_script == script
         ]
         kept_ending = F.regexp_substr(part, F.lit(f"(?:{'|'.join(GENDERED_ENDINGS.split())})$"))
-        return F.coalesce(*given, F.concat(stem, F.coalesce(kept_ending, _word(endings["family"], own_seed))))
+        titled = [F.when(titled_as == gender, _word(endings[gender], own_seed)) for gender in ("female", "male")]
+        return F.coalesce(*given, F.concat(stem, F.coalesce(*titled, kept_ending, _word(endings["family"], own_seed))))
 
     def rename(part: Column, place: Column) -> Column:
         own_seed = F.concat(seed, place.cast("string"))

@@ -40,11 +40,12 @@ class Rewritten:
 
 
 def replace_entities(docs: DataFrame, key: str | None = None) -> Rewritten:
-    """Replace names, e-mail and IP addresses, phone, card, bank account and social security numbers, and credentials.
+    """Replace names, street, e-mail and IP addresses, phone, card, bank and social security numbers, and credentials.
 
     Surrogates follow from the secret ``key``; with the same key, an entity keeps its surrogate from one corpus to the
-    next unless it collides there. Without one, the key is a digest of all entities found, so that reruns agree and
-    only somebody who has the original corpus can repeat them.
+    next unless it collides or has another gender there. Without one, the key is a digest of all entities found, so that
+    reruns agree and only somebody who has the original corpus can repeat them. A given name that is not listed has the
+    gender of most of the titles before it; on a tie it is treated like a family name.
 
     A text without entities, null and empty ones included, stays exactly as it is and has no spans. Every row comes back
     once, whatever its id, so repeated rows stay repeated and no rows give no rows.
@@ -55,14 +56,14 @@ def replace_entities(docs: DataFrame, key: str | None = None) -> Rewritten:
     cut = rows.where(touched).select(emptied, entities.cut_at_entities(whole_text()).alias("cut"))
     cut = store(cut.withColumn("row_id", F.monotonically_increasing_id()))
     mentions = store(
-        cut.select("row_id", F.posexplode(F.arrays_zip("cut.mentions", "cut.gaps")).alias("place", "piece"))
-        .select("row_id", "place", F.col("piece.mentions").alias("mention"), F.length("piece.gaps").alias("gap"))
-        .where(F.col("mention").isNotNull())
+        cut.select("row_id", F.posexplode(entities.mentions_in(F.col("cut"))).alias("place", "found"))
+        .select("row_id", "place", "found.*")
         .withColumn("kind", entities.kind_of(F.col("mention")))
         .withColumn("value", entities.canonical(F.col("kind"), F.col("mention")))
     )
-    surrogates = _assign(store(mentions.groupBy(*ENTITY).agg(F.count("*").alias("n_mentions"))), key)
-    replacements = _replacements(join_summary(mentions, surrogates, ENTITY, "n_mentions"))
+    gender = entities.usual_gender(F.col("gender")).alias("gender")
+    surrogates = _assign(store(mentions.groupBy(*ENTITY).agg(F.count("*").alias("n_mentions"), gender)), key)
+    replacements = _replacements(join_summary(mentions.drop("gender"), surrogates, ENTITY, "n_mentions"))
 
     pieces = F.zip_with("cut.gaps", "replacements.text", lambda gap, new: F.concat_ws("", gap, new))
     rewritten = cut.join(replacements, "row_id").select("row", F.array_join(pieces, ""), "replacements.span")
@@ -76,7 +77,7 @@ def _assign(found: DataFrame, key: str | None) -> DataFrame:
     for attempt in range(MAX_DRAWS):
         seed = F.sha2(F.concat_ws("\n", F.lit(secret), F.lit(str(attempt)), *ENTITY), 256)
         slack = max(attempt + 1 - STRICT_DRAWS, 0)
-        drawn = stand_ins.draw(F.col("kind"), F.col("value"), F.col("seed"), attempt < LISTED_DRAWS, slack)
+        drawn = stand_ins.draw(*map(F.col, [*ENTITY, "gender", "seed"]), attempt < LISTED_DRAWS, slack)
         claims = waiting.withColumn("seed", seed).withColumn("surrogate", drawn)
         firsts = claims.groupBy("surrogate").agg(F.min(F.struct(*found.columns)).alias("entity"))
         granted.append(store(firsts.join(taken, "surrogate", "left_anti").select("entity.*", "surrogate")))
