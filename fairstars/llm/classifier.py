@@ -6,6 +6,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 from fairstars.llm.support.words import Words, bounds_of, run_lengths, sums, window_hashes
 
@@ -77,6 +78,16 @@ class Classifier(NamedTuple):
         weights, bias = (np.mean(parts, axis=0) for parts in zip(*models))
         return cls((slope * weights).astype(np.float32), float(slope * bias + intercept))
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Classifier":
+        weights, bias = spark.read.parquet(path).first()
+        return cls(np.array(weights, np.float32), bias)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model as Parquet at a new path, so that later corpora can be judged alike and without labels."""
+        model = [(self.weights.tolist(), self.bias)]
+        spark.createDataFrame(model, "weights array<float>, bias double").write.parquet(path)
+
     def margin(self, example: Example) -> float:
         return self.weights[example.buckets] @ example.values + self.bias
 

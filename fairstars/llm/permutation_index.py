@@ -17,7 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairstars.llm.support.batches import Batches, consecutive_runs, map_batches
@@ -27,6 +27,7 @@ from fairstars.operators.ordering import top_per_group
 CALIBRATION_PIVOTS = 128
 # How many of its own rows a segment tries as queries to measure its recall.
 PROBES = 128
+HEAD_SCHEMA = "directions array<array<float>>, depth int, cosines array<double>, n_segments int"
 
 
 class Pivots(NamedTuple):
@@ -127,6 +128,20 @@ class PermutationIndex:
         truth = self.search(queries, k, target_recall=1).join(hits, ["query_id", "vec_id"], "left")
         return truth.agg(F.coalesce(F.avg(F.zeroifnull("hit")), F.lit(1.0))).first()[0]
 
+    def save(self, folder: str) -> None:
+        """Store the index as Parquet in a new folder. The pivots come last, so a half-written one cannot be loaded."""
+        self.entries.write.parquet(f"{folder}/entries")
+        directions, depth, cosines = self.pivots
+        head = [(directions.tolist(), depth, cosines.tolist(), self.n_segments)]
+        self.entries.sparkSession.createDataFrame(head, HEAD_SCHEMA).write.parquet(f"{folder}/pivots")
+
+
+def load_index(spark: SparkSession, folder: str) -> PermutationIndex:
+    """An index that ``PermutationIndex.save`` stored. Searching it orders the pivots only for the queries."""
+    directions, depth, cosines, n_segments = spark.read.parquet(f"{folder}/pivots").first()
+    pivots = Pivots(np.array(directions, np.float32), depth, np.array(cosines))
+    return PermutationIndex(spark.read.parquet(f"{folder}/entries"), pivots, n_segments)
+
 
 def build_index(
     vectors: DataFrame, n_pivots: int = 2048, depth: int = 128, segment_rows: int = 16_384, seed: int = 0
