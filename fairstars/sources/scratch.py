@@ -12,13 +12,17 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may do without, and gets a temporary one."""
+    """The folder named by ``spark.checkpoint.dir``. Only a local session may do without.
+
+    It gets a temporary one, which goes when the application ends.
+    """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="fairstars-")
+        file_system(spark, folder).deleteOnExit(hadoop_path(spark, folder))
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
