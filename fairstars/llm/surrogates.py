@@ -6,9 +6,9 @@ again. Claims are settled on distinct entities, and only documents with a mentio
 """
 
 from dataclasses import dataclass
-from functools import reduce
+from functools import cache, reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fairstars.llm import entities, stand_ins
@@ -72,16 +72,21 @@ def replace_entities(docs: DataFrame, key: str | None = None) -> Rewritten:
 
 def _assign(found: DataFrame, key: str | None) -> DataFrame:
     """Give each distinct entity a ``surrogate``. Of several that claim the same unused one, the first gets it."""
+
+    @cache
+    def drawn(prefer_listed: bool, slack: int) -> Column:
+        return stand_ins.draw(*map(F.col, [*ENTITY, "gender", "seed"]), prefer_listed, slack).alias("surrogate")
+
     secret = _digest_of(found) if key is None else key
     waiting, taken, granted = found, found.select(F.col("value").alias("surrogate")), []
     for attempt in range(MAX_DRAWS):
         seed = F.sha2(F.concat_ws("\n", F.lit(secret), F.lit(str(attempt)), *ENTITY), 256)
-        slack = max(attempt + 1 - STRICT_DRAWS, 0)
-        drawn = stand_ins.draw(*map(F.col, [*ENTITY, "gender", "seed"]), attempt < LISTED_DRAWS, slack)
-        claims = waiting.withColumn("seed", seed).withColumn("surrogate", drawn)
+        surrogate = drawn(attempt < LISTED_DRAWS, max(attempt + 1 - STRICT_DRAWS, 0))
+        # Stored, or Spark would copy the long expression into the join's keys and evaluate it several times per row.
+        claims = store(waiting.withColumn("seed", seed).select(*found.columns, surrogate))
         firsts = claims.groupBy("surrogate").agg(F.min(F.struct(*found.columns)).alias("entity"))
         granted.append(store(firsts.join(taken, "surrogate", "left_anti").select("entity.*", "surrogate")))
-        waiting = store(waiting.join(granted[-1], ENTITY, "left_anti"))
+        waiting = claims.drop("surrogate").join(granted[-1], ENTITY, "left_anti")
         if waiting.isEmpty():
             return reduce(DataFrame.union, granted)
         taken = taken.union(granted[-1].select("surrogate"))
