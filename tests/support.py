@@ -108,7 +108,7 @@ def interrupted_at(table: BatchTable | PublishedFolder):
 
 
 def files_under(folder) -> set[Path]:
-    return {path for path in Path(folder).rglob("*") if path.is_file()}
+    return {path for path in Path(str(folder).removeprefix("file:")).rglob("*") if path.is_file()}
 
 
 @contextmanager
@@ -123,6 +123,11 @@ def measured(spark: SparkSession):
     context._jsc.sc().listenerBus().waitUntilEmpty()
     jobs = [context.statusTracker().getJobInfo(job) for job in context.statusTracker().getJobIdsForGroup(group)]
     totals["jobs"] = len(jobs)
-    for stage in {stage for job in jobs for stage in job.stageIds}:
-        figures = context._jsc.sc().statusStore().lastStageAttempt(stage)
+    # A long session forgets stages, the skipped ones first. Those did no work, but all others must still be on record.
+    records = context._jsc.sc().statusStore()
+    known = {stage for job in jobs for stage in job.stageIds if context.statusTracker().getStageInfo(stage)}
+    stages = {stage: records.lastStageAttempt(stage) for stage in known}
+    completed = {stage for stage, figures in stages.items() if figures.status().name() == "COMPLETE"}
+    assert all(len(completed & {*job.stageIds}) >= records.job(job.jobId).numCompletedStages() for job in jobs)
+    for figures in stages.values():
         totals.update(read=figures.inputRecords(), shuffled=figures.shuffleWriteRecords())
