@@ -10,13 +10,18 @@ backslashes there already. Nobody can forge a turn, all other text stays as it i
 
 import re
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fairstars.llm.support.expressions import bind, whole_text
+from fairstars.llm.support.steps import store
+from fairstars.operators.ordering import totals_before
+from fairstars.operators.skew import join_summary
 
 LAST_TURN = 2**63 - 1
+TURNS_PER_PART = 1024
 
 
 @dataclass(frozen=True)
@@ -51,28 +56,19 @@ class ChatTemplate:
         return F.when(text.contains("\\"), F.regexp_replace(text, rf"({heads})\\", "$1")).otherwise(text)
 
 
-def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int = 1024) -> DataFrame:
+def format_chats(
+    turns: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int = TURNS_PER_PART
+) -> DataFrame:
     """Format rows of ``conv_id, turn, role, text`` as rows of ``conv_id, part, text, loss_spans``.
 
     ``loss_spans`` gives the ``start`` (from 0) and ``length``, in code points, of every message of a trained role.
-    Each range of ``turns_per_part`` turn numbers is a ``part`` that stands on its own, so an endless conversation is
-    spread over many rows and tasks, and an ordinary one is the single part 0.
+    Every ``turns_per_part`` messages, however they are numbered, are a ``part`` that stands on its own. So an endless
+    conversation is spread over many rows and tasks, and an ordinary one is the single part 0.
 
-    A null text or role is empty, null turns form the last part, and null is a ``conv_id`` like any other. Rows with the
-    same turn are ordered by role and text, and repeated rows are repeated messages. No rows give no rows.
+    A null text or role is empty, null turns come last, and null is a ``conv_id`` like any other. Rows with the same
+    turn are ordered by role and text, and repeated rows are repeated messages. No rows give no rows.
     """
-    if turns_per_part < 1:
-        raise ValueError(f"a part needs at least 1 turn, got {turns_per_part}")
-    turn = F.coalesce(F.col("turn").cast("long"), F.lit(LAST_TURN))
-    messages = turns.select(
-        "conv_id",
-        F.floor(turn / turns_per_part).alias("part"),
-        F.struct(turn.alias("turn"), whole_text("role"), whole_text()).alias("message"),
-    )
-    parts = messages.groupBy("conv_id", "part").agg(F.sort_array(F.collect_list("message")).alias("messages"))
-    parts = parts.withColumn("pieces", _mark_up(_merge_runs(F.col("messages")), template))
-    text = F.array_join(F.transform("pieces", lambda piece: F.concat(piece["lead"], piece["text"], piece["trail"])), "")
-    return parts.select("conv_id", "part", text.alias("text"), _loss_spans(F.col("pieces")).alias("loss_spans"))
+    return _format(reduce(DataFrame.union, _parts(turns, turns_per_part)), template)
 
 
 def read_messages(text: Column, template: ChatTemplate = ChatTemplate()) -> Column:
@@ -98,9 +94,47 @@ def audit_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> Da
 
     Per ``conv_id``: ``n_turns``, ``turns_sha256`` (of role, line feed, text and line feed for each turn), the
     ``loss_chars`` and ``loss_sha256`` of the text under the mask, and ``formatted_chars``. A digest cannot be computed
-    in parts, so here, unlike in ``format_chats``, a conversation must fit in a task.
+    in parts, so for this last step, unlike for ``format_chats``, a conversation must fit in a task.
+    """
+    audits = [_audit(_format(parts, template), template) for parts in _parts(turns, TURNS_PER_PART)]
+    return reduce(DataFrame.union, audits)
+
+
+def _parts(turns: DataFrame, turns_per_part: int) -> list[DataFrame]:
+    """The ordered ``messages`` of each ``conv_id`` and ``part``: a table of whole conversations, and one of any others.
+
+    Only the others pay for a distributed sort, which numbers their messages.
     """
-    parts = format_chats(turns.repartition("conv_id"), template)
+    if turns_per_part < 1:
+        raise ValueError(f"a part needs at least 1 turn, got {turns_per_part}")
+    # Inside a struct, a null id matches itself.
+    conversation = F.struct("conv_id").alias("conversation")
+    turn = F.coalesce(F.col("turn").cast("long"), F.lit(LAST_TURN))
+    message = F.struct(turn.alias("turn"), whole_text("role"), whole_text()).alias("message")
+    in_order = F.sort_array(F.collect_list("message")).alias("messages")
+
+    def whole(messages: DataFrame) -> DataFrame:
+        return messages.groupBy("conv_id").agg(F.lit(0).cast("long").alias("part"), in_order)
+
+    sizes = turns.groupBy(conversation).agg(F.count("*").alias("n_turns"))
+    long_ones = store(sizes.where(F.col("n_turns") > turns_per_part))
+    if long_ones.isEmpty():
+        return [whole(turns.select("conv_id", message))]
+    # The partition that a row came from lets the sort spread even identical rows.
+    messages = turns.select("conv_id", conversation, message, F.spark_partition_id().alias("origin"))
+    marked, is_long = join_summary(messages, long_ones, ["conversation"], "n_turns", "left"), F.isnotnull("n_turns")
+    numbered = totals_before(marked.where(is_long), ["conversation"], ["message", "origin"], {"place": F.lit(1)})
+    part = F.floor(F.col("place") / turns_per_part).alias("part")
+    return [whole(marked.where(~is_long)), numbered.groupBy("conv_id", part).agg(in_order)]
+
+
+def _format(parts: DataFrame, template: ChatTemplate) -> DataFrame:
+    parts = parts.withColumn("pieces", _mark_up(_merge_runs(F.col("messages")), template))
+    text = F.array_join(F.transform("pieces", lambda piece: F.concat(piece["lead"], piece["text"], piece["trail"])), "")
+    return parts.select("conv_id", "part", text.alias("text"), _loss_spans(F.col("pieces")).alias("loss_spans"))
+
+
+def _audit(parts: DataFrame, template: ChatTemplate) -> DataFrame:
     messages = read_messages(F.col("text"), template)
     lines = F.transform(messages, lambda message: F.concat_ws("\n", message["role"], message["text"], F.lit("")))
     trained = text_under_mask(F.col("text"), F.col("loss_spans"), template)

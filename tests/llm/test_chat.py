@@ -63,6 +63,17 @@ def test_an_endless_conversation_is_formatted_in_bounded_parts(spark):
     assert_rows(formatted.select("part", F.size(read_messages(F.col("text")))), [(0, 10), (1, 10), (2, 5)])
 
 
+def test_parts_go_by_the_number_of_messages_whatever_their_turn_numbers(strained):
+    tied = [(None, None, "user", f"{number:02d}") for number in range(25)]
+    sparse = [(2, turn * 10**6, "user", "x") for turn in range(-5, 5)]
+    formatted = format_chats(turns(strained, [*tied, *[(1, 7, "user", "x")] * 21, *sparse]), turns_per_part=10)
+    expected = [(None, part, [row[3] for row in tied[10 * part : 10 * part + 10]]) for part in range(3)]
+    expected += [(1, 0, ["x"] * 10), (1, 1, ["x"] * 10), (1, 2, ["x"]), (2, 0, ["x"] * 10)]
+    merged = [(conv_id, part, f"<s>user[SAYS]{'[MORE]'.join(texts)}</s>") for conv_id, part, texts in expected]
+    assert_rows(formatted.drop("loss_spans"), merged)
+    assert runs_no_python(formatted)
+
+
 def test_no_turns_give_no_rows(spark):
     assert audit_chats(turns(spark, [])).isEmpty()
 
