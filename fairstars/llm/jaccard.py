@@ -11,7 +11,10 @@ After Satuluri and Parthasarathy, "Bayesian locality sensitive hashing for fast
    each member's number of links and enough links to span the rest. Pairs never leave a task.
 
 A pair counts in the first band that it shares. Near copies meet in most bands, so buckets with the same first member
-are worked together, and their texts travel a few times instead of once per band.
+are worked together as one *group*, and their texts travel a few times instead of once per band.
+
+Counting links takes every tile of a group. Dropping duplicates does not, since sets that are already known to be in one
+class need not meet.
 """
 
 import hashlib
@@ -30,11 +33,15 @@ from fairstars.llm.support.steps import store
 from fairstars.operators.components import connected_components
 from fairstars.operators.skew import join_summary
 from fairstars.settings import shuffle_partitions
+from fairstars.sources.scratch import Steps
 
 # A set with more shingles than this fills more than one place of a block.
 SHINGLES_PER_PLACE = 2048
 PAIRS_AT_ONCE = 1 << 14
-TILE = ["anchor", "n_blocks", "low_block", "high_block"]
+# About this many sets of a full block also sit in its parent, which ties the blocks of a group into a binary tree.
+DELEGATES = 32
+GROUP = ["anchor", "n_blocks"]
+TILE = [*GROUP, "low_block", "high_block"]
 
 
 @dataclass(frozen=True)
@@ -69,27 +76,75 @@ def jaccard_join(
     shingle, so it links only to its copies; null, empty and blank texts are all copies of each other. Repeated rows are
     copies too, a null id comes after all others, and no documents give no rows.
     """
-    if width < 1 or block_size < 1 or not 0 < tolerance < 1:
-        raise ValueError("the width and the block size must be at least 1, and the tolerance between 0 and 1")
-    if not 0 < threshold <= 1 or minhash.chance_of_no_shared_band(threshold) > 0.01:
-        raise ValueError(f"the signatures serve thresholds from about 0.67 to 1, got {threshold}")
-    texts = docs.select(_row_key(), whole_text())
-    sketches = store(_sketch(texts, width))
-    sets = store(
-        sketches.groupBy("fingerprint")
-        .agg(
-            F.count("*").alias("n_copies"),
-            F.min("row").alias("row"),
-            *[F.any_value(name).alias(name) for name in ("n_shingles", "signature")],
+    search = _Search(docs, threshold, width, tolerance, block_size)
+    n_blocks = F.col("n_blocks")
+    seated = _seat(_group_members(search.sets, block_size), _block_among(n_blocks), F.lit(0), n_blocks - 1)
+    return search.outcome(search.verify(search.screen(seated), search.texts))
+
+
+def drop_near_duplicates(
+    docs: DataFrame, threshold: float = 0.8, width: int = 5, tolerance: float = 1e-7, block_size: int = 1024
+) -> DataFrame:
+    """The ``survivors`` of ``jaccard_join``, odd rows included, in time linear in the size of a class of near copies.
+
+    Sets first meet only within their blocks, which is enough to connect near copies. Then those outside the largest
+    class of a group meet all its members, so that every link that would join two classes is still found.
+    """
+    search = _Search(docs, threshold, width, tolerance, block_size)
+    with Steps() as steps:
+        members = store(_group_members(search.sets, block_size), steps)
+        crowd = members.where(F.col("n_blocks") > 1)
+        contenders = search.screen(_seat_within_blocks(members, block_size))
+        wanted = search.sets.join(contenders.select("set_id").union(crowd.select("set_id")), "set_id", "left_semi")
+        texts = store(search.texts.join(wanted.select("row"), "row"), steps)
+        links = search.verify(contenders, texts)
+        if not crowd.isEmpty():
+            loads = search.sets.select("set_id", _load())
+            classed = store(crowd.join(loads, "set_id").join(_components(links), "set_id", "left"), steps)
+            links = links.union(search.verify(search.screen(_seat_strays(classed, block_size)), texts))
+    return search.outcome(links).survivors()
+
+
+class _Search:
+    """The distinct ``sets`` and ``texts`` of a corpus, and the steps from seats in tiles to links and classes."""
+
+    def __init__(self, docs: DataFrame, threshold: float, width: int, tolerance: float, block_size: int):
+        if width < 1 or block_size < 1 or not 0 < tolerance < 1:
+            raise ValueError("the width and the block size must be at least 1, and the tolerance between 0 and 1")
+        if not 0 < threshold <= 1 or minhash.chance_of_no_shared_band(threshold) > 0.01:
+            raise ValueError(f"the signatures serve thresholds from about 0.67 to 1, got {threshold}")
+        self.docs, self.threshold, self.width = docs, threshold, width
+        self.fewest = minhash.fewest_matches(threshold, tolerance)
+        texts = docs.select(_row_key(), whole_text())
+        self.texts = texts.dropDuplicates(["row"])
+        self.sketches = store(_sketch(texts, width))
+        self.sets = store(
+            self.sketches.groupBy("fingerprint")
+            .agg(
+                F.count("*").alias("n_copies"),
+                F.min("row").alias("row"),
+                *[F.any_value(name).alias(name) for name in ("n_shingles", "signature")],
+            )
+            .withColumn("set_id", F.monotonically_increasing_id())
         )
-        .withColumn("set_id", F.monotonically_increasing_id())
-    )
-    fewest = minhash.fewest_matches(threshold, tolerance)
-    contenders = store(_drop_hopeless(_tile_members(sets, block_size), fewest))
-    seats = contenders.groupBy("set_id").agg(F.collect_list(F.struct(*TILE, "block", "bands")).alias("seats"))
-    with_texts = sets.join(seats, "set_id").join(texts.dropDuplicates(["row"]), "row")
-    members = with_texts.select("set_id", "n_copies", "signature", "text", F.inline("seats"))
-    return NearDuplicates(docs, sketches, store(_classify(sets, store(_verify(members, fewest, threshold, width)))))
+
+    def screen(self, seated: DataFrame) -> DataFrame:
+        """Each set once per tile in which the pruning leaves it a partner."""
+        members = (
+            seated.join(self.sets.select("set_id", "signature"), "set_id")
+            .withColumn("other", F.explode(F.sequence("first_other", "last_other")))
+            .withColumns({"low_block": F.least("block", "other"), "high_block": F.greatest("block", "other")})
+        )
+        return store(_drop_hopeless(members, self.fewest))
+
+    def verify(self, contenders: DataFrame, texts: DataFrame) -> DataFrame:
+        seats = contenders.groupBy("set_id").agg(F.collect_list(F.struct(*TILE, "block", "bands")).alias("seats"))
+        with_texts = self.sets.join(seats, "set_id").join(texts, "row")
+        members = with_texts.select("set_id", "n_copies", "signature", "text", F.inline("seats"))
+        return store(_verify(members, self.fewest, self.threshold, self.width))
+
+    def outcome(self, links: DataFrame) -> NearDuplicates:
+        return NearDuplicates(self.docs, self.sketches, store(_classify(self.sets, links)))
 
 
 def _row_key() -> Column:
@@ -114,10 +169,13 @@ def _sketch(texts: DataFrame, width: int) -> DataFrame:
     return map_batches(texts, sketch, f"row {row}, fingerprint binary, n_shingles long, signature array<long>")
 
 
-def _tile_members(sets: DataFrame, block_size: int) -> DataFrame:
-    """Each set once per tile that it is in, with its ``block`` and the mask of the ``bands`` that brought it there."""
-    places = F.greatest(F.col("n_shingles"), F.lit(SHINGLES_PER_PLACE)).alias("load")
-    entries = sets.select("set_id", places, F.posexplode("signature").alias("band", "key"))
+def _load() -> Column:
+    return F.greatest(F.col("n_shingles"), F.lit(SHINGLES_PER_PLACE)).alias("load")
+
+
+def _group_members(sets: DataFrame, block_size: int) -> DataFrame:
+    """Each set once per group that it is in, with the mask of the ``bands`` that brought it there."""
+    entries = sets.select("set_id", _load(), F.posexplode("signature").alias("band", "key"))
     buckets = store(
         entries.groupBy("key", "band")
         .agg(F.count("*").alias("n_sets"), F.sum("load").alias("load"), F.min("set_id").alias("anchor"))
@@ -125,15 +183,46 @@ def _tile_members(sets: DataFrame, block_size: int) -> DataFrame:
     )
     # A power of two, so that the buckets of one group of near copies are cut alike.
     doublings = F.greatest(F.ceil(F.log2(F.col("load") / (block_size * SHINGLES_PER_PLACE))), F.lit(0))
-    members = (
+    return (
         join_summary(entries.drop("load"), buckets, ["key", "band"], "n_sets")
         .groupBy("set_id", "anchor", F.pow(F.lit(2), doublings).cast("long").alias("n_blocks"))
         .agg(F.bit_or(F.expr("shiftleft(1L, band)")).alias("bands"))
-        .join(sets.select("set_id", "signature"), "set_id")
-        .withColumn("block", F.pmod(F.xxhash64("set_id"), "n_blocks"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
     )
-    return members.withColumns({"low_block": F.least("block", "other"), "high_block": F.greatest("block", "other")})
+
+
+def _block_among(n_blocks: Column) -> Column:
+    return F.pmod(F.xxhash64("set_id"), n_blocks)
+
+
+def _seat(members: DataFrame, block: Column, first_other: Column, last_other: Column) -> DataFrame:
+    """Put each member into a ``block`` of its group, from which it meets a range of blocks."""
+    others = first_other.alias("first_other"), last_other.alias("last_other")
+    return members.select("set_id", *GROUP, "bands", block.alias("block"), *others)
+
+
+def _seat_within_blocks(members: DataFrame, block_size: int) -> DataFrame:
+    """Every block meets only itself and its children's delegates. In a group of several, pairs count in any band."""
+    n_blocks, block = F.col("n_blocks"), F.col("block")
+    own = _block_among(n_blocks)
+    is_delegate = (own > 0) & (F.pmod(F.xxhash64("anchor", "set_id"), F.lit(max(block_size // DELEGATES, 1))) == 0)
+    blocks = F.when(is_delegate, F.array(own, F.shiftright(own, 1))).otherwise(F.array(own))
+    bands = F.when(n_blocks > 1, 2**minhash.BANDS - 1).otherwise(F.col("bands"))
+    return _seat(members.withColumn("bands", bands).withColumn("block", F.explode(blocks)), block, block, block)
+
+
+def _seat_strays(members: DataFrame, block_size: int) -> DataFrame:
+    """Sets outside their group's heaviest ``component`` get extra blocks, and only the tiles of those are formed."""
+    members = members.withColumn("component", F.coalesce("component", "set_id"))
+    classes = members.groupBy(*GROUP, "component").agg(F.sum("load").alias("load"), F.count("*").alias("n_sets"))
+    groups = classes.groupBy(*GROUP).agg(
+        F.max(F.struct("load", "component"))["component"].alias("heaviest"),
+        F.ceil((F.sum("load") - F.max("load")) / (block_size * SHINGLES_PER_PLACE)).alias("n_extra"),
+        F.sum("n_sets").alias("n_sets"),
+    )
+    n_blocks, n_extra, is_stray = F.col("n_blocks"), F.col("n_extra"), F.col("component") != F.col("heaviest")
+    block = F.when(is_stray, n_blocks + _block_among(n_extra)).otherwise(_block_among(n_blocks))
+    unsettled = join_summary(members, groups.where(n_extra > 0), GROUP, "n_sets")
+    return _seat(unsettled, block, F.when(is_stray, 0).otherwise(n_blocks), n_blocks + n_extra - 1)
 
 
 def _by_tile(members: DataFrame) -> DataFrame:
@@ -204,10 +293,13 @@ def _smallest_reachable(ids: np.ndarray, one: np.ndarray, other: np.ndarray) ->
     return ordered[roots[ranks]]
 
 
+def _components(links: DataFrame) -> DataFrame:
+    return connected_components(links.select("set_id", "root")).withColumnRenamed("node", "set_id")
+
+
 def _classify(sets: DataFrame, links: DataFrame) -> DataFrame:
-    components = connected_components(links.select("set_id", "root")).withColumnRenamed("node", "set_id")
     totals = links.groupBy("set_id").agg(F.sum("n_links").alias("n_links"))
-    linked = store(components.join(totals, "set_id").join(sets.select("set_id", "row"), "set_id"))
+    linked = store(_components(links).join(totals, "set_id").join(sets.select("set_id", "row"), "set_id"))
     firsts = linked.groupBy("component").agg(F.min("row").alias("first_row"), F.count("*").alias("n_sets"))
     labels = join_summary(linked.drop("row"), firsts, ["component"], "n_sets")
     return sets.join(labels, "set_id", "left").select(

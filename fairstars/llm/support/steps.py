@@ -2,20 +2,21 @@
 
 from pyspark.sql import DataFrame
 
-from fairstars.sources.scratch import checkpoint_as_table
+from fairstars.sources.scratch import Steps
 
 RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def store(frame: DataFrame) -> DataFrame:
+def store(frame: DataFrame, steps: Steps | None = None) -> DataFrame:
     """Compute ``frame`` into the shared folder and let Spark free its shuffles at once.
 
-    Later steps read the stored table, also after the loss of an executor, so nothing needs those shuffles again.
+    Later steps read the stored table, also after the loss of an executor, so nothing needs those shuffles again. The
+    table lasts as long as the application, or as the block of the given ``steps``.
     """
     conf = frame.sparkSession.conf
     before = conf.get(RELEASE_SHUFFLES)
     conf.set(RELEASE_SHUFFLES, "true")
     try:
-        return checkpoint_as_table(frame)
+        return (steps or Steps())(frame)
     finally:
         conf.set(RELEASE_SHUFFLES, before)

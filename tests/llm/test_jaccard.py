@@ -6,10 +6,10 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from fairstars.llm import minhash, queries
-from fairstars.llm.jaccard import jaccard_join
+from fairstars.llm import jaccard, minhash, queries
+from fairstars.llm.jaccard import drop_near_duplicates, jaccard_join
 from tests.llm.support import ODD_TEXTS, SAMPLE, documents, prose, sample_rows
-from tests.support import assert_rows
+from tests.support import assert_rows, frame
 
 
 def brute_force(rows):
@@ -62,6 +62,41 @@ def test_links_and_classes_match_brute_force(strained, block_size):
     assert_rows(found.survivors().select("doc_id", "text"), firsts)
 
 
+def test_dropping_duplicates_finds_the_links_that_the_blocks_alone_miss(strained):
+    rows = tangled_rows()
+    docs = documents(strained, rows)
+    kept = drop_near_duplicates(docs, block_size=2)
+    firsts = {row for row, (doc_id, class_id, _) in zip(rows, brute_force(rows)) if doc_id == class_id}
+    assert kept.columns == docs.columns
+    assert_rows(kept.select("doc_id", "text"), firsts)
+
+
+def test_every_stray_meets_its_whole_group_and_the_heaviest_class_never_meets_itself(spark):
+    classes = [0] * 30 + [30] * 5 + [None] * 6
+    rows = [(set_id, 0, 8, 1, jaccard.SHINGLES_PER_PLACE, own) for set_id, own in enumerate(classes)]
+    members = frame(spark, rows, "set_id long, anchor long, n_blocks long, bands long, load long, component long")
+    seats = jaccard._seat_strays(members, block_size=4).collect()
+    assert len(seats) == len(rows)
+    for one, other in combinations(seats, 2):
+        meet = one.first_other <= other.block <= one.last_other and other.first_other <= one.block <= other.last_other
+        assert meet == (max(one.set_id, other.set_id) >= 30)
+
+
+def test_a_large_class_of_near_copies_is_dropped_in_a_few_trips_per_text(spark, monkeypatch):
+    verify, trips = jaccard._Search.verify, []
+
+    def counted(search, contenders, texts):
+        trips.append(contenders.count())
+        return verify(search, contenders, texts)
+
+    monkeypatch.setattr(jaccard._Search, "verify", counted)
+    text = prose(200, 1)
+    docs = documents(spark, [(number, f"{text} copy{number}") for number in range(4000)])
+    assert_rows(drop_near_duplicates(docs, block_size=64).select("doc_id"), [(0,)])
+    # Meeting all 64 blocks would take each text on 64 trips.
+    assert sum(trips) < 4 * 4000
+
+
 def test_no_documents_give_no_rows(spark):
     found = jaccard_join(documents(spark, []))
     assert found.classes().isEmpty() and found.survivors().isEmpty()
