@@ -22,7 +22,7 @@ def drop_junk(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the first document of each group of exact and near copies."""
-    return jaccard.jaccard_join(docs).survivors()
+    return jaccard.drop_near_duplicates(docs)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
