@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fairstars.operators.ordering import number_rows, top_per_group
+from fairstars.settings import shuffle_partitions
 from fairstars.sources.scratch import checkpoint_as_table
 from fairstars.sources.tables import empty_table
 
@@ -52,8 +53,10 @@ def nearest_neighbours(
     bars = checkpoint_as_table(_least_true_similarities(vectors, k))
     for attempt in count_from():
         size = max(min(block_size << attempt, MAX_BLOCK_SIZE), k + 1)
-        more = _search_orders(vectors, k, size, count, dimensions, [seed, attempt])
-        distinct = found.drop("position").union(more).groupBy("id", "neighbour_id")
+        # Only a candidate at least as close as the last of a full list can enter it.
+        floors = found.where(F.col("position") == k).select("id", F.col("similarity").alias("floor"))
+        more = _search_orders(vectors, floors, k, size, count, dimensions, [seed, attempt])
+        distinct = found.drop("position").union(more).repartition("id").groupBy("id", "neighbour_id")
         distinct = distinct.agg(F.max("similarity").alias("similarity"))
         found = checkpoint_as_table(top_per_group(distinct, ["id"], [F.desc("similarity"), "neighbour_id"], k))
         is_true = F.col("similarity") >= F.col("bar") - 1e-12
@@ -79,7 +82,9 @@ def _least_true_similarities(vectors: DataFrame, k: int) -> DataFrame:
     return top_per_group(closest, ["id"], [F.desc("similarity")], k).groupBy("id").agg(F.min("similarity").alias("bar"))
 
 
-def _search_orders(vectors: DataFrame, k: int, size: int, count: int, dimensions: int, seed: list[int]) -> DataFrame:
+def _search_orders(
+    vectors: DataFrame, floors: DataFrame, k: int, size: int, count: int, dimensions: int, seed: list[int]
+) -> DataFrame:
     orders = ORDERS_PER_PASS
     planes = np.random.default_rng(seed).normal(size=(dimensions, orders * HYPERPLANES))
     bit_values = 1 << np.arange(HYPERPLANES)
@@ -90,12 +95,15 @@ def _search_orders(vectors: DataFrame, k: int, size: int, count: int, dimensions
         return pd.Series(list(sides @ bit_values))
 
     def search(block: pd.DataFrame) -> pd.DataFrame:
+        block = block.sort_values("position")
         ids, points = block["id"].to_numpy(), np.stack(block["vector"])
         cosines = np.clip(points @ points.T, -1, 1)
         np.fill_diagonal(cosines, -np.inf)
         found = min(k, len(ids) - 1)
         rows = np.repeat(np.arange(len(ids)), found)
         columns = np.argpartition(-cosines, found, axis=1)[:, :found].ravel()
+        is_close = cosines[rows, columns] >= block["floor"].fillna(-1).to_numpy()[rows]
+        rows, columns = rows[is_close], columns[is_close]
         return pd.DataFrame({"id": ids[rows], "neighbour_id": ids[columns], "similarity": cosines[rows, columns]})
 
     keyed = vectors.select("id", "vector", F.posexplode(sort_keys("vector")).alias("order", "key"))
@@ -103,6 +111,9 @@ def _search_orders(vectors: DataFrame, k: int, size: int, count: int, dimensions
     block = F.least(F.floor((F.col("position") - 1) % count / size), F.lit(max(count // size - 1, 0)))
     # Vectors too close for any hyperplane to part are lined up along an axis, a different one in each order.
     along_axis = F.col("vector")[F.col("order") % dimensions]
-    ordered = number_rows(keyed, ["order", "key", along_axis, "id"])
-    blocks = ordered.select("order", block.alias("block"), "id", "vector")
+    # The orders are sorted without the vectors, which then travel only to their blocks.
+    ordered = number_rows(keyed.select("order", "key", along_axis.alias("axis"), "id"), ["order", "key", "axis", "id"])
+    points = vectors.select("id", "vector").join(floors, "id", "left")
+    blocks = ordered.select("order", block.alias("block"), "position", "id").join(points, "id")
+    blocks = blocks.repartition(shuffle_partitions(blocks), "order", "block")
     return blocks.groupBy("order", "block").applyInPandas(search, NEIGHBOUR_SCHEMA)
