@@ -46,3 +46,16 @@ def test_each_pass_of_the_product_vectors_is_stored_and_replaces_the_one_before(
     with mock.patch.object(BipartiteGraph, "send", watched):
         assert tastes.product_vectors(reviews_of(spark, 100), dimensions=4).count() == 100
     assert remaining == [0, 1, 1, 1, 1, 1]
+
+
+def raw_checkpoints(spark, compute) -> list[set[str]]:
+    """The columns of every frame that is stored uncompressed."""
+    kind = type(spark.range(0))
+    with mock.patch.object(kind, "checkpoint", autospec=True, side_effect=kind.checkpoint) as stored:
+        compute()
+    return [set(call.args[0].columns) for call in stored.call_args_list]
+
+
+def test_communities_store_their_scored_links_and_members_compressed(spark):
+    stored = raw_checkpoints(spark, lambda: tastes.taste_communities(reviews_of(spark, 100), 2))
+    assert not any({"score", "home"} & columns for columns in stored)
