@@ -1,12 +1,15 @@
 """What the larger analyses shuffle and store, which decides how far they scale."""
 
 import time
+from collections import Counter
 from pathlib import Path
 from unittest import mock
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from fairstars.models import tastes
+from fairstars.models import recommendations, tastes
 from fairstars.operators.bipartite import BipartiteGraph
 from fairstars.sources import scratch
 from fairstars.sources.tables import as_reviews
@@ -59,3 +62,38 @@ def raw_checkpoints(spark, compute) -> list[set[str]]:
 def test_communities_store_their_scored_links_and_members_compressed(spark):
     stored = raw_checkpoints(spark, lambda: tastes.taste_communities(reviews_of(spark, 100), 2))
     assert not any({"score", "home"} & columns for columns in stored)
+
+
+def best_sums(histories: list[list[int]], lists: dict[int, dict[int, float]], length: int) -> dict[int, list]:
+    """One tile's offers, where every product is fully approved and has one reviewer."""
+    lists = {place: {**related, place: -np.inf} for place, related in lists.items()}
+    lists[recommendations.APPROVALS] = dict.fromkeys(lists, 1.0)
+    rows = [
+        {"place": place, "target_block": 0, "targets": [*related], "weights": [*related.values()], "n_users": 1}
+        for place, related in lists.items()
+    ]
+    entries = pa.table({"user_id": [str(user) for user in range(len(histories))], "places": histories})
+    best = recommendations._best_sums(entries, pa.Table.from_pylist(rows), length, 1).to_pylist()
+    return {int(row["user_id"]): list(zip(row["negated_strength"], row["place"])) for row in best}
+
+
+def test_the_best_sums_of_a_tile_equal_brute_force():
+    dice, places = np.random.default_rng(0), np.arange(1, 201)
+    lists = {p: {t: float(dice.integers(1, 5)) for t in dice.choice(places, 400 // p).tolist()} for p in range(1, 201)}
+    popularity = 1 / places / (1 / places).sum()
+    histories = [dice.choice(places, size, False, popularity).tolist() for size in [1, 2, 5, 20, 195, 200] * 100]
+    found = best_sums(histories, lists, 10)
+    for user, own in enumerate(histories):
+        sums = Counter()
+        for place in own:
+            sums.update(lists[place])
+        assert found.get(user, []) == sorted((-sums[place], place) for place in sums.keys() - own)[:10]
+
+
+def test_the_relations_of_a_best_seller_are_not_added_up_for_each_of_its_buyers():
+    others = range(2, 5_002)
+    lists = {1: dict.fromkeys(others, 1.0), **{place: {1: 1.0} for place in others}}
+    with mock.patch.object(recommendations, "run_positions", side_effect=recommendations.run_positions) as listed:
+        found = best_sums([[1, place] for place in others], lists, 2)
+    assert found[0] == [(-1.0, 3), (-1.0, 4)] and found[4_999] == [(-1.0, 2), (-1.0, 3)]
+    assert sum(call.args[1].sum() for call in listed.call_args_list) < 20 * len(others)
