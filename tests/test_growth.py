@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from fairstars.models import recommendations, tastes
 from fairstars.operators.bipartite import BipartiteGraph
+from fairstars.operators.factorization import Shape, factorize
 from fairstars.sources import scratch
 from fairstars.sources.tables import as_reviews
-from tests.support import rows_of
+from tests.support import configured, measured, rows_of
 
 
 def reviews_of(spark, n_users: int):
@@ -97,3 +98,23 @@ def test_the_relations_of_a_best_seller_are_not_added_up_for_each_of_its_buyers(
         found = best_sums([[1, place] for place in others], lists, 2)
     assert found[0] == [(-1.0, 3), (-1.0, 4)] and found[4_999] == [(-1.0, 2), (-1.0, 3)]
     assert sum(call.args[1].sum() for call in listed.call_args_list) < 20 * len(others)
+
+
+def shuffled_rows(spark, compute) -> int:
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}), measured(spark) as work:
+        compute()
+    return work["shuffled"]
+
+
+def assert_an_iteration_shuffles_no_row_per_node(spark, iterate) -> None:
+    reviews = reviews_of(spark, 1_000)
+    once, twice = [shuffled_rows(spark, lambda times=times: iterate(reviews, times)) for times in (1, 2)]
+    assert twice - once < 100
+
+
+def test_the_vectors_of_all_tried_shapes_travel_by_block(spark):
+    def fit(reviews, iterations):
+        links = reviews.select("user_id", "product_id", F.col("rating").alias("target"))
+        factorize(links, [Shape(2, 0.1), Shape(4, 0.2)], iterations)
+
+    assert_an_iteration_shuffles_no_row_per_node(spark, fit)
