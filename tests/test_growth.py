@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from fairstars.models import recommendations, tastes
+from fairstars.models import ratings, recommendations, tastes
 from fairstars.operators.bipartite import BipartiteGraph
 from fairstars.operators.factorization import Shape, factorize
 from fairstars.sources import scratch
@@ -118,3 +118,13 @@ def test_the_vectors_of_all_tried_shapes_travel_by_block(spark):
         factorize(links, [Shape(2, 0.1), Shape(4, 0.2)], iterations)
 
     assert_an_iteration_shuffles_no_row_per_node(spark, fit)
+
+
+def assert_no_raw_checkpoint_of_links(spark, compute) -> None:
+    assert not any({"user_id", "product_id"} <= columns for columns in raw_checkpoints(spark, compute))
+
+
+def test_the_rating_model_stores_votes_and_predictions_compressed(spark, tmp_path):
+    reviews = reviews_of(spark, 100)
+    feed = reviews.withColumn("event_id", F.col("ts"))
+    assert_no_raw_checkpoint_of_links(spark, lambda: ratings.predict_ratings(reviews, feed, str(tmp_path / "model")))
