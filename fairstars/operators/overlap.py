@@ -1,24 +1,30 @@
 """Exact joins that find pairs of sets with enough in common, without pairing everyone who holds a popular item.
 
-The input is a table of *entries*: a ``member`` (say, a product) holds an ``item`` (say, one of its reviewers). Both
-joins rest on prefix filtering (Chaudhuri, Ganti and Kaushik, ICDE 2006): members that share k items must share one
-that is not among the k - 1 most crowded items of either. So each member sets its most crowded items aside, candidates
-meet only on the remaining ones, and the items set aside are looked up for those candidates alone. No member, item or
-pair is dropped. Where a crowded item cannot be set aside, its holders meet in tiles spread over many tasks.
+The input is a table of *entries*: a ``member`` (say, a product) holds an ``item`` (say, one of its reviewers). Meetings
+on ordinary items are counted inside tasks, by ``fairstars.operators.meetings``, and only pairs that crowded items could
+lift to the required overlap go on.
+
+For crowded items, both joins rest on prefix filtering (Chaudhuri, Ganti and Kaushik, ICDE 2006): members that share k
+items must share one that is not among the k - 1 most crowded items of either. So each member sets its most crowded
+items aside, candidates meet only on the remaining ones, and the items set aside are looked up for those candidates
+alone. No member, item or pair is dropped. Where a crowded item cannot be set aside, its holders meet in tiles spread
+over many tasks.
 
 Members with too many crowded items to set them all aside are *dense*. They have to be compared with each other, which
-is quadratic at worst, but their pairs are neither stored nor shuffled: dense members bring all their entries to a tile,
-and the tile of a pair's first shared item finishes that pair. A caller that keeps the best few per member does so in
-the same task.
+is quadratic at worst, but their pairs that share only crowded items are neither stored nor shuffled: dense members
+bring all their entries to a tile, and the tile of a pair's first shared item finishes that pair. A caller that keeps
+the best few per member does so in the same task.
 """
 
 from collections.abc import Callable, Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fairstars.operators.ordering import top_per_group, totals_before
-from fairstars.operators.skew import join_salted, join_summary
+from fairstars.operators.meetings import TAG_BITS, promising_meetings
+from fairstars.operators.ordering import number_rows, top_per_group, totals_before
+from fairstars.operators.skew import join_salted, join_summary, sift
 from fairstars.settings import CROWDED_ITEM, shuffle_partitions
 from fairstars.sources.scratch import checkpoint, checkpoint_as_table
 
@@ -31,6 +37,11 @@ BITMAP = [f"bits{word}" for word in range(8)]
 # A member with more entries than this travels entry by entry, never as one row. That changes no result.
 MAX_PACKED_ENTRIES = 256
 
+# A member's tag has a bit for each of its crowded items, and above those the number of items whose bit was taken.
+# The greatest such number stands for any.
+CROWDED_BITS = 28
+MANY_COLLISIONS = 2 ** (TAG_BITS - CROWDED_BITS) - 1
+
 Term = Callable[[Column, Column], Column]
 
 
@@ -53,52 +64,122 @@ def pairs_sharing_items(
     if slot and sums:
         raise ValueError("sums need a single value per member and item, so they cannot be combined with slots")
     cell, sums, agree = ["item", *slot], sums or {}, agree or (lambda one, other: F.lit(True))
-    members, coded = _set_crowded_items_aside(checkpoint(entries), min_shared, slot)
-    pairs = _pairs_by_entry(members, coded, cell, min_shared, sums, agree)
+    entries = checkpoint_as_table(entries)
+    ordinary, crowded, n_meetings = _split_by_crowd(entries, slot)
+    members, coded = _set_crowded_items_aside(entries, crowded, min_shared, slot)
+    matches = _meet_on_ordinary_items(ordinary, members, n_meetings, cell, min_shared)
+    if not coded.where(~F.col("is_aside")).isEmpty():
+        matches = matches.union(_meet_on_open_items(coded, cell, min_shared).select(*matches.columns))
+    pairs = _pairs_by_entry(matches, members, coded, cell, min_shared, sums, agree)
     dense = members.where("is_dense")
-    return pairs if dense.isEmpty() else pairs.union(_dense_pairs(dense, coded, cell, min_shared, sums, agree))
+    if dense.isEmpty():
+        return pairs
+    holdings = ordinary.unionByName(crowded, allowMissingColumns=True)
+    return pairs.union(_dense_pairs(dense, holdings, coded, cell, min_shared, sums, agree))
+
+
+def _split_by_crowd(entries: DataFrame, slot: Sequence[str] = ()) -> tuple[DataFrame, DataFrame, int]:
+    """The entries of ordinary items, those of crowded items with their ``crowd``, and how many pairs the former make.
+
+    An item's crowd is the size of its fullest slot. Items are counted by a digest; those that share one merely seem
+    more crowded. Most entries whose item nobody else holds are left out.
+    """
+    marked, size = entries.dropna(subset=["member", "item", *slot]), F.col("count")
+    marked = marked.withColumn("_item", F.xxhash64("item"))
+    figures = [F.max(size).alias("crowd"), F.sum(size).alias("n_entries"), F.sum(size * (size - 1)).alias("n_ends")]
+    items = marked.groupBy("_item", *slot).count().groupBy("_item").agg(*figures)
+    items, is_crowded = checkpoint_as_table(items.where(F.col("crowd") > 1)), F.col("crowd") > CROWDED_ITEM.of(entries)
+    n_meetings = (items.where(~is_crowded).agg(F.sum("n_ends")).first()[0] or 0) // 2
+
+    crowds = items.where(is_crowded)
+    suspects = join_summary(sift(marked, crowds.select("_item")), crowds, ["_item"], "n_entries", "left")
+    suspects = checkpoint_as_table(suspects.select(*entries.columns, "crowd"))
+    cleared = sift(sift(marked, items.select("_item")), crowds.select("_item"), "left_anti").drop("_item")
+    ordinary = cleared.unionByName(suspects.where(F.isnull("crowd")).drop("crowd"))
+    return ordinary, suspects.where(is_crowded), n_meetings
+
+
+def _meet_on_ordinary_items(
+    ordinary: DataFrame, members: DataFrame, n_meetings: int, cell: list[str], min_shared: int
+) -> DataFrame:
+    """Matches of the pairs that reach ``min_shared`` with the crowded items that their tags allow, the ``unseen``."""
+    half = CROWDED_BITS // 2
+    bit_counts = np.uint8([number.bit_count() for number in range(2**half)])
+
+    def is_promising(counts: np.ndarray, tags_a: np.ndarray, tags_b: np.ndarray) -> np.ndarray:
+        common, collisions = tags_a & tags_b, np.minimum(tags_a, tags_b) >> CROWDED_BITS
+        n_bits = bit_counts[common & 2**half - 1] + bit_counts[common >> half & 2**half - 1]
+        return (counts + n_bits + collisions >= min_shared) | (collisions == MANY_COLLISIONS)
+
+    # Only with slots can a pair meet twice on one item, so only then must a match name it.
+    named = ["item"] if len(cell) > 1 else []
+    cells = F.struct(*cell) if named else F.col("item")
+    value = F.struct("item", "value") if named else F.col("value")
+    entries = ordinary.select("member", cells.alias("cell"), value.alias("value"))
+    met = promising_meetings(entries, members, n_meetings, is_promising)
+
+    collisions = F.shiftright(F.least("tag_a", "tag_b"), CROWDED_BITS)
+    n_bits = F.bit_count(F.col("tag_a").bitwiseAND(F.col("tag_b")) % 2**CROWDED_BITS)
+    unseen = F.when(collisions == MANY_COLLISIONS, min_shared).otherwise(n_bits + collisions).alias("unseen")
+    values = [F.col(f"value_{end}.value" if named else f"value_{end}").alias(f"value_{end}") for end in "ab"]
+    return met.select("a", "b", *[f"value_a.{name}" for name in named], unseen, *values)
 
 
 def _pairs_by_entry(
-    members: DataFrame, coded: DataFrame, cell: list[str], min_shared: int, sums: dict[str, Term], agree: Term
+    matches: DataFrame,
+    members: DataFrame,
+    coded: DataFrame,
+    cell: list[str],
+    min_shared: int,
+    sums: dict[str, Term],
+    agree: Term,
 ) -> DataFrame:
-    """The pairs in which at most one member is dense."""
+    """The pairs that have ``matches``, completed by their crowded items on which they did not meet."""
     values = F.col("value_a"), F.col("value_b")
     terms = {"n_common": F.lit(1), **{name: term(*values) for name, term in sums.items()}}
     totals = [F.sum(name).alias(name) for name in terms]
 
-    def shared_items(matches: DataFrame) -> DataFrame:
-        """One row per pair and item, with its terms and the most items that can have been set aside by the pair."""
-        unseen = F.least("n_aside_a", "n_aside_b").alias("unseen")
-        named_terms = [term.alias(name) for name, term in terms.items()]
-        items = matches.where(agree(*values)).select("a", "b", "item", unseen, *named_terms)
-        return items.distinct() if len(cell) > 1 else items
+    def shared_items(found: DataFrame) -> DataFrame:
+        """One row per pair and item, with its terms and the most items that the pair can share ``unseen``."""
+        columns = ["a", "b", "unseen", *[term.alias(name) for name, term in terms.items()]]
+        found = found.where(agree(*values))
+        return found.select("item", *columns).distinct().drop("item") if len(cell) > 1 else found.select(*columns)
 
-    candidates = checkpoint(
-        shared_items(_meet_on_open_items(coded, cell, min_shared))
+    in_order = F.col("a") < F.col("b")
+    swapped = {"a": "b", "b": "a", "value_a": "value_b", "value_b": "value_a"}
+    matches = matches.withColumns({own: F.when(in_order, F.col(own)).otherwise(F.col(swapped[own])) for own in swapped})
+    candidates = checkpoint_as_table(
+        shared_items(matches)
         .groupBy("a", "b")
         .agg(F.max("unseen").alias("unseen"), *totals)
         .where(F.col("n_common") + F.col("unseen") >= min_shared)
     )
     unchecked = candidates.where(F.col("unseen") > 0).select("a", "b")
-    remainder = shared_items(_look_up_items_set_aside(unchecked, coded, cell)).drop("item")
+    remainder = shared_items(_look_up_crowded_items(unchecked, coded, cell).withColumn("unseen", F.lit(0)))
     pairs = candidates.unionByName(remainder).groupBy("a", "b").agg(*totals).where(F.col("n_common") >= min_shared)
 
     for end in ("a", "b"):
         names = members.select("code", "member", "size").toDF(end, f"member_{end}", f"size_{end}")
-        pairs = join_summary(pairs, candidates.groupBy(end).count().join(names, end), [end], "count").drop("count")
+        names = checkpoint_as_table(candidates.groupBy(end).count().join(names, end))
+        pairs = join_summary(pairs, names, [end], "count").drop("count")
     return pairs.select("member_a", "member_b", "size_a", "size_b", *terms)
 
 
 def _dense_pairs(
-    dense: DataFrame, coded: DataFrame, cell: list[str], min_shared: int, sums: dict[str, Term], agree: Term
+    dense: DataFrame,
+    holdings: DataFrame,
+    coded: DataFrame,
+    cell: list[str],
+    min_shared: int,
+    sums: dict[str, Term],
+    agree: Term,
 ) -> DataFrame:
-    """The pairs of two dense members. Within a pair, cells are matched by a 64-bit digest."""
-    entries, digest = coded.where("is_dense"), F.xxhash64(*cell)
+    """The pairs of dense members that share only crowded items. Within a pair, cells are matched by a 64-bit digest."""
+    entries, digest = sift(holdings, dense.select("member")).join(dense, "member"), F.xxhash64(*cell)
     listed = F.sort_array(F.collect_list(F.struct("crowd", *cell, digest.alias("digest"), "value")))
     lists = {"cells": listed["digest"], "items": listed["item"], "values": listed["value"]}
-    packed = entries.groupBy("code").agg(*[column.alias(name) for name, column in lists.items()])
-    visits = entries.where(~F.col("is_aside")).join(packed.join(dense.select("code", "member", "size"), "code"), "code")
+    packed = entries.groupBy("member", "code", "size").agg(*[column.alias(name) for name, column in lists.items()])
+    visits = coded.where(F.col("is_dense") & ~F.col("is_aside")).join(checkpoint_as_table(packed), "code")
     ends = [_as_end(visits, cell, end, ["member", "size", *lists]) for end in "ab"]
 
     def look_up(name: str, end: str, shared: Column) -> Column:
@@ -122,55 +203,61 @@ def _dense_pairs(
 
 def _as_end(coded: DataFrame, cell: Sequence[str], end: str, more: Sequence[str] = ()) -> DataFrame:
     """Coded entries renamed for one end of a pair, ``a`` or ``b``."""
-    names = ["value", "n_aside", "n_collisions", "is_dense", *BITMAP, *more]
+    names = ["value", "n_aside", "n_collisions", "is_dense", "is_aside", *BITMAP, *more]
     return coded.select(*cell, "crowd", F.col("code").alias(end), *[F.col(one).alias(f"{one}_{end}") for one in names])
 
 
 def _meet_on_open_items(coded: DataFrame, cell: Sequence[str], min_shared: int) -> DataFrame:
-    """Matches on items that neither member set aside, for pairs whose bitmaps allow a large enough overlap."""
+    """Matches on crowded items that neither member set aside, for pairs whose bitmaps allow a large enough overlap."""
     open_entries = coded.where(~F.col("is_aside"))
     sparse = open_entries.where(~F.col("is_dense"))
     in_order = F.col("a") < F.col("b")
     met = _join_in_tiles(_as_end(sparse, cell, "a"), _as_end(open_entries, cell, "b"), cell)
     met = met.where((in_order | F.col("is_dense_b")) & (_most_shared_by_bitmaps() >= min_shared))
-    swapped = {"a": "b", "b": "a", "value_a": "value_b", "value_b": "value_a"}
-    return met.withColumns({own: F.when(in_order, F.col(own)).otherwise(F.col(swapped[own])) for own in swapped})
+    return met.withColumn("unseen", F.least("n_aside_a", "n_aside_b"))
 
 
-def _look_up_items_set_aside(pairs: DataFrame, coded: DataFrame, cell: Sequence[str]) -> DataFrame:
-    """The pairs' remaining matches. By the order of codes, whatever ``b`` set aside, ``a`` did too if it holds it."""
-    probes = join_salted(pairs, _as_end(coded.where("is_aside"), cell, "a"), ["a"], fans_out=len(cell) > 1)
-    crowded = _as_end(coded.where(F.col("crowd") > CROWDED_ITEM.of(coded)), cell, "b").drop("crowd")
-    return join_salted(probes, crowded, ["b", *cell])
+def _look_up_crowded_items(pairs: DataFrame, coded: DataFrame, cell: Sequence[str]) -> DataFrame:
+    """The pairs' remaining matches: on the items set aside or, for two dense members, on all crowded ones.
+
+    By the order of codes, whatever ``b`` set aside, ``a`` did too if it holds it.
+    """
+    unmet = _as_end(coded.where(F.col("is_aside") | F.col("is_dense")), cell, "a")
+    probes = join_salted(pairs, unmet, ["a"], fans_out=len(cell) > 1)
+    probes = checkpoint_as_table(probes.select("a", "b", *cell, "value_a", "is_aside_a"))
+    return join_salted(probes, _as_end(coded, cell, "b"), ["b", *cell]).where(F.col("is_aside_a") | F.col("is_dense_b"))
 
 
-def _set_crowded_items_aside(entries: DataFrame, min_shared: int, slot: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """The members with enough items, each with a numeric ``code``, and their entries marked with ``is_aside``.
+def _set_crowded_items_aside(
+    entries: DataFrame, crowded: DataFrame, min_shared: int, slot: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The members with enough items, each with a ``code`` and a ``tag``, and their crowded entries with ``is_aside``.
 
-    Items are ordered by their crowd, the size of their fullest slot. A member sets aside its last ``min_shared - 1``
-    items as far as they are crowded, and codes rise with the first item set aside.
+    Items are ordered by their crowd. A member sets aside its last ``min_shared - 1`` items as far as they are crowded,
+    and codes rise with the first item set aside.
     """
-    items = entries.groupBy("item", *slot).agg(F.count("*").alias("crowd")).withColumn("n_entries", F.col("crowd"))
-    if slot:
-        items = items.groupBy("item").agg(F.max("crowd").alias("crowd"), F.sum("crowd").alias("n_entries"))
-    entries = checkpoint(join_summary(entries, items, ["item"], "n_entries").drop("n_entries"))
-
-    holdings = entries.select("member", "item", "crowd")
-    holdings = holdings.groupBy(*holdings.columns).count() if slot else holdings.withColumn("count", F.lit(1))
-    is_crowded = F.col("crowd") > CROWDED_ITEM.of(entries)
-    is_dense = ((F.count_if(is_crowded) >= min_shared) & (F.sum("count") <= MAX_PACKED_ENTRIES)).alias("is_dense")
-    sizes = holdings.groupBy("member").agg(F.count("*").alias("size"), is_dense, *_bitmap())
-    sizes = sizes.where(F.col("size") >= min_shared)
-    crowded = holdings.where(is_crowded)
-    place = F.struct("crowd", "item")
+    size = F.count_distinct("item") if slot else F.count("item")
+    sizes = entries.groupBy("member").agg(size.alias("size"), F.count("*").alias("n_entries"))
+    holdings, place = crowded.select("member", "item", "crowd"), F.struct("crowd", "item")
+    holdings = holdings.distinct() if slot else holdings
+
+    bits = F.bit_or(F.expr(f"shiftleft(1L, pmod(hash(item), {CROWDED_BITS}))"))
+    tag = F.shiftleft(F.least(F.count("*") - F.bit_count(bits), F.lit(MANY_COLLISIONS)), CROWDED_BITS) + bits
+    tags = holdings.groupBy("member").agg(tag.alias("tag"), (F.count("*") >= min_shared).alias("has_open"))
     aside = (
-        top_per_group(crowded, ["member"], [F.desc("crowd"), F.desc("item")], min_shared - 1)
+        top_per_group(holdings, ["member"], [F.desc("crowd"), F.desc("item")], min_shared - 1)
         .groupBy("member")
         .agg(F.count("*").alias("n_aside"), F.min(place).alias("first_aside"))
     )
-    members = sizes.join(aside, "member", "left").orderBy(F.asc_nulls_first("first_aside"), "member")
-    members = checkpoint_as_table(members.withColumn("code", F.monotonically_increasing_id()))
-    coded = join_summary(entries.where(F.col("crowd") > 1), members, ["member"], "size").select(
+    members = sizes.where(F.col("size") >= min_shared).join(tags, "member", "left").join(aside, "member", "left")
+    members = number_rows(members.fillna({"tag": 0, "has_open": False}), ["first_aside", "member"], "code")
+    is_dense = F.col("has_open") & (F.col("n_entries") <= MAX_PACKED_ENTRIES)
+    members = checkpoint_as_table(members.withColumn("is_dense", is_dense))
+
+    # Only members that meet on a crowded item need a bitmap.
+    bitmaps = sift(entries, members.where("has_open").select("member")).groupBy("member").agg(*_bitmap())
+    described = members.where(F.col("tag") > 0).join(bitmaps, "member", "left")
+    coded = join_summary(crowded, described, ["member"], "n_entries").select(
         "code",
         "item",
         *slot,
@@ -182,7 +269,7 @@ def _set_crowded_items_aside(entries: DataFrame, min_shared: int, slot: Sequence
         F.zeroifnull("n_aside").alias("n_aside"),
         F.coalesce(place >= F.col("first_aside"), F.lit(False)).alias("is_aside"),
     )
-    return members, checkpoint(coded)
+    return members, checkpoint_as_table(coded)
 
 
 def _bitmap() -> list[Column]:

@@ -9,12 +9,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+from fairstars.analytics import similarity
 from fairstars.models import ratings, recommendations, tastes
 from fairstars.operators.bipartite import BipartiteGraph
 from fairstars.operators.factorization import Shape, factorize
 from fairstars.sources import scratch
 from fairstars.sources.tables import as_reviews
-from tests.support import configured, measured, rows_of
+from tests.support import assert_rows, configured, measured, rows_of
 
 
 def reviews_of(spark, n_users: int):
@@ -128,3 +129,16 @@ def test_the_rating_model_stores_votes_and_predictions_compressed(spark, tmp_pat
     reviews = reviews_of(spark, 100)
     feed = reviews.withColumn("event_id", F.col("ts"))
     assert_no_raw_checkpoint_of_links(spark, lambda: ratings.predict_ratings(reviews, feed, str(tmp_path / "model")))
+
+
+def assert_chance_meetings_are_not_shuffled(spark, query, members: str = "product") -> None:
+    """The members are the lines of a finite plane and hold their points, so any two meet once at most."""
+    order = 47
+    point = f"id % {order} * {order} + (id DIV {order**2} * id + id DIV {order}) % {order} AS item"
+    plane = spark.range(order**3).selectExpr(f"id DIV {order} AS member", point, "id % 5 + 1 AS rating")
+    reviews = as_reviews(plane, *(["member", "item"] if members == "product" else ["item", "member"]), "rating")
+    assert shuffled_rows(spark, lambda: assert_rows(query(reviews), [])) < 6 * order**3
+
+
+def test_reviewers_who_meet_once_are_not_shuffled_as_pairs(spark):
+    assert_chance_meetings_are_not_shuffled(spark, similarity.similar_reviewers, "user")
