@@ -142,3 +142,7 @@ def assert_chance_meetings_are_not_shuffled(spark, query, members: str = "produc
 
 def test_reviewers_who_meet_once_are_not_shuffled_as_pairs(spark):
     assert_chance_meetings_are_not_shuffled(spark, similarity.similar_reviewers, "user")
+
+
+def test_products_that_meet_once_are_not_shuffled_for_a_cosine(spark):
+    assert_chance_meetings_are_not_shuffled(spark, similarity.similar_products)
