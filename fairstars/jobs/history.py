@@ -1,6 +1,6 @@
 """Every user's rating of each product as periods of validity, kept right when changes come late or again."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fairstars.analytics.reviewers import PAIR
@@ -8,6 +8,7 @@ from fairstars.functions.changes import change_objection, rating_after_change
 from fairstars.functions.validity import is_finite
 from fairstars.jobs.incremental import ARCHIVE_BATCH
 from fairstars.operators.ordering import with_previous
+from fairstars.operators.skew import split_hot
 from fairstars.sources.scratch import Steps
 from fairstars.sources.stored import KeyedTable
 
@@ -59,7 +60,7 @@ class RatingHistory:
                 continue
             with Steps() as store:
                 pairs = store(self.entries.changes(batch).select(*PAIR).distinct())
-                derived = store(_periods(self.entries.read(before=batch + 1, keys=pairs)))
+                derived = store(_periods(store(self.entries.read(before=batch + 1, keys=pairs))))
                 # A period that no longer starts where it did stays behind without a rating.
                 gone = self.periods.read(before=batch, keys=pairs).join(derived, self.periods.key, "left_anti")
                 emptied = gone.select(*self.periods.key)
@@ -75,7 +76,13 @@ class RatingHistory:
 
 
 def _periods(entries: DataFrame) -> DataFrame:
-    said = with_previous(entries.select(*MOMENT, "entry.rating"), PAIR, ["ts"], "rating", "earlier_rating")
-    turns = said.where(~F.col("rating").eqNullSafe(F.col("earlier_rating")))
-    ended = with_previous(turns, PAIR, [F.desc("ts")], "ts", "valid_to")
+    """One sort serves all ordinary pairs. Only the entries of a hot pair are numbered and joined across tasks."""
+    ordinary, hot = split_hot(entries.select(*MOMENT, "entry.rating"), PAIR)
+    is_turn = ~F.col("rating").eqNullSafe(F.col("earlier_rating"))
+    in_time = Window.partitionBy(*PAIR).orderBy("ts")
+    turns = ordinary.withColumn("earlier_rating", F.lag("rating").over(in_time)).where(is_turn)
+    ended = turns.withColumn("valid_to", F.lead("ts").over(in_time))
+    if hot is not None:
+        turns = with_previous(hot, PAIR, ["ts"], "rating", "earlier_rating").where(is_turn)
+        ended = ended.unionByName(with_previous(turns, PAIR, [F.desc("ts")], "ts", "valid_to"))
     return ended.where(F.col("rating").isNotNull()).select(*PAIR, F.col("ts").alias("valid_from"), "valid_to", "rating")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fairstars.operators.skew import join_salted
+from fairstars.operators.skew import join_salted, sift
 from fairstars.sources.files import child_names, file_system, hadoop_path, rename
 from fairstars.sources.tables import empty_table
 
@@ -141,11 +141,11 @@ class KeyedTable:
         return (self._merged(rows) if len(batches) > 1 else rows).select(*self.columns)
 
     def near(self, keys: DataFrame, before: int | None = None) -> DataFrame:
-        """Unmerged versions, among them all that agree with a row of ``keys`` in the first key column."""
+        """Unmerged versions, among them all that agree with a row of ``keys`` in the key columns that it has."""
         rows = self.versions.scan(self._needed(self.versions.batches(before)))
         buckets = keys.agg(F.collect_set(self._bucket())).first()[0]
         if len(buckets) > MAX_LOOKED_UP_BUCKETS:
-            return rows
+            return sift(rows, keys.select(*[name for name in self.key if name in keys.columns]))
         # Parquet would judge a list of over ten values by its extremes alone.
         lists = [", ".join(map(str, buckets[start : start + 10])) for start in range(0, len(buckets), 10)]
         return rows.where(" OR ".join(["false", *[f"bucket IN ({values})" for values in lists]]))

@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from fairstars.analytics import similarity
+from fairstars.jobs.history import RatingHistory
 from fairstars.models import ratings, recommendations, tastes
 from fairstars.operators.bipartite import BipartiteGraph
 from fairstars.operators.factorization import Shape, factorize
@@ -146,3 +147,11 @@ def test_reviewers_who_meet_once_are_not_shuffled_as_pairs(spark):
 
 def test_products_that_meet_once_are_not_shuffled_for_a_cosine(spark):
     assert_chance_meetings_are_not_shuffled(spark, similarity.similar_products)
+
+
+def test_a_history_is_built_in_two_shuffles_and_a_large_batch_does_not_shuffle_it(spark, tmp_path):
+    reviews, history = reviews_of(spark, 20_000), RatingHistory(spark, str(tmp_path))
+    assert shuffled_rows(spark, lambda: history.initialize(reviews)) < 2.1 * 80_000
+    changes = reviews.where("ts % 80 = 0").selectExpr("*", "ts AS change_id", "'delete' AS change_type")
+    assert shuffled_rows(spark, lambda: history.merge(changes)) < 40_000
+    assert history.read().count() == 79_000
