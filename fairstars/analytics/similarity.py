@@ -13,8 +13,8 @@ from fairstars.functions.validity import has_ids, is_finite
 from fairstars.operators.bipartite import OPPOSITE
 from fairstars.operators.ordering import top_per_group
 from fairstars.operators.overlap import pairs_sharing_items
-from fairstars.operators.skew import join_salted, join_summary
-from fairstars.sources.scratch import checkpoint
+from fairstars.operators.skew import join_salted, join_summary, sift
+from fairstars.sources.scratch import checkpoint_as_table
 
 
 def centred_votes(reviews: DataFrame) -> DataFrame:
@@ -80,19 +80,23 @@ def neighbour_rating_predictions(reviews: DataFrame, requests: DataFrame, min_co
     The prediction is the user's mean plus the similarity-weighted mean of their centred votes on all products similar
     to the requested one, limited to the scale. ``n_neighbours`` counts those products.
     """
-    values = checkpoint(centred_votes(reviews))
-    alike = checkpoint(similarities(values, "product_id", min_common).drop("n_common"))
-    reviewed = values.withColumnRenamed("product_id", "neighbour_id")
-
-    wanted = checkpoint(requests.where(has_ids()).select(*PAIR).distinct())
-    wanted = checkpoint(join_salted(wanted, user_means(reviews.where(is_finite())), ["user_id"]))
+    wanted = checkpoint_as_table(requests.where(has_ids()).select(*PAIR).distinct())
+    wanted = checkpoint_as_table(join_salted(wanted, user_means(reviews.where(is_finite())), ["user_id"]))
+
+    # Evidence can only come from a requested product's neighbours, as far as a requesting user reviewed them.
+    values = checkpoint_as_table(centred_votes(reviews))
+    alike = similarities(values, "product_id", min_common).drop("n_common")
+    alike = checkpoint_as_table(sift(alike, wanted.select("product_id")))
+    reviewed = sift(values.withColumnRenamed("product_id", "neighbour_id"), wanted.select("user_id"))
+    reviewed = checkpoint_as_table(sift(reviewed, alike.select("neighbour_id")))
     fan_outs = alike.groupBy("product_id").agg(F.count("*").alias("n_alike"))
-    answerable = checkpoint(join_salted(wanted, fan_outs, ["product_id"]))
+    answerable = checkpoint_as_table(join_salted(wanted, fan_outs, ["product_id"]))
 
     # A request needs the products that are both reviewed and similar: list the shorter of the two and probe the other.
     few_reviews = F.col("user_reviews") <= F.col("n_alike")
-    by_user = join_salted(answerable.where(few_reviews).select(*PAIR), reviewed, ["user_id"], fans_out=True)
-    by_product = join_salted(answerable.where(~few_reviews).select(*PAIR), alike, ["product_id"], fans_out=True)
+    by_user, by_product = [answerable.where(way).select(*PAIR) for way in (few_reviews, ~few_reviews)]
+    by_user = checkpoint_as_table(join_salted(by_user, reviewed, ["user_id"], fans_out=True))
+    by_product = checkpoint_as_table(join_salted(by_product, alike, ["product_id"], fans_out=True))
     evidence = join_salted(by_user, alike, ["product_id", "neighbour_id"])
     evidence = evidence.unionByName(join_salted(by_product, reviewed, ["user_id", "neighbour_id"]))
     shifts = evidence.groupBy(*PAIR).agg(

@@ -155,3 +155,8 @@ def test_a_history_is_built_in_two_shuffles_and_a_large_batch_does_not_shuffle_i
     changes = reviews.where("ts % 80 = 0").selectExpr("*", "ts AS change_id", "'delete' AS change_type")
     assert shuffled_rows(spark, lambda: history.merge(changes)) < 40_000
     assert history.read().count() == 79_000
+
+
+def test_neighbour_predictions_store_their_votes_compressed(spark):
+    reviews = reviews_of(spark, 100)
+    assert_no_raw_checkpoint_of_links(spark, lambda: similarity.neighbour_rating_predictions(reviews, reviews))
