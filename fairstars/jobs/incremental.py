@@ -94,7 +94,8 @@ class ProductScores:
         self.by_product.upsert(batch, self.by_user.changes(batch))
 
         authors = self.users.table.changes(batch)
-        ratings = self.by_user.read(before=batch + 1, keys=authors.select("user_id") if applied else None)
+        # Versions need no merging, since the best one gives the best score, and scoring drops other users' ratings.
+        ratings = self.by_user.near(authors, before=batch + 1) if applied else self.by_user.read(before=batch + 1)
         offers = _best_scores(ratings, authors)
         with Steps() as store:
             self.table.upsert(batch, self._changes(batch, store(offers), authors, store) if applied else offers)
@@ -113,9 +114,9 @@ class ProductScores:
         accepted = compared.where(~is_lower).select(*offers.columns)
         if fallen.isEmpty():
             return accepted
-        ratings = store(self.by_product.read(before=batch + 1, keys=fallen))
-        raters = self.users.table.read(before=batch + 1, keys=ratings.select("user_id"))
-        return accepted.unionByName(_best_scores(ratings, raters))
+        ratings = store(self.by_product.near(fallen, before=batch + 1).select(*self.by_product.columns))
+        raters = store(self.users.table.read(before=batch + 1, keys=store(ratings.select("user_id").distinct())))
+        return accepted.unionByName(_best_scores(ratings, raters).join(fallen, "product_id", "left_semi"))
 
     def read(self, before: int | None = None) -> DataFrame:
         return self.table.read(before).select("product_id", "mnr")

@@ -9,8 +9,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from fairstars.analytics import similarity
+from fairstars.analytics import products, similarity
 from fairstars.jobs.history import RatingHistory
+from fairstars.jobs.incremental import ProductScores
 from fairstars.models import ratings, recommendations, tastes
 from fairstars.operators.bipartite import BipartiteGraph
 from fairstars.operators.factorization import Shape, factorize
@@ -160,3 +161,11 @@ def test_a_history_is_built_in_two_shuffles_and_a_large_batch_does_not_shuffle_i
 def test_neighbour_predictions_store_their_votes_compressed(spark):
     reviews = reviews_of(spark, 100)
     assert_no_raw_checkpoint_of_links(spark, lambda: similarity.neighbour_rating_predictions(reviews, reviews))
+
+
+def test_a_batch_of_a_thousand_authors_does_not_shuffle_the_stored_ratings(spark, tmp_path):
+    reviews, scores = reviews_of(spark, 50_000), ProductScores(spark, str(tmp_path))
+    scores.add(0, reviews)
+    batch = reviews.where("ts % 200 = 0").withColumn("rating", F.lit(5.0))
+    assert shuffled_rows(spark, lambda: scores.add(1, batch)) < 100_000
+    assert_rows(scores.read(), rows_of(products.product_scores(reviews.union(batch))))
