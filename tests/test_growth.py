@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from fairstars.analytics import products, similarity
+from fairstars.analytics import normalization, products, similarity
 from fairstars.jobs.history import RatingHistory
 from fairstars.jobs.incremental import ProductScores
 from fairstars.models import ratings, recommendations, tastes
@@ -169,3 +169,11 @@ def test_a_batch_of_a_thousand_authors_does_not_shuffle_the_stored_ratings(spark
     batch = reviews.where("ts % 200 = 0").withColumn("rating", F.lit(5.0))
     assert shuffled_rows(spark, lambda: scores.add(1, batch)) < 100_000
     assert_rows(scores.read(), rows_of(products.product_scores(reviews.union(batch))))
+
+
+def test_percentiles_of_ordinary_users_take_one_shuffle(spark):
+    def check():
+        placed = normalization.percentile_ratings(reviews_of(spark, 1_000)).select("rating", "user_percentile")
+        assert_rows(placed, [(1.0, 0.125), (2.0, 0.375), (3.0, 0.625), (4.0, 0.875)] * 1_000)
+
+    assert shuffled_rows(spark, check) < 1.1 * 4_000
