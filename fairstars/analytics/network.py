@@ -10,6 +10,7 @@ from fairstars.analytics.reviewers import PAIR
 from fairstars.functions.validity import is_finite
 from fairstars.operators.bipartite import OPPOSITE, BipartiteGraph, stack_sides
 from fairstars.operators.components import connected_components
+from fairstars.operators.packed import PackedGraph, Rule, sum_and_count
 from fairstars.operators.skew import join_salted, join_summary
 from fairstars.sources.scratch import Steps, checkpoint, checkpoint_as_table
 
@@ -97,8 +98,14 @@ def product_walk_scores(reviews: DataFrame, steps: int = 20, restart: float = 0.
     the step before and the other way round, so only the side that leads to the final products is computed each time.
     """
     fans = score_reviews(reviews.where(is_finite())).where(F.col("score") > 0).select(*PAIR).distinct()
-    with BipartiteGraph(fans) as graph:
+    with PackedGraph(fans) as graph:
         even_share = 1 / max(sum(nodes.count() for nodes in graph.nodes.values()), 1)
-        start = graph.nodes["user_id" if steps % 2 else "product_id"].withColumn("walk_score", F.lit(even_share))
-        step = {"walk_score": restart * even_share + (1 - restart) * F.sum(F.col("walk_score") / F.col("n_links"))}
-        return graph.relay(start, [step] * steps).withColumnRenamed("n_links", "n_fans")
+        to_score = Rule(
+            lambda shares, _: sum_and_count(shares), lambda sums: restart * even_share + (1 - restart) * sums[:, :1]
+        )
+        # Until the last step, a node holds what it sends along each link: its score divided by their number.
+        to_share = to_score._replace(finish=lambda sums: to_score.finish(sums) / sums[:, 1:])
+        first = even_share / F.col("n_links") if steps else F.lit(even_share)
+        rules = [to_share if step < steps else to_score for step in range(1, steps + 1)]
+        products = graph.table(graph.relay(graph.start("user_id" if steps % 2 else "product_id", [first]), rules))
+    return products.select("product_id", F.col("n_links").alias("n_fans"), F.col("vector")[0].alias("walk_score"))

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from fairstars.analytics import normalization, products, similarity
+from fairstars.analytics import network, normalization, products, similarity
 from fairstars.jobs.history import RatingHistory
 from fairstars.jobs.incremental import ProductScores
 from fairstars.models import ratings, recommendations, tastes
@@ -177,3 +177,7 @@ def test_percentiles_of_ordinary_users_take_one_shuffle(spark):
         assert_rows(placed, [(1.0, 0.125), (2.0, 0.375), (3.0, 0.625), (4.0, 0.875)] * 1_000)
 
     assert shuffled_rows(spark, check) < 1.1 * 4_000
+
+
+def test_walk_scores_travel_by_block(spark):
+    assert_an_iteration_shuffles_no_row_per_node(spark, lambda reviews, n: network.product_walk_scores(reviews, 2 * n))
