@@ -26,7 +26,7 @@ from fairstars.operators.meetings import TAG_BITS, promising_meetings
 from fairstars.operators.ordering import number_rows, top_per_group, totals_before
 from fairstars.operators.skew import join_salted, join_summary, sift
 from fairstars.settings import CROWDED_ITEM, shuffle_partitions
-from fairstars.sources.scratch import checkpoint, checkpoint_as_table
+from fairstars.sources.scratch import checkpoint_as_table
 
 # The holders of one item are cut into at most this many strips, and every two strips form a tile.
 MAX_STRIPS = 256
@@ -42,6 +42,10 @@ MAX_PACKED_ENTRIES = 256
 CROWDED_BITS = 28
 MANY_COLLISIONS = 2 ** (TAG_BITS - CROWDED_BITS) - 1
 
+# Where sizes matter, a tag is the member's size followed by its number of crowded items, each as far as it fits.
+MANY_CROWDED = 2**9 - 1
+LARGE_SIZE = 2**TAG_BITS // (MANY_CROWDED + 1) - 1
+
 Term = Callable[[Column, Column], Column]
 
 
@@ -308,40 +312,69 @@ def pairs_mostly_alike(
         # Setting aside less than it could makes a pair prove a quarter of its overlap early, which chance pairs cannot.
         return F.floor(overlap * 0.75)
 
-    ranked = _rank_shareable_items(checkpoint(entries), max(min_size, min_shared))
+    def is_promising(counts: np.ndarray, tags_a: np.ndarray, tags_b: np.ndarray) -> np.ndarray:
+        small, large = [pick(tags_a, tags_b) // (MANY_CROWDED + 1) for pick in (np.minimum, np.maximum)]
+        amount = np.maximum(min_containment * small, min_jaccard * (small + large) / (1 + min_jaccard))
+        unseen = np.minimum(tags_a & MANY_CROWDED, tags_b & MANY_CROWDED)
+        return (counts + unseen >= np.maximum(amount - 1e-6, min_shared)) | (unseen == MANY_CROWDED)
+
+    entries = checkpoint_as_table(entries.select("member", "item"))
+    ordinary, crowded, n_meetings = _split_by_crowd(entries)
+    members = _tag_with_sizes(entries, crowded, max(min_size, min_shared))
     size, size_a, size_b = F.col("size"), F.col("size_a"), F.col("size_b")
+    overlap = required(size_a, size_b)
 
-    def side(end: str, least_overlap: Column) -> DataFrame:
+    # Pairs that share an ordinary item. Here and below, the smaller member is ``a``.
+    cells = ordinary.select("member", F.col("item").alias("cell"), F.lit(True).alias("value"))
+    counted = promising_meetings(cells, members, n_meetings, is_promising)
+    counted = counted.groupBy(F.least("a", "b").alias("code_a"), F.greatest("a", "b").alias("code_b")).count()
+    for end in "ab":
+        names = members.select("code", "member", "size", "n_crowded")
+        names = names.toDF(f"code_{end}", end, f"size_{end}", f"n_crowded_{end}")
+        counted = join_salted(checkpoint_as_table(counted), names, [f"code_{end}"])
+    counted = counted.where(F.col("count") + F.least("n_crowded_a", "n_crowded_b") >= overlap)
+    candidates = counted.select("a", "b", "size_a", "size_b")
+
+    def side(ranked: DataFrame, end: str, least_overlap: Column) -> DataFrame:
         rare = ranked.where(F.col("n_busier") >= may_set_aside(least_overlap))
         return rare.withColumnsRenamed({"member": end, "size": f"size_{end}", "n_busier": f"n_busier_{end}"})
 
-    # The smaller member is ``a``. Each end enters with the items it would need for its least demanding partner.
-    overlap = required(size_a, size_b)
-    candidates = checkpoint_as_table(
-        _join_in_tiles(side("a", required(size, size)), side("b", at_least(min_jaccard * size)), ["item"])
-        .where((size_a < size_b) | ((size_a == size_b) & (F.col("a") < F.col("b"))))
-        .where((overlap <= size_a) & (F.least("n_busier_a", "n_busier_b") >= may_set_aside(overlap)))
-        .groupBy("a", "b", "size_a", "size_b")
-        .agg(F.count("*").alias("n_proven"))
-        .where(F.col("n_proven") + may_set_aside(overlap) >= overlap)
-    )
+    # Pairs that share only crowded items. Each end enters with those it would need for its least demanding partner.
+    able = members.where(F.col("n_crowded") >= at_least(min_jaccard * size)).select("member", "size")
+    if not able.isEmpty():
+        ranked = join_summary(crowded, able, ["member"], "size")
+        ranked = totals_before(ranked, ["member"], [F.desc("crowd"), F.desc("item")], {"n_busier": F.lit(1)})
+        ranked = checkpoint_as_table(ranked)
+        ends = side(ranked, "a", required(size, size)), side(ranked, "b", at_least(min_jaccard * size))
+        candidates = candidates.union(
+            _join_in_tiles(*ends, ["item"])
+            .where((size_a < size_b) | ((size_a == size_b) & (F.col("a") < F.col("b"))))
+            .where((overlap <= size_a) & (F.least("n_busier_a", "n_busier_b") >= may_set_aside(overlap)))
+            .groupBy(*candidates.columns)
+            .agg(F.count("*").alias("n_proven"))
+            .where(F.col("n_proven") + may_set_aside(overlap) >= overlap)
+            .drop("n_proven")
+        ).distinct()
+    candidates = checkpoint_as_table(candidates)
+
     # Each candidate's exact overlap comes from looking up the smaller member's items in the larger one's.
-    holdings = ranked.select("member", "item")
-    probes = join_salted(holdings.toDF("a", "item"), candidates, ["a"], fans_out=True)
+    items_a, items_b = [sift(entries.toDF(end, "item"), candidates.select(end)) for end in "ab"]
+    probes = checkpoint_as_table(join_salted(items_a, candidates, ["a"], fans_out=True))
     return (
-        join_salted(probes, holdings.toDF("b", "item"), ["b", "item"], "left_semi")
+        join_salted(probes, items_b, ["b", "item"], "left_semi")
         .groupBy(F.col("a").alias("member_a"), F.col("b").alias("member_b"), "size_a", "size_b")
         .agg(F.count("*").alias("n_common"))
         .where(F.col("n_common") >= overlap)
     )
 
 
-def _rank_shareable_items(entries: DataFrame, min_size: int) -> DataFrame:
-    """Entries of items with several holders, with the member's ``size`` and its number of more crowded items."""
-    items = entries.groupBy("item").agg(F.count("*").alias("crowd")).where(F.col("crowd") > 1)
-    members = entries.groupBy("member").agg(F.count("*").alias("size")).where(F.col("size") >= min_size)
-    shareable = join_summary(join_summary(entries, items, ["item"], "crowd"), members, ["member"], "size")
-    return checkpoint(totals_before(shareable, ["member"], [F.desc("crowd"), F.desc("item")], {"n_busier": F.lit(1)}))
+def _tag_with_sizes(entries: DataFrame, crowded: DataFrame, min_size: int) -> DataFrame:
+    """The members with enough items, with their ``size``, ``n_crowded``, ``tag`` and a ``code`` rising with size."""
+    sizes = entries.groupBy("member").agg(F.count("*").alias("size")).where(F.col("size") >= min_size)
+    members = sizes.join(crowded.groupBy("member").agg(F.count("*").alias("n_crowded")), "member", "left")
+    tag = F.least("size", F.lit(LARGE_SIZE)) * (MANY_CROWDED + 1) + F.least("n_crowded", F.lit(MANY_CROWDED))
+    members = members.fillna({"n_crowded": 0}).withColumns({"tag": tag, "n_entries": F.col("size")})
+    return checkpoint_as_table(number_rows(members, ["size", "member"], "code"))
 
 
 def _join_in_tiles(left: DataFrame, right: DataFrame, cell: Sequence[str]) -> DataFrame:
