@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from fairstars.analytics import listings, network, normalization, products, similarity
+from fairstars.analytics import consensus, listings, network, normalization, products, similarity
 from fairstars.jobs.history import RatingHistory
 from fairstars.jobs.incremental import ProductScores
 from fairstars.models import ratings, recommendations, tastes
@@ -185,3 +185,7 @@ def test_walk_scores_travel_by_block(spark):
 
 def test_audiences_that_share_one_user_are_not_shuffled_as_pairs(spark):
     assert_chance_meetings_are_not_shuffled(spark, listings.audience_twins)
+
+
+def test_reputations_travel_by_block(spark):
+    assert_an_iteration_shuffles_no_row_per_node(spark, consensus.reputation_weighted_ratings)
