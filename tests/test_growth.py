@@ -189,3 +189,7 @@ def test_audiences_that_share_one_user_are_not_shuffled_as_pairs(spark):
 
 def test_reputations_travel_by_block(spark):
     assert_an_iteration_shuffles_no_row_per_node(spark, consensus.reputation_weighted_ratings)
+
+
+def test_products_that_meet_once_are_not_shuffled_for_their_lift(spark):
+    assert_chance_meetings_are_not_shuffled(spark, similarity.co_reviewed_products)
