@@ -15,6 +15,7 @@ from fairstars.jobs.incremental import ProductScores
 from fairstars.models import ratings, recommendations, tastes
 from fairstars.operators.bipartite import BipartiteGraph
 from fairstars.operators.factorization import Shape, factorize
+from fairstars.operators.overlap import pairs_mostly_alike
 from fairstars.sources import scratch
 from fairstars.sources.tables import as_reviews
 from tests.support import assert_rows, configured, measured, rows_of
@@ -193,3 +194,14 @@ def test_reputations_travel_by_block(spark):
 
 def test_products_that_meet_once_are_not_shuffled_for_their_lift(spark):
     assert_chance_meetings_are_not_shuffled(spark, similarity.co_reviewed_products)
+
+
+def test_reviews_that_only_one_listing_shows_are_shuffled_once(spark):
+    number = F.when(F.col("id") < 200, F.col("id") % 100).otherwise(F.col("id"))
+    item = F.struct(number.cast("string").alias("user_id"), F.lit(4.0).alias("rating")).alias("item")
+    entries = spark.range(20_000).select(F.expr("id DIV 100").alias("member"), item)
+
+    def check():
+        assert_rows(pairs_mostly_alike(entries, min_shared=4, min_containment=0.5), [(0, 1, 100, 100, 100)])
+
+    assert shuffled_rows(spark, check) < 1.5 * 20_000
