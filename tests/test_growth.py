@@ -205,3 +205,7 @@ def test_reviews_that_only_one_listing_shows_are_shuffled_once(spark):
         assert_rows(pairs_mostly_alike(entries, min_shared=4, min_containment=0.5), [(0, 1, 100, 100, 100)])
 
     assert shuffled_rows(spark, check) < 1.5 * 20_000
+
+
+def test_biases_travel_by_block(spark):
+    assert_an_iteration_shuffles_no_row_per_node(spark, consensus.user_product_biases)
