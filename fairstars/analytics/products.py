@@ -1,5 +1,7 @@
 """Scores and summaries per product, and their totals by brand and category."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +11,12 @@ from fairstars.functions.numbers import star_counts, weighted_mean
 from fairstars.functions.validity import is_dated, is_finite
 from fairstars.operators.ordering import top_per_group, totals_before
 from fairstars.operators.skew import join_summary
-from fairstars.sources.scratch import checkpoint
+from fairstars.settings import ROWS_PER_SALT, shuffle_partitions
+from fairstars.sources.scratch import Steps, checkpoint, checkpoint_as_table
+
+# A task that drops repeats holds about this many times the rows of one salt.
+SALTS_PER_TASK = 10
+LABELS = ["category", "brand"]
 
 
 def max_normalized_rating(normalized: DataFrame) -> DataFrame:
@@ -88,22 +95,20 @@ def time_decayed_product_scores(reviews: DataFrame, as_of: int, half_life: int =
 def category_brand_rollup(reviews: DataFrame, catalog: DataFrame) -> DataFrame:
     """Volume, reach and scores at three levels: ``brand`` within category, ``category`` and ``total``.
 
-    Unlisted products have a null category and brand, and null is a group like any other. All figures come from one
-    stored row per user and product.
+    Unlisted products have a null category and brand, and null is a group like any other.
     """
-    pairs = checkpoint(
-        score_reviews(reviews.where(is_finite()))
-        .groupBy("user_id", "product_id")
+    counted = reviews.where(is_finite())
+    products = checkpoint_as_table(
+        score_reviews(counted)
+        .groupBy("product_id")
         .agg(
             F.count("*").alias("n_reviews"),
             F.sum("rating").alias("rating_sum"),
             F.count_if(F.col("score") > 0).alias("n_above"),
             F.max("score").alias("mnr"),
         )
+        .join(catalog.select("product_id", "category", "brand"), "product_id", "left")
     )
-    totals = [F.sum(name).alias(name) for name in ("n_reviews", "rating_sum", "n_above")]
-    products = pairs.groupBy("product_id").agg(*totals, F.max("mnr").alias("mnr"), F.count("*").alias("n_users"))
-    products = checkpoint(products.join(catalog.select("product_id", "category", "brand"), "product_id", "left"))
     volume = _roll_up(
         products,
         F.sum("n_reviews").alias("n_reviews"),
@@ -112,13 +117,27 @@ def category_brand_rollup(reviews: DataFrame, catalog: DataFrame) -> DataFrame:
         (F.sum("n_above") / F.sum("n_reviews")).alias("above_mean_share"),
         F.max("mnr").alias("max_score"),
     )
-    audiences = join_summary(pairs.select("product_id", "user_id"), products, ["product_id"], "n_users")
-    reach = _roll_up(audiences, F.count_distinct("user_id").alias("n_users"))
+    audiences = join_summary(counted.select("product_id", "user_id"), products, ["product_id"], "n_reviews")
+    reach = _reach(audiences, products.agg(F.sum("n_reviews")).first()[0] or 0)
     return volume.join(reach, "group").select(
         "group.*", "n_reviews", "n_users", "n_products", "avg_rating", "above_mean_share", "max_score"
     )
 
 
+def _reach(audiences: DataFrame, n_rows: int) -> DataFrame:
+    """Each ``group``'s distinct users. A level is reduced from the one below, in as many tasks as its rows need."""
+    counts = []
+    with Steps() as store:
+        for level, key in {"brand": LABELS, "category": LABELS[:1], "total": []}.items():
+            tasks = max(shuffle_partitions(audiences), n_rows // (SALTS_PER_TASK * ROWS_PER_SALT.of(audiences)))
+            audiences = store(audiences.select("user_id", *key).repartition(tasks, "user_id", *key).distinct())
+            names = [(F.col(name) if name in key else F.lit(None).cast("string")).alias(name) for name in LABELS]
+            group = F.struct(F.lit(level).alias("level"), *names).alias("group")
+            counts.append(audiences.groupBy(*key).agg(F.count("*").alias("n_users")).select(group, "n_users"))
+            n_rows = audiences.count()
+        return checkpoint_as_table(reduce(lambda finer, coarser: finer.union(coarser), counts))
+
+
 def _roll_up(rows: DataFrame, *aggregates: Column) -> DataFrame:
     """Aggregate at all three levels. The key is packed in a struct, ``group``, inside which nulls compare equal."""
     level = F.when(F.grouping("category") == 1, "total").when(F.grouping("brand") == 1, "category").otherwise("brand")

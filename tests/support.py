@@ -113,7 +113,10 @@ def files_under(folder) -> set[Path]:
 
 @contextmanager
 def measured(spark: SparkSession):
-    """Gives a counter that, after the block, holds its ``jobs`` and the rows that they ``read`` and ``shuffled``."""
+    """Gives a counter that, after the block, holds its ``jobs`` and the rows that they ``read`` and ``shuffled``.
+
+    ``widest`` is the greatest number of tasks in one stage.
+    """
     context, group, totals = spark.sparkContext, uuid.uuid4().hex, Counter()
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -131,3 +134,4 @@ def measured(spark: SparkSession):
     assert all(len(completed & {*job.stageIds}) >= records.job(job.jobId).numCompletedStages() for job in jobs)
     for figures in stages.values():
         totals.update(read=figures.inputRecords(), shuffled=figures.shuffleWriteRecords())
+        totals["widest"] = max(totals["widest"], figures.numCompleteTasks())

@@ -209,3 +209,11 @@ def test_reviews_that_only_one_listing_shows_are_shuffled_once(spark):
 
 def test_biases_travel_by_block(spark):
     assert_an_iteration_shuffles_no_row_per_node(spark, consensus.user_product_biases)
+
+
+def test_distinct_users_are_counted_in_as_many_tasks_as_the_reviews_need(spark):
+    catalog = spark.range(1_000).selectExpr("string(id) AS product_id", "'toys' AS category", "string(NULL) AS brand")
+    with configured(spark, {"spark.fairstars.rowsPerSalt": 10}), measured(spark) as work:
+        reach = products.category_brand_rollup(reviews_of(spark, 1_000), catalog).select("level", "n_users")
+        assert_rows(reach, [("brand", 1_000), ("category", 1_000), ("total", 1_000)])
+    assert work["widest"] >= 40
