@@ -4,23 +4,30 @@ All results are exact. A shared account or a few best sellers count in full with
 Members who hold many such crowded items are compared with each other; see ``fairstars.operators.overlap``.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fairstars.analytics.reviewers import PAIR, count_users, user_means, votes
+from fairstars.analytics.reviewers import PAIR, count_users, rating_totals, user_means, votes
 from fairstars.functions.numbers import clamp_to_scale, settled, weighted_mean
 from fairstars.functions.validity import has_ids, is_finite
 from fairstars.operators.bipartite import OPPOSITE
 from fairstars.operators.ordering import top_per_group
 from fairstars.operators.overlap import pairs_sharing_items
-from fairstars.operators.skew import join_salted, join_summary, sift
+from fairstars.operators.skew import join_salted, join_summary, sift, split_hot
 from fairstars.sources.scratch import checkpoint_as_table
 
 
 def centred_votes(reviews: DataFrame) -> DataFrame:
     """One ``value`` per user and product: the vote minus the mean of all that user's ratings."""
-    with_means = join_summary(votes(reviews), user_means(reviews.where(is_finite())), ["user_id"], "user_reviews")
-    return with_means.select(*PAIR, (F.col("vote") - F.col("user_mean")).alias("value"))
+    ordinary, hot = split_hot(reviews.where(is_finite()), ["user_id"])
+    # One shuffle gives both the votes and the mean of a user whose reviews fit in a task.
+    totals, author = rating_totals(ordinary.repartition("user_id"), *PAIR), Window.partitionBy("user_id")
+    user_mean = F.sum("rating_sum").over(author) / F.sum("n_reviews").over(author)
+    centred = totals.select(*PAIR, (F.col("rating_sum") / F.col("n_reviews") - user_mean).alias("value"))
+    if hot is None:
+        return centred
+    with_means = join_summary(votes(hot), user_means(hot), ["user_id"], "user_reviews")
+    return centred.union(with_means.select(*PAIR, F.col("vote") - F.col("user_mean")))
 
 
 def co_reviewed_products(reviews: DataFrame, min_common: int = 5) -> DataFrame:

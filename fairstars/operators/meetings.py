@@ -1,12 +1,13 @@
 """Which members meet often enough in small cells, found without a shuffled row for every chance meeting.
 
 Members are dealt over blocks. The list of a cell's holders goes once to each block that has one of them, from that
-holder on and packed as one word per holder. A block thus sees all meetings of its members with later ones, counts them,
-and asks for the values of the promising pairs alone. Hot members come last, so their meetings are counted in their
-partners' blocks, and those among themselves are passed on uncounted.
+holder on, with a word and a value per holder. A block thus sees all meetings of its members with later ones, counts
+them, and returns those of each promising pair together, so that they can be added up before any shuffle. Hot members
+come last, so their meetings are counted in their partners' blocks. Those among themselves are spread over all blocks
+and passed on uncounted.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -29,6 +30,7 @@ MEETINGS_PER_TASK = 12_000_000
 # An entry takes as much memory as this many meetings.
 MEETINGS_PER_ENTRY = 6
 MEETINGS_AT_ONCE = 2**16
+MAIL_SCHEMA = "block int, lengths binary, holders binary, values binary"
 
 Test = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
@@ -40,6 +42,7 @@ def promising_meetings(entries: DataFrame, members: DataFrame, n_meetings: int,
     all. ``members`` has each ``member`` that takes part, with its ``code`` (1, 2 and so on), its ``n_entries`` and a
     ``tag`` of ``TAG_BITS`` bits. The test gets the pairs' numbers of shared cells and both their tags. The result has
     the codes ``a`` and ``b``, always the same way round, with ``tag_a``, ``tag_b``, ``value_a`` and ``value_b``.
+    Unless both members are hot, the rows of a pair follow each other in one partition.
     """
     n_members, n_entries = members.agg(F.count("*"), F.zeroifnull(F.sum("n_entries"))).first()
     work = n_meetings + MEETINGS_PER_ENTRY * n_entries
@@ -54,20 +57,15 @@ def promising_meetings(entries: DataFrame, members: DataFrame, n_meetings: int,
     holders = members.select("member", "n_entries", holder.alias("holder")).hint("shuffle_hash")
     part = F.pmod(F.xxhash64("cell"), F.lit(blocks)).cast("int").alias("part")
     held = join_summary(entries, holders, ["member"], "n_entries").select(part, "cell", "holder", "value")
-    held = held.repartitionById(blocks, F.col("part"))
-
-    lists = held.groupBy("part").applyInArrow(
-        lambda rows: _post_lists(rows, blocks, stride),
-        "block int, part int, starts binary, lengths binary, holders binary",
-    )
-    asked = lists.repartitionById(blocks, F.col("block")).groupBy("block")
-    asked = asked.applyInArrow(lambda rows: _count(rows, stride, is_promising), "source int, a binary, b binary")
+    parts = held.repartitionById(blocks, F.col("part")).groupBy("part")
+    lists = parts.applyInArrow(lambda rows: _post_lists(rows, blocks, stride), MAIL_SCHEMA)
+
+    def count(mail: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from _count(pa.Table.from_batches(list(mail)), blocks, stride, is_promising)
+
     value = entries.schema["value"].dataType.simpleString()
-    met = held.toDF(*held.columns).groupBy("part")
-    met = met.cogroup(asked.repartitionById(blocks, F.col("source")).groupBy("source")).applyInArrow(
-        lambda rows, wanted: _answer(rows, wanted, blocks * stride),
-        f"holder_a bigint, value_a {value}, holder_b bigint, value_b {value}",
-    )
+    schema = f"holder_a bigint, value_a {value}, holder_b bigint, value_b {value}"
+    met = lists.repartitionById(blocks, F.col("block")).groupBy("block").applyInArrow(count, schema)
     for end in "ab":
         number = f"shiftright(holder_{end}, {TAG_BITS})"
         code = F.expr(f"{number} % {stride} * {blocks} + ({number} DIV {stride}) % {blocks}")
@@ -85,66 +83,74 @@ def _unpacked(column: pa.ChunkedArray) -> np.ndarray:
     return np.ascontiguousarray(np.concatenate([np.empty((0, 8), np.uint8), *planes])).view(np.int64).ravel()
 
 
-def _table(rows: list[tuple], numbers: list[str], arrays: list[str]) -> pa.Table:
-    schema = pa.schema([*[(name, pa.int32()) for name in numbers], *[(name, pa.binary()) for name in arrays]])
-    return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
+def _serialized(values: pa.Array) -> bytes:
+    batch, sink = pa.record_batch([values], names=["value"]), pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, batch.schema) as stream:
+        stream.write_batch(batch)
+    return sink.getvalue().to_pybytes()
+
+
+def _deserialized(column: pa.ChunkedArray) -> pa.Array:
+    return pa.concat_arrays([pa.ipc.open_stream(cell.as_buffer()).read_next_batch()["value"] for cell in column])
+
+
+def _labels(column: pa.Array) -> np.ndarray:
+    """The same number for equal values. Hashing is faster than ranking, but would tell the two zeros apart."""
+    if pa.types.is_floating(column.type):
+        return pc.rank(column, tiebreaker="dense").to_numpy()
+    return column.dictionary_encode(null_encoding="encode").indices.to_numpy()
 
 
-def _line_up(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The order of a part by cell and holder, its holders in that order, and how many of its cell follow each."""
+def _line_up(rows: pa.Table) -> tuple[np.ndarray, pa.Array, np.ndarray]:
+    """The holders and values of a part, ordered by cell and holder, and how many of its cell follow each."""
     cells = rows.select(["cell"])
     while any(pa.types.is_struct(kind) for kind in cells.schema.types):
         cells = cells.flatten()
-    ranks = np.stack([pc.rank(column.combine_chunks(), tiebreaker="dense").to_numpy() for column in cells.columns])
+    labels, *more = [_labels(column.combine_chunks()).astype(np.int64) for column in cells.columns]
+    for further in more:
+        labels = np.unique(labels << NUMBER_BITS | further, return_inverse=True)[1]
     holders = rows["holder"].to_numpy()
-    order = np.lexsort([holders, *ranks])
-    bounds = np.unique(np.concatenate([run_bounds(rank[order]) for rank in ranks]))
-    return order, holders[order], np.repeat(bounds[1:], np.diff(bounds)) - np.arange(len(order)) - 1
+    order = np.argsort(labels << NUMBER_BITS | holders >> TAG_BITS)
+    bounds = run_bounds(labels[order])
+    n_later = np.repeat(bounds[1:], np.diff(bounds)) - np.arange(len(order)) - 1
+    return holders[order], rows["value"].combine_chunks().take(order), n_later
 
 
 def _post_lists(rows: pa.Table, blocks: int, stride: int) -> pa.Table:
-    _, holders, n_later = _line_up(rows)
-    homes, part = (holders >> TAG_BITS) // stride, rows["part"][0].as_py()
+    """A part's lists, by block. Those of hot members alone go to the block that has the part's number."""
+    holders, values, n_later = _line_up(rows)
+    homes, part = np.minimum((holders >> TAG_BITS) // stride, blocks), rows["part"][0].as_py()
     is_first = np.concatenate([[True], (homes[1:] != homes[:-1]) | (n_later[:-1] == 0)])
-    starts = np.flatnonzero(is_first & (n_later > 0) & (homes < blocks))
+    starts = np.flatnonzero(is_first & (n_later > 0))
     starts, mail = starts[np.argsort(homes[starts], kind="stable")], []
     for first, end in pairwise(run_bounds(homes[starts])):
         own = starts[first:end]
-        lengths = n_later[own] + 1
-        mail.append((int(homes[own[0]]), part, *map(_packed, (own, lengths, holders[run_positions(own, lengths)]))))
-    return _table(mail, ["block", "part"], ["starts", "lengths", "holders"])
-
-
-def _count(mail: pa.Table, stride: int, is_promising: Test) -> pa.Table:
-    """For each part, where in its order the two ends of this block's promising meetings lie."""
-    starts, lengths, holders = [_unpacked(mail[name]) for name in ("starts", "lengths", "holders")]
-    parts, ends = np.repeat(mail["part"].to_numpy(), pc.binary_length(mail["starts"]).to_numpy() // 8), lengths.cumsum()
-    own = np.flatnonzero(holders < (mail["block"][0].as_py() + 1) * stride << TAG_BITS)
-    lists, by_member = np.searchsorted(ends, own, "right"), np.argsort(holders[own])
-    own, lists = own[by_member], lists[by_member]
-    n_later, words = ends[lists] - own - 1, holders[own]
-    members, kept = run_bounds(words), []
+        home, lengths = int(homes[own[0]]), n_later[own] + 1
+        listed = run_positions(own, lengths)
+        contents = _packed(lengths), _packed(holders[listed]), _serialized(values.take(listed))
+        mail.append((home if home < blocks else part, *contents))
+    schema = pa.schema([("block", pa.int32()), *[(name, pa.binary()) for name in ("lengths", "holders", "values")]])
+    return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in mail], schema)
+
+
+def _count(mail: pa.Table, blocks: int, stride: int, is_promising: Test) -> Iterator[pa.RecordBatch]:
+    """A block's promising meetings, pair by pair, for a few of its members at a time."""
+    lengths, holders, values = _unpacked(mail["lengths"]), _unpacked(mail["holders"]), _deserialized(mail["values"])
+    ends, first_hot = lengths.cumsum(), blocks * stride << TAG_BITS
+    among_hot = np.repeat(holders[ends - lengths] >= first_hot, lengths)
+    own = np.flatnonzero((holders < (mail["block"][0].as_py() + 1) * stride << TAG_BITS) | among_hot)
+    n_later, by_member = ends[np.searchsorted(ends, own, "right")] - own - 1, np.argsort(holders[own])
+    own, n_later = own[by_member], n_later[by_member]
+    members = run_bounds(holders[own])
     for first, end in run_batches(np.append(0, n_later.cumsum())[members], MEETINGS_AT_ONCE, MEETINGS_AT_ONCE):
-        batch = np.arange(members[first], members[end])
-        a, b = np.repeat(batch, n_later[batch]), run_positions(own[batch] + 1, n_later[batch])
-        ones, others = words[a], holders[b]
+        batch = slice(members[first], members[end])
+        a, b = np.repeat(own[batch], n_later[batch]), run_positions(own[batch] + 1, n_later[batch])
+        ones, others = holders[a], holders[b]
         pairs = ones >> TAG_BITS << NUMBER_BITS | others >> TAG_BITS
         order = np.argsort(pairs)
         bounds = run_bounds(pairs[order])
         shown, counts = order[bounds[:-1]], np.diff(bounds)
-        chosen = order[np.repeat(is_promising(counts, ones[shown] & TAG_MASK, others[shown] & TAG_MASK), counts)]
-        met_in = lists[a[chosen]]
-        shift = starts[met_in] + lengths[met_in] - ends[met_in]
-        kept.append(np.int32([parts[met_in], own[a[chosen]] + shift, b[chosen] + shift]))
-    kept = np.hstack(kept)
-    sources, a, b = kept[:, np.argsort(kept[0], kind="stable")]
-    asked = [(int(sources[i]), _packed(a[i:j]), _packed(b[i:j])) for i, j in pairwise(run_bounds(sources))]
-    return _table(asked, ["source"], ["a", "b"])
-
-
-def _answer(rows: pa.Table, asked: pa.Table, first_hot_number: int) -> pa.Table:
-    order, holders, n_later = _line_up(rows)
-    hot = np.flatnonzero(holders >> TAG_BITS >= first_hot_number)
-    among_hot = {"a": np.repeat(hot, n_later[hot]), "b": run_positions(hot + 1, n_later[hot])}
-    ends = {end: order[np.concatenate([_unpacked(asked[end]), more])] for end, more in among_hot.items()}
-    return pa.table({f"{name}_{end}": rows[name].take(at) for end, at in ends.items() for name in ("holder", "value")})
+        is_kept = is_promising(counts, ones[shown] & TAG_MASK, others[shown] & TAG_MASK) | (ones[shown] >= first_hot)
+        kept = order[np.repeat(is_kept, counts)]
+        columns = [ones[kept], values.take(a[kept]), others[kept], values.take(b[kept])]
+        yield pa.record_batch(columns, names=["holder_a", "value_a", "holder_b", "value_b"])

@@ -254,7 +254,9 @@ def _set_crowded_items_aside(
         .agg(F.count("*").alias("n_aside"), F.min(place).alias("first_aside"))
     )
     members = sizes.where(F.col("size") >= min_shared).join(tags, "member", "left").join(aside, "member", "left")
-    members = number_rows(members.fillna({"tag": 0, "has_open": False}), ["first_aside", "member"], "code")
+    # Stored first, because a sort computes its input twice.
+    members = checkpoint_as_table(members.fillna({"tag": 0, "has_open": False}))
+    members = number_rows(members, ["first_aside", "member"], "code")
     is_dense = F.col("has_open") & (F.col("n_entries") <= MAX_PACKED_ENTRIES)
     members = checkpoint_as_table(members.withColumn("is_dense", is_dense))
 

@@ -13,6 +13,7 @@ from fairstars.analytics import consensus, listings, network, normalization, pro
 from fairstars.jobs.history import RatingHistory
 from fairstars.jobs.incremental import ProductScores
 from fairstars.models import ratings, recommendations, tastes
+from fairstars.operators import meetings
 from fairstars.operators.bipartite import BipartiteGraph
 from fairstars.operators.factorization import Shape, factorize
 from fairstars.operators.overlap import pairs_mostly_alike
@@ -151,6 +152,26 @@ def test_products_that_meet_once_are_not_shuffled_for_a_cosine(spark):
     assert_chance_meetings_are_not_shuffled(spark, similarity.similar_products)
 
 
+def test_a_pair_is_summed_in_one_task_however_many_blocks_hold_its_cells(spark, monkeypatch):
+    monkeypatch.setattr(meetings, "MEETINGS_PER_TASK", 10_000)
+    entries = spark.range(20 * 200).selectExpr("id % 20 + 1 AS member", "id DIV 20 AS cell", "id % 20 + 1 AS value")
+    members = spark.range(1, 21).selectExpr("id AS member", "id AS code", "200 AS n_entries", "0 AS tag")
+    met = meetings.promising_meetings(entries, members, 190 * 200, lambda counts, *_: counts >= 5)
+    parts = met.groupBy(F.least("a", "b"), F.greatest("a", "b"), F.spark_partition_id().alias("task"))
+    sums = rows_of(parts.agg(F.sum(F.col("value_a") * F.col("value_b"))))
+    expected = [(a, b, 200 * a * b) for a in range(1, 21) for b in range(a + 1, 21)]
+    assert sorted((a, b, total) for a, b, _, total in sums) == expected
+    assert len({task for _, _, task, _ in sums}) == 7
+
+
+def test_the_votes_of_ordinary_users_are_centred_in_one_shuffle(spark):
+    def check():
+        values = similarity.centred_votes(reviews_of(spark, 1_000)).select("value")
+        assert_rows(values, [(-1.5,), (-0.5,), (0.5,), (1.5,)] * 1_000)
+
+    assert shuffled_rows(spark, check) < 1.1 * 4_000
+
+
 def test_a_history_is_built_in_two_shuffles_and_a_large_batch_does_not_shuffle_it(spark, tmp_path):
     reviews, history = reviews_of(spark, 20_000), RatingHistory(spark, str(tmp_path))
     assert shuffled_rows(spark, lambda: history.initialize(reviews)) < 2.1 * 80_000
