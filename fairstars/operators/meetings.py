@@ -73,25 +73,31 @@ def promising_meetings(entries: DataFrame, members: DataFrame, n_meetings: int,
     return met.drop("holder_a", "holder_b")
 
 
-def _packed(numbers: np.ndarray) -> bytes:
-    """All first bytes, then all second ones and so on, which lets the shuffle compress the unused ones away."""
-    return np.ascontiguousarray(numbers, np.int64).view(np.uint8).reshape(-1, 8).T.tobytes()
+def _serialized(*columns: pa.Array | np.ndarray) -> bytes:
+    """Columns of one length, each compressed on its own. Unlike the shuffle's codec, this one shortens common bytes."""
+    batch, sink = pa.record_batch(list(columns), names=[*map(str, range(len(columns)))]), pa.BufferOutputStream()
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, batch.schema, options=options) as stream:
+        stream.write_batch(batch)
+    return sink.getvalue().to_pybytes()
 
 
-def _unpacked(column: pa.ChunkedArray) -> np.ndarray:
-    planes = [np.frombuffer(cell.as_buffer(), np.uint8).reshape(8, -1).T for cell in column]
-    return np.ascontiguousarray(np.concatenate([np.empty((0, 8), np.uint8), *planes])).view(np.int64).ravel()
+def _deserialized(cell: pa.BinaryScalar) -> list[pa.Array]:
+    stream = pa.ipc.open_stream(cell.as_buffer(), options=pa.ipc.IpcReadOptions(use_threads=False))
+    return stream.read_next_batch().columns
 
 
-def _serialized(values: pa.Array) -> bytes:
-    batch, sink = pa.record_batch([values], names=["value"]), pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, batch.schema) as stream:
-        stream.write_batch(batch)
-    return sink.getvalue().to_pybytes()
+def _packed(holders: np.ndarray) -> bytes:
+    """Numbers rise within a list, so each is given as its step from the last. Bytes of equal weight lie together."""
+    steps = np.diff(holders >> TAG_BITS, prepend=0) & 2**NUMBER_BITS - 1
+    words = steps | (holders & TAG_MASK) << NUMBER_BITS
+    return _serialized(*np.ascontiguousarray(words.view(np.uint8).reshape(-1, 8).T))
 
 
-def _deserialized(column: pa.ChunkedArray) -> pa.Array:
-    return pa.concat_arrays([pa.ipc.open_stream(cell.as_buffer()).read_next_batch()["value"] for cell in column])
+def _unpacked(cell: pa.BinaryScalar) -> np.ndarray:
+    words = np.column_stack([plane.to_numpy() for plane in _deserialized(cell)]).view(np.int64).ravel()
+    numbers = np.cumsum(words.astype(np.uint32), dtype=np.uint32).astype(np.int64)
+    return numbers << TAG_BITS | words >> NUMBER_BITS
 
 
 def _labels(column: pa.Array) -> np.ndarray:
@@ -127,7 +133,7 @@ def _post_lists(rows: pa.Table, blocks: int, stride: int) -> pa.Table:
         own = starts[first:end]
         home, lengths = int(homes[own[0]]), n_later[own] + 1
         listed = run_positions(own, lengths)
-        contents = _packed(lengths), _packed(holders[listed]), _serialized(values.take(listed))
+        contents = _serialized(lengths.astype(np.int32)), _packed(holders[listed]), _serialized(values.take(listed))
         mail.append((home if home < blocks else part, *contents))
     schema = pa.schema([("block", pa.int32()), *[(name, pa.binary()) for name in ("lengths", "holders", "values")]])
     return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in mail], schema)
@@ -135,7 +141,9 @@ def _post_lists(rows: pa.Table, blocks: int, stride: int) -> pa.Table:
 
 def _count(mail: pa.Table, blocks: int, stride: int, is_promising: Test) -> Iterator[pa.RecordBatch]:
     """A block's promising meetings, pair by pair, for a few of its members at a time."""
-    lengths, holders, values = _unpacked(mail["lengths"]), _unpacked(mail["holders"]), _deserialized(mail["values"])
+    lengths = np.concatenate([_deserialized(cell)[0].to_numpy() for cell in mail["lengths"]])
+    values = pa.concat_arrays([_deserialized(cell)[0] for cell in mail["values"]])
+    holders = np.concatenate([_unpacked(cell) for cell in mail["holders"]])
     ends, first_hot = lengths.cumsum(), blocks * stride << TAG_BITS
     among_hot = np.repeat(holders[ends - lengths] >= first_hot, lengths)
     own = np.flatnonzero((holders < (mail["block"][0].as_py() + 1) * stride << TAG_BITS) | among_hot)

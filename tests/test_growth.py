@@ -217,6 +217,26 @@ def test_products_that_meet_once_are_not_shuffled_for_their_lift(spark):
     assert_chance_meetings_are_not_shuffled(spark, similarity.co_reviewed_products)
 
 
+def test_a_listed_holder_and_its_vote_travel_in_under_four_bytes_and_arrive_unchanged():
+    dice, blocks, stride, n_cells, size = np.random.default_rng(0), 4, 50_000, 400, 50
+    numbers = np.sort([dice.choice(blocks * stride, size, replace=False) for _ in range(n_cells)])
+    holders, votes = numbers << meetings.TAG_BITS | meetings.TAG_MASK, numbers % 5 + 1.0
+    columns = {"cell": np.arange(n_cells).repeat(size), "holder": holders.ravel(), "value": votes.ravel()}
+    mail = meetings._post_lists(pa.table({"part": [0] * holders.size, **columns}), blocks, stride).slice(0, 1)
+    contents = [cell for cell in mail.to_pylist()[0].values() if isinstance(cell, bytes)]
+    assert sum(len(pa.compress(cell, "lz4")) for cell in contents) < 4 * holders.size
+
+    met = pa.Table.from_batches(list(meetings._count(mail, blocks, stride, lambda counts, *_: counts > 0)))
+    a, b = np.triu_indices(size, 1)
+    expected = [column[:, end][numbers[:, a] < stride].tolist() for end in (a, b) for column in (holders, votes)]
+    assert sorted(zip(*met.to_pydict().values())) == sorted(zip(*expected))
+
+
+def test_the_greatest_numbers_and_tags_survive_packing():
+    holders = np.int64([2**63 - 1, 0, meetings.TAG_MASK, 2**62, 2**63 - 1 - meetings.TAG_MASK, 1])
+    assert meetings._unpacked(pa.scalar(meetings._packed(holders))).tolist() == holders.tolist()
+
+
 def test_reviews_that_only_one_listing_shows_are_shuffled_once(spark):
     number = F.when(F.col("id") < 200, F.col("id") % 100).otherwise(F.col("id"))
     item = F.struct(number.cast("string").alias("user_id"), F.lit(4.0).alias("rating")).alias("item")
