@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fairstars.analytics.products import product_scores
 from fairstars.functions.validity import is_dated, is_finite
 from fairstars.operators.components import connected_components
-from fairstars.operators.overlap import pairs_mostly_alike
+from fairstars.operators.overlap import distinct_entries, pairs_mostly_alike
 from fairstars.operators.skew import join_summary
 from fairstars.sources.scratch import checkpoint
 
@@ -33,9 +33,8 @@ def merged_listing_scores(reviews: DataFrame, min_shared: int = 4, min_containme
     ``min_containment`` of the smaller one's. A group is all that chains of links join, named after its smallest id.
     """
     counted = reviews.where(is_dated())
-    shown = counted.select("product_id", "user_id", "rating", "ts").distinct()
-    entries = shown.select(F.col("product_id").alias("member"), F.struct("user_id", "rating", "ts").alias("item"))
-    links = pairs_mostly_alike(entries, min_shared=min_shared, min_containment=min_containment)
+    shown = counted.select(F.col("product_id").alias("member"), F.struct("user_id", "rating", "ts").alias("item"))
+    links = pairs_mostly_alike(distinct_entries(shown), min_shared=min_shared, min_containment=min_containment)
     linked = connected_components(links.select("member_a", "member_b")).withColumnRenamed("node", "product_id")
     products = checkpoint(
         product_scores(counted)

@@ -19,12 +19,12 @@ the best few per member does so in the same task.
 from collections.abc import Callable, Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fairstars.operators.meetings import TAG_BITS, promising_meetings
 from fairstars.operators.ordering import number_rows, top_per_group, totals_before
-from fairstars.operators.skew import join_salted, join_summary, sift
+from fairstars.operators.skew import join_salted, join_summary, sift, split_hot
 from fairstars.settings import CROWDED_ITEM, shuffle_partitions
 from fairstars.sources.scratch import checkpoint_as_table
 
@@ -294,6 +294,20 @@ def _most_shared_by_bitmaps() -> Column:
     return common_bits + F.least("n_collisions_a", "n_collisions_b")
 
 
+def distinct_entries(entries: DataFrame) -> DataFrame:
+    """One row per ``member`` and ``item``, for ``pairs_mostly_alike``. Most items that come only once are made null.
+
+    Such an item can only add to its member's size. Where they are the rule, this takes the one shuffle that dropping
+    repeats would, and saves storing, counting and probing them afterwards.
+    """
+    ordinary, hot = split_hot(entries.select("member", "item"), ["item"])
+    recurs = F.count("*").over(Window.partitionBy(F.xxhash64("item"))) > 1
+    marked = ordinary.withColumn("recurs", recurs).withColumn("item", F.when(F.col("recurs"), F.col("item")))
+    marked = checkpoint_as_table(marked)
+    lone, recurring = [marked.where(kind).drop("recurs") for kind in ("NOT recurs", "recurs")]
+    return lone.union((recurring if hot is None else recurring.union(hot)).distinct())
+
+
 def pairs_mostly_alike(
     entries: DataFrame, min_shared: int = 1, min_size: int = 1, min_containment: float = 0.0, min_jaccard: float = 0.0
 ) -> DataFrame:
@@ -301,7 +315,8 @@ def pairs_mostly_alike(
 
     Both must have ``min_size`` items. They must share ``min_shared`` items, ``min_containment`` of the smaller member's
     and ``min_jaccard`` of their union. ``entries`` has one row per ``member`` and ``item``; the result has
-    ``member_a``, ``member_b``, ``size_a``, ``size_b`` and ``n_common``.
+    ``member_a``, ``member_b``, ``size_a``, ``size_b`` and ``n_common``. Each null item stands for one that no other
+    member holds.
     """
 
     def at_least(amount: Column) -> Column:
@@ -360,7 +375,8 @@ def pairs_mostly_alike(
     candidates = checkpoint_as_table(candidates)
 
     # Each candidate's exact overlap comes from looking up the smaller member's items in the larger one's.
-    items_a, items_b = [sift(entries.toDF(end, "item"), candidates.select(end)) for end in "ab"]
+    named = entries.where(F.isnotnull("item"))
+    items_a, items_b = [sift(named.toDF(end, "item"), candidates.select(end)) for end in "ab"]
     probes = checkpoint_as_table(join_salted(items_a, candidates, ["a"], fans_out=True))
     return (
         join_salted(probes, items_b, ["b", "item"], "left_semi")
@@ -376,7 +392,7 @@ def _tag_with_sizes(entries: DataFrame, crowded: DataFrame, min_size: int) -> Da
     members = sizes.join(crowded.groupBy("member").agg(F.count("*").alias("n_crowded")), "member", "left")
     tag = F.least("size", F.lit(LARGE_SIZE)) * (MANY_CROWDED + 1) + F.least("n_crowded", F.lit(MANY_CROWDED))
     members = members.fillna({"n_crowded": 0}).withColumns({"tag": tag, "n_entries": F.col("size")})
-    return checkpoint_as_table(number_rows(members, ["size", "member"], "code"))
+    return checkpoint_as_table(number_rows(checkpoint_as_table(members), ["size", "member"], "code"))
 
 
 def _join_in_tiles(left: DataFrame, right: DataFrame, cell: Sequence[str]) -> DataFrame:

@@ -248,6 +248,13 @@ def test_reviews_that_only_one_listing_shows_are_shuffled_once(spark):
     assert shuffled_rows(spark, check) < 1.5 * 20_000
 
 
+def test_merging_listings_takes_one_shuffle_for_the_reviews_shown_and_one_for_their_scores(spark):
+    numbers = spark.range(40_000).selectExpr("id % 200 AS p", "id DIV 200 AS u", "4 AS r", "id + 1600000000 AS t")
+    reviews = as_reviews(numbers.union(numbers.where("p = 0").withColumn("p", F.lit(200))), *"purt")
+    expected = [("0", "0", 2, 0.0), ("200", "0", 2, 0.0), *[(str(one), str(one), 1, 0.0) for one in range(1, 200)]]
+    assert shuffled_rows(spark, lambda: assert_rows(listings.merged_listing_scores(reviews), expected)) < 2.5 * 40_000
+
+
 def test_biases_travel_by_block(spark):
     assert_an_iteration_shuffles_no_row_per_node(spark, consensus.user_product_biases)
 

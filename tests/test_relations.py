@@ -53,3 +53,14 @@ def test_listings_merge_when_half_of_the_smaller_one_is_shared(spark):
         merged_listing_scores(frame(spark, reviews)),
         [(product, "A", 3, 0.0) for product in "ABC"] + [("just under half", "just under half", 1, 0.0)],
     )
+
+
+def test_a_repeated_review_counts_once_for_its_listing_however_often_it_comes(strained):
+    shown = {"A": [*range(8), 0, 0, *[1, 7] * 50], "B": range(4, 24), "under half": [*range(12, 16), *range(30, 35)]}
+    shown["under half"] += [12, *[13] * 50]
+    zeros = {"A": 0.0, "B": -0.0, "under half": 0.0}
+    reviews = [(product, f"u{number}", zeros[product], START_OF_2021) for product in shown for number in shown[product]]
+    assert_rows(
+        merged_listing_scores(frame(strained, reviews)),
+        [("A", "A", 2, 0.0), ("B", "A", 2, 0.0), ("under half", "under half", 1, 0.0)],
+    )
