@@ -159,6 +159,7 @@ def _count(mail: pa.Table, blocks: int, stride: int, is_promising: Test) -> Iter
         bounds = run_bounds(pairs[order])
         shown, counts = order[bounds[:-1]], np.diff(bounds)
         is_kept = is_promising(counts, ones[shown] & TAG_MASK, others[shown] & TAG_MASK) | (ones[shown] >= first_hot)
-        kept = order[np.repeat(is_kept, counts)]
+        # A member that is in a cell twice does not meet itself.
+        kept = order[np.repeat(is_kept & (ones[shown] != others[shown]), counts)]
         columns = [ones[kept], values.take(a[kept]), others[kept], values.take(b[kept])]
         yield pa.record_batch(columns, names=["holder_a", "value_a", "holder_b", "value_b"])

@@ -46,6 +46,12 @@ def test_a_ring_holds_together_through_members_exactly_two_days_apart(spark):
     assert_rows(rings, [("ann", "ann", 3, 1), ("bob", "ann", 3, 2), ("cy", "ann", 3, 1)])
 
 
+def test_a_user_who_rates_again_two_days_later_is_not_their_own_partner(spark):
+    delays = [("ann", 0), ("ann", 2 * DAY), ("bob", DAY)]
+    reviews = [(product, user, 5.0, START_OF_2021 + delay) for product in "ABCD" for user, delay in delays]
+    assert_rows(lockstep_reviewer_pairs(frame(spark, reviews)), [("ann", "bob", 4)])
+
+
 def test_listings_merge_when_half_of_the_smaller_one_is_shared(spark):
     shown = {"A": range(8), "B": range(4, 24), "C": range(20, 24), "just under half": [*range(12, 16), *range(30, 35)]}
     reviews = [(product, f"u{number}", 4.0, START_OF_2021) for product in shown for number in shown[product]]
